@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skywx.functions.cities import closest_city, home_distances
 from skywx.functions.geo import point
+from skywx.operators.columns import with_computed_once
 from skywx.operators.proximity import with_nearest
 from skywx.rules import HOME_AIRPORTS
 
@@ -20,7 +21,7 @@ def with_home_city(reports: DataFrame) -> DataFrame:
     distances = {HOME_DISTANCE_COLUMNS[city]: km for city, km in home_distances(point()).items()}
     nearest = closest_city({city: F.col(name) for city, name in HOME_DISTANCE_COLUMNS.items()})
     has_position = F.col("lat").isNotNull() & F.col("lon").isNotNull()
-    return reports.withColumns(distances).withColumn("ciudad", F.when(has_position, nearest))
+    return with_computed_once(reports, **distances).withColumn("ciudad", F.when(has_position, nearest))
 
 
 def airport_sites(airports: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from skywx.functions.times import parse_aviation_time, parse_weather_time
 from skywx.functions.values import decimal_number
+from skywx.operators.columns import with_computed_once
 from skywx.schemas import FLIGHT_ENVELOPE, MEASURES, WEATHER_MESSAGE
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -29,8 +30,7 @@ def with_payload(messages: DataFrame, schema: StructType, text: Column | None =
     text = (F.col("value") if text is None else text).cast("string")
     is_one_value = F.is_valid_utf8(text) & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
     items = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), ArrayType(schema), _STRICT_JSON)
-    # Filters cannot be pushed through a generator, so they never parse the text a second time.
-    parsed = messages.withColumn("payload", F.explode(F.array(F.when(is_one_value, items))))
+    parsed = with_computed_once(messages, payload=F.when(is_one_value, items))
     return parsed.withColumn("payload", F.when(F.array_size("payload") == 2, F.get("payload", 0)))
 
 
@@ -39,9 +39,8 @@ def decode_weather(messages: DataFrame) -> DataFrame:
 
     Only JSON numbers count as measures. An unreadable message keeps its row, with null fields.
     """
-    return with_payload(messages, WEATHER_MESSAGE).select(
-        *_metadata(messages), "payload.*", parse_weather_time(F.col("payload.timestamp")).alias("weather_time")
-    )
+    rows = with_payload(messages, WEATHER_MESSAGE).select(*_metadata(messages), "payload.*")
+    return with_computed_once(rows, weather_time=parse_weather_time(F.col("timestamp")))
 
 
 def decode_weather_leniently(messages: DataFrame) -> DataFrame:
@@ -67,10 +66,10 @@ def decode_reports(lines: DataFrame) -> DataFrame:
     """One row per aircraft in each readable line, with ``ac_index``, its fields, ``now`` and ``aviation_time``."""
     # The parser would reach the same null through an exception for every aircraft on the ground.
     text = F.replace("value", F.lit('"alt_baro":"ground"'), F.lit('"alt_baro":null'))
+    envelopes = with_payload(lines, _REPORT_FIELDS, text).select(*_metadata(lines), "payload.*")
     carried = [*_metadata(lines), "now", "aviation_time"]
     return (
-        with_payload(lines, _REPORT_FIELDS, text)
-        .select(*_metadata(lines), "payload.*", parse_aviation_time(F.col("payload.now")).alias("aviation_time"))
+        with_computed_once(envelopes, aviation_time=parse_aviation_time(F.col("now")))
         .select(*carried, F.posexplode("ac").alias("ac_index", "report"))
         .select(*carried, "ac_index", "report.*")
     )

@@ -2,30 +2,33 @@
 
 The grid divides the space around the Earth into cubes, so the poles and the date line need no
 special care. A straight line is never longer than the great circle and orders places the same
-way, so the cubes find every candidate; the great-circle distance then decides.
+way, so the cubes find every candidate.
 
 Points have ``lat`` and ``lon`` columns. Sites have a struct column ``site`` that holds theirs.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skywx.functions.geo import Point, distance_km, on_globe, point, unit_vector
+from skywx.operators.columns import with_computed_once
 from skywx.operators.ranking import top_per_group
 from skywx.operators.time_joins import join_where
 from skywx.rules import EARTH_RADIUS_KM
 from skywx.sources.workspace import materialize
 
-_AXES = ("_x", "_y", "_z")
-_CENTRE = ("_centre_x", "_centre_y", "_centre_z")
+# Kilometres from the centre of the Earth along each axis, for a point and for a site.
+_POINT = ("_x", "_y", "_z")
+_SITE = ("_site_x", "_site_y", "_site_z")
 # The edge of the cube that holds the whole Earth, and the edges at which it is subdivided.
 _SPACE_KM = 16_384
 _EDGES_KM = (16, 64, 256, 1024, 4096, _SPACE_KM)
 # Widens every search by far more than floating point can be off.
 _SLACK_KM = 0.001
+# Squared distances are compared in steps this fine, so that floating point does not break real ties.
+_STEPS_PER_SQUARE_KM = 1e6
 
 
 def within_km(
@@ -42,111 +45,117 @@ def within_km(
     Each site is copied to the cubes that it can reach: 27 with the default ``edge_km``, the radius.
     A longer edge makes fewer copies and more comparisons, which suits a large site table.
     """
-    edge = F.lit(max(edge_km or radius_km, 1.0))
+    edge, reach = F.lit(max(edge_km or radius_km, 1.0)), F.lit(radius_km + _SLACK_KM)
     distance = distance_km(point(), point("site"))
-    # Many candidates fail this test of latitude alone, which needs no trigonometry.
-    may_reach = F.abs(F.col("lat") - F.col("site.lat")) <= math.degrees((radius_km + _SLACK_KM) / EARTH_RADIUS_KM)
     pairs = join_where(
-        points.where(on_globe(point())).withColumn("_cube", _cube_at(_in_space(point()), edge)),
-        _copy_sites(sites, radius_km, edge),
+        _in_space(points.where(on_globe(point())), point(), _POINT).withColumn("_cube", _cube_at(_POINT, edge)),
+        _copy_to_cubes(_in_space(sites, point("site"), _SITE), _SITE, reach, edge),
         [*keys, "_cube"],
-        may_reach & (distance <= radius_km),
+        (_straight_km() <= reach) & (distance <= radius_km),
         how,
     )
-    return pairs.withColumn("distance_km", distance).drop("_cube")
+    return pairs.withColumn("distance_km", distance).drop("_cube", *_POINT, *_SITE)
 
 
 def with_nearest(points: DataFrame, sites: DataFrame, k: int = 1, max_km: float | None = None) -> DataFrame:
-    """Add ``nearest``: the ``k`` closest sites as an array of ``(distance_km, site)``, closest first.
+    """Add ``nearest``: the ``k`` closest sites as an array of ``(site, distance_km)``, closest first.
 
-    Ties go to the least ``site``, so its first field sets the preference. Points off the globe or without
-    a site within ``max_km`` get a null or empty array. Each point looks up one short list of candidates
-    for its cube, so the points are neither multiplied nor grouped.
+    Ties go to the least ``site``, so its first field sets the preference. Entries are null where there are
+    too few sites within ``max_km`` or the point is off the globe. Each point looks up one short list of
+    candidates for its cube, so the points are neither multiplied nor grouped.
     """
-    sites = top_per_group(sites, ["site.lat", "site.lon"], ["site"], k).select("site")
+    placed = _in_space(points, point(), _POINT)
+    sites = _in_space(top_per_group(sites, ["site.lat", "site.lon"], ["site"], k).select("site"), point("site"), _SITE)
     if max_km is None:
-        edge, index = F.lit(_EDGES_KM[0]), materialize(_candidates_at_any_distance(points, sites, k))
+        edge = F.lit(_EDGES_KM[0])
+        index = materialize(_list_by_cube(_sites_near_patches(placed.where(on_globe(point())), sites, k)))
     else:
-        edge = F.lit(max(max_km, 1.0))
-        index = _copy_sites(sites, max_km, edge).groupBy("_cube").agg(F.collect_list("site").alias("_candidates"))
-
-    def measured(site: Column) -> Column:
-        return F.struct(distance_km(point(), Point(site.lat, site.lon)).alias("distance_km"), site.alias("site"))
-
-    nearest = F.slice(F.sort_array(F.transform("_candidates", measured)), 1, k)
-    if max_km is not None:
-        nearest = F.filter(nearest, lambda match: match.distance_km <= max_km)
-    placed = points.withColumn("_cube", F.when(on_globe(point()), _cube_at(_in_space(point()), edge)))
-    return placed.join(index, "_cube", "left").select(*points.columns, nearest.alias("nearest"))
+        edge = F.lit(max(max_km / 2, _EDGES_KM[0]))
+        index = _list_by_cube(_copy_to_cubes(sites, _SITE, F.lit(max_km + _SLACK_KM), edge))
+
+    def remoteness(candidate: Column, place: Column) -> Column:
+        x, y, z = (candidate[of_site] * F.col(of_point) for of_site, of_point in zip(_SITE, _POINT))
+        return F.struct(F.rint((x + y + z) * (-2 * _STEPS_PER_SQUARE_KM)), place.alias("place"))
+
+    def match(rank: int) -> Column:
+        site = F.get("_candidates", F.get("_ranking", rank).place).site
+        distance = distance_km(point(), Point(site.lat, site.lon))
+        is_found = site.isNotNull() if max_km is None else distance <= max_km
+        return F.when(is_found, F.struct(site.alias("site"), distance.alias("distance_km")))
+
+    scores = F.transform("_candidates", remoteness)
+    ranked = (
+        placed.withColumn("_cube", F.when(on_globe(point()), _cube_at(_POINT, edge)))
+        .join(index, "_cube", "left")
+        .withColumn("_ranking", F.array(F.array_min(scores)) if k == 1 else F.sort_array(scores))
+    )
+    return with_computed_once(ranked, nearest=F.array(*map(match, range(k)))).select(*points.columns, "nearest")
 
 
-def _candidates_at_any_distance(points: DataFrame, sites: DataFrame, k: int) -> DataFrame:
+def _sites_near_patches(points: DataFrame, sites: DataFrame, k: int) -> DataFrame:
     """For each smallest cube that holds points, the sites that can be among the ``k`` nearest to one of them.
 
     The points of a cube form a patch. If ``k`` sites lie within ``d`` of its centre, none beyond ``d`` plus
     the patch's diameter can matter. A first ``d`` comes from the enclosing cubes that hold ``k`` sites,
     and the sites found within it give the exact one.
     """
-    edges = F.explode(F.lit(list(_EDGES_KM)))
-    centre = [F.col(name) for name in _CENTRE]
-    axes = [F.col(name) for name in _AXES]
-    low, high = ([F.col(f"_{end}{axis}") for axis in _AXES] for end in ("low", "high"))
-    box = [bound(axis).alias(f"_{end}{axis}") for end, bound in (("low", F.min), ("high", F.max)) for axis in _AXES]
+    low, high = ([F.col(f"_{end}{axis}") for axis in _POINT] for end in ("low", "high"))
+    edge, edges = F.col("_edge"), F.explode(F.lit(list(_EDGES_KM)))
+
+    def bounding_box(axes: Sequence[str]) -> list[Column]:
+        bounds = {"low": F.min, "high": F.max}
+        return [bound(axis).alias(f"_{end}{name}") for end, bound in bounds.items() for axis, name in zip(axes, _POINT)]
 
     patches = (
-        points.where(on_globe(point()))
-        .withColumns(dict(zip(_AXES, _in_space(point()))))
-        .groupBy(_cube_at(axes, F.lit(_EDGES_KM[0])).alias("_patch"))
-        .agg(*box)
+        points.groupBy(_cube_at(_POINT, F.lit(_EDGES_KM[0])).alias("_patch"))
+        .agg(*bounding_box(_POINT))
         .select(
             "_patch",
-            *[((lo + hi) / 2).alias(name) for name, lo, hi in zip(_CENTRE, low, high)],
+            *[((lo + hi) / 2).alias(axis) for axis, lo, hi in zip(_POINT, low, high)],
             (_length([hi - lo for lo, hi in zip(low, high)]) + _SLACK_KM).alias("_diameter"),
         )
     )
-    filed_sites = (
-        sites.withColumns(dict(zip(_AXES, _in_space(point("site")))))
-        .withColumn("_edge", edges)
-        .withColumn("_cube", _cube_at(axes, F.col("_edge")))
-    )
+    filed_sites = sites.withColumn("_edge", edges).withColumn("_cube", _cube_at(_SITE, edge))
     stocked_cubes = (
         filed_sites.groupBy("_edge", "_cube")
-        .agg(F.count("*").alias("_sites"), *box)
-        .where((F.col("_sites") >= k) | (F.col("_edge") == _SPACE_KM))
+        .agg(F.count("*").alias("_sites"), *bounding_box(_SITE))
+        .where((F.col("_sites") >= k) | (edge == _SPACE_KM))
     )
 
-    farthest_corner = _length([F.greatest(at - lo, hi - at) for at, lo, hi in zip(centre, low, high)])
-    search_edge = F.coalesce(*[F.when(F.col("_reach") <= edge, edge) for edge in _EDGES_KM], F.lit(_SPACE_KM))
+    farthest_corner = _length([F.greatest(at - lo, hi - at) for at, lo, hi in zip(map(F.col, _POINT), low, high)])
+    reach = F.col("_reach")
     searches = (
         patches.withColumn("_edge", edges)
-        .withColumn("_cube", _cube_at(centre, F.col("_edge")))
+        .withColumn("_cube", _cube_at(_POINT, edge))
         .join(stocked_cubes, ["_edge", "_cube"])
         .groupBy(*patches.columns)
         .agg((F.min(farthest_corner) + F.col("_diameter")).alias("_reach"))
-        .withColumn("_edge", search_edge)
+        .withColumn("_edge", F.coalesce(*[F.when(reach <= size, size) for size in _EDGES_KM], F.lit(_SPACE_KM)))
     )
     found = (
-        _copy_to_cubes(searches, F.col("_reach"), F.col("_edge"))
+        _copy_to_cubes(searches, _POINT, reach, edge)
         .join(filed_sites, ["_edge", "_cube"])
-        .withColumn("_km", _length([axis - at for axis, at in zip(axes, centre)]))
-        .where(F.col("_km") <= F.col("_reach"))
+        .withColumn("_km", _straight_km())
+        .where(F.col("_km") <= reach)
     )
     limits = (
         top_per_group(found, ["_patch"], ["_km"], k)
         .groupBy("_patch")
         .agg(F.max(F.col("_km") + F.col("_diameter")).alias("_limit"))
     )
-    return (
-        found.join(limits, "_patch")
-        .where(F.col("_km") <= F.col("_limit"))
-        .groupBy(F.col("_patch").alias("_cube"))
-        .agg(F.collect_list("site").alias("_candidates"))
-    )
+    return found.join(limits, "_patch").where(F.col("_km") <= F.col("_limit")).withColumn("_cube", F.col("_patch"))
 
 
-def _in_space(place: Point) -> list[Column]:
-    """Kilometres along each axis from a corner of the cube that holds the Earth."""
-    return [part * EARTH_RADIUS_KM + _SPACE_KM / 2 for part in unit_vector(place)]
+def _list_by_cube(sites: DataFrame) -> DataFrame:
+    return sites.groupBy("_cube").agg(F.sort_array(F.collect_list(F.struct("site", *_SITE))).alias("_candidates"))
+
+
+def _in_space(rows: DataFrame, place: Point, axes: Sequence[str]) -> DataFrame:
+    return rows.withColumns({axis: part * EARTH_RADIUS_KM for axis, part in zip(axes, unit_vector(place))})
+
+
+def _straight_km() -> Column:
+    return _length([F.col(of_point) - F.col(of_site) for of_point, of_site in zip(_POINT, _SITE)])
 
 
 def _length(vector: Sequence[Column]) -> Column:
@@ -159,21 +168,17 @@ def _cube_number(steps: Sequence[Column]) -> Column:
     return F.shiftleft(x, 40) + F.shiftleft(y, 20) + z
 
 
-def _cube_at(coordinates: Sequence[Column], edge: Column) -> Column:
-    return _cube_number([F.floor(coordinate / edge) for coordinate in coordinates])
-
-
-def _copy_sites(sites: DataFrame, radius_km: float, edge: Column) -> DataFrame:
-    centred = sites.withColumns(dict(zip(_CENTRE, _in_space(point("site")))))
-    return _copy_to_cubes(centred, F.lit(radius_km + _SLACK_KM), edge).drop(*_CENTRE)
+def _cube_at(axes: Sequence[str], edge: Column) -> Column:
+    return _cube_number([F.floor((F.col(axis) + _SPACE_KM / 2) / edge) for axis in axes])
 
 
-def _copy_to_cubes(rows: DataFrame, reach: Column, edge: Column) -> DataFrame:
-    """One copy of each row, with ``_cube``, for every cube within ``reach`` of its centre along all axes."""
-    firsts = [F.floor(F.greatest(F.col(name) - reach, F.lit(0.0)) / edge) for name in _CENTRE]
-    lasts = [F.floor(F.least(F.col(name) + reach, F.lit(_SPACE_KM - 1.0)) / edge) for name in _CENTRE]
-    spans = {f"_span{axis}": last - first + 1 for axis, first, last in zip(_AXES, firsts, lasts)}
-    width, depth, height = (F.col(name) for name in spans)
+def _copy_to_cubes(rows: DataFrame, axes: Sequence[str], reach: Column, edge: Column) -> DataFrame:
+    """One copy of each row, with ``_cube``, for every cube within ``reach`` of it along all axes."""
+    from_corner = [F.col(axis) + _SPACE_KM / 2 for axis in axes]
+    firsts = [F.floor(F.greatest(km - reach, F.lit(0.0)) / edge) for km in from_corner]
+    lasts = [F.floor(F.least(km + reach, F.lit(_SPACE_KM - 1.0)) / edge) for km in from_corner]
+    spans = {f"_span{axis}": last - first + 1 for axis, first, last in zip(axes, firsts, lasts)}
+    width, depth, height = map(F.col, spans)
     copy = F.col("_copy")
     offset = _cube_number([F.floor(copy / (depth * height)), F.floor(copy / height) % depth, copy % height])
     return (
