@@ -7,7 +7,7 @@ from skywx.functions.geo import bearing_deg, distance_km, point
 from skywx.functions.times import seconds_between
 from skywx.functions.values import wind_class
 from skywx.operators.readings import with_recent_weather
-from skywx.operators.tracks import LEG_KEY, join_legs, leg_ends, summarize_legs, track_points, with_airport_at
+from skywx.operators.tracks import LEG_KEY, join_legs, landed_legs, located, without_repeats
 from skywx.sources.tables import read_tables
 
 # An approach is the part of a leg's last minutes that lies at this distance from its airport.
@@ -29,15 +29,21 @@ def find_corridors(positions: DataFrame, readings: DataFrame, airports: DataFram
     ``share`` is its part of the airport's arrivals in that wind, and ``shift`` that minus its ``overall_share``.
     """
     direction = F.atan2("east", "north")
+    sector = F.pmod(F.floor(F.degrees(direction) * SECTORS / 360), SECTORS)
     tallies = (
         _arrivals(positions, readings, airports)
-        .groupBy("airport_id", F.pmod(F.floor(F.degrees(direction) * SECTORS / 360), SECTORS).alias("sector"), "wind_class")
-        .agg(F.count("*").alias("arrivals"), F.sum(F.sin(direction)).alias("east"), F.sum(F.cos(direction)).alias("north"))
+        .groupBy("airport_id", sector.alias("sector"), "wind_class")
+        .agg(
+            F.count("*").alias("arrivals"),
+            F.sum(F.sin(direction)).alias("east"),
+            F.sum(F.cos(direction)).alias("north"),
+        )
     )
     # From here on an airport has at most one row per sector and class of wind.
+    tally = F.struct("sector", "wind_class", "arrivals", "east", "north")
     by_peak = (
         tallies.groupBy("airport_id")
-        .agg(F.collect_list(F.struct(*tallies.columns[1:])).alias("tallies"), F.collect_set("wind_class").alias("winds"))
+        .agg(F.collect_list(tally).alias("tallies"), F.collect_set("wind_class").alias("winds"))
         .withColumn("peaks", _peak_of_each_sector(F.col("tallies")))
         .select("airport_id", "peaks", "winds", F.inline("tallies"))
         .withColumn("wind", F.explode("winds"))
@@ -71,14 +77,14 @@ def approach_corridor_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _arrivals(positions: DataFrame, readings: DataFrame, airports: DataFrame) -> DataFrame:
     """One row per landing with an approach: its direction as ``east`` and ``north``, and the ``wind_class``."""
-    points = track_points(positions)
-    legs = summarize_legs(points, **leg_ends("lat", "lon", "alt_baro"))
-    landed = with_airport_at(legs, "last", airports, "airport").where(F.col("airport").isNotNull())
+    on_approach = without_repeats(
+        join_legs(located(positions), landed_legs(positions, airports)).where(
+            seconds_between("aviation_time", "end_time") <= APPROACH_S
+        )
+    )
     bearing = F.radians(bearing_deg(point("airport"), point()))
     approaches = (
-        join_legs(points.where(F.col("alt_baro").isNotNull()), landed)
-        .where(seconds_between("aviation_time", "end_time") <= APPROACH_S)
-        .where(distance_km(point("airport"), point()).between(*APPROACH_KM))
+        on_approach.where(F.col("alt_baro").isNotNull() & distance_km(point("airport"), point()).between(*APPROACH_KM))
         .groupBy(*LEG_KEY, "end_time", "airport.airport_id", "airport.ciudad")
         .agg(F.sum(F.sin(bearing)).alias("east"), F.sum(F.cos(bearing)).alias("north"))
     )

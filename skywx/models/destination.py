@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skywx.functions.geo import bearing_deg, point
 from skywx.functions.times import HOUR_S, period_number, seconds_between
 from skywx.models.training import DEFAULT_CUTOFF, Backtest, share_equal
-from skywx.operators.tracks import LEG_KEY, join_legs, leg_ends, summarize_legs, track_points
+from skywx.operators.tracks import LEG_KEY, join_legs, leg_ends, located, outline_legs
 from skywx.sources.tables import read_table
 from skywx.sources.workspace import materialize, materialize_measured
 
@@ -75,18 +75,18 @@ def destination_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _observe_starts(positions: DataFrame) -> DataFrame:
     """The legs between two known cities, with what their first ``OBSERVED_S`` seconds showed."""
-    points = track_points(positions)
     legs = (
-        summarize_legs(points, **leg_ends("ciudad", "lat", "lon"))
+        outline_legs(positions, "ciudad", "lat", "lon")
         .where(seconds_between("start_time", "end_time") > MIN_DURATION_S)
         .select(*LEG_KEY, "end_time", "first", F.col("last.ciudad").alias("last_city"))
         .where(F.col("first.ciudad").isNotNull() & F.col("last_city").isNotNull())
     )
+    latest, timed_point = leg_ends("ciudad", "lat", "lon")["last"]
     return (
-        join_legs(points, legs)
+        join_legs(located(positions), legs)
         .where(seconds_between("start_time", "aviation_time") <= OBSERVED_S)
         .groupBy(*legs.columns)
-        .agg(F.max(F.struct("aviation_time", "ciudad", "lat", "lon")).alias("early"))
+        .agg(latest(timed_point).alias("early"))
         .select(
             *LEG_KEY,
             "end_time",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skywx.functions.geo import distance_km, point
 from skywx.functions.times import HOUR_S, seconds_between
 from skywx.models.training import DEFAULT_CUTOFF, Backtest, fit, least_squares, mean_absolute_error
-from skywx.operators.tracks import join_legs, leg_ends, summarize_legs, track_points, with_airport_at, with_steps
+from skywx.operators.tracks import join_legs, landed_legs, track_points, with_steps
 from skywx.rules import MAX_SPEED_KMH, PLAUSIBLE_ALTITUDE_FT
 from skywx.sources.tables import read_tables
 from skywx.sources.workspace import materialize, materialize_measured
@@ -42,7 +42,8 @@ def estimate_landings(positions: DataFrame, airports: DataFrame, cutoff: datetim
         .withColumns(features)
         .select("position_id", "call_sign", "start_time", "end_time", "actual_s", "trusted", *features)
     )
-    model = fit(examples.where((F.col("end_time") < cutoff) & F.col("trusted")), list(features), least_squares("actual_s"))
+    earlier = examples.where((F.col("end_time") < cutoff) & F.col("trusted"))
+    model = fit(earlier, list(features), least_squares("actual_s"))
 
     later = examples.where(F.col("start_time") >= cutoff)
     later = model.transform(later) if model else later.withColumn("prediction", F.col("direct_s"))
@@ -61,17 +62,14 @@ def time_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _approaches(positions: DataFrame, airports: DataFrame) -> DataFrame:
     """The airborne positions of legs that end on the ground at an airport, with their way still to go."""
-    points = track_points(positions)
-    legs = summarize_legs(points, **leg_ends("lat", "lon", "alt_baro")).where(F.col("last.alt_baro").isNull())
-    landed = with_airport_at(legs, "last", airports, "airport").where(F.col("airport").isNotNull())
-
+    landed = landed_legs(positions, airports).where(F.col("last.alt_baro").isNull())
     here, before = F.col("here_km"), F.col("before_km")
     trusted = F.coalesce(F.col("speed_kmh") <= MAX_SPEED_KMH, F.lit(False))
     # After a jump one of the two positions is a stray, and the one nearer to the airport does less harm.
     nearer = F.least(here, before)
     doubtful = F.when(nearer <= MAX_SPEED_KMH, nearer).otherwise(TYPICAL_REMAINING_KM)
     return (
-        join_legs(with_steps(points).where(F.col("alt_baro").isNotNull()), landed)
+        join_legs(with_steps(track_points(positions)).where(F.col("alt_baro").isNotNull()), landed)
         .withColumns(
             {
                 "here_km": distance_km(point(), point("airport")),

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skywx.operators.ranking import first_per_group
-from skywx.operators.tracks import LEG_KEY, join_legs, leg_ends, summarize_legs, track_points, with_steps
+from skywx.operators.sequences import partials, totals
+from skywx.operators.tracks import LEG_KEY, leg_ends, leg_pieces, track_points, with_steps
 from skywx.rules import MAX_SPEED_KMH, PLAUSIBLE_ALTITUDE_FT
 from skywx.sources.workspace import materialize
 
@@ -34,18 +35,21 @@ def profile_legs(positions: DataFrame) -> DataFrame:
     def seconds_with(value: Column) -> Column:
         return F.when(value.isNotNull(), F.col("step_s"))
 
-    points = track_points(positions)
-    totals = summarize_legs(
-        with_steps(points),
+    measures = {
+        "end_time": (F.max, "aviation_time"),
+        "positions": (F.sum, F.lit(1)),
         **leg_ends("lat", "lon", "alt_baro"),
-        path_km=(F.sum, F.when(speed <= MAX_SPEED_KMH, F.col("step_km"))),
-        top_alt=(F.max, altitude),
+        "path_km": (F.sum, F.when(speed <= MAX_SPEED_KMH, F.col("step_km"))),
+        "top_alt": (F.max, altitude),
+    }
+    weighted = {
         **{f"{name}_sum": (F.sum, value * F.col("step_s")) for name, value in means.items()},
         **{f"{name}_seconds": (F.sum, seconds_with(value)) for name, value in means.items()},
-    )
-    averages = [(F.col(f"{name}_sum") / F.col(f"{name}_seconds")).alias(name) for name in means]
-    legs = materialize(totals.select(*LEG_KEY, "end_time", "positions", "first", "last", "path_km", "top_alt", *averages))
+    }
+    per_piece = [*partials(measures | weighted), F.collect_list("category").alias("categories")]
+    pieces = materialize(leg_pieces(with_steps(track_points(positions)), *per_piece))
 
-    mentions = join_legs(points.dropna(subset="category"), legs).groupBy(*LEG_KEY, "category").count()
+    averages = [(F.sum(f"{name}_sum") / F.sum(f"{name}_seconds")).alias(name) for name in means]
+    mentions = pieces.select(*LEG_KEY, F.explode("categories").alias("category")).groupBy(*LEG_KEY, "category").count()
     categories = first_per_group(mentions, LEG_KEY, [F.desc("count"), "category"]).drop("count")
-    return legs.join(categories, list(LEG_KEY), "left")
+    return pieces.groupBy(*LEG_KEY).agg(*totals(measures), *averages).join(categories, list(LEG_KEY), "left")

@@ -39,10 +39,11 @@ def forecast_temperature(readings: DataFrame, cutoff: datetime = DEFAULT_CUTOFF)
     features = {name: change("level", name) for name in _RECENT} | {
         name: change("yesterday", name) for name in ("yesterday_before", "yesterday_after")
     }
+    is_spike = change("median", "temperatura").isNull()
     examples = materialize(
         _examples(readings, "temperatura", _RECENT | _YESTERDAY)
         .withColumn("median", F.when(F.array_size(last_three) == 3, F.get(F.sort_array(last_three), 1)))
-        .withColumn("level", F.coalesce(F.when(change("median", "temperatura").isNull(), F.col("median")), "temperatura"))
+        .withColumn("level", F.coalesce(F.when(is_spike, F.col("median")), "temperatura"))
         .withColumns({name: F.coalesce(feature, F.lit(0.0)) for name, feature in features.items()})
         .select(*READING_KEY, "temperatura", "actual", "level", change("level", "actual").alias("change"), *features)
     )
@@ -89,7 +90,9 @@ def forecast_high_wind(readings: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -
         later = model.transform(later).withColumn("probability", F.get(vector_to_array(F.col("probability")), 1))
     else:
         later = later.withColumn("probability", (wind >= HIGH_WIND_KMH).cast("double"))
-    scored, seen = materialize_measured(later.select(*READING_KEY, "label", "probability"), F.avg("label").alias("share"))
+    scored, seen = materialize_measured(
+        later.select(*READING_KEY, "label", "probability"), F.avg("label").alias("share")
+    )
     has_both_outcomes = 0 < (seen["share"] or 0) < 1
     area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored) if has_both_outcomes else None
     predictions = scored.select(*READING_KEY, (F.col("label") == 1).alias("high_wind"), "probability")

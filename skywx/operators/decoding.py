@@ -2,14 +2,14 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from skywx.functions.times import parse_aviation_time, parse_weather_time
 from skywx.functions.values import decimal_number
 from skywx.operators.columns import with_computed_once
 from skywx.schemas import FLIGHT_ENVELOPE, MEASURES, WEATHER_MESSAGE
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 _WEATHER_AS_TEXT = StructType([StructField(name, StringType()) for name in WEATHER_MESSAGE.names])
 _REPORT_FIELDS = StructType([FLIGHT_ENVELOPE["ac"], FLIGHT_ENVELOPE["now"]])
@@ -23,15 +23,18 @@ def with_payload(messages: DataFrame, schema: StructType, text: Column | None =
     It is null unless the text is UTF-8 holding exactly one complete JSON object. A field
     of the wrong type is null by itself and leaves the others as they are.
 
-    ``from_json`` alone would keep the first fields of a cut-off line and overlook text after
-    the object. So the text must be the only item when put in a list, and the strict parser
-    must get past it to a second item.
+    ``from_json`` alone would keep the first fields of a cut-off line and overlook text after the object.
+    So the text is parsed as the first item of a list, and the parser must arrive at an end mark as the second.
+    It reports a wrong type and bad syntax alike; only such rows are parsed again to tell the two apart.
     """
     text = (F.col("value") if text is None else text).cast("string")
-    is_one_value = F.is_valid_utf8(text) & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), ArrayType(schema), _STRICT_JSON)
-    parsed = with_computed_once(messages, payload=F.when(is_one_value, items))
-    return parsed.withColumn("payload", F.when(F.array_size("payload") == 2, F.get("payload", 0)))
+    framed = F.concat(F.lit('{"_items":['), text, F.lit(',{"_end":true}]}'))
+    items = ArrayType(StructType([*schema, StructField("_end", BooleanType())]))
+    frame = F.from_json(framed, StructType().add("_items", items).add("fault", StringType()), _STRICT_JSON)
+    is_well_formed = F.col("payload.fault").isNull() | F.try_parse_json("payload.fault").isNotNull()
+    is_whole = F.get("payload._items", 1)["_end"] & is_well_formed
+    parsed = with_computed_once(messages, payload=F.when(F.is_valid_utf8(text), frame))
+    return parsed.withColumn("payload", F.when(is_whole, F.get("payload._items", 0)).dropFields("_end"))
 
 
 def decode_weather(messages: DataFrame) -> DataFrame:

@@ -31,5 +31,6 @@ def flights_during(
     )
     quarters = F.sequence(period_number(start, QUARTER_HOUR_S), period_number(end, QUARTER_HOUR_S, -1))
     overlaps = (F.col("last_seen") >= start) & (F.col("first_seen") < end)
-    seen = join_where(periods.withColumn("quarter", F.explode(quarters)), stays, ["ciudad", "quarter"], overlaps, "left")
+    by_quarter = periods.withColumn("quarter", F.explode(quarters))
+    seen = join_where(by_quarter, stays, ["ciudad", "quarter"], overlaps, "left")
     return seen.select(*periods.columns, "call_sign", *by)

@@ -1,35 +1,31 @@
 """Exact joins by distance, written as equi-joins on a grid.
 
-The grid divides the space around the Earth into cubes, so the poles and the date line need no
-special care. A straight line is never longer than the great circle and orders places the same
-way, so the cubes find every candidate.
-
-Points have ``lat`` and ``lon`` columns. Sites have a struct column ``site`` that holds theirs.
+Points have ``lat`` and ``lon`` columns. Sites have a struct column ``site`` that holds theirs. Neither side is
+ever forced into a broadcast: Spark picks one for a small site table and shuffles a large one by cube.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skywx.functions.geo import Point, distance_km, on_globe, point, unit_vector
+from skywx.functions.geo import Point, distance_km, on_globe, point
+from skywx.operators import grid
 from skywx.operators.columns import with_computed_once
+from skywx.operators.grid import POINT_AXES, SITE_AXES, SLACK_KM
 from skywx.operators.ranking import top_per_group
 from skywx.operators.time_joins import join_where
-from skywx.rules import EARTH_RADIUS_KM
 from skywx.sources.workspace import materialize
 
-# Kilometres from the centre of the Earth along each axis, for a point and for a site.
-_POINT = ("_x", "_y", "_z")
-_SITE = ("_site_x", "_site_y", "_site_z")
-# The edge of the cube that holds the whole Earth, and the edges at which it is subdivided.
-_SPACE_KM = 16_384
-_EDGES_KM = (16, 64, 256, 1024, 4096, _SPACE_KM)
-# Widens every search by far more than floating point can be off.
-_SLACK_KM = 0.001
+# The edges of ever larger cubes. Each is this many times the one before, and the next would hold the whole Earth.
+_EDGES_KM = (16, 64, 256, 1024, 4096)
+_EDGE_FACTOR = 4
 # Squared distances are compared in steps this fine, so that floating point does not break real ties.
 _STEPS_PER_SQUARE_KM = 1e6
 
+_BOX_LOW = ("_low_x", "_low_y", "_low_z")
+_BOX_HIGH = ("_high_x", "_high_y", "_high_z")
+
 
 def within_km(
     points: DataFrame,
@@ -42,19 +38,20 @@ def within_km(
 ) -> DataFrame:
     """Pair points on the globe with the sites of equal ``keys`` at most ``radius_km`` away, and add ``distance_km``.
 
-    Each site is copied to the cubes that it can reach: 27 with the default ``edge_km``, the radius.
+    Each site is copied to the cubes that it can reach: eight with the default ``edge_km``, twice the radius.
     A longer edge makes fewer copies and more comparisons, which suits a large site table.
     """
-    edge, reach = F.lit(max(edge_km or radius_km, 1.0)), F.lit(radius_km + _SLACK_KM)
+    reach_km = radius_km + SLACK_KM
+    edge_km = max(edge_km or 2 * reach_km, 1.0)
     distance = distance_km(point(), point("site"))
     pairs = join_where(
-        _in_space(points.where(on_globe(point())), point(), _POINT).withColumn("_cube", _cube_at(_POINT, edge)),
-        _copy_to_cubes(_in_space(sites, point("site"), _SITE), _SITE, reach, edge),
+        grid.points_in_space(points.where(on_globe(point()))).withColumn("_cube", grid.cube_at(POINT_AXES, edge_km)),
+        grid.copy_to_cubes(grid.sites_in_space(sites), SITE_AXES, reach_km, edge_km),
         [*keys, "_cube"],
-        (_straight_km() <= reach) & (distance <= radius_km),
+        (grid.straight_km() <= reach_km) & (distance <= radius_km),
         how,
     )
-    return pairs.withColumn("distance_km", distance).drop("_cube", *_POINT, *_SITE)
+    return pairs.withColumn("distance_km", distance).drop("_cube", *POINT_AXES, *SITE_AXES)
 
 
 def with_nearest(points: DataFrame, sites: DataFrame, k: int = 1, max_km: float | None = None) -> DataFrame:
@@ -62,19 +59,20 @@ def with_nearest(points: DataFrame, sites: DataFrame, k: int = 1, max_km: float
 
     Ties go to the least ``site``, so its first field sets the preference. Entries are null where there are
     too few sites within ``max_km`` or the point is off the globe. Each point looks up one short list of
-    candidates for its cube, so the points are neither multiplied nor grouped.
+    candidates for its cube, so the points are neither multiplied nor grouped. Without ``max_km`` their
+    coordinates are read once before, to learn which cubes need a list.
     """
-    placed = _in_space(points, point(), _POINT)
-    sites = _in_space(top_per_group(sites, ["site.lat", "site.lon"], ["site"], k).select("site"), point("site"), _SITE)
+    placed, is_on_globe = grid.points_in_space(points), on_globe(point())
+    sites = grid.sites_in_space(top_per_group(sites, ["site.lat", "site.lon"], ["site"], k).select("site"))
     if max_km is None:
-        edge = F.lit(_EDGES_KM[0])
-        index = materialize(_list_by_cube(_sites_near_patches(placed.where(on_globe(point())), sites, k)))
+        edge_km = _EDGES_KM[0]
+        index = materialize(grid.list_by_cube(_contenders(_patches(placed.where(is_on_globe)), sites, k)))
     else:
-        edge = F.lit(max(max_km / 2, _EDGES_KM[0]))
-        index = _list_by_cube(_copy_to_cubes(sites, _SITE, F.lit(max_km + _SLACK_KM), edge))
+        edge_km = max(2 * max_km, _EDGES_KM[0])
+        index = grid.list_by_cube(grid.copy_to_cubes(sites, SITE_AXES, max_km + SLACK_KM, edge_km))
 
     def remoteness(candidate: Column, place: Column) -> Column:
-        x, y, z = (candidate[of_site] * F.col(of_point) for of_site, of_point in zip(_SITE, _POINT))
+        x, y, z = (candidate[of_site] * F.col(of_point) for of_site, of_point in zip(SITE_AXES, POINT_AXES))
         return F.struct(F.rint((x + y + z) * (-2 * _STEPS_PER_SQUARE_KM)), place.alias("place"))
 
     def match(rank: int) -> Column:
@@ -85,104 +83,73 @@ def with_nearest(points: DataFrame, sites: DataFrame, k: int = 1, max_km: float
 
     scores = F.transform("_candidates", remoteness)
     ranked = (
-        placed.withColumn("_cube", F.when(on_globe(point()), _cube_at(_POINT, edge)))
+        placed.withColumn("_cube", F.when(is_on_globe, grid.cube_at(POINT_AXES, edge_km)))
         .join(index, "_cube", "left")
         .withColumn("_ranking", F.array(F.array_min(scores)) if k == 1 else F.sort_array(scores))
     )
     return with_computed_once(ranked, nearest=F.array(*map(match, range(k)))).select(*points.columns, "nearest")
 
 
-def _sites_near_patches(points: DataFrame, sites: DataFrame, k: int) -> DataFrame:
-    """For each smallest cube that holds points, the sites that can be among the ``k`` nearest to one of them.
-
-    The points of a cube form a patch. If ``k`` sites lie within ``d`` of its centre, none beyond ``d`` plus
-    the patch's diameter can matter. A first ``d`` comes from the enclosing cubes that hold ``k`` sites,
-    and the sites found within it give the exact one.
-    """
-    low, high = ([F.col(f"_{end}{axis}") for axis in _POINT] for end in ("low", "high"))
-    edge, edges = F.col("_edge"), F.explode(F.lit(list(_EDGES_KM)))
-
-    def bounding_box(axes: Sequence[str]) -> list[Column]:
-        bounds = {"low": F.min, "high": F.max}
-        return [bound(axis).alias(f"_{end}{name}") for end, bound in bounds.items() for axis, name in zip(axes, _POINT)]
-
-    patches = (
-        points.groupBy(_cube_at(_POINT, F.lit(_EDGES_KM[0])).alias("_patch"))
-        .agg(*bounding_box(_POINT))
+def _patches(points: DataFrame) -> DataFrame:
+    """Per smallest cube that holds points, its number as ``_patch`` and the centre and ``_diameter`` of those points."""
+    low, high = list(map(F.col, _BOX_LOW)), list(map(F.col, _BOX_HIGH))
+    return (
+        points.groupBy(grid.cube_at(POINT_AXES, _EDGES_KM[0]).alias("_patch"))
+        .agg(*_bounding_box(POINT_AXES))
         .select(
             "_patch",
-            *[((lo + hi) / 2).alias(axis) for axis, lo, hi in zip(_POINT, low, high)],
-            (_length([hi - lo for lo, hi in zip(low, high)]) + _SLACK_KM).alias("_diameter"),
+            *[((lo + hi) / 2).alias(axis) for axis, lo, hi in zip(POINT_AXES, low, high)],
+            (grid.length([hi - lo for lo, hi in zip(low, high)]) + SLACK_KM).alias("_diameter"),
         )
     )
-    filed_sites = sites.withColumn("_edge", edges).withColumn("_cube", _cube_at(_SITE, edge))
-    stocked_cubes = (
-        filed_sites.groupBy("_edge", "_cube")
-        .agg(F.count("*").alias("_sites"), *bounding_box(_SITE))
-        .where((F.col("_sites") >= k) | (edge == _SPACE_KM))
-    )
-
-    farthest_corner = _length([F.greatest(at - lo, hi - at) for at, lo, hi in zip(map(F.col, _POINT), low, high)])
-    reach = F.col("_reach")
-    searches = (
-        patches.withColumn("_edge", edges)
-        .withColumn("_cube", _cube_at(_POINT, edge))
-        .join(stocked_cubes, ["_edge", "_cube"])
-        .groupBy(*patches.columns)
-        .agg((F.min(farthest_corner) + F.col("_diameter")).alias("_reach"))
-        .withColumn("_edge", F.coalesce(*[F.when(reach <= size, size) for size in _EDGES_KM], F.lit(_SPACE_KM)))
-    )
-    found = (
-        _copy_to_cubes(searches, _POINT, reach, edge)
-        .join(filed_sites, ["_edge", "_cube"])
-        .withColumn("_km", _straight_km())
-        .where(F.col("_km") <= reach)
-    )
-    limits = (
-        top_per_group(found, ["_patch"], ["_km"], k)
-        .groupBy("_patch")
-        .agg(F.max(F.col("_km") + F.col("_diameter")).alias("_limit"))
-    )
-    return found.join(limits, "_patch").where(F.col("_km") <= F.col("_limit")).withColumn("_cube", F.col("_patch"))
-
-
-def _list_by_cube(sites: DataFrame) -> DataFrame:
-    return sites.groupBy("_cube").agg(F.sort_array(F.collect_list(F.struct("site", *_SITE))).alias("_candidates"))
 
 
-def _in_space(rows: DataFrame, place: Point, axes: Sequence[str]) -> DataFrame:
-    return rows.withColumns({axis: part * EARTH_RADIUS_KM for axis, part in zip(axes, unit_vector(place))})
-
-
-def _straight_km() -> Column:
-    return _length([F.col(of_point) - F.col(of_site) for of_point, of_site in zip(_POINT, _SITE)])
-
-
-def _length(vector: Sequence[Column]) -> Column:
-    x, y, z = vector
-    return F.sqrt(x * x + y * y + z * z)
-
-
-def _cube_number(steps: Sequence[Column]) -> Column:
-    x, y, z = steps
-    return F.shiftleft(x, 40) + F.shiftleft(y, 20) + z
+def _contenders(patches: DataFrame, sites: DataFrame, k: int) -> DataFrame:
+    """For each patch's ``_cube``, the sites that can be among the ``k`` nearest to one of its points.
 
+    If ``k`` sites lie within some distance of a patch's centre, none beyond that plus its diameter can matter.
+    """
+    edge, reach = F.col("_edge"), F.col("_reach")
+    on_all_grids = sites.withColumn("_edge", F.explode(F.lit(list(_EDGES_KM))))
+    fitting_edge = F.coalesce(*[F.when(reach <= size, size) for size in _EDGES_KM], F.lit(_EDGES_KM[-1]))
+    searches = _with_reach(patches, on_all_grids, k).withColumn("_edge", fitting_edge)
+    kth_km = F.nth_value("_km", k).over(Window.partitionBy("_patch").orderBy("_km"))
+    return (
+        grid.copy_to_cubes(searches, POINT_AXES, reach, edge)
+        .join(on_all_grids.withColumn("_cube", grid.cube_at(SITE_AXES, edge)), ["_edge", "_cube"])
+        .withColumn("_km", grid.straight_km())
+        .where(F.col("_km") <= reach)
+        .withColumn("_limit", F.coalesce(kth_km + F.col("_diameter"), reach))
+        .where(F.col("_km") <= F.col("_limit"))
+        .withColumn("_cube", F.col("_patch"))
+    )
 
-def _cube_at(axes: Sequence[str], edge: Column) -> Column:
-    return _cube_number([F.floor((F.col(axis) + _SPACE_KM / 2) / edge) for axis in axes])
 
+def _with_reach(patches: DataFrame, on_all_grids: DataFrame, k: int) -> DataFrame:
+    """Add ``_reach``, a distance from the patch's centre that is sure to cover all its contenders.
 
-def _copy_to_cubes(rows: DataFrame, axes: Sequence[str], reach: Column, edge: Column) -> DataFrame:
-    """One copy of each row, with ``_cube``, for every cube within ``reach`` of it along all axes."""
-    from_corner = [F.col(axis) + _SPACE_KM / 2 for axis in axes]
-    firsts = [F.floor(F.greatest(km - reach, F.lit(0.0)) / edge) for km in from_corner]
-    lasts = [F.floor(F.least(km + reach, F.lit(_SPACE_KM - 1.0)) / edge) for km in from_corner]
-    spans = {f"_span{axis}": last - first + 1 for axis, first, last in zip(axes, firsts, lasts)}
-    width, depth, height = map(F.col, spans)
-    copy = F.col("_copy")
-    offset = _cube_number([F.floor(copy / (depth * height)), F.floor(copy / height) % depth, copy % height])
+    The sites of a cube are summed up as a bounding box. On each grid, a patch looks at the few boxes that share
+    the next larger cube with it; the farthest corner of any box with ``k`` sites gives such a distance.
+    """
+    edge = F.col("_edge")
+    boxes = (
+        on_all_grids.groupBy(
+            "_edge", grid.cube_at(SITE_AXES, edge), grid.cube_at(SITE_AXES, edge * _EDGE_FACTOR).alias("_larger")
+        )
+        .agg(F.count("*").alias("_sites"), *_bounding_box(SITE_AXES))
+        .where(F.col("_sites") >= k)
+    )
+    extents = zip(*(map(F.col, axes) for axes in (POINT_AXES, _BOX_LOW, _BOX_HIGH)))
+    farthest_corner = grid.length([F.greatest(at - low, high - at) for at, low, high in extents])
     return (
-        rows.withColumns({"_corner": _cube_number(firsts), **spans})
-        .withColumn("_copy", F.explode(F.sequence(F.lit(0), width * depth * height - 1)))
-        .select(*rows.columns, (F.col("_corner") + offset).alias("_cube"))
+        patches.withColumn("_edge", F.explode(F.lit(list(_EDGES_KM))))
+        .withColumn("_larger", grid.cube_at(POINT_AXES, edge * _EDGE_FACTOR))
+        .join(boxes, ["_edge", "_larger"], "left")
+        .groupBy(*patches.columns)
+        .agg(F.coalesce(F.min(farthest_corner) + F.col("_diameter"), F.lit(grid.SPACE_KM)).alias("_reach"))
     )
+
+
+def _bounding_box(axes: Sequence[str]) -> list[Column]:
+    lows = [F.min(axis).alias(name) for axis, name in zip(axes, _BOX_LOW)]
+    return lows + [F.max(axis).alias(name) for axis, name in zip(axes, _BOX_HIGH)]

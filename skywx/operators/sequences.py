@@ -18,6 +18,16 @@ BLOCK_S = 12 * HOUR_S
 Measure = tuple[Callable[[Column | str], Column], Column | str]
 
 
+def partials(measures: Mapping[str, Measure]) -> list[Column]:
+    """The aggregates that compute named measures from rows."""
+    return [aggregate(value).alias(name) for name, (aggregate, value) in measures.items()]
+
+
+def totals(measures: Mapping[str, Measure]) -> list[Column]:
+    """The aggregates that combine the results of :func:`partials`."""
+    return [aggregate(name).alias(name) for name, (aggregate, _) in measures.items()]
+
+
 def over_nearby_rows(
     rows: DataFrame,
     keys: Sequence[str],
@@ -76,8 +86,8 @@ def session_pieces(rows: DataFrame, keys: Sequence[str], time: str, gap_s: int,
 
 def summarize_sessions(rows: DataFrame, keys: Sequence[str], time: str, gap_s: int, **measures: Measure) -> DataFrame:
     """One row per key and session, with ``start_time``, ``end_time`` and the named measures."""
-    pieces = session_pieces(rows, keys, time, gap_s, *_partials(measures))
-    return pieces.groupBy(*keys, "start_time").agg(F.max("last_time").alias("end_time"), *_totals(measures))
+    pieces = session_pieces(rows, keys, time, gap_s, *partials(measures))
+    return pieces.groupBy(*keys, "start_time").agg(F.max("last_time").alias("end_time"), *totals(measures))
 
 
 def summarize_runs(
@@ -98,10 +108,10 @@ def summarize_runs(
         over_nearby_rows(rows, keys, time, run_start, back_s=gap_s)
         .where(condition)
         .groupBy(*keys, block, "start_time")
-        .agg(F.max(time).alias("end_time"), *_partials(measures))
+        .agg(F.max(time).alias("end_time"), *partials(measures))
         .withColumn("start_time", F.max("start_time").over(Window.partitionBy(*keys).orderBy("end_time")))
         .groupBy(*keys, "start_time")
-        .agg(F.max("end_time").alias("end_time"), *_totals(measures))
+        .agg(F.max("end_time").alias("end_time"), *totals(measures))
     )
 
 
@@ -125,7 +135,7 @@ def summarize_steps(rows: DataFrame, keys: Sequence[str], number: Column, **meas
     steps = F.transform(F.slice(values, 2, F.array_size(values)), lambda value, index: value - F.get(values, index))
     blocks = (
         rows.groupBy(*keys, F.shiftright(number, 16).alias("_block"))
-        .agg(F.sort_array(F.collect_set(number)).alias("_values"), *_partials(measures))
+        .agg(F.sort_array(F.collect_set(number)).alias("_values"), *partials(measures))
         .select(
             *keys,
             "_block",
@@ -147,7 +157,7 @@ def summarize_steps(rows: DataFrame, keys: Sequence[str], number: Column, **meas
             F.sum("distinct").alias("distinct"),
             F.max(F.greatest("longest_step", "_step_in")).alias("longest_step"),
             (F.sum("skips") + F.count_if(F.col("_step_in") > 1)).alias("skips"),
-            *_totals(measures),
+            *totals(measures),
         )
     )
 
@@ -155,11 +165,3 @@ def summarize_steps(rows: DataFrame, keys: Sequence[str], number: Column, **meas
 def _block_length(margins_s: int) -> int:
     """Long enough for the margins to add at most a quarter to the rows."""
     return max(BLOCK_S, 4 * margins_s)
-
-
-def _partials(measures: Mapping[str, Measure]) -> list[Column]:
-    return [aggregate(value).alias(name) for name, (aggregate, value) in measures.items()]
-
-
-def _totals(measures: Mapping[str, Measure]) -> list[Column]:
-    return [aggregate(name).alias(name) for name, (aggregate, _) in measures.items()]

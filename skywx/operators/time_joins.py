@@ -71,7 +71,8 @@ def asof_join(
     block_s = bucket_s * _BUCKETS_PER_BLOCK
     since = F.unix_micros(right_time)
     block_start = F.col("_block") * (block_s * _MICROS)
-    ends = [F.lead(since).over(Window.partitionBy(*keys, "_block").orderBy(right_time)), block_start + block_s * _MICROS]
+    in_block = Window.partitionBy(*keys, "_block").orderBy(right_time)
+    ends = [F.lead(since).over(in_block), block_start + block_s * _MICROS]
     if max_age_s is None:
         blocks = _carry_into_blocks(left, right, keys, left_time, right_time, block_s)
     else:

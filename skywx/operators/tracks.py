@@ -8,7 +8,7 @@ from skywx.functions.times import seconds_between
 from skywx.functions.values import call_sign
 from skywx.operators.airports import AT_AIRPORT_KM, near_the_ground, with_nearest_airport
 from skywx.operators.ranking import first_per_group
-from skywx.operators.sequences import Measure, join_sessions, summarize_sessions, with_previous
+from skywx.operators.sequences import Measure, join_sessions, session_pieces, summarize_sessions, with_previous
 from skywx.rules import LEG_GAP_S
 
 LEG_KEY = ("call_sign", "start_time")
@@ -54,9 +54,21 @@ def with_steps(points: DataFrame) -> DataFrame:
 
 
 def leg_ends(*values: Column | str) -> dict[str, Measure]:
-    """Measures for :func:`summarize_legs`: the values at a leg's ``first`` and ``last`` point, as structs."""
-    timed = F.struct("aviation_time", *values)
-    return {"first": (F.min, timed), "last": (F.max, timed)}
+    """Measures of a leg: the values at its ``first`` and ``last`` point, as structs. Of repeats the lowest id counts."""
+
+    def timed(precedence: Column) -> Column:
+        return F.struct("aviation_time", precedence.alias("precedence"), *values)
+
+    return {"first": (F.min, timed(F.col("position_id"))), "last": (F.max, timed(F.bitwise_not("position_id")))}
+
+
+def outline_legs(positions: DataFrame, *values: str) -> DataFrame:
+    """One row per leg of the archive, with ``call_sign``, ``start_time``, ``end_time`` and the values at its ends.
+
+    Repeats change none of these, so unlike :func:`summarize_legs` this needs no shuffle to remove them first.
+    """
+    ends = leg_ends(*values) if values else {}
+    return summarize_sessions(located(positions), ["call_sign"], "aviation_time", LEG_GAP_S, **ends)
 
 
 def summarize_legs(points: DataFrame, **measures: Measure) -> DataFrame:
@@ -65,6 +77,11 @@ def summarize_legs(points: DataFrame, **measures: Measure) -> DataFrame:
     return summarize_sessions(points, ["call_sign"], "aviation_time", LEG_GAP_S, positions=count, **measures)
 
 
+def leg_pieces(points: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate track points per leg and numbered ``piece`` of ten minutes, which holds 600 of them at most."""
+    return session_pieces(points, ["call_sign"], "aviation_time", LEG_GAP_S, *aggregates)
+
+
 def join_legs(points: DataFrame, legs: DataFrame) -> DataFrame:
     """Give each point the columns of its leg. Points whose leg is not in ``legs`` are left out."""
     return join_sessions(points, legs, ["call_sign"], "aviation_time", LEG_GAP_S)
@@ -75,3 +92,9 @@ def with_airport_at(legs: DataFrame, end: str, airports: DataFrame, name: str) -
     at_end = legs.withColumns({"lat": F.col(f"{end}.lat"), "lon": F.col(f"{end}.lon")})
     airport = F.when(near_the_ground(F.col(f"{end}.alt_baro")), F.col("airport"))
     return with_nearest_airport(at_end, airports, AT_AIRPORT_KM).select(*legs.columns, airport.alias(name))
+
+
+def landed_legs(positions: DataFrame, airports: DataFrame) -> DataFrame:
+    """The legs that end at an ``airport``, with their ``end_time`` and their ``last`` point."""
+    legs = outline_legs(positions, "lat", "lon", "alt_baro").drop("first")
+    return with_airport_at(legs, "last", airports, "airport").where(F.col("airport").isNotNull())

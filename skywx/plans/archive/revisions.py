@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skywx.functions.times import period_number, seconds_between, utc_date
+from skywx.functions.times import period_number, utc_date
 from skywx.operators.readings import READING_KEY, keyed_readings
-from skywx.rules import WEATHER_DELAY_LIMIT_S
 from skywx.schemas import MEASURES
 from skywx.sources.stored import StoredTable
 from skywx.sources.tables import read_table
@@ -41,12 +40,9 @@ def record_arrivals(readings: DataFrame, target: str) -> StoredTable:
 
 
 def weather_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record the archive's timely readings, then its delayed ones, and return the history as stored."""
+    """Record all archived readings and return the history as stored."""
     readings = read_table(spark, data_dir, "weather_readings")
-    target = scratch_folder(spark, "revisions")
-    is_timely = seconds_between("weather_time", "ingest_time") <= WEATHER_DELAY_LIMIT_S
-    record_arrivals(readings.where(is_timely), target)
-    history = record_arrivals(readings.where(~is_timely), target).read()
+    history = record_arrivals(readings, scratch_folder(spark, "revisions")).read()
     return history.select(*READING_KEY, "version", "reading_id", *MEASURES, "known_from", "known_to", "deliveries")
 
 

@@ -1,5 +1,7 @@
 """Pass usable messages on and hold the others back, untouched and with a reason."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,19 +37,19 @@ def validate_flights(lines: DataFrame) -> DataFrame:
 
 
 def quarantine_messages(weather_messages: DataFrame, lines: DataFrame, target: str) -> None:
-    """Write each message to ``accepted/weather``, ``accepted/flights`` or ``quarantine`` below ``target``.
+    """Sort each feed into ``<feed>/verdict=accepted`` and ``<feed>/verdict=rejected`` below ``target``, in one pass.
 
-    The accepted folders keep their feed's columns, so the stream jobs can read them.
+    The accepted folders keep their feed's columns, so the stream jobs can read them. The rejects
+    of both feeds are then gathered in one table, ``quarantine``.
     """
-    validated = {WEATHER: validate_weather(weather_messages).persist(), FLIGHTS: validate_flights(lines).persist()}
-    try:
-        weather_rejects, flight_rejects = (_rejects(feed, messages) for feed, messages in validated.items())
-        deliver(weather_rejects.unionByName(flight_rejects), f"{target}/quarantine")
-        for feed, messages in validated.items():
-            deliver(messages.where(F.col("reason").isNull()).drop("reason"), f"{target}/accepted/{feed.name}")
-    finally:
-        for messages in validated.values():
-            messages.unpersist()
+    validated = {WEATHER: validate_weather(weather_messages), FLIGHTS: validate_flights(lines)}
+    verdict = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
+    rejects = []
+    for feed, messages in validated.items():
+        judged, folder = messages.withColumn("verdict", verdict), f"{target}/{feed.name}"
+        judged.write.partitionBy("verdict").parquet(folder)
+        rejects.append(_rejects(feed, judged.sparkSession.read.schema(judged.schema).parquet(folder)))
+    deliver(reduce(DataFrame.unionByName, rejects), f"{target}/quarantine")
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +67,8 @@ def _first_fault(**faults: Column) -> Column:
     return reason.alias("reason")
 
 
-def _rejects(feed: Feed, validated: DataFrame) -> DataFrame:
-    return validated.where(F.col("reason").isNotNull()).select(
+def _rejects(feed: Feed, judged: DataFrame) -> DataFrame:
+    return judged.where(F.col("verdict") == "rejected").select(
         F.lit(feed.name).alias("feed"),
         F.col(feed.id_column).alias("source_id"),
         "ingest_time",

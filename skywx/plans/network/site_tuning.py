@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skywx.functions.geo import distance_km, on_globe, point, point_towards, unit_vector
+from skywx.functions.geo import distance_km, point
 from skywx.operators.airports import polling_sites
-from skywx.operators.proximity import with_nearest
+from skywx.operators.kmeans import move_sites
 from skywx.sources.tables import read_tables
-from skywx.sources.workspace import materialize
 
 BELOW_FT = 5000
 REACH_KM = 100
@@ -20,23 +19,10 @@ def tune_sites(positions: DataFrame, poll_cities: DataFrame, iterations: int = I
     In each iteration a low position joins its nearest site within ``REACH_KM``, and each site moves to
     the mean direction of its positions. ``positions`` is what a site drew in the last iteration.
     """
-    low = positions.where((F.col("alt_baro") < BELOW_FT) & on_globe(point())).select("lat", "lon")
-    centre = point_towards(*[F.sum(part) for part in unit_vector(point())])
-    sites = polling_sites(poll_cities).select("site", F.col("site").alias("home"), F.lit(0).alias("positions"))
-    for _ in range(iterations):
-        drawn = (
-            with_nearest(low, sites, max_km=REACH_KM)
-            .select("lat", "lon", F.inline("nearest"))
-            .groupBy("site.ciudad")
-            .agg(centre.lat.alias("lat"), centre.lon.alias("lon"), F.count("*").alias("drawn"))
-        )
-        moved = F.when(F.col("drawn").isNull(), F.col("site")).otherwise(F.struct("ciudad", "lat", "lon"))
-        sites = materialize(
-            sites.join(drawn, F.col("site.ciudad") == F.col("ciudad"), "left").select(
-                moved.alias("site"), "home", F.coalesce("drawn", F.lit(0)).alias("positions")
-            )
-        )
-    return sites.select("site.*", "positions", distance_km(point("home"), point("site")).alias("moved_km"))
+    low = positions.where(F.col("alt_baro") < BELOW_FT)
+    return move_sites(low, "position_id", polling_sites(poll_cities), REACH_KM, iterations).select(
+        "site.*", F.col("points").alias("positions"), distance_km(point("start"), point("site")).alias("moved_km")
+    )
 
 
 def weather_poll_site_tuning(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from skywx.functions.cities import closest_city, home_distances, preferred_city
 from skywx.functions.geo import Point
 from skywx.rules import HOME_AIRPORTS
+from skywx.sources.sinks import deliver
 from skywx.sources.tables import read_table
+from skywx.sources.workspace import scratch_folder
 
 
 def assign_cities(aircraft: DataFrame) -> DataFrame:
@@ -14,9 +16,16 @@ def assign_cities(aircraft: DataFrame) -> DataFrame:
     return aircraft.withColumn("ciudad", preferred_city(_given_distances()))
 
 
+def deliver_cities(aircraft: DataFrame, target: str) -> None:
+    """Send every aircraft, with its assumed destination, to a sink."""
+    deliver(assign_cities(aircraft), target)
+
+
 def city_from_given_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every aircraft with supplied distances its assumed destination."""
-    return assign_cities(read_table(spark, data_dir, "aircraft_distances"))
+    """Give every aircraft with supplied distances its assumed destination and return the rows as delivered."""
+    target = f"{scratch_folder(spark, 'cities')}/tagged"
+    deliver_cities(read_table(spark, data_dir, "aircraft_distances"), target)
+    return spark.read.parquet(target)
 
 
 def compare_city_rules(aircraft: DataFrame) -> DataFrame:

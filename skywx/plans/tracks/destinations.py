@@ -5,17 +5,7 @@ from pyspark.sql import functions as F
 
 from skywx.functions.times import seconds_between
 from skywx.operators.airports import with_nearest_airport
-from skywx.operators.tracks import (
-    LEG_KEY,
-    join_legs,
-    leg_ends,
-    located,
-    summarize_legs,
-    track_points,
-    with_airport_at,
-    with_predecessor,
-    without_repeats,
-)
+from skywx.operators.tracks import LEG_KEY, join_legs, landed_legs, located, with_predecessor, without_repeats
 from skywx.sources.tables import read_tables
 
 COUNTDOWN_STEP_MINUTES = 5
@@ -44,12 +34,7 @@ def assumed_destination_changes(spark: SparkSession, data_dir: str) -> DataFrame
 
 def score_destination_guesses(positions: DataFrame, airports: DataFrame) -> DataFrame:
     """For legs that landed, how often the nearest airport's city was the right guess, by minutes left to fly."""
-    legs = summarize_legs(track_points(positions), **leg_ends("lat", "lon", "alt_baro"))
-    landed = (
-        with_airport_at(legs, "last", airports, "airport")
-        .where(F.col("airport").isNotNull())
-        .select(*LEG_KEY, "end_time", F.col("airport.ciudad").alias("destination"))
-    )
+    landed = landed_legs(positions, airports).select(*LEG_KEY, "end_time", F.col("airport.ciudad").alias("destination"))
     steps_left = F.floor(seconds_between("aviation_time", "end_time") / (60 * COUNTDOWN_STEP_MINUTES))
     is_correct = F.col("assumed_city") == F.col("destination")
     return (

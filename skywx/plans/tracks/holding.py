@@ -4,9 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skywx.functions.geo import bearing_deg, point, turn_deg
-from skywx.operators.sequences import session_pieces
-from skywx.operators.tracks import LEG_KEY, track_points, with_steps
-from skywx.rules import LEG_GAP_S
+from skywx.operators.tracks import LEG_KEY, leg_pieces, track_points, with_steps
 from skywx.sources.tables import read_table
 
 # Shorter steps have no reliable course, and longer ones come from stray positions.
@@ -21,11 +19,8 @@ def measure_swing(positions: DataFrame) -> DataFrame:
     """
     is_counted = F.col("step_km").between(*COUNTED_STEP_KM) & F.col("climb_fpm").isNotNull()
     step = F.struct("aviation_time", bearing_deg(point("previous"), point()).alias("course"))
-    pieces = session_pieces(
+    pieces = leg_pieces(
         with_steps(track_points(positions)).withColumn("step", F.when(is_counted, step)),
-        ["call_sign"],
-        "aviation_time",
-        LEG_GAP_S,
         F.count("step").alias("counted_steps"),
         F.max_by("ciudad", "aviation_time").alias("last_city"),
         F.min("step").course.alias("first_course"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skywx.functions.times import seconds_between
 from skywx.operators.ranking import exact_median, value_ranks
 from skywx.operators.readings import with_recent_weather
-from skywx.operators.tracks import leg_ends, summarize_legs, track_points, with_airport_at
+from skywx.operators.tracks import leg_ends, outline_legs, summarize_legs, track_points, with_airport_at
 from skywx.sources.tables import read_tables
 from skywx.sources.workspace import materialize
 
@@ -17,7 +17,7 @@ _DURATION_BLOCK_S = 3600
 def count_routes(positions: DataFrame, airports: DataFrame) -> DataFrame:
     """Per pair of airports, the legs flown from one to the other and their least and median duration."""
     route = ["origin_id", "destination_id"]
-    legs = summarize_legs(track_points(positions), **leg_ends("lat", "lon", "alt_baro"))
+    legs = outline_legs(positions, "lat", "lon", "alt_baro")
     flown = materialize(
         with_airport_at(with_airport_at(legs, "first", airports, "origin"), "last", airports, "destination")
         .select(

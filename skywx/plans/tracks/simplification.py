@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skywx.functions.geo import Point, distance_km, point, turn_deg
 from skywx.functions.times import DAY_S, period_number, plus_seconds, seconds_between
-from skywx.operators.tracks import LEG_KEY, join_legs, located, summarize_legs, track_points
+from skywx.operators.tracks import LEG_KEY, join_legs, outline_legs, track_points
 from skywx.rules import EARTH_RADIUS_KM
 from skywx.session import send_with_tasks
 from skywx.sources.tables import read_table
@@ -37,7 +37,7 @@ def simplify_tracks(
     rule with joins and aggregations, so the result does not depend on that limit.
     """
     is_long = seconds_between("from_time", "to_time") > max_stretch_s
-    legs = summarize_legs(located(positions)).select(
+    legs = outline_legs(positions).select(
         *LEG_KEY, "end_time", F.col("start_time").alias("from_time"), F.col("end_time").alias("to_time")
     )
     legs, found = materialize_measured(legs, F.bool_or(is_long).alias("long"))

@@ -25,6 +25,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_local(self) -> bool:
+        return self._files.getScheme() == "file"
+
     def size(self) -> int:
         """Bytes in the file, or in all files below the folder."""
         return self._files.getContentSummary(self._path).getLength()

@@ -1,15 +1,19 @@
 """Delivering rows to the console, a folder or a topic."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skywx.sources.endpoints import Endpoint
+from skywx.sources.folders import SharedPath
 
 
 def json_message(*fields: Column | str) -> Column:
     """The ``value`` of a message: a UTF-8 JSON object with all the fields, null ones included."""
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).cast("binary").alias("value")
+    options = {"ignoreNullFields": "false", "timeZone": "UTC"}
+    return F.to_json(F.struct(*fields), options).cast("binary").alias("value")
 
 
 def deliver(rows: DataFrame, address: str, append: bool = False) -> None:
@@ -28,6 +32,29 @@ def stream_writer(rows: DataFrame, address: str) -> DataStreamWriter:
     return as_sink_rows(rows, sink).writeStream.outputMode("append").format(sink.format).options(**sink.options)
 
 
+def update_writer(rows: DataFrame, address: str) -> DataStreamWriter:
+    """Like :func:`stream_writer` for an aggregation whose rows are due at once, not when the watermark passes.
+
+    Spark's file sink cannot take those, so a folder gets one ``batch=<number>`` folder per micro-batch.
+    """
+    sink = Endpoint.parse(address)
+    if "path" not in sink.options:
+        return stream_writer(rows, address).outputMode("update")
+    return rows.writeStream.outputMode("update").foreachBatch(lambda batch, number: add_batch(batch, number, sink))
+
+
+def add_batch(rows: DataFrame, batch_id: int, sink: Endpoint) -> None:
+    """Add a micro-batch to a folder, whole or not at all, unless an earlier attempt has done so."""
+    root = SharedPath(rows.sparkSession, sink.options["path"])
+    folder, draft = root / f"batch={batch_id}", root / f"_draft-{uuid.uuid4().hex}"
+    if folder.exists():
+        # Stateful operators commit their state only when their output is consumed.
+        rows.write.format("noop").mode("append").save()
+        return
+    as_sink_rows(rows, sink).write.format(sink.format).save(str(draft))
+    draft.move_to(folder)
+
+
 def as_sink_rows(rows: DataFrame, sink: Endpoint) -> DataFrame:
     """Topics and text files take one value per row: the row's ``value`` if it has one, else the row as JSON."""
     if sink.format not in ("kafka", "text"):

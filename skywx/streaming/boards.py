@@ -1,6 +1,9 @@
-"""Stored tables that always show the latest state of every city and aircraft."""
+"""Stored tables that always show the latest state of every city and aircraft.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+A board is divided into lanes by a hash of its key, and a micro-batch rewrites only those in which something changed.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skywx.operators.decoding import decode_reports, decode_weather
@@ -8,33 +11,31 @@ from skywx.operators.readings import keyed_readings
 from skywx.operators.tracks import located
 from skywx.schemas import MEASURES
 from skywx.sources.feeds import FLIGHTS, WEATHER
-from skywx.streaming.jobs import TableJob
+from skywx.streaming.jobs import UpsertJob
+from skywx.streaming.lanes import in_one_lane
 from skywx.streaming.replay import replay
 
-# A board is divided by a hash of its key, and a micro-batch rewrites only the shards in which something changed.
-SHARDS = 8
-
 
-def weather_updates(messages: DataFrame) -> DataFrame:
-    """Each message with a city and time as a row of the weather board."""
-    return keyed_readings(decode_weather(messages)).withColumns({"shard": _shard("ciudad"), "messages": F.lit(1)})
+def weather_updates(messages: DataFrame, lanes: int = 1) -> DataFrame:
+    """Each message with a city and time as an update to the board of every city's current weather."""
+    return in_one_lane(keyed_readings(decode_weather(messages)), lanes, ["ciudad"]).withColumn("messages", F.lit(1))
 
 
 def combine_weather(rows: DataFrame) -> DataFrame:
     """Per city, the message about the latest time (then the last to arrive) and the number of messages."""
     newest = F.max(F.struct("weather_time", "ingest_time", "message_id", *MEASURES))
     return (
-        rows.groupBy("shard", "ciudad")
+        rows.groupBy("lane", "ciudad")
         .agg(newest.alias("newest"), F.sum("messages").alias("messages"))
-        .select("shard", "ciudad", "newest.*", "messages")
+        .select("lane", "ciudad", "newest.*", "messages")
     )
 
 
-def aircraft_updates(lines: DataFrame) -> DataFrame:
-    """Each report with a call sign, time and position as a row of the aircraft board."""
+def aircraft_updates(lines: DataFrame, lanes: int = 1) -> DataFrame:
+    """Each report with a call sign, time and position as an update to the board of last known positions."""
     time = F.col("aviation_time")
-    return located(decode_reports(lines)).withColumns(
-        {"shard": _shard("call_sign"), "first_seen": time, "last_seen": time, "reports": F.lit(1)}
+    return in_one_lane(located(decode_reports(lines)), lanes, ["call_sign"]).withColumns(
+        {"first_seen": time, "last_seen": time, "reports": F.lit(1)}
     )
 
 
@@ -42,16 +43,14 @@ def combine_aircraft(rows: DataFrame) -> DataFrame:
     """Per call sign, the report with the latest time (then the last to arrive), the first time and the count."""
     newest = F.max(F.struct("last_seen", "ingest_time", "line_id", "ac_index", "lat", "lon", "alt_baro", "category"))
     return (
-        rows.groupBy("shard", "call_sign")
+        rows.groupBy("lane", "call_sign")
         .agg(newest.alias("newest"), F.min("first_seen").alias("first_seen"), F.sum("reports").alias("reports"))
-        .select("shard", "call_sign", "first_seen", "newest.*", "reports")
+        .select("lane", "call_sign", "first_seen", "newest.*", "reports")
     )
 
 
-WEATHER_BOARD = TableJob("weather-board", (WEATHER,), weather_updates, partition_by="shard", combine=combine_weather)
-AIRCRAFT_BOARD = TableJob(
-    "aircraft-board", (FLIGHTS,), aircraft_updates, partition_by="shard", combine=combine_aircraft
-)
+WEATHER_BOARD = UpsertJob("weather-board", (WEATHER,), weather_updates, combine=combine_weather)
+AIRCRAFT_BOARD = UpsertJob("aircraft-board", (FLIGHTS,), aircraft_updates, combine=combine_aircraft)
 
 
 def current_weather_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +63,3 @@ def aircraft_board_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each aircraft's last known position after the captured feeds have been streamed."""
     board = replay(spark, data_dir, AIRCRAFT_BOARD)[0]
     return board.select("call_sign", "first_seen", "last_seen", "reports", "lat", "lon", "alt_baro", "category")
-
-
-def _shard(key: str) -> Column:
-    return F.pmod(F.xxhash64(key), SHARDS).cast("int")

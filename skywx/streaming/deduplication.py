@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skywx.functions.times import utc_date
 from skywx.operators.readings import READING_KEY, keyed_readings
 from skywx.schemas import MEASURES
 from skywx.sources.feeds import WEATHER
-from skywx.streaming.jobs import TableJob
+from skywx.sources.sinks import update_writer
+from skywx.streaming.jobs import StreamJob
 from skywx.streaming.lateness import timely_weather
 from skywx.streaming.replay import replay_in_order
 
@@ -28,11 +28,11 @@ def first_messages(messages: DataFrame) -> DataFrame:
             F.min("batch").alias("first_batch"),
         )
         .where(F.col("first_batch") == F.current_timestamp())
-        .select(*READING_KEY, "first.*", utc_date("weather_time").alias("weather_date"))
+        .select(*READING_KEY, "first.*")
     )
 
 
-WEATHER_DEDUP = TableJob("weather-dedup", (WEATHER,), first_messages, partition_by="weather_date")
+WEATHER_DEDUP = StreamJob("weather-dedup", (WEATHER,), first_messages, sink=update_writer)
 
 
 def weather_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:

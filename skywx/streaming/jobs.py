@@ -1,8 +1,8 @@
 """Starting, resuming and stopping stream jobs."""
 
-import logging
 import time
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +16,14 @@ from skywx.sources.stored import StoredTable
 LIVE_INTERVAL = "10 seconds"
 _WATCH_INTERVAL_S = 0.05
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class StreamJob:
     """A transformation of one stream per feed whose rows are appended to a sink.
 
     ``interval`` is the time between micro-batches when live; without one they follow each other at once.
-    With ``has_lanes``, the transformation is told over how many ``lanes`` to spread each of its few keys.
+    With ``has_lanes``, the transformation is told over how many ``lanes`` to spread its rows.
+    ``waits_for_watermark`` says that some rows come out only once the feeds have moved on past them.
     """
 
     name: str
@@ -32,6 +31,8 @@ class StreamJob:
     transform: Callable[..., DataFrame]
     interval: str | None = LIVE_INTERVAL
     has_lanes: bool = False
+    waits_for_watermark: bool = False
+    sink: Callable[[DataFrame, str], DataStreamWriter] = stream_writer
 
     def start(
         self, spark: SparkSession, sources: Mapping[str, str], target: str, checkpoint: str, drain: bool = False
@@ -52,54 +53,66 @@ class StreamJob:
         return spark.read.parquet(target)
 
     def _to_target(self, rows: DataFrame, target: str) -> DataStreamWriter:
-        return stream_writer(rows, target)
+        return self.sink(rows, target)
 
 
 @dataclass(frozen=True, kw_only=True)
-class TableJob(StreamJob):
-    """A stream job that upserts into a stored table by ``combine``, or appends to it if there is none.
+class UpsertJob(StreamJob):
+    """A stream job that merges its rows by ``combine`` into a stored table, which is divided by their ``lane``.
 
     The table records the number of the last micro-batch with its rows, so one that runs again is skipped.
     """
 
-    partition_by: str
-    combine: Callable[[DataFrame], DataFrame] | None = None
+    combine: Callable[[DataFrame], DataFrame]
+    has_lanes: bool = True
+
+    def writer(self, streams: Sequence[DataFrame], target: str, checkpoint: str) -> DataStreamWriter:
+        spark = streams[0].sparkSession
+        if StoredTable(spark, target, "lane").version and not (SharedPath(spark, checkpoint) / "offsets").exists():
+            raise ValueError(f"{target} was filled under another checkpoint; keep or replace the two together")
+        return super().writer(streams, target, checkpoint)
 
     def result(self, spark: SparkSession, target: str) -> DataFrame:
-        return StoredTable(spark, target, self.partition_by).read().drop(self.partition_by)
+        return StoredTable(spark, target, "lane").read().drop("lane")
 
-    def store(self, rows: DataFrame, batch_id: int, target: str) -> None:
+    def upsert(self, table: StoredTable, rows: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch to the table, unless it holds it already."""
-        table = StoredTable(rows.sparkSession, target, self.partition_by)
         if table.progress is None or batch_id > table.progress:
-            if self.combine:
-                table.merge(self.combine(rows), self.combine, batch_id)
-            else:
-                table.append(rows, batch_id)
-        elif batch_id == table.progress:
-            # The rows are stored, but stateful operators commit only when their output is consumed.
-            rows.write.format("noop").mode("append").save()
-        else:
-            raise ValueError(f"{target} is ahead of this checkpoint; they must be kept or replaced together")
+            table.merge(self.combine(rows), self.combine, batch_id)
 
     def _to_target(self, rows: DataFrame, target: str) -> DataStreamWriter:
-        return rows.writeStream.outputMode("update").foreachBatch(lambda batch, number: self.store(batch, number, target))
+        table = StoredTable(rows.sparkSession, target, "lane")
+        return rows.writeStream.foreachBatch(lambda batch, batch_id: self.upsert(table, batch, batch_id))
+
+
+def start_all(
+    spark: SparkSession,
+    targets: Mapping[StreamJob, str],
+    sources: Mapping[str, str],
+    checkpoint: str,
+    drain: bool = False,
+) -> list[StreamingQuery]:
+    """Start jobs side by side, each with its target and its own folder in ``checkpoint``: all of them or none."""
+    with ExitStack() as on_failure:
+        queries = []
+        for job, target in targets.items():
+            queries.append(job.start(spark, sources, target, f"{checkpoint}/{job.name}", drain))
+            on_failure.callback(queries[-1].stop)
+        on_failure.pop_all()
+    return queries
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. A failure of any is raised; it, or an interrupt, stops the others."""
+    """Wait until all queries have ended. A failure of any, or an interrupt, stops all of them and is raised."""
     try:
         while any(query.isActive for query in queries) and not any(query.exception() for query in queries):
             time.sleep(_WATCH_INTERVAL_S)
-    except KeyboardInterrupt:
-        log.info("interrupted; stopping %d stream(s)", len(queries))
-        return
+        for query in queries:
+            if failure := query.exception():
+                raise failure
     finally:
-        failures = [query.exception() for query in queries]
         for query in queries:
             query.stop()
-    for failure in filter(None, failures):
-        raise failure
 
 
 def _pinned_lanes(spark: SparkSession, checkpoint: str) -> int:

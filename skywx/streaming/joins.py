@@ -78,7 +78,9 @@ def alert_low_flights(messages: DataFrame, lines: DataFrame, airports: DataFrame
 
 FLIGHT_WEATHER = StreamJob("flight-weather", (WEATHER, FLIGHTS), join_all, has_lanes=True)
 FLIGHT_WEATHER_TIMELY = StreamJob("flight-weather-timely", (WEATHER, FLIGHTS), join_timely, has_lanes=True)
-FLIGHT_WEATHER_OUTER = StreamJob("flight-weather-outer", (WEATHER, FLIGHTS), join_keeping_reports, has_lanes=True)
+FLIGHT_WEATHER_OUTER = StreamJob(
+    "flight-weather-outer", (WEATHER, FLIGHTS), join_keeping_reports, has_lanes=True, waits_for_watermark=True
+)
 
 
 def low_flight_alerts(airports: DataFrame) -> StreamJob:

@@ -11,28 +11,32 @@ from skywx.sources.feeds import BATCH_BYTES_PER_CORE
 from skywx.sources.folders import SharedPath
 from skywx.sources.tables import table_path
 from skywx.sources.workspace import scratch_folder
-from skywx.streaming.jobs import StreamJob, await_all
+from skywx.streaming.jobs import StreamJob, await_all, start_all
 
 MIN_SLICES = 2
 # Each state partition costs files in every micro-batch, so there is one per this much captured input.
 _BYTES_PER_PARTITION = 2**19
 # Up to this much input per core, even a job that forgets nothing keeps its state on the heap.
 _HEAP_STATE_BYTES_PER_CORE = 4 * 2**20
+# On a local disk a plain rename is atomic and files need no second checksum; the defaults start processes per file.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 # The year 10200: later than any time that a message can carry.
 _END_OF_INPUT_S = 260 * 10**9
 
 
 def replay(spark: SparkSession, data_dir: str, *jobs: StreamJob) -> list[DataFrame]:
     """Stream the captures file by file through jobs that do not depend on arrival order, all at the same time."""
-    folder = scratch_folder(spark, "replay")
+    folder = SharedPath(spark, scratch_folder(spark, "replay"))
     sources = {feed.name: table_path(data_dir, feed.table) for job in jobs for feed in job.feeds}
-    with configured(spark, _settings(spark, max(_captured_bytes(spark, data_dir, job) for job in jobs))):
-        queries = [
-            job.start(spark, sources, f"{folder}/{job.name}/output", f"{folder}/{job.name}/checkpoint", drain=True)
-            for job in jobs
-        ]
-    await_all(queries)
-    return [job.result(spark, f"{folder}/{job.name}/output") for job in jobs]
+    targets = {job: f"{folder}/output/{job.name}" for job in jobs}
+    with configured(spark, _settings(spark, folder, max(_captured_bytes(spark, data_dir, job) for job in jobs))):
+        await_all(start_all(spark, targets, sources, f"{folder}/checkpoint", drain=True))
+    return [job.result(spark, target) for job, target in targets.items()]
 
 
 def replay_in_order(spark: SparkSession, data_dir: str, job: StreamJob, slices: int | None = None) -> DataFrame:
@@ -45,48 +49,56 @@ def replay_in_order(spark: SparkSession, data_dir: str, job: StreamJob, slices:
     size = _captured_bytes(spark, data_dir, job)
     slices = slices or max(MIN_SLICES, math.ceil(size / (spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE)))
     folder = SharedPath(spark, scratch_folder(spark, "replay"))
-    _slice_captures(spark, data_dir, job, slices).write.partitionBy("feed", "slice").parquet(f"{folder}/slices")
+    waiting, inbox = folder / "waiting", (folder / "inbox").make_folder()
+    sliced = _cut_by_arrival(_captured_messages(spark, data_dir, job), slices, _partitions(spark, size // slices))
+    sliced.write.partitionBy("slice", "feed").parquet(str(waiting))
 
-    inboxes = {feed: (folder / f"inbox/{feed.name}").make_folder() for feed in job.feeds}
-    with configured(spark, _settings(spark, size)):
-        streams = [feed.stream(spark, f"{inbox}/*", throttle=False) for feed, inbox in inboxes.items()]
+    with configured(spark, _settings(spark, folder, size)):
+        streams = [feed.stream(spark, f"{inbox}/*/feed={feed.name}", throttle=False) for feed in job.feeds]
         writer = job.writer(streams, f"{folder}/output", f"{folder}/checkpoint").trigger(availableNow=True)
-        for number in range(slices):
-            for feed, inbox in inboxes.items():
-                arrivals = folder / f"slices/feed={feed.name}/slice={number}"
-                if arrivals.exists():
-                    arrivals.move_to(inbox / str(number))
-            with configured(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": number == slices - 1}):
-                writer.start().awaitTermination()
+        names = waiting.glob("slice=*")
+        for name in names:
+            (waiting / name).move_to(inbox / name)
+            must_flush = job.waits_for_watermark and name == names[-1]
+            with configured(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": must_flush}):
+                await_all([writer.start()])
     return job.result(spark, f"{folder}/output")
 
 
-def _slice_captures(spark: SparkSession, data_dir: str, job: StreamJob, slices: int) -> DataFrame:
-    """All messages of the job's feeds, end marks included, with their ``feed`` and their ``slice`` of time."""
+def _captured_messages(spark: SparkSession, data_dir: str, job: StreamJob) -> DataFrame:
+    """All messages of the job's feeds and an end mark for each, with their ``feed`` and their id as ``source_id``."""
     captures = [
         feed.read(spark, table_path(data_dir, feed.table)).withColumns(
-            {"feed": F.lit(feed.name), "value": F.col("value").cast("binary")}
+            {"feed": F.lit(feed.name), "source_id": F.col(feed.id_column), "value": F.col("value").cast("binary")}
         )
         for feed in job.feeds
     ]
-    messages = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), captures)
-    arrival = F.unix_seconds("ingest_time")
-    shares = [number / slices for number in range(1, slices)]
-    cuts = messages.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.05 / slices)
-    slice_number = F.array_size(F.filter(F.lit(cuts).cast("array<double>"), lambda cut: cut <= arrival))
     end_marks = spark.range(1, numPartitions=1).select(
         F.explode(F.lit([feed.name for feed in job.feeds])).alias("feed"),
         F.timestamp_seconds(F.lit(_END_OF_INPUT_S)).alias("ingest_time"),
-        F.lit(slices - 1).alias("slice"),
     )
-    return messages.withColumn("slice", slice_number).unionByName(end_marks, allowMissingColumns=True)
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), [*captures, end_marks])
+
+
+def _cut_by_arrival(messages: DataFrame, slices: int, files_per_slice: int) -> DataFrame:
+    """Add ``slice``, a label that sorts in the order of arrival. Slices are equally large even if a burst spans some."""
+    number = F.floor(F.spark_partition_id() / files_per_slice)
+    in_order = messages.repartitionByRange(slices * files_per_slice, "ingest_time", "source_id")
+    return in_order.withColumn("slice", F.lpad(number.cast("string"), len(str(slices)), "0")).drop("source_id")
 
 
 def _captured_bytes(spark: SparkSession, data_dir: str, job: StreamJob) -> int:
     return sum(SharedPath(spark, table_path(data_dir, feed.table)).size() for feed in job.feeds)
 
 
-def _settings(spark: SparkSession, size: int) -> dict:
-    cores = spark.sparkContext.defaultParallelism
-    partitions = {"spark.sql.shuffle.partitions": min(cores, size // _BYTES_PER_PARTITION + 1)}
-    return partitions | LARGE_STATE_SETTINGS if size > cores * _HEAP_STATE_BYTES_PER_CORE else partitions
+def _partitions(spark: SparkSession, size: int) -> int:
+    return min(spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARTITION + 1)
+
+
+def _settings(spark: SparkSession, folder: SharedPath, size: int) -> dict:
+    settings = {"spark.sql.shuffle.partitions": _partitions(spark, size)}
+    if size > spark.sparkContext.defaultParallelism * _HEAP_STATE_BYTES_PER_CORE:
+        settings |= LARGE_STATE_SETTINGS
+    if folder.is_local():
+        settings |= _LOCAL_DISK_SETTINGS
+    return settings
