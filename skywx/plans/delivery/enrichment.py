@@ -18,6 +18,7 @@ from skywx.sources.sinks import deliver
 from skywx.sources.stored import StoredTable
 from skywx.sources.tables import read_tables
 from skywx.sources.workspace import materialize, scratch_folder
+from skywx.streaming.joins import join_all
 
 
 def pair_with_weather(positions: DataFrame, readings: DataFrame) -> DataFrame:
@@ -58,6 +59,11 @@ def flight_weather_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(*archives, scratch_folder(spark, "backfill")).read()
 
 
+def flight_weather_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the live join, recomputed from the captures in one batch, without any stream state."""
+    return join_all(*read_tables(spark, data_dir, "weather_messages", "flight_messages"))
+
+
 def enrich_at_airports(weather_messages: DataFrame, lines: DataFrame, airports: DataFrame) -> DataFrame:
     """Pair each report with the weather, within the join band, of the city of its nearest airport."""
     # The airport search reads the reports twice; decoding them once is the cheaper way.

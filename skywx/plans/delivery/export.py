@@ -42,9 +42,9 @@ def pack_envelopes(positions: DataFrame, max_reports: int = MAX_LINE_REPORTS) ->
     )
 
 
-def export_envelopes(positions: DataFrame, folder: str) -> None:
-    """Write the envelopes to a new folder as UTF-8 text lines."""
-    deliver(pack_envelopes(positions), f"text:{folder}")
+def export_envelopes(positions: DataFrame, target: str) -> None:
+    """Write positions to a new folder as feed envelopes, one per line of UTF-8 text."""
+    deliver(pack_envelopes(positions), f"text:{target}")
 
 
 def flight_envelope_export(spark: SparkSession, data_dir: str) -> DataFrame:

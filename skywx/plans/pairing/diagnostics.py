@@ -99,8 +99,8 @@ def find_unmatched(positions: DataFrame, readings: DataFrame) -> DataFrame:
 
     flights = records(positions, FLIGHTS.name, "position_id", "aviation_time")
     weather = records(readings, WEATHER.name, "reading_id", "weather_time")
-    mirrored = Band(-JOIN_BAND.greatest_s, -JOIN_BAND.least_s)
-    return _without_partner(flights, weather, JOIN_BAND).unionByName(_without_partner(weather, flights, mirrored))
+    lone_flights = _without_partner(flights, weather, JOIN_BAND)
+    return lone_flights.unionByName(_without_partner(weather, flights, JOIN_BAND.mirrored))
 
 
 def unmatched_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,11 @@ class Band(NamedTuple):
         """The number of whole seconds inside the band."""
         return self.greatest_s - self.least_s + 1
 
+    @property
+    def mirrored(self) -> "Band":
+        """The band with the two sides exchanged."""
+        return Band(-self.greatest_s, -self.least_s)
+
 
 # Latitude and longitude of the home airports. Ties in distance go to the later one.
 HOME_AIRPORTS = {
@@ -21,6 +26,12 @@ HOME_AIRPORTS = {
     "Girona": (41.9028, 2.8214),
     "Tarragona": (41.1184, 1.25),
 }
+# Latitude and longitude of the city centres, where the home cities' weather is polled.
+HOME_CITY_CENTRES = {
+    "Barcelona": ("41.3874", "2.1686"),
+    "Tarragona": ("41.1189", "1.2445"),
+    "Girona": ("41.9794", "2.8214"),
+}
 EARTH_RADIUS_KM = 6371.0
 
 # A report pairs with weather from one minute before it to half an hour after it.

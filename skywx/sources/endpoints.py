@@ -1,12 +1,10 @@
-"""Addresses of sources and sinks.
+"""Addresses of sources and sinks:
 
-==============================  ==================================================
-``kafka://host:port/topic``     a Kafka topic; separate several brokers by commas
-``socket://host:port``          text lines from a socket (source only)
-``text:PATH``, ``json:PATH``    a folder of text lines or of JSON rows
-``console``                     the terminal (sink only)
-``PATH``                        Parquet, on any file system that Spark can reach
-==============================  ==================================================
+  kafka://host:port/topic  a Kafka topic; separate several brokers by commas
+  socket://host:port       text lines from a socket (source only)
+  text:PATH, json:PATH     a folder of text lines or of JSON rows
+  console                  the terminal (sink only)
+  PATH                     Parquet, on any file system that Spark can reach
 """
 
 from __future__ import annotations

@@ -30,10 +30,11 @@ class StoredTable:
     Spark's own overwrite deletes a partition before it puts the new one in place, so an
     interrupted merge would lose the rows that it had read from there. Here each write goes
     to new ``<partition>=<value>/write=<id>`` folders and takes effect only when a small
-    file in ``_commits`` lists them. Read the table through :meth:`read`, which follows that list.
+    file in ``_commits`` lists them. Read the table through :meth:`read`, which follows that list;
+    only writers need to name the column in ``partition_by``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.partition_by = partition_by
         self._root = SharedPath(spark, path)

@@ -10,9 +10,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet from any path with the declared schema of the named table."""
+    return spark.read.schema(TABLES[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the named table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """Read the named table of a data folder."""
+    return read_table_at(spark, table_path(data_dir, name), name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

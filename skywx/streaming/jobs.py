@@ -3,7 +3,9 @@
 import time
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -19,7 +21,7 @@ _WATCH_INTERVAL_S = 0.05
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A transformation of one stream per feed whose rows are appended to a sink.
+    """A transformation of one stream per feed, and of the named static ``tables``, whose rows are appended to a sink.
 
     ``interval`` is the time between micro-batches when live; without one they follow each other at once.
     With ``has_lanes``, the transformation is told over how many ``lanes`` to spread its rows.
@@ -29,11 +31,17 @@ class StreamJob:
     name: str
     feeds: tuple[Feed, ...]
     transform: Callable[..., DataFrame]
+    tables: tuple[str, ...] = ()
     interval: str | None = LIVE_INTERVAL
     has_lanes: bool = False
     waits_for_watermark: bool = False
     sink: Callable[[DataFrame, str], DataStreamWriter] = stream_writer
 
+    def with_tables(self, *tables: DataFrame) -> Self:
+        """The job with its static tables supplied, in the order in which it names them."""
+        transform = partial(self.transform, **dict(zip(self.tables, tables, strict=True)))
+        return replace(self, transform=transform, tables=())
+
     def start(
         self, spark: SparkSession, sources: Mapping[str, str], target: str, checkpoint: str, drain: bool = False
     ) -> StreamingQuery:

@@ -81,12 +81,9 @@ FLIGHT_WEATHER_TIMELY = StreamJob("flight-weather-timely", (WEATHER, FLIGHTS), j
 FLIGHT_WEATHER_OUTER = StreamJob(
     "flight-weather-outer", (WEATHER, FLIGHTS), join_keeping_reports, has_lanes=True, waits_for_watermark=True
 )
-
-
-def low_flight_alerts(airports: DataFrame) -> StreamJob:
-    """The alert job for a table of airports."""
-    transform = partial(alert_low_flights, airports=airports)
-    return StreamJob("low-flight-alerts", (WEATHER, FLIGHTS), transform, interval=None, has_lanes=True)
+LOW_FLIGHT_ALERTS = StreamJob(
+    "low-flight-alerts", (WEATHER, FLIGHTS), alert_low_flights, tables=("airports",), interval=None, has_lanes=True
+)
 
 
 def flight_weather_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +103,7 @@ def flight_weather_outer_stream(spark: SparkSession, data_dir: str) -> DataFrame
 
 def low_flight_wind_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the two captures raise."""
-    return replay_in_order(spark, data_dir, low_flight_alerts(read_table(spark, data_dir, "airports")))
+    return replay_in_order(spark, data_dir, LOW_FLIGHT_ALERTS.with_tables(read_table(spark, data_dir, "airports")))
 
 
 def _join_at_home(weather: DataFrame, reports: DataFrame, lanes: int, how: str = "inner") -> DataFrame:
