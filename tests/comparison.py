@@ -1,7 +1,9 @@
 """Comparing results as unordered collections of rows, with a tolerance for floating point."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -26,6 +28,13 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def physical_plan(result: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """The same column names and types, in order, and the same rows, in any order."""
     table = actual.toArrow()
