@@ -28,13 +28,14 @@ def with_payload(messages: DataFrame, schema: StructType, text: Column | None =
     It reports a wrong type and bad syntax alike; only such rows are parsed again to tell the two apart.
     """
     text = (F.col("value") if text is None else text).cast("string")
-    framed = F.concat(F.lit('{"_items":['), text, F.lit(',{"_end":true}]}'))
+    framed = messages.withColumn("_text", F.concat(F.lit('{"_items":['), text, F.lit(',{"_end":true}]}')))
+    framed = framed.withColumn("_text", F.when(F.is_valid_utf8("_text"), F.col("_text")))
     items = ArrayType(StructType([*schema, StructField("_end", BooleanType())]))
-    frame = F.from_json(framed, StructType().add("_items", items).add("fault", StringType()), _STRICT_JSON)
-    is_well_formed = F.col("payload.fault").isNull() | F.try_parse_json("payload.fault").isNotNull()
-    is_whole = F.get("payload._items", 1)["_end"] & is_well_formed
-    parsed = with_computed_once(messages, payload=F.when(F.is_valid_utf8(text), frame))
-    return parsed.withColumn("payload", F.when(is_whole, F.get("payload._items", 0)).dropFields("_end"))
+    frame = F.from_json("_text", StructType().add("_items", items).add("fault", StringType()), _STRICT_JSON)
+
+    is_well_formed = F.col("_frame.fault").isNull() | F.try_parse_json("_frame.fault").isNotNull()
+    payload = F.when(F.get("_frame._items", 1)["_end"] & is_well_formed, F.get("_frame._items", 0)).dropFields("_end")
+    return with_computed_once(framed, _frame=frame).select(*messages.columns, payload.alias("payload"))
 
 
 def decode_weather(messages: DataFrame) -> DataFrame:

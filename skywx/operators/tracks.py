@@ -27,7 +27,8 @@ def located(positions: DataFrame) -> DataFrame:
 
 def without_repeats(positions: DataFrame) -> DataFrame:
     """Of identified positions with one call sign and time, keep the lowest id."""
-    return first_per_group(positions, ["call_sign", "aviation_time"], ["position_id"])
+    # The time comes first because it alone settles most comparisons in the sort.
+    return first_per_group(positions, ["aviation_time", "call_sign"], ["position_id"])
 
 
 def track_points(positions: DataFrame) -> DataFrame:

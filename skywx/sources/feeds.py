@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from skywx.sources.endpoints import Endpoint
 from skywx.sources.folders import SharedPath
+from skywx.sources.tables import spread_for_parsing
 
 # A backlog is worked off in micro-batches of at most this much per core.
 BATCH_BYTES_PER_CORE = 32 * 2**20
@@ -49,7 +50,8 @@ class Feed:
             path = SharedPath(spark, source.options["path"]).as_stream_input()
             options, limit = {"path": path}, {"maxBytesPerTrigger": cores * BATCH_BYTES_PER_CORE}
         reader = spark.readStream.options(**limit) if throttle else spark.readStream
-        return self._load(reader, Endpoint(source.format, source.options | options))
+        messages = self._load(reader, Endpoint(source.format, source.options | options))
+        return spread_for_parsing(messages, source.options["path"]) if source.format == "parquet" else messages
 
     def from_kafka(self, records: DataFrame) -> DataFrame:
         """Messages from Kafka records. Partition and offset make the id, and a partition counts as one feed."""

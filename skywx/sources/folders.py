@@ -25,6 +25,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
     def is_local(self) -> bool:
         return self._files.getScheme() == "file"
 
@@ -40,7 +43,7 @@ class SharedPath:
 
     def as_stream_input(self) -> str:
         """The path in a form that a file stream accepts: a single file has to be given as a pattern."""
-        if not self._files.isFile(self._path):
+        if not self.is_file():
             return self._text
         return f"{self._text[:-1]}[{self._text[-1]}]"
 

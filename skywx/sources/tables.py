@@ -3,6 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skywx.schemas import TABLES
+from skywx.sources.folders import SharedPath
+
+_RAW_JSON_TABLES = ("weather_responses", "weather_messages", "flight_messages")
+# Spark gives a task at least this much of a file, while a sixteenth of it, as compressed JSON, is already worth one.
+_LEAST_SPLIT_BYTES = 4 * 2**20
+_JSON_BYTES_PER_TASK = _LEAST_SPLIT_BYTES // 16
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -12,7 +18,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read Parquet from any path with the declared schema of the named table."""
-    return spark.read.schema(TABLES[name]).parquet(path)
+    rows = spark.read.schema(TABLES[name]).parquet(path)
+    return spread_for_parsing(rows, path) if name in _RAW_JSON_TABLES else rows
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,3 +30,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def spread_for_parsing(messages: DataFrame, path: str) -> DataFrame:
+    """Deal out by id the messages of a lone file that is too small for Spark to split over all cores."""
+    file, cores = SharedPath(messages.sparkSession, path), messages.sparkSession.sparkContext.defaultParallelism
+    size = file.size() if file.is_file() else 0
+    if 2 * _JSON_BYTES_PER_TASK <= size < cores * _LEAST_SPLIT_BYTES:
+        return messages.repartition(min(cores, size // _JSON_BYTES_PER_TASK), messages.columns[0])
+    return messages
