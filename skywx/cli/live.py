@@ -10,7 +10,8 @@ from skywx.cli.arguments import Commands, add_command, add_tables, open_tables
 from skywx.plans.delivery.polling import PollLimits, poll_and_publish
 from skywx.sources.feeds import FLIGHTS, WEATHER
 from skywx.sources.weather_service import home_poll_cities
-from skywx.streaming.jobs import await_all, start_all
+from skywx.sources.workspace import scratch_folder
+from skywx.streaming.jobs import UpsertJob, await_all, start_all
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +24,7 @@ def add_commands(commands: Commands) -> None:
         stream.add_argument(f"--{feed.name}", metavar="SOURCE", help=f"where the {feed.name} feed comes from")
     add_tables(stream, ["airports"])
     stream.add_argument("--to", nargs="+", metavar="SINK", help="one sink per output (default: console)")
-    stream.add_argument("--checkpoint", required=True, metavar="DIR", help="the job resumes from here when restarted")
+    stream.add_argument("--checkpoint", metavar="DIR", help="where to resume from; without it the job starts afresh")
     stream.add_argument("--drain", action="store_true", help="end once everything that has arrived is processed")
 
     poll = add_command(commands, "poll", run_poll)
@@ -51,10 +52,15 @@ def run_stream(spark: SparkSession, arguments: Namespace) -> None:
         arguments.fail(f"{arguments.job} needs {' and '.join(missing)}")
     if len(sinks) != len(jobs):
         arguments.fail(f"--to needs one sink for each of: {', '.join(job.name for job in jobs)}")
+    if not arguments.checkpoint and set(sinks) != {"console"}:
+        arguments.fail("only the console can do without --checkpoint")
+    if "console" in sinks and any(isinstance(job, UpsertJob) for job in jobs):
+        arguments.fail(f"{arguments.job} keeps a table, so --to must name a folder")
+    checkpoint = arguments.checkpoint or scratch_folder(spark, "stream")
     try:
-        await_all(start_all(spark, dict(zip(jobs, sinks)), sources, arguments.checkpoint, arguments.drain))
+        await_all(start_all(spark, dict(zip(jobs, sinks)), sources, checkpoint, arguments.drain))
     except KeyboardInterrupt:
-        log.info("stopped; the same command resumes from %s", arguments.checkpoint)
+        log.info("stopped %s", arguments.job)
 
 
 def run_poll(spark: SparkSession, arguments: Namespace) -> None:

@@ -7,6 +7,7 @@ from skywx.functions.geo import distance_km, point
 from skywx.functions.times import seconds_between
 from skywx.functions.values import wind_class
 from skywx.models.profiles import profile_legs
+from skywx.operators.keyed_joins import join_summary
 from skywx.operators.readings import with_recent_weather
 from skywx.operators.tracks import LEG_KEY, with_airport_at
 from skywx.sources.tables import read_tables
@@ -46,17 +47,19 @@ def score_flights(positions: DataFrame, readings: DataFrame, airports: DataFrame
             for trait, value in logs.items()
         }
         peers = {"route_peers": F.col("peers")} if keys == PEER_GROUPS[1] else {}
-        normed = normed.select("*", group).join(groups, "group").withColumns(norms | peers).drop(*groups.columns)
+        with_group = join_summary(normed.select("*", group), groups, ["group"])
+        normed = with_group.withColumns(norms | peers).drop(*groups.columns)
 
     has_route = F.col("origin_id").isNotNull() & F.col("destination_id").isNotNull()
     footing = F.struct(has_route.alias("has_route"), (F.col("route_peers") > 0).alias("has_peers"))
     normed = materialize(normed.withColumn("footing", footing))
     deviations = {trait: value - F.col(f"norm_{trait}") for trait, value in logs.items()}
+    # Two flags make four footings at most.
     spreads = normed.groupBy("footing").agg(
         *[F.greatest(F.avg(F.abs(off)), F.lit(_MIN_SPREAD)).alias(f"spread_{t}") for t, off in deviations.items()]
     )
     sizes = {trait: F.coalesce(F.abs(off) / F.col(f"spread_{trait}"), F.lit(0.0)) for trait, off in deviations.items()}
-    return normed.join(spreads, "footing").select(
+    return normed.join(F.broadcast(spreads), "footing").select(
         *flights.columns,
         "route_peers",
         *[F.exp(f"norm_{trait}").alias(f"expected_{trait}") for trait in TRAITS],

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skywx.functions.geo import bearing_deg, point
 from skywx.functions.times import HOUR_S, period_number, seconds_between
 from skywx.models.training import DEFAULT_CUTOFF, Backtest, share_equal
+from skywx.operators.keyed_joins import join_summary
 from skywx.operators.tracks import LEG_KEY, join_legs, leg_ends, located, outline_legs
 from skywx.sources.tables import read_table
 from skywx.sources.workspace import materialize, materialize_measured
@@ -53,10 +54,9 @@ def predict_destinations(positions: DataFrame, cutoff: datetime = DEFAULT_CUTOFF
         )
     )
     outcome = [*LEG_KEY, "first_city", "last_city"]
+    later = legs.where(F.col("start_time") >= cutoff).select(*outcome, "early_city", F.inline(clues))
     votes = (
-        legs.where(F.col("start_time") >= cutoff)
-        .select(*outcome, "early_city", F.inline(clues))
-        .join(favourites, "clue", "left")
+        join_summary(later, favourites, ["clue"], "left")
         .groupBy(*outcome, F.coalesce("favourite", "early_city").alias("city"))
         .agg(F.sum(F.col("weight") * F.col("confidence")).alias("votes"))
     )

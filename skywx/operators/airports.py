@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skywx.functions.cities import closest_city, home_distances
 from skywx.functions.geo import point
 from skywx.operators.columns import with_computed_once
-from skywx.operators.proximity import with_nearest
+from skywx.operators.nearest import with_nearest
 from skywx.rules import HOME_AIRPORTS
 
 HOME_DISTANCE_COLUMNS = {city: f"distance_to_{city.lower()}" for city in HOME_AIRPORTS}
@@ -36,10 +36,10 @@ def polling_sites(poll_cities: DataFrame) -> DataFrame:
     return poll_cities.select(F.struct("ciudad", lat, lon).alias("site"))
 
 
-def with_nearest_airport(points: DataFrame, airports: DataFrame, max_km: float | None = None) -> DataFrame:
-    """Add the nearest ``airport`` as a struct, and ``distance_km``; nulls if there is none within ``max_km``."""
+def with_nearest_airport(points: DataFrame, airports: DataFrame, **options) -> DataFrame:
+    """Add the nearest ``airport`` as a struct, and ``distance_km``. The options are those of :func:`with_nearest`."""
     first = F.get("nearest", 0)
-    return with_nearest(points, airport_sites(airports), max_km=max_km).select(
+    return with_nearest(points, airport_sites(airports), **options).select(
         *points.columns, first.site.alias("airport"), first.distance_km.alias("distance_km")
     )
 

@@ -4,13 +4,19 @@ Intermediate results are written to the working space every few steps, which kee
 and lets an iteration survive the loss of executors.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skywx.operators.keyed_joins import join_summary
+from skywx.session import send_with_tasks
 from skywx.sources.workspace import materialize, materialize_measured
 
+send_with_tasks(__name__)
+
 _STEPS_PER_WRITE = 5
 
 
@@ -87,8 +93,9 @@ def shortest_hops(origins: DataFrame, edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges between whole numbers, give each node its ``component``: the least node linked to it.
 
-    The least nodes themselves are not listed. Alternating large-star and small-star steps (Kiveris and
-    others, 2014) need a number of passes that grows only with the logarithm of the longest chain.
+    The least nodes themselves are not listed. Edges between nearby numbers are first contracted within tasks.
+    What is left goes through alternating large-star and small-star steps (Kiveris and others, 2014), which
+    need a number of passes that grows only with the logarithm of the longest chain.
     """
     source, target, least = F.col("source"), F.col("target"), F.col("least")
 
@@ -96,18 +103,41 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return [start.alias("source"), end.alias("target")]
 
     def with_least_neighbour(links: DataFrame) -> DataFrame:
-        return links.join(links.groupBy("source").agg(F.min("target").alias("least")), "source")
+        return join_summary(links, links.groupBy("source").agg(F.min("target").alias("least")), ["source"])
 
-    fingerprint = [F.count("*").alias("edges"), F.bit_xor(F.xxhash64(source, target)).alias("hash")]
-    downwards = edges.where(source != target).select(edge(F.greatest(source, target), F.least(source, target)))
-    edges, state = materialize_measured(downwards, *fingerprint)
-    while True:
+    in_order = edges.select(source, target).repartitionByRange(source).sortWithinPartitions(source)
+    edges = materialize(in_order.mapInPandas(_contract, "source BIGINT, target BIGINT"))
+    while not _are_stars(edges):
         both_ways = edges.unionByName(edges.select(edge(target, source)))
         large_star = with_least_neighbour(both_ways).where(target > source).select(edge(target, F.least(source, least)))
         small_star = with_least_neighbour(large_star).select(
             edge(F.when(target == least, source).otherwise(target), least)
         )
-        previous_state = state
-        edges, state = materialize_measured(small_star.distinct(), *fingerprint)
-        if state == previous_state:
-            return edges.select(source.alias("node"), target.alias("component"))
+        edges = materialize(small_star.distinct())
+    return edges.select(source.alias("node"), target.alias("component"))
+
+
+def _contract(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Replace each batch of edges by edges that lead straight to the least node which the batch links a node to."""
+    for batch in batches:
+        parents: dict[int, int] = {}
+        for ends in batch.itertuples(index=False):
+            lesser, greater = sorted(_root(parents, node) for node in ends)
+            if lesser != greater:
+                parents[greater] = lesser
+        yield pd.DataFrame([(node, _root(parents, node)) for node in parents], columns=batch.columns, dtype="int64")
+
+
+def _root(parents: dict[int, int], node: int) -> int:
+    """Follow the parents to their end, shortening the way for the next time."""
+    while node in parents:
+        parents[node] = parents.get(parents[node], parents[node])
+        node = parents[node]
+    return node
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node from which an edge leads is on no other edge."""
+    ends = edges.unpivot([], ["source", "target"], "role", "node")
+    is_tangled = F.bool_or(F.col("role") == "source") & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_tangled.alias("tangled")).where("tangled").isEmpty()

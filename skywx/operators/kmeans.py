@@ -1,7 +1,7 @@
 """K-means on the sphere for more centres than fit a broadcast.
 
 The points are shuffled once, into packs of neighbours. An iteration joins each pack to the few
-sites near it and assigns all its points with one matrix product, so only sums per site are shuffled.
+sites near it and assigns all its points at once, so only sums per site are shuffled.
 """
 
 import math
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from skywx.functions.geo import on_globe, point, point_towards
 from skywx.operators import grid
 from skywx.operators.grid import POINT_AXES, SITE_AXES, SLACK_KM
+from skywx.operators.keyed_joins import join_summary
+from skywx.operators.site_search import nearest_sites
 from skywx.rules import EARTH_RADIUS_KM
 from skywx.session import send_with_tasks
 from skywx.sources.workspace import materialize
@@ -23,8 +25,6 @@ send_with_tasks(__name__)
 _PACK_POINTS = 1024
 # The surface of the Earth passes through fewer than 25,000 cubes of this size, which bounds any table of them.
 _PACK_EDGE_KM = 200
-# Scalar products, in square kilometres, that differ by no more than floating point can explain are a tie.
-_TIE = 5e-8
 
 
 def move_sites(points: DataFrame, id_column: str, sites: DataFrame, reach_km: float, iterations: int) -> DataFrame:
@@ -67,13 +67,13 @@ def _draw(packs: DataFrame, sites: DataFrame, reach_km: float) -> DataFrame:
     @F.pandas_udf(", ".join(f"{axis} ARRAY<DOUBLE>" for axis in POINT_AXES) + ", drawn ARRAY<BIGINT>")
     def sums_by_site(packs: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
         pairs = zip(packs.itertuples(index=False), candidates.itertuples(index=False))
-        sums = [_sum_by_nearest(np.stack(pack), np.stack(near), least_product) for pack, near in pairs]
+        sums = [_sum_by_nearest(np.column_stack(pack), np.column_stack(near), least_product) for pack, near in pairs]
         return pd.DataFrame(sums, columns=[*POINT_AXES, "drawn"])
 
     copies = grid.copy_to_cubes(grid.sites_in_space(sites), SITE_AXES, reach_km + SLACK_KM, _PACK_EDGE_KM)
     sums = sums_by_site("pack", F.struct(*[F.col("_candidates")[axis].alias(axis) for axis in SITE_AXES]))
     return (
-        packs.join(grid.list_by_cube(copies), "_cube")
+        join_summary(packs, grid.list_by_cube(copies), ["_cube"])
         .select("_candidates.site", sums.alias("sums"))
         .select(F.inline(F.arrays_zip("site", *[F.col("sums")[name].alias(name) for name in (*POINT_AXES, "drawn")])))
         .where(F.col("drawn") > 0)
@@ -81,9 +81,7 @@ def _draw(packs: DataFrame, sites: DataFrame, reach_km: float) -> DataFrame:
 
 
 def _sum_by_nearest(points: np.ndarray, sites: np.ndarray, least_product: float) -> tuple[np.ndarray, ...]:
-    """For arrays with a row per axis: each site's sum of its points along every axis, and their number."""
-    products = points.T @ sites
-    best = products.max(axis=1)
-    in_reach = best >= least_product
-    nearest = (products >= best[:, None] - _TIE).argmax(axis=1)[in_reach]
-    return tuple(np.bincount(nearest, weights, sites.shape[1]) for weights in (*points[:, in_reach], None))
+    """Each site's sum, along every axis, of the points in reach that it is the nearest to, and their number."""
+    nearest = nearest_sites(points, sites).ravel()
+    in_reach = (points * sites[nearest]).sum(axis=1) >= least_product
+    return tuple(np.bincount(nearest[in_reach], weights, len(sites)) for weights in (*points[in_reach].T, None))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skywx.functions.times import QUARTER_HOUR_S, period_number
-from skywx.operators.time_joins import join_where
+from skywx.operators.keyed_joins import join_where
 from skywx.operators.tracks import identified
 
 

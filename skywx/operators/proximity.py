@@ -1,30 +1,17 @@
-"""Exact joins by distance, written as equi-joins on a grid.
+"""The exact join by distance, written as an equi-join on a grid.
 
 Points have ``lat`` and ``lon`` columns. Sites have a struct column ``site`` that holds theirs. Neither side is
-ever forced into a broadcast: Spark picks one for a small site table and shuffles a large one by cube.
+forced into a broadcast: Spark picks one for a small site table and shuffles a large one by cube.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from skywx.functions.geo import Point, distance_km, on_globe, point
+from skywx.functions.geo import distance_km, on_globe, point
 from skywx.operators import grid
-from skywx.operators.columns import with_computed_once
 from skywx.operators.grid import POINT_AXES, SITE_AXES, SLACK_KM
-from skywx.operators.ranking import top_per_group
-from skywx.operators.time_joins import join_where
-from skywx.sources.workspace import materialize
-
-# The edges of ever larger cubes. Each is this many times the one before, and the next would hold the whole Earth.
-_EDGES_KM = (16, 64, 256, 1024, 4096)
-_EDGE_FACTOR = 4
-# Squared distances are compared in steps this fine, so that floating point does not break real ties.
-_STEPS_PER_SQUARE_KM = 1e6
-
-_BOX_LOW = ("_low_x", "_low_y", "_low_z")
-_BOX_HIGH = ("_high_x", "_high_y", "_high_z")
+from skywx.operators.keyed_joins import join_where
 
 
 def within_km(
@@ -52,104 +39,3 @@ def within_km(
         how,
     )
     return pairs.withColumn("distance_km", distance).drop("_cube", *POINT_AXES, *SITE_AXES)
-
-
-def with_nearest(points: DataFrame, sites: DataFrame, k: int = 1, max_km: float | None = None) -> DataFrame:
-    """Add ``nearest``: the ``k`` closest sites as an array of ``(site, distance_km)``, closest first.
-
-    Ties go to the least ``site``, so its first field sets the preference. Entries are null where there are
-    too few sites within ``max_km`` or the point is off the globe. Each point looks up one short list of
-    candidates for its cube, so the points are neither multiplied nor grouped. Without ``max_km`` their
-    coordinates are read once before, to learn which cubes need a list.
-    """
-    placed, is_on_globe = grid.points_in_space(points), on_globe(point())
-    sites = grid.sites_in_space(top_per_group(sites, ["site.lat", "site.lon"], ["site"], k).select("site"))
-    if max_km is None:
-        edge_km = _EDGES_KM[0]
-        index = materialize(grid.list_by_cube(_contenders(_patches(placed.where(is_on_globe)), sites, k)))
-    else:
-        edge_km = max(2 * max_km, _EDGES_KM[0])
-        index = grid.list_by_cube(grid.copy_to_cubes(sites, SITE_AXES, max_km + SLACK_KM, edge_km))
-
-    def remoteness(candidate: Column, place: Column) -> Column:
-        x, y, z = (candidate[of_site] * F.col(of_point) for of_site, of_point in zip(SITE_AXES, POINT_AXES))
-        return F.struct(F.rint((x + y + z) * (-2 * _STEPS_PER_SQUARE_KM)), place.alias("place"))
-
-    def match(rank: int) -> Column:
-        site = F.get("_candidates", F.get("_ranking", rank).place).site
-        distance = distance_km(point(), Point(site.lat, site.lon))
-        is_found = site.isNotNull() if max_km is None else distance <= max_km
-        return F.when(is_found, F.struct(site.alias("site"), distance.alias("distance_km")))
-
-    scores = F.transform("_candidates", remoteness)
-    ranked = (
-        placed.withColumn("_cube", F.when(is_on_globe, grid.cube_at(POINT_AXES, edge_km)))
-        .join(index, "_cube", "left")
-        .withColumn("_ranking", F.array(F.array_min(scores)) if k == 1 else F.sort_array(scores))
-    )
-    return with_computed_once(ranked, nearest=F.array(*map(match, range(k)))).select(*points.columns, "nearest")
-
-
-def _patches(points: DataFrame) -> DataFrame:
-    """Per smallest cube that holds points, its number as ``_patch`` and the centre and ``_diameter`` of those points."""
-    low, high = list(map(F.col, _BOX_LOW)), list(map(F.col, _BOX_HIGH))
-    return (
-        points.groupBy(grid.cube_at(POINT_AXES, _EDGES_KM[0]).alias("_patch"))
-        .agg(*_bounding_box(POINT_AXES))
-        .select(
-            "_patch",
-            *[((lo + hi) / 2).alias(axis) for axis, lo, hi in zip(POINT_AXES, low, high)],
-            (grid.length([hi - lo for lo, hi in zip(low, high)]) + SLACK_KM).alias("_diameter"),
-        )
-    )
-
-
-def _contenders(patches: DataFrame, sites: DataFrame, k: int) -> DataFrame:
-    """For each patch's ``_cube``, the sites that can be among the ``k`` nearest to one of its points.
-
-    If ``k`` sites lie within some distance of a patch's centre, none beyond that plus its diameter can matter.
-    """
-    edge, reach = F.col("_edge"), F.col("_reach")
-    on_all_grids = sites.withColumn("_edge", F.explode(F.lit(list(_EDGES_KM))))
-    fitting_edge = F.coalesce(*[F.when(reach <= size, size) for size in _EDGES_KM], F.lit(_EDGES_KM[-1]))
-    searches = _with_reach(patches, on_all_grids, k).withColumn("_edge", fitting_edge)
-    kth_km = F.nth_value("_km", k).over(Window.partitionBy("_patch").orderBy("_km"))
-    return (
-        grid.copy_to_cubes(searches, POINT_AXES, reach, edge)
-        .join(on_all_grids.withColumn("_cube", grid.cube_at(SITE_AXES, edge)), ["_edge", "_cube"])
-        .withColumn("_km", grid.straight_km())
-        .where(F.col("_km") <= reach)
-        .withColumn("_limit", F.coalesce(kth_km + F.col("_diameter"), reach))
-        .where(F.col("_km") <= F.col("_limit"))
-        .withColumn("_cube", F.col("_patch"))
-    )
-
-
-def _with_reach(patches: DataFrame, on_all_grids: DataFrame, k: int) -> DataFrame:
-    """Add ``_reach``, a distance from the patch's centre that is sure to cover all its contenders.
-
-    The sites of a cube are summed up as a bounding box. On each grid, a patch looks at the few boxes that share
-    the next larger cube with it; the farthest corner of any box with ``k`` sites gives such a distance.
-    """
-    edge = F.col("_edge")
-    boxes = (
-        on_all_grids.groupBy(
-            "_edge", grid.cube_at(SITE_AXES, edge), grid.cube_at(SITE_AXES, edge * _EDGE_FACTOR).alias("_larger")
-        )
-        .agg(F.count("*").alias("_sites"), *_bounding_box(SITE_AXES))
-        .where(F.col("_sites") >= k)
-    )
-    extents = zip(*(map(F.col, axes) for axes in (POINT_AXES, _BOX_LOW, _BOX_HIGH)))
-    farthest_corner = grid.length([F.greatest(at - low, high - at) for at, low, high in extents])
-    return (
-        patches.withColumn("_edge", F.explode(F.lit(list(_EDGES_KM))))
-        .withColumn("_larger", grid.cube_at(POINT_AXES, edge * _EDGE_FACTOR))
-        .join(boxes, ["_edge", "_larger"], "left")
-        .groupBy(*patches.columns)
-        .agg(F.coalesce(F.min(farthest_corner) + F.col("_diameter"), F.lit(grid.SPACE_KM)).alias("_reach"))
-    )
-
-
-def _bounding_box(axes: Sequence[str]) -> list[Column]:
-    lows = [F.min(axis).alias(name) for axis, name in zip(axes, _BOX_LOW)]
-    return lows + [F.max(axis).alias(name) for axis, name in zip(axes, _BOX_HIGH)]

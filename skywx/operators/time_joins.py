@@ -11,19 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skywx.functions.times import QUARTER_HOUR_S, period_number, plus_seconds
+from skywx.operators.keyed_joins import join_where
 from skywx.rules import JOIN_BAND, Band
 
 _MICROS = 1_000_000
 _BUCKETS_PER_BLOCK = 24
 
 
-def join_where(left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column, how: str) -> DataFrame:
-    """Join on equally named keys and a further condition, keeping the left side's copy of the keys."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key) == F.col(right_key) for key, right_key in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), [*matches, condition], how).drop(*renamed.values())
-
-
 def band_join(
     left: DataFrame,
     right: DataFrame,

@@ -92,7 +92,7 @@ def with_airport_at(legs: DataFrame, end: str, airports: DataFrame, name: str) -
     """Add as ``name`` the airport at which the point in the struct ``end`` lies, or null."""
     at_end = legs.withColumns({"lat": F.col(f"{end}.lat"), "lon": F.col(f"{end}.lon")})
     airport = F.when(near_the_ground(F.col(f"{end}.alt_baro")), F.col("airport"))
-    return with_nearest_airport(at_end, airports, AT_AIRPORT_KM).select(*legs.columns, airport.alias(name))
+    return with_nearest_airport(at_end, airports, max_km=AT_AIRPORT_KM).select(*legs.columns, airport.alias(name))
 
 
 def landed_legs(positions: DataFrame, airports: DataFrame) -> DataFrame:

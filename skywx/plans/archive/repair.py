@@ -1,11 +1,12 @@
 """Positions stored with the weather known when they arrived, and corrected once better weather is in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from skywx.functions.times import utc_date
 from skywx.operators.ranking import first_per_group
 from skywx.operators.readings import READING_KEY, keyed_readings, with_recent_weather
+from skywx.operators.sequences import over_nearby_rows
 from skywx.operators.time_joins import asof_join, band_join
 from skywx.rules import RECENT_WEATHER
 from skywx.schemas import MEASURES
@@ -24,21 +25,19 @@ def with_weather_on_arrival(positions: DataFrame, readings: DataFrame) -> DataFr
     arrived between two deliveries of a reading has to look up which of them was the known one.
     """
     deliveries = keyed_readings(readings).withColumnRenamed("ingest_time", "known_from")
-    summaries = (
-        deliveries.groupBy(*READING_KEY)
-        .agg(
-            F.min("known_from").alias("first_known"),
-            F.max(F.struct("known_from", "reading_id", *MEASURES)).alias("final"),
-        )
-        .select(*READING_KEY, "first_known", "final.*")
-    )
+    moments = materialize(_summarize_deliveries(deliveries))
     arrival = F.col("ingest_time")
-    settled = band_join(positions, summaries, RECENT_WEATHER, how="left", also=F.col("known_from") <= arrival)
 
-    between_deliveries = (F.col("first_known") <= arrival) & (arrival < F.col("known_from"))
-    revised = summaries.where(F.col("first_known") < F.col("known_from"))
-    unsettled = band_join(positions, revised, RECENT_WEATHER, also=between_deliveries)
-    revisions = deliveries.join(revised, list(READING_KEY), "left_semi")
+    def was_usable(moment: Column) -> Column:
+        return (moment.weather_time <= F.col("aviation_time")) & (moment.first_known <= arrival)
+
+    is_latest_known = (F.col("first_known") <= arrival) & ~F.exists("successors", was_usable)
+    was_not_final = F.col("known_from").isNotNull() & (arrival < F.col("known_from"))
+    settled = band_join(positions, moments, RECENT_WEATHER, how="left", also=is_latest_known).where(~was_not_final)
+
+    revised = moments.where(F.col("first_known") < F.col("known_from"))
+    unsettled = band_join(positions, revised, RECENT_WEATHER, also=was_not_final & is_latest_known)
+    revisions = materialize(deliveries.join(revised, list(READING_KEY), "left_semi"))
     interim = asof_join(
         materialize(unsettled.select(*positions.columns, "weather_time")),
         first_per_group(revisions, [*READING_KEY, "known_from"], [F.desc("reading_id")]),
@@ -47,10 +46,8 @@ def with_weather_on_arrival(positions: DataFrame, readings: DataFrame) -> DataFr
         right_time="known_from",
         bucket_s=_REVISION_BUCKET_S,
     )
-
     columns = [*positions.columns, *_WEATHER_COLUMNS]
-    candidates = settled.select(*columns).unionByName(interim.select(*columns))
-    return first_per_group(candidates, ["position_id"], [F.desc_nulls_last("weather_time")])
+    return settled.select(*columns).unionByName(interim.select(*columns))
 
 
 def store_enriched(positions: DataFrame, readings: DataFrame, target: str) -> StoredTable:
@@ -91,3 +88,21 @@ def late_weather_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     target = scratch_folder(spark, "repair")
     store_enriched(positions, readings, target)
     return repair(readings, target)
+
+
+def _summarize_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Per city and time: when it was ``first_known``, its final delivery, and its ``successors`` within half an hour."""
+
+    def successors(window: WindowSpec) -> dict[str, Column]:
+        following = window.rangeBetween(1, RECENT_WEATHER.greatest_s)
+        return {"successors": F.collect_list(F.struct("weather_time", "first_known")).over(following)}
+
+    moments = (
+        deliveries.groupBy(*READING_KEY)
+        .agg(
+            F.min("known_from").alias("first_known"),
+            F.max(F.struct("known_from", "reading_id", *MEASURES)).alias("final"),
+        )
+        .select(*READING_KEY, "first_known", "final.*")
+    )
+    return over_nearby_rows(moments, ["ciudad"], "weather_time", successors, ahead_s=RECENT_WEATHER.greatest_s)

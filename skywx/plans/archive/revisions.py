@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skywx.functions.times import period_number, utc_date
+from skywx.functions.times import utc_date
 from skywx.operators.readings import READING_KEY, keyed_readings
 from skywx.schemas import MEASURES
 from skywx.sources.stored import StoredTable
@@ -49,29 +49,26 @@ def weather_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def _versions(runs: DataFrame) -> DataFrame:
     """Merge runs of equal deliveries into numbered versions.
 
-    Merging starts within narrow stretches of the arrival order, so that a flood of
+    Merging starts within equally large stretches of the arrival order, so that a flood of
     copies of one reading has shrunk by the time that its key is brought together.
     """
-    runs = _merge_neighbours(runs, F.col("known_from"), F.shiftright("reading_id", 16))
-    runs = _merge_neighbours(runs, period_number("known_from", 60))
+    stretches = runs.repartitionByRange(*READING_KEY, *_ARRIVAL_ORDER).withColumn("stretch", F.spark_partition_id())
     in_order = Window.partitionBy(*READING_KEY).orderBy(*_ARRIVAL_ORDER)
-    return _merge_neighbours(runs).withColumns(
+    return _merge_neighbours(_merge_neighbours(stretches, "stretch")).withColumns(
         {"version": F.row_number().over(in_order), "known_to": F.lead("known_from").over(in_order)}
     )
 
 
-def _merge_neighbours(runs: DataFrame, *stretch: Column) -> DataFrame:
-    """Within each key and stretch of the arrival order, make one run of consecutive ones with equal measures."""
-    stretches = {f"stretch_{number}": column for number, column in enumerate(stretch)}
-    in_order = Window.partitionBy(*READING_KEY, *stretches).orderBy(*_ARRIVAL_ORDER)
+def _merge_neighbours(runs: DataFrame, *within: str) -> DataFrame:
+    """Per key and the named columns, make one run of consecutive ones with equal measures."""
+    in_order = Window.partitionBy(*READING_KEY, *within).orderBy(*_ARRIVAL_ORDER)
     measures = F.struct(*MEASURES)
     return (
-        runs.withColumns(stretches)
-        .withColumn("changed", ~measures.eqNullSafe(F.lag(measures).over(in_order)))
+        runs.withColumn("changed", ~measures.eqNullSafe(F.lag(measures).over(in_order)))
         .withColumns(
             {name: F.last(F.when(F.col("changed"), F.col(name)), True).over(in_order) for name in _ARRIVAL_ORDER}
         )
-        .groupBy(*READING_KEY, *stretches, "weather_date", *_ARRIVAL_ORDER, *MEASURES)
+        .groupBy(*READING_KEY, *within, "weather_date", *_ARRIVAL_ORDER, *MEASURES)
         .agg(F.sum("deliveries").alias("deliveries"), F.max("last_delivery").alias("last_delivery"))
-        .drop(*stretches)
+        .drop(*within)
     )

@@ -66,13 +66,12 @@ def flight_weather_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_at_airports(weather_messages: DataFrame, lines: DataFrame, airports: DataFrame) -> DataFrame:
     """Pair each report with the weather, within the join band, of the city of its nearest airport."""
-    # The airport search reads the reports twice; decoding them once is the cheaper way.
-    reports = materialize(
+    reports = (
         decode_reports(lines)
         .where(on_globe(point()) & F.col("aviation_time").isNotNull())
         .select("line_id", "ac_index", "flight", "lat", "lon", "aviation_time")
     )
-    tagged = with_nearest_airport(reports, airports).select(
+    tagged = with_nearest_airport(reports, airports, before_rereading=materialize).select(
         "line_id", "ac_index", "flight", "airport.airport_id", "airport.ciudad", "distance_km", "aviation_time"
     )
     weather = decode_weather(weather_messages).select("ciudad", "weather_time", *MEASURES)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skywx.functions.times import delta_t, period_number
+from skywx.operators.keyed_joins import join_summary
 from skywx.operators.readings import READING_KEY
 from skywx.operators.sequences import BLOCK_S
 from skywx.operators.time_joins import band_join
@@ -123,8 +124,5 @@ def _without_partner(records: DataFrame, others: DataFrame, band: Band) -> DataF
         .when(F.col("city_is_known").isNull(), "unknown_city")
         .otherwise("outside_band")
     )
-    return (
-        band_join(records, partners, band, left_time="event_time", right_time="other_time", how="left_anti")
-        .join(cities, "ciudad", "left")
-        .select(*records.columns, reason.alias("reason"))
-    )
+    alone = band_join(records, partners, band, left_time="event_time", right_time="other_time", how="left_anti")
+    return join_summary(alone, cities, ["ciudad"], "left").select(*records.columns, reason.alias("reason"))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from skywx.functions.geo import distance_km, point
 from skywx.operators.airports import airport_sites, polling_sites
-from skywx.operators.proximity import with_nearest, within_km
+from skywx.operators.nearest import with_nearest
+from skywx.operators.proximity import within_km
 from skywx.operators.ranking import exact_percentile, value_ranks
 from skywx.operators.sequences import summarize_sessions
 from skywx.operators.tracks import track_points

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skywx.functions.times import period_number, seconds_between, utc_date
+from skywx.operators.columns import with_computed_once
 from skywx.operators.proximity import within_km
 from skywx.operators.tracks import track_points
 from skywx.sources.tables import read_table
@@ -26,7 +27,8 @@ def find_encounters(positions: DataFrame) -> DataFrame:
     """
     airborne = track_points(positions).where(F.col("alt_baro").between(*AIRBORNE_FT))
     altitude, time = F.col("alt_baro"), F.col("aviation_time")
-    later = airborne.withColumns({"moment": period_number(time, _CELL_S), "level": F.floor(altitude / _CELL_FT)})
+    # With no filters of the join pushed into either side, both share the shuffle that removes repeats.
+    later = with_computed_once(airborne, moment=period_number(time, _CELL_S), level=F.floor(altitude / _CELL_FT))
     earlier = airborne.select(
         F.struct("call_sign", "aviation_time", "lat", "lon", "alt_baro").alias("site"),
         F.explode(F.sequence(period_number(time, _CELL_S), period_number(time, _CELL_S, CLOSE_S))).alias("moment"),

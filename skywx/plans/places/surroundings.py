@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skywx.functions.geo import on_globe, point
 from skywx.functions.times import QUARTER_HOUR_S, period_start
 from skywx.operators.airports import airport_sites, polling_sites
+from skywx.operators.keyed_joins import join_summary
 from skywx.operators.proximity import within_km
 from skywx.operators.ranking import top_per_group
 from skywx.operators.readings import READING_KEY, quarter_hour_readings
@@ -46,10 +47,9 @@ def weather_at_position(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_calm_alternates(positions: DataFrame, readings: DataFrame, airports: DataFrame) -> DataFrame:
     """For each low position in a city with high wind, the nearest airports in reach where the wind is calm."""
     winds = quarter_hour_readings(readings).select(*READING_KEY, F.col("velocidad_viento").alias("wind"))
-    exposed = (
-        _by_quarter_hour(positions.where(F.col("alt_baro") < LOW_ALTITUDE_FT))
-        .join(winds.where(F.col("wind") >= HIGH_WIND_KMH), list(READING_KEY))
-        .select("position_id", "lat", "lon", "weather_time", F.col("wind").alias("wind_here"))
+    low = _by_quarter_hour(positions.where(F.col("alt_baro") < LOW_ALTITUDE_FT))
+    exposed = join_summary(low, winds.where(F.col("wind") >= HIGH_WIND_KMH), READING_KEY).select(
+        "position_id", "lat", "lon", "weather_time", F.col("wind").alias("wind_here")
     )
     calm = (
         winds.where(F.col("wind") < CALM_WIND_KMH)

@@ -12,13 +12,15 @@ from skywx.functions.times import seconds_between
 from skywx.operators.decoding import decode_reports, decode_weather
 from skywx.rules import FLIGHT_DELAY_LIMIT_S, WEATHER_DELAY_LIMIT_S
 
-# How far the partitions of one topic may be apart in arrival time while they are read.
-ARRIVAL_DISORDER_S = 120
+# How far the partitions or files of one feed may be apart in arrival time while they are read.
+ARRIVAL_DISORDER_SETTING = "spark.skywx.arrivalDisorderSeconds"
+DEFAULT_ARRIVAL_DISORDER_S = 120
 
 
 def on_arrival_clock(messages: DataFrame, behind_s: int = 0) -> DataFrame:
     """Let the watermark run a little over ``behind_s`` seconds behind the latest ``ingest_time``."""
-    return messages.withWatermark("ingest_time", f"{behind_s + ARRIVAL_DISORDER_S} seconds")
+    disorder_s = int(messages.sparkSession.conf.get(ARRIVAL_DISORDER_SETTING, str(DEFAULT_ARRIVAL_DISORDER_S)))
+    return messages.withWatermark("ingest_time", f"{behind_s + disorder_s} seconds")
 
 
 def timely_weather(messages: DataFrame, limit_s: int = WEATHER_DELAY_LIMIT_S, hold_s: int = 0) -> DataFrame:

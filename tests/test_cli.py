@@ -64,6 +64,8 @@ def test_a_trained_model_can_be_loaded_again(run, small_dir, tmp_path):
         ("stream flight-weather --weather a --checkpoint c", "needs --flights"),
         ("stream dual-feed --weather a --flights b --checkpoint c --to d", "one sink for each of: weather, flights"),
         ("stream low-flight-alerts --weather a --flights b --checkpoint c", "give --data or --airports"),
+        ("stream flight-city --flights a --to b", "only the console can do without --checkpoint"),
+        ("stream weather-board --weather a", "--to must name a folder"),
         ("export --to d", "give --data or --aircraft-positions"),
     ],
 )

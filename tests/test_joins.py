@@ -2,15 +2,19 @@
 
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skywx.operators.proximity import with_nearest, within_km
+from skywx.operators.keyed_joins import join_summary
+from skywx.operators.nearest import with_nearest
+from skywx.operators.proximity import within_km
+from skywx.operators.site_search import nearest_sites
 from skywx.operators.time_joins import asof_join, band_join
 from skywx.rules import JOIN_BAND, Band
 from skywx.session import configured
-from tests.brute_force import km
-from tests.comparison import assert_same_rows, tuples
+from tests.brute_force import km, unit_vector
+from tests.comparison import assert_same_rows, physical_plan, tuples
 from tests.samples import at, frame
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -69,6 +73,20 @@ def test_one_busy_city_is_spread_over_all_tasks(spark):
     assert len(per_task) == 8 and max(per_task) < sum(per_task) / 5
 
 
+def test_a_hot_key_is_split_when_it_meets_its_own_summary(spark):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    rows = spark.range(90_000, numPartitions=8).select(key, F.sha2(F.col("id").cast("string"), 256).alias("filling"))
+    small_scale = {
+        "spark.sql.shuffle.partitions": 32,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256k",
+    }
+    with configured(spark, NO_BROADCAST | small_scale):
+        joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
+        assert len(tuples(joined)) == 90_000
+    assert "skew=true" in physical_plan(joined)
+
+
 def scattered_places(seed, count):
     """Places in clusters of very different sizes, at a pole, on the date line and on the axes of the grid."""
     chance = Random(seed)
@@ -96,8 +114,9 @@ def test_within_km_finds_every_pair_once(spark, any_strategy, radius_km):
     assert_same_rows(pairs.select("id", "site.id", "distance_km"), expected)
 
 
+@pytest.mark.parametrize("room", [1000, 1], ids=["broadcast", "grid"])
 @pytest.mark.parametrize(("site_count", "k", "max_km"), [(120, 1, None), (120, 3, None), (1, 3, None), (120, 2, 40)])
-def test_with_nearest_ranks_sites_however_far_and_prefers_the_least_on_ties(spark, site_count, k, max_km):
+def test_with_nearest_ranks_sites_however_far_and_prefers_the_least_on_ties(spark, room, site_count, k, max_km):
     chance = Random(3)
     points = scattered_places(3, 200) + [(chance.uniform(-90, 90), chance.uniform(-180, 180)) for _ in range(200)]
     sites = scattered_places(4, site_count)
@@ -108,10 +127,17 @@ def test_with_nearest_ranks_sites_however_far_and_prefers_the_least_on_ties(spar
         return [*[n for distance, n in ranked if max_km is None or distance <= max_km], *[None] * k][:k]
 
     with configured(spark, NO_BROADCAST):
-        found = with_nearest(*place_frames(spark, [*points, (0.0, 181.0)], sites), k, max_km)
-        assert dict(tuples(found.select("id", "nearest.site.id"))) == dict(enumerate([*map(nearest, points), [None] * k]))
+        found = with_nearest(*place_frames(spark, [*points, (0.0, 181.0)], sites), k, max_km, max_broadcast_sites=room)
+        ids = dict(tuples(found.select("id", "nearest.site.id")))
+    assert ids == dict(enumerate([*map(nearest, points), [None] * k]))
 
 
 def test_with_nearest_keeps_the_points_when_there_are_no_sites(spark):
     found = with_nearest(*place_frames(spark, [(1.0, 2.0)], []))
     assert tuples(found.select("id", "nearest")) == [(0, [None])]
+
+
+def test_halving_the_points_of_a_task_loses_no_site():
+    points, sites = (6371 * np.array([unit_vector(place) for place in scattered_places(n, n)]) for n in (3000, 1500))
+    distances = np.linalg.norm(points[:, None] - sites, axis=2)
+    assert (nearest_sites(points, sites, 3) == np.argsort(distances, axis=1)[:, :3]).all()

@@ -5,9 +5,12 @@ from collections import Counter
 from itertools import pairwise
 from random import Random
 
+import pytest
+
 from skywx.operators.graphs import connected_components, page_rank, shortest_hops
 from skywx.plans.network.cities import city_hub_rank
 from skywx.plans.network.site_tuning import tune_sites, weather_poll_site_tuning
+from skywx.session import configured
 from tests import brute_force
 from tests.brute_force import km, load, place_of
 from tests.comparison import assert_same_rows
@@ -51,12 +54,14 @@ def test_hops_follow_one_way_edges_to_any_depth(spark):
     assert_same_rows(hops, [*from_start, *from_end, (50, 50, 0)])
 
 
-def test_components_span_long_shuffled_chains(spark):
+@pytest.mark.parametrize("edges_per_batch", [7, 10_000])
+def test_components_span_long_shuffled_chains(spark, edges_per_batch):
     nodes = Random(1).sample(range(-1000, 1000), 120)
     chains = [nodes[:100], nodes[100:118], nodes[118:]]
     edges = frame(spark, "source BIGINT, target BIGINT", [edge for chain in chains for edge in pairwise(chain)])
     expected = [(node, min(chain)) for chain in chains for node in chain if node != min(chain)]
-    assert_same_rows(connected_components(edges), expected)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch}):
+        assert_same_rows(connected_components(edges), expected)
 
 
 def mean_direction(places):
