@@ -4,24 +4,63 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skywx.functions.cities import closest_city, home_distances
-from skywx.functions.geo import point
+from skywx.functions.geo import Point, point
 from skywx.operators.columns import with_computed_once
 from skywx.operators.nearest import with_nearest
 from skywx.rules import HOME_AIRPORTS
+from skywx.schemas import AIRCRAFT, WEATHER_MESSAGE
 
 HOME_DISTANCE_COLUMNS = {city: f"distance_to_{city.lower()}" for city in HOME_AIRPORTS}
+# The columns of a report joined with the weather of its home city, before ``deltaT``.
+JOINED_COLUMNS = (
+    *WEATHER_MESSAGE.names,
+    "weather_time",
+    *AIRCRAFT.names,
+    "now",
+    *HOME_DISTANCE_COLUMNS.values(),
+    "aviation_time",
+)
 
 # An aircraft is at an airport when it is this close to it and on the ground or below this altitude.
 AT_AIRPORT_KM = 5
 AT_AIRPORT_BELOW_FT = 2000
 
 
+def home_distance_columns() -> dict[str, Column]:
+    """The kilometres from a row's position to each home airport, by column name."""
+    return {HOME_DISTANCE_COLUMNS[city]: km for city, km in home_distances(point()).items()}
+
+
 def with_home_city(reports: DataFrame) -> DataFrame:
     """Add the distance to each home airport and, as ``ciudad``, the nearest one's city; nulls without a position."""
-    distances = {HOME_DISTANCE_COLUMNS[city]: km for city, km in home_distances(point()).items()}
     nearest = closest_city({city: F.col(name) for city, name in HOME_DISTANCE_COLUMNS.items()})
     has_position = F.col("lat").isNotNull() & F.col("lon").isNotNull()
-    return with_computed_once(reports, **distances).withColumn("ciudad", F.when(has_position, nearest))
+    return with_computed_once(reports, **home_distance_columns()).withColumn("ciudad", F.when(has_position, nearest))
+
+
+def split_by_home_city(envelopes: DataFrame, *fields: str) -> DataFrame:
+    """One row per envelope and ``ciudad`` that :func:`with_home_city` gives any of its aircraft, null included.
+
+    In place of ``ac`` it has ``reports``: the ``ac_index`` and the named fields of those aircraft.
+    """
+
+    def distances(aircraft: Column) -> Column:
+        return F.struct(*[km.alias(city) for city, km in home_distances(Point(aircraft.lat, aircraft.lon)).items()])
+
+    def nearest(distances: Column) -> Column:
+        by_city = {city: distances[city] for city in HOME_AIRPORTS}
+        return F.when(F.coalesce(*by_city.values()).isNotNull(), closest_city(by_city))
+
+    def report(aircraft: Column, index: Column) -> Column:
+        is_here = F.get("_cities", index).eqNullSafe(F.col("ciudad"))
+        return F.when(is_here, F.struct(index.alias("ac_index"), *[aircraft[name].alias(name) for name in fields]))
+
+    return (
+        with_computed_once(envelopes, _cities=F.transform(F.transform("ac", distances), nearest))
+        .withColumn("ciudad", F.explode(F.array_distinct("_cities")))
+        .withColumn("reports", F.array_compact(F.transform("ac", report)))
+        .drop("ac", "_cities")
+    )
 
 
 def airport_sites(airports: DataFrame) -> DataFrame:

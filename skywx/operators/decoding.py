@@ -66,14 +66,19 @@ def decode_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def decode_reports(lines: DataFrame) -> DataFrame:
-    """One row per aircraft in each readable line, with ``ac_index``, its fields, ``now`` and ``aviation_time``."""
+def decode_envelopes(lines: DataFrame) -> DataFrame:
+    """One row per feed line, with ``value`` replaced by its aircraft list ``ac``, ``now`` and ``aviation_time``."""
     # The parser would reach the same null through an exception for every aircraft on the ground.
     text = F.replace("value", F.lit('"alt_baro":"ground"'), F.lit('"alt_baro":null'))
     envelopes = with_payload(lines, _REPORT_FIELDS, text).select(*_metadata(lines), "payload.*")
+    return with_computed_once(envelopes, aviation_time=parse_aviation_time(F.col("now")))
+
+
+def decode_reports(lines: DataFrame) -> DataFrame:
+    """One row per aircraft in each readable line, with ``ac_index``, its fields, ``now`` and ``aviation_time``."""
     carried = [*_metadata(lines), "now", "aviation_time"]
     return (
-        with_computed_once(envelopes, aviation_time=parse_aviation_time(F.col("now")))
+        decode_envelopes(lines)
         .select(*carried, F.posexplode("ac").alias("ac_index", "report"))
         .select(*carried, "ac_index", "report.*")
     )

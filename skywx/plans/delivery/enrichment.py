@@ -7,18 +7,17 @@ from pyspark.sql import functions as F
 
 from skywx.functions.geo import on_globe, point
 from skywx.functions.times import DAY_S, delta_t, utc_date
-from skywx.operators.airports import with_nearest_airport
+from skywx.operators.airports import JOINED_COLUMNS, with_home_city, with_nearest_airport
 from skywx.operators.decoding import decode_reports, decode_weather
 from skywx.operators.time_joins import band_join
 from skywx.plans.delivery.publishing import publish_weather
-from skywx.rules import JOIN_BAND
+from skywx.rules import HOME_AIRPORTS, JOIN_BAND
 from skywx.schemas import AIRCRAFT, MEASURES
 from skywx.sources.feeds import WEATHER
 from skywx.sources.sinks import deliver
 from skywx.sources.stored import StoredTable
 from skywx.sources.tables import read_tables
 from skywx.sources.workspace import materialize, scratch_folder
-from skywx.streaming.joins import join_all
 
 
 def pair_with_weather(positions: DataFrame, readings: DataFrame) -> DataFrame:
@@ -59,9 +58,15 @@ def flight_weather_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(*archives, scratch_folder(spark, "backfill")).read()
 
 
+def enrich_at_home(weather_messages: DataFrame, lines: DataFrame) -> DataFrame:
+    """Pair each report with the weather, within the join band, of its nearest home city."""
+    weather = decode_weather(weather_messages).where(F.col("ciudad").isin(*HOME_AIRPORTS))
+    return band_join(with_home_city(decode_reports(lines)), weather).select(*JOINED_COLUMNS, delta_t())
+
+
 def flight_weather_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the live join, recomputed from the captures in one batch, without any stream state."""
-    return join_all(*read_tables(spark, data_dir, "weather_messages", "flight_messages"))
+    return enrich_at_home(*read_tables(spark, data_dir, "weather_messages", "flight_messages"))
 
 
 def enrich_at_airports(weather_messages: DataFrame, lines: DataFrame, airports: DataFrame) -> DataFrame:

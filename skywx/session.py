@@ -21,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The default type for timestamps has no statistics, so a filter on time could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Iterations and micro-batches run the same generated code again, of which Spark keeps only 100 classes by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting where each column expression was written costs several calls into the JVM per expression.

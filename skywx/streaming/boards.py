@@ -18,7 +18,7 @@ from skywx.streaming.replay import replay
 
 def weather_updates(messages: DataFrame, lanes: int = 1) -> DataFrame:
     """Each message with a city and time as an update to the board of every city's current weather."""
-    return in_one_lane(keyed_readings(decode_weather(messages)), lanes, ["ciudad"]).withColumn("messages", F.lit(1))
+    return in_one_lane(keyed_readings(decode_weather(messages)), lanes, "ciudad").withColumn("messages", F.lit(1))
 
 
 def combine_weather(rows: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def combine_weather(rows: DataFrame) -> DataFrame:
 def aircraft_updates(lines: DataFrame, lanes: int = 1) -> DataFrame:
     """Each report with a call sign, time and position as an update to the board of last known positions."""
     time = F.col("aviation_time")
-    return in_one_lane(located(decode_reports(lines)), lanes, ["call_sign"]).withColumns(
+    return in_one_lane(located(decode_reports(lines)), lanes, "call_sign").withColumns(
         {"first_seen": time, "last_seen": time, "reports": F.lit(1)}
     )
 

@@ -1,22 +1,22 @@
 """Join live aircraft with live weather."""
 
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skywx.functions.times import delta_t
-from skywx.operators.airports import HOME_DISTANCE_COLUMNS, airport_sites, with_home_city
-from skywx.operators.decoding import decode_reports, decode_weather
+from skywx.operators.airports import JOINED_COLUMNS, airport_sites, home_distance_columns, split_by_home_city
+from skywx.operators.decoding import decode_envelopes, decode_weather
 from skywx.operators.proximity import within_km
 from skywx.operators.time_joins import band_join
 from skywx.rules import HIGH_WIND_KMH, HOME_AIRPORTS, JOIN_BAND, RECENT_WEATHER, Band
-from skywx.schemas import AIRCRAFT, MEASURES, WEATHER_MESSAGE
+from skywx.schemas import AIRCRAFT, MEASURES
 from skywx.sources.feeds import FLIGHTS, WEATHER
 from skywx.sources.tables import read_table
 from skywx.streaming.jobs import StreamJob
 from skywx.streaming.lanes import in_every_lane, in_one_lane
-from skywx.streaming.lateness import timely_reports, timely_weather
+from skywx.streaming.lateness import timely_envelopes, timely_reports, timely_weather
 from skywx.streaming.replay import replay, replay_in_order
 
 ALERT_BELOW_FT = 5000
@@ -32,27 +32,20 @@ def join_all(messages: DataFrame, lines: DataFrame, lanes: int = 1) -> DataFrame
 
     To lose no pair, this has to remember every row. For a job without end use :func:`join_timely`.
     """
-    return _join_at_home(decode_weather(messages), decode_reports(lines), lanes).select(
-        *WEATHER_MESSAGE.names,
-        "weather_time",
-        *AIRCRAFT.names,
-        "now",
-        *HOME_DISTANCE_COLUMNS.values(),
-        "aviation_time",
-        delta_t(),
-    )
+    pairs = _join_at_home(decode_weather(messages), decode_envelopes(lines), AIRCRAFT.names, lanes)
+    return pairs.withColumns(home_distance_columns()).select(*JOINED_COLUMNS, delta_t())
 
 
 def join_timely(messages: DataFrame, lines: DataFrame, lanes: int = 1) -> DataFrame:
     """The pairs among the records that were not delayed. Rows are forgotten once no timely partner can come."""
-    return _join_at_home(timely_weather(messages), timely_reports(lines), lanes).select(
+    return _join_at_home(timely_weather(messages), timely_envelopes(lines), ["flight", "alt_baro"], lanes).select(
         *_PAIR_IDS, "ciudad", "flight", "alt_baro", "aviation_time", "weather_time", *MEASURES, delta_t()
     )
 
 
 def join_keeping_reports(messages: DataFrame, lines: DataFrame, lanes: int = 1) -> DataFrame:
     """Like :func:`join_timely`, but a report that is forgotten unmatched comes out once, with null weather."""
-    return _join_at_home(timely_weather(messages), timely_reports(lines), lanes, "left").select(
+    return _join_at_home(timely_weather(messages), timely_envelopes(lines), ["flight"], lanes, "left").select(
         *_PAIR_IDS, "ciudad", "flight", "aviation_time", *MEASURES, delta_t()
     )
 
@@ -106,9 +99,13 @@ def low_flight_wind_alert_stream(spark: SparkSession, data_dir: str) -> DataFram
     return replay_in_order(spark, data_dir, LOW_FLIGHT_ALERTS.with_tables(read_table(spark, data_dir, "airports")))
 
 
-def _join_at_home(weather: DataFrame, reports: DataFrame, lanes: int, how: str = "inner") -> DataFrame:
+def _join_at_home(
+    weather: DataFrame, envelopes: DataFrame, fields: Sequence[str], lanes: int, how: str = "inner"
+) -> DataFrame:
+    """State costs by the row, so a line's reports for one city are stored together and taken apart after the join."""
     at_home = weather.where(F.col("ciudad").isin(*HOME_AIRPORTS))
-    return _join_in_lanes(at_home, with_home_city(reports), JOIN_BAND, lanes, how)
+    joined = _join_in_lanes(at_home, split_by_home_city(envelopes, *fields), JOIN_BAND, lanes, how)
+    return joined.select("*", F.inline_outer("reports"))
 
 
 def _join_in_lanes(weather: DataFrame, reports: DataFrame, band: Band, lanes: int, how: str = "inner") -> DataFrame:

@@ -1,18 +1,16 @@
 """Spread a city's live traffic over many tasks.
 
 Live rows all have about the same time, so a time bucket cannot divide them, and three home cities would
-keep three tasks busy. Each report therefore goes to one of several lanes, and the weather to all of them.
+keep three tasks busy. Each feed line therefore goes to one of several lanes, and the weather to all of them.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def in_one_lane(rows: DataFrame, lanes: int, by: Sequence[str] = ("line_id", "ac_index")) -> DataFrame:
-    """Add ``lane``. It depends only on the given columns, by default a report's identity, so retries agree on it."""
-    return rows.withColumn("lane", F.pmod(F.xxhash64(*by), lanes).cast("int"))
+def in_one_lane(rows: DataFrame, lanes: int, by: str = "line_id") -> DataFrame:
+    """Add ``lane``, which depends only on the given column and so is the same when a task is retried."""
+    return rows.withColumn("lane", F.pmod(F.xxhash64(by), lanes).cast("int"))
 
 
 def in_every_lane(weather: DataFrame, lanes: int) -> DataFrame:

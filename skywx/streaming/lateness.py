@@ -9,7 +9,7 @@ dropped and results do not depend on where micro-batches begin.
 from pyspark.sql import DataFrame
 
 from skywx.functions.times import seconds_between
-from skywx.operators.decoding import decode_reports, decode_weather
+from skywx.operators.decoding import decode_envelopes, decode_reports, decode_weather
 from skywx.rules import FLIGHT_DELAY_LIMIT_S, WEATHER_DELAY_LIMIT_S
 
 # How far the partitions or files of one feed may be apart in arrival time while they are read.
@@ -36,6 +36,11 @@ def timely_reports(lines: DataFrame, limit_s: int = FLIGHT_DELAY_LIMIT_S) -> Dat
     return _timely(decode_reports(on_arrival_clock(lines, limit_s)), "aviation_time", limit_s)
 
 
+def timely_envelopes(lines: DataFrame, limit_s: int = FLIGHT_DELAY_LIMIT_S) -> DataFrame:
+    """Like :func:`timely_reports`, with each line's reports still in one row."""
+    return _timely(decode_envelopes(on_arrival_clock(lines, limit_s)), "aviation_time", limit_s)
+
+
 def _timely(rows: DataFrame, event_time: str, limit_s: int) -> DataFrame:
     # Stateful operators hold the watermark against the column whose metadata marks it, so the mark moves over.
     watermark_mark = rows.schema["ingest_time"].metadata
