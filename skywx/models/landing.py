@@ -57,7 +57,8 @@ def estimate_landings(positions: DataFrame, airports: DataFrame, cutoff: datetim
 
 def time_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the time to landing along the last day's flights and report the error."""
-    return estimate_landings(*read_tables(spark, data_dir, "aircraft_positions", "airports")).reported("time to landing")
+    tables = read_tables(spark, data_dir, "aircraft_positions", "airports")
+    return estimate_landings(*tables).reported("time to landing")
 
 
 def _approaches(positions: DataFrame, airports: DataFrame) -> DataFrame:

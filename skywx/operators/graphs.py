@@ -5,7 +5,6 @@ and lets an iteration survive the loss of executors.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -21,47 +20,35 @@ _STEPS_PER_WRITE = 5
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """The ``score`` of each node after a number of power iterations over edges with a ``weight``.
+    """The ``score`` of each node after one or more power iterations over edges with a ``weight``.
 
-    Nodes without outgoing edges spread their score evenly, like the undamped part. Whatever is spread
-    evenly travels on in the same way, so one unit per node is followed along the edges, and a score is
-    a weighted sum of what lies at its node after each step. No step has to wait for a global total.
+    A node spreads evenly over all nodes what it does not send along edges. So that no iteration has to wait for
+    a global total, that part goes to a pool, the node null. The pool stands for an equal amount at every node,
+    so its own links are the mean of everybody's. All score starts there, and what is left is dealt out at the end.
     """
+    node, pool, size = F.col("node"), F.lit(None), nodes.count()
+
+    def links_of(rows: DataFrame, source: Column, target: Column, share: Column) -> DataFrame:
+        return rows.select(source.alias("source"), target.alias("target"), share.alias("share"))
+
+    def follow(scores: DataFrame, links: DataFrame) -> DataFrame:
+        received = scores.join(links, node.eqNullSafe(F.col("source"))).groupBy(F.col("target").alias("node"))
+        return received.agg(F.sum(F.col("score") * F.col("share")).alias("score"))
+
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    moves = edges.join(outgoing, "source").select(
-        F.col("source").alias("node"),
-        "target",
-        (damping * F.col("weight") / F.col("outgoing")).alias("share"),
-        F.lit(1).alias("length"),
+    along_edges = join_summary(edges, outgoing, ["source"]).select(
+        "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
     )
-    stays = nodes.select("node", F.col("node").alias("target"), F.lit(1.0).alias("share"), F.lit(0).alias("length"))
-    links = materialize(moves.unionByName(stays))
-
-    flow = nodes.select("node", F.lit(0).alias("step"), F.lit(1.0).alias("amount"))
-    flows, totals = [], []
-    for start in range(0, iterations, _STEPS_PER_WRITE):
-        end = min(start + _STEPS_PER_WRITE, iterations)
-        flow = flow.where(F.col("step") == start)
-        for step in range(start, end):
-            flow = (
-                flow.join(links, "node")
-                .where((F.col("length") == 0) | (F.col("step") == step))
-                .groupBy(F.col("target").alias("node"), (F.col("step") + F.col("length")).alias("step"))
-                .agg(F.sum(F.col("amount") * F.col("share")).alias("amount"))
-            )
-        steps = range(len(totals), end + 1)
-        sums = [F.sum(F.when(F.col("step") == step, F.col("amount"))).alias(f"step_{step}") for step in steps]
-        flow, measured = materialize_measured(flow, *sums)
-        flows.append(flow.where(F.col("step") >= steps.start))
-        totals += [measured[f"step_{step}"] or 0.0 for step in steps]
-
-    # What each iteration spreads evenly is what it takes for the scores to add up to 1; the latest comes first.
-    spread: list[float] = []
-    for _ in totals:
-        travelling = sum(amount * total for amount, total in zip(spread, totals[1:]))
-        spread.insert(0, (1 - travelling) / (totals[0] or 1))
-    score = F.sum(F.col("amount") * F.get(F.lit(spread), "step"))
-    return reduce(DataFrame.unionByName, flows).groupBy("node").agg(score.alias("score"))
+    unsent = F.when(F.col("outgoing").isNull(), 1.0).otherwise(1 - damping)
+    of_nodes = along_edges.union(links_of(nodes.join(outgoing, node == F.col("source"), "left"), node, pool, unsent))
+    of_pool = links_of(of_nodes.groupBy("target").sum("share"), pool, F.col("target"), F.col("sum(share)") / size)
+    links = materialize(of_nodes.union(of_pool))
+
+    scores = links.where(F.col("source").isNull()).select(F.col("target").alias("node"), F.col("share").alias("score"))
+    for done in range(1, iterations):
+        scores = follow(materialize(scores) if done % _STEPS_PER_WRITE == 0 else scores, links)
+    deal_out = links_of(nodes, node, node, F.lit(1.0)).union(links_of(nodes, pool, node, F.lit(1.0) / size))
+    return follow(scores, deal_out)
 
 
 def shortest_hops(origins: DataFrame, edges: DataFrame) -> DataFrame:

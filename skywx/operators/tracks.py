@@ -55,7 +55,7 @@ def with_steps(points: DataFrame) -> DataFrame:
 
 
 def leg_ends(*values: Column | str) -> dict[str, Measure]:
-    """Measures of a leg: the values at its ``first`` and ``last`` point, as structs. Of repeats the lowest id counts."""
+    """Measures: the values at a leg's ``first`` and ``last`` point, as structs. Of repeats the lowest id counts."""
 
     def timed(precedence: Column) -> Column:
         return F.struct("aviation_time", precedence.alias("precedence"), *values)

@@ -91,7 +91,7 @@ def late_weather_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _summarize_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Per city and time: when it was ``first_known``, its final delivery, and its ``successors`` within half an hour."""
+    """Per city and time: when it was ``first_known``, its final delivery, and its ``successors`` in half an hour."""
 
     def successors(window: WindowSpec) -> dict[str, Column]:
         following = window.rangeBetween(1, RECENT_WEATHER.greatest_s)

@@ -81,7 +81,7 @@ def _captured_messages(spark: SparkSession, data_dir: str, job: StreamJob) -> Da
 
 
 def _cut_by_arrival(messages: DataFrame, slices: int, files_per_slice: int) -> DataFrame:
-    """Add ``slice``, a label that sorts in the order of arrival. Slices are equally large even if a burst spans some."""
+    """Add ``slice``, a label that sorts in the order of arrival. Slices are about equally large, bursts or not."""
     number = F.floor(F.spark_partition_id() / files_per_slice)
     in_order = messages.repartitionByRange(slices * files_per_slice, "ingest_time", "source_id")
     return in_order.withColumn("slice", F.lpad(number.cast("string"), len(str(slices)), "0")).drop("source_id")

@@ -24,7 +24,7 @@ PLACES = {
 }
 _ODD_CITIES = (None, "", " ", "girona", "Girona ", "Nowhere")
 _FLIGHTS = ("ODD1    ", "ODD1", " ODD2", "odd1", "ODD3", "ÑU4", "ODD5", "ODD6", "00000000", "        ", "", None)
-_ALTITUDES = (None, None, -2001, -2000, 0, 1999, 2000, 2999, 3000, 3999, 4000, 4999, 5000, 10_000, 25_000, 60_000, 60_001)
+_ALTITUDES = (None, None, -2001, -2000, 0, 1999, 2000, 2999, 3000, 3999, 4000, 4999, 5000, 10000, 25000, 60000, 60001)
 _WINDS = (None, 0.0, 19.9, 20.0, 29.9, 30.0, 39.9, 40.0, 40.0, 55.5)
 _TEMPERATURES = (None, -0.1, 0.0, 0.1, 5.0, 5.1, 10.0, 10.1, 31.0)
 # Each limit on a time difference, and one second more.
@@ -34,7 +34,8 @@ _DELAYS_S = (-4000, -1, 0, 0, 1, 1, 2.5, 60, 60.999, 61, 300, 1800, 1800.999, 18
 # Sequences start shortly before these moments, so that they run across midnight and noon.
 _BORDERS_S = (-86_400, -43_200, 0)
 _FIRST_ID = 2**53
-_BROKEN = ("", " ", "null", "[]", "12", '"text"', "{", '{"ciudad":"Girona"', '{"ac":[{"flight":"CUT1"}', "{}{}", "{},{}")
+_CUT_OFF = ("{", '{"ciudad":"Girona"', '{"ac":[{"flight":"CUT1"}')
+_BROKEN = ("", " ", "null", "[]", "12", '"text"', *_CUT_OFF, "{}{}", "{},{}")
 
 
 def write_with_awkward_rows(source_dir: str, target_dir: str) -> None:
@@ -131,7 +132,8 @@ def _flight_lines(chance: Random) -> Iterator[dict]:
     def report() -> dict:
         lat, lon = _near(chance, chance.choice(list(PLACES)))
         altitude = _mostly(chance, chance.choice(_ALTITUDES), ("ground", "3000"))
-        return {"flight": _mostly(chance, chance.choice(_FLIGHTS), (747,)), "lat": lat, "lon": lon, "alt_baro": altitude}
+        flight = _mostly(chance, chance.choice(_FLIGHTS), (747,))
+        return {"flight": flight, "lat": lat, "lon": lon, "alt_baro": altitude}
 
     for border in _BORDERS_S:
         for feed_id in (901, 902):

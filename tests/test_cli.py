@@ -49,7 +49,8 @@ def test_upkeep_commands_fill_their_table(spark, run, small_dir, tmp_path, comma
 
 
 def test_a_table_can_be_named_on_its_own(spark, run, small_dir, tmp_path):
-    run("assign-cities", "--aircraft-distances", table_path(small_dir, "aircraft_distances"), f"--to=json:{tmp_path}/out")
+    source = table_path(small_dir, "aircraft_distances")
+    run("assign-cities", "--aircraft-distances", source, f"--to=json:{tmp_path}/out")
     assert spark.read.json(f"{tmp_path}/out").count() == read_table(spark, small_dir, "aircraft_distances").count()
 
 

@@ -11,7 +11,9 @@ from skywx.functions.geo import Point, bearing_deg, distance_km, turn_deg
 from skywx.functions.times import period_start, seconds_between, utc_date, utc_text
 from skywx.functions.values import call_sign, wind_class
 from skywx.operators.airports import with_home_city
+from skywx.plans.places.home_cities import assign_cities
 from skywx.rules import HOME_AIRPORTS
+from skywx.schemas import TABLES
 from tests import brute_force
 from tests.comparison import assert_same_rows, tuples
 from tests.samples import at, frame
@@ -62,6 +64,16 @@ def test_the_preferred_city_is_not_always_the_closest(spark):
     assert tuples(chosen) == list(preferred_and_closest.values())
 
 
+def test_supplied_distances_decide_the_city_whatever_the_position(spark):
+    rows = [
+        (1, *HOME_AIRPORTS["Tarragona"], 10.0, 50.0, 120.0, "Barcelona"),
+        (2, *HOME_AIRPORTS["Girona"], 120.0, 70.0, 30.0, "Tarragona"),
+        (2, None, None, None, 1.0, 2.0, "Girona"),
+        (3, None, None, None, None, None, "Tarragona"),
+    ]
+    assert tuples(assign_cities(frame(spark, TABLES["aircraft_distances"], [row[:-1] for row in rows]))) == rows
+
+
 def test_each_home_airport_is_nearest_to_itself_and_no_position_has_no_city(spark):
     places = frame(spark, "lat DOUBLE, lon DOUBLE", [*HOME_AIRPORTS.values(), (None, 2.0)])
     assert_same_rows(

@@ -35,7 +35,7 @@ def timed_rows(seed, count):
 
 def timed_frames(spark, left, right):
     return [
-        frame(spark, f"{name} INT, ciudad STRING, {time} TIMESTAMP", [(n, city, at(second)) for n, city, second in rows])
+        frame(spark, f"{name} INT, ciudad STRING, {time} TIMESTAMP", [(n, key, at(second)) for n, key, second in rows])
         for rows, name, time in [(left, "left_id", "aviation_time"), (right, "right_id", "weather_time")]
     ]
 

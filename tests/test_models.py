@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from skywx.models.anomalies import score_flights, unusual_flight_scores
-from skywx.models.category import category_classifier
+from skywx.models.category import category_classifier, classify_legs
 from skywx.models.corridors import approach_corridor_clusters, find_corridors
 from skywx.models.destination import destination_prediction, predict_destinations
-from skywx.models.landing import time_to_landing
+from skywx.models.landing import estimate_landings, time_to_landing
 from skywx.models.training import DEFAULT_CUTOFF
 from skywx.models.weather import forecast_high_wind, forecast_temperature, high_wind_forecast, temperature_forecast
 from skywx.sources.tables import read_table
@@ -58,14 +58,16 @@ def test_the_temperature_forecast_beats_assuming_no_change(spark, training_dir):
 
 def test_the_high_wind_forecast_ranks_windy_hours_above_calm_ones(spark, training_dir):
     rows = tuples(high_wind_forecast(spark, training_dir))
-    expected = [(city, time, actual >= 40) for city, time, _, actual in later_examples(training_dir, "velocidad_viento")]
-    assert_same_rows([row[:3] for row in rows], expected)
+    examples = later_examples(training_dir, "velocidad_viento")
+    assert_same_rows([row[:3] for row in rows], [(city, time, actual >= 40) for city, time, _, actual in examples])
     windy, calm = ([chance for _, _, high, chance in rows if high is outcome] for outcome in (True, False))
     assert all(0 <= chance <= 1 for chance in windy + calm)
     assert statistics.fmean(a > b for a in windy for b in calm) >= 0.9
 
 
-@pytest.mark.parametrize(("forecast", "output"), [(forecast_temperature, "predicted"), (forecast_high_wind, "probability")])
+@pytest.mark.parametrize(
+    ("forecast", "output"), [(forecast_temperature, "predicted"), (forecast_high_wind, "probability")]
+)
 def test_a_forecast_does_not_change_with_later_readings(spark, training_dir, forecast, output):
     readings = read_table(spark, training_dir, "weather_readings")
     is_past = F.col("weather_time") <= DEFAULT_CUTOFF + 2 * HOUR
@@ -79,6 +81,64 @@ def test_a_forecast_does_not_change_with_later_readings(spark, training_dir, for
     assert_same_rows(changed, original)
 
 
+@pytest.fixture(scope="module")
+def daily_cycle(spark):
+    """Three days of weather that rises and falls once a day, with a gap, a spike, a correction and unusable rows."""
+
+    def observed(second):
+        swing = math.sin(2 * math.pi * second / 86_400)
+        return reading(second, temperature=15 + 6 * swing, wind=30 + 20 * swing)
+
+    rows = [observed(second) for second in range(-2 * 86_400, 86_400, 900) if not 9000 < second < 15_000]
+    odd = [reading(-900 * 50, temperature=80.0, arrival=0), reading(None), reading(0, None), reading(1, wind=None)]
+    return table(spark, "weather_readings", [*rows, *rows[:20], *odd])
+
+
+def test_the_temperature_forecast_learns_a_daily_cycle(daily_cycle):
+    quality = forecast_temperature(daily_cycle, at(0)).quality
+    assert quality["mean_error"] < 0.2 * quality["no_change_error"]
+
+
+def test_the_high_wind_forecast_learns_a_daily_cycle(daily_cycle):
+    assert forecast_high_wind(daily_cycle, at(0)).quality["area_under_roc"] > 0.98
+
+
+def test_without_anything_to_learn_from_the_temperature_is_taken_to_stay(daily_cycle):
+    backtest = forecast_temperature(daily_cycle.where(F.col("weather_time") >= at(0)), at(0))
+    assert backtest.model is None and backtest.quality["mean_error"] == backtest.quality["no_change_error"]
+
+
+@pytest.fixture(scope="module")
+def slow_and_fast_arrivals(spark):
+    """Light and large aircraft landing at (0, 0) on two days. Some have no category, and some reports are faulty."""
+    rows = [position(None), position(0, None), position(0, "TST0", lat=None)]
+    for number in range(40):
+        category, degrees_per_step, top_alt = ("A1", 0.02, 4000.0) if number % 2 else ("A3", 0.1, 30_000.0)
+        start_s, steps = -86_400 * (number < 30), 12 + number % 7
+        leg = [
+            position(start_s + 45 * step, f"TST{number}", 0.0, (steps - step) * degrees_per_step, top_alt)
+            | {"category": None if number in (0, 38, 39) else category}
+            for step in range(steps + 1)
+        ]
+        leg[-1]["alt_baro"] = None
+        rows += [*leg, {**leg[3], "lat": 50.0}]
+    return table(spark, "aircraft_positions", rows)
+
+
+def test_missing_categories_are_filled_in_from_the_way_of_flying(slow_and_fast_arrivals):
+    backtest = classify_legs(slow_and_fast_arrivals, at(0))
+    filled = backtest.predictions.where(F.col("category").isNull()).select("call_sign", "predicted")
+    assert backtest.quality == {"accuracy": 1.0}
+    assert_same_rows(filled, [("TST38", "A3"), ("TST39", "A1")])
+
+
+def test_the_time_to_landing_of_steady_flights_is_nearly_exact(spark, slow_and_fast_arrivals):
+    airports = table(spark, "airports", [{"ciudad": "Null Island", "lat": 0.0, "lon": 0.0}])
+    rows = tuples(estimate_landings(slow_and_fast_arrivals, airports, at(0)).predictions)
+    assert len(rows) == sum(12 + number % 7 for number in range(30, 40))
+    assert statistics.median(abs(predicted - actual) for *_, actual, predicted in rows) < 5
+
+
 def test_the_category_classifier_beats_the_commonest_category(spark, training_dir, later_legs):
     def category(leg):
         return min(statistics.multimode(row["category"] for row in leg if row["category"] is not None), default=None)
@@ -92,7 +152,8 @@ def test_the_category_classifier_beats_the_commonest_category(spark, training_di
 
 
 def test_the_destination_prediction_beats_keeping_the_first_city(spark, training_dir, later_legs):
-    trips = [(*key_of(leg), leg[0]["ciudad"], leg[-1]["ciudad"]) for leg in later_legs if seconds_left(leg[0], leg) > 600]
+    long_legs = [leg for leg in later_legs if seconds_left(leg[0], leg) > 600]
+    trips = [(*key_of(leg), leg[0]["ciudad"], leg[-1]["ciudad"]) for leg in long_legs]
     rows = tuples(destination_prediction(spark, training_dir))
     assert_same_rows([row[:4] for row in rows], [trip for trip in trips if None not in trip])
     assert all(predicted is not None for *_, predicted in rows)

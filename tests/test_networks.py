@@ -70,9 +70,10 @@ def mean_direction(places):
 
 
 def test_site_tuning_is_five_iterations_of_k_means(spark, awkward_dir):
-    positions = load(awkward_dir, "aircraft_positions")
-    low = [place_of(row) for row in positions if place_of(row) and row["alt_baro"] is not None and row["alt_baro"] < 5000]
-    starts = {row["ciudad"]: (float(row["latitud"]), float(row["longitud"])) for row in load(awkward_dir, "poll_cities")}
+    positions, cities = load(awkward_dir, "aircraft_positions"), load(awkward_dir, "poll_cities")
+    with_altitude = [row for row in positions if place_of(row) and row["alt_baro"] is not None]
+    low = [place_of(row) for row in with_altitude if row["alt_baro"] < 5000]
+    starts = {row["ciudad"]: (float(row["latitud"]), float(row["longitud"])) for row in cities}
     sites = starts
     for _ in range(5):
         drawn = {city: [] for city in sites}

@@ -12,7 +12,8 @@ def retained_between(stretch):
     def error(row):
         share = (row["aviation_time"] - first["aviation_time"]) / (last["aviation_time"] - first["aviation_time"])
         eastwards = -((first["lon"] - last["lon"] + 180) % 360 - 180)
-        return km(place_of(row), (first["lat"] + (last["lat"] - first["lat"]) * share, first["lon"] + eastwards * share))
+        northwards = last["lat"] - first["lat"]
+        return km(place_of(row), (first["lat"] + northwards * share, first["lon"] + eastwards * share))
 
     if not inner or error(worst := max(inner, key=error)) <= 1:
         return []
@@ -32,10 +33,8 @@ def test_archived_tracks_are_thinned_like_by_recursion(spark, awkward_dir):
 
 
 def test_a_leg_too_long_for_one_task_gives_the_same_positions(spark):
-    leg = [
-        position(n * 300, lat=min(n, 20, 70 - n) * 0.013 + (n == 47) * 0.02, lon=(n / 10 + 357) % 360 - 180, position_id=n)
-        for n in range(60)
-    ]
+    lats = [min(n, 20, 70 - n) * 0.013 + (n == 47) * 0.02 for n in range(60)]
+    leg = [position(n * 300, lat=lat, lon=(n / 10 + 357) % 360 - 180, position_id=n) for n, lat in enumerate(lats)]
     simplified = simplify_tracks(table(spark, "aircraft_positions", leg), max_stretch_s=4000)
     assert 4 <= len(thinned(leg)) < 10
     assert_same_rows(simplified, thinned(leg))

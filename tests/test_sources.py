@@ -67,9 +67,9 @@ def test_a_delivery_never_overwrites(spark, tmp_path):
 
 
 def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
-    files = materialize(spark.range(3)).inputFiles()
+    files = [Path(file.removeprefix("file:")) for file in materialize(spark.range(3)).inputFiles()]
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert files and all(Path(file.removeprefix("file:")).is_relative_to(shared.removeprefix("file:")) for file in files)
+    assert files and all(file.is_relative_to(shared.removeprefix("file:")) for file in files)
 
 
 def test_settings_are_given_back_after_a_failure(spark):

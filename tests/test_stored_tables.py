@@ -93,13 +93,14 @@ def test_reports_are_appended_once_however_often_the_job_runs(spark, target):
 
 
 def test_later_arrivals_close_the_open_version_and_a_rerun_adds_nothing(spark, target):
-    winds = [10.0, 10.0, 10.0, None, 10.0]
-    readings = table(spark, "weather_readings", [reading(0, wind=wind, arrival=100 * n) for n, wind in enumerate(winds)])
+    deliveries = [reading(0, wind=wind, arrival=100 * n) for n, wind in enumerate([10.0, 10.0, 10.0, None, 10.0])]
+    readings = table(spark, "weather_readings", deliveries)
     other_city = table(spark, "weather_readings", [reading(0, "Reus", arrival=0)], 9)
     record_arrivals(readings.where(F.col("reading_id") <= 2).union(other_city), target)
     record_arrivals(readings.where(F.col("reading_id") > 2), target)
+    history = record_arrivals(readings, target).read()
     assert_same_rows(
-        record_arrivals(readings, target).read().select("version", "reading_id", "known_from", "known_to", "deliveries"),
+        history.select("version", "reading_id", "known_from", "known_to", "deliveries"),
         [(1, 1, at(0), at(300), 3), (2, 4, at(300), at(400), 1), (3, 5, at(400), None, 1), (1, 9, at(0), None, 1)],
     )
 

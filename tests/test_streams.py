@@ -1,6 +1,7 @@
 """What stream jobs do over time: across restarts and crashes, with late records, and to their state."""
 
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from skywx.session import configured
 from skywx.specs import sql_statements
@@ -10,6 +11,7 @@ from skywx.streaming.deduplication import WEATHER_DEDUP
 from skywx.streaming.ingest import DUAL_FEED, FLIGHT_CITY, WEATHER_INGEST
 from skywx.streaming.jobs import await_all, start_all
 from skywx.streaming.joins import FLIGHT_WEATHER, FLIGHT_WEATHER_OUTER, FLIGHT_WEATHER_TIMELY, LOW_FLIGHT_ALERTS
+from skywx.streaming.lateness import ARRIVAL_DISORDER_SETTING
 from skywx.streaming.latest_weather import LATEST_WEATHER
 from skywx.streaming.replay import replay_in_order
 from skywx.streaming.wind_warnings import WIND_WARNINGS
@@ -65,6 +67,14 @@ def test_a_record_stamped_in_the_future_does_not_make_the_others_late(live):
     assert run.rows("line_id", "message_id") == [(2, 2)]
 
 
+def test_a_feed_may_be_read_as_far_out_of_order_as_the_setting_allows(spark, live):
+    run = live(WEATHER_DEDUP)
+    with configured(spark, {ARRIVAL_DISORDER_SETTING: 7200}):
+        run.resume_with([weather_message(7200)])
+        run.resume_with([weather_message(0)])
+    assert run.rows("message_id") == [(1,), (2,)]
+
+
 def test_the_outer_join_gives_up_on_a_report_only_when_no_weather_can_come(live):
     run = live(FLIGHT_WEATHER_OUTER)
     run.resume_with([weather_message(0)], [flight_line(0, aircraft(), aircraft(near="Tarragona"), {"flight": "TST2"})])
@@ -191,6 +201,19 @@ def start_dual_feed(spark, live, tmp_path):
     return start
 
 
+def test_live_weather_is_emitted_every_ten_seconds_and_flights_as_they_come(start_dual_feed, monkeypatch):
+    triggers, set_trigger = [], DataStreamWriter.trigger
+
+    def record(writer, **trigger):
+        triggers.append(trigger)
+        return set_trigger(writer, **trigger)
+
+    monkeypatch.setattr(DataStreamWriter, "trigger", record)
+    for query in start_dual_feed():
+        query.stop()
+    assert triggers == [{"processingTime": "10 seconds"}, {"processingTime": "0 seconds"}]
+
+
 def test_a_failure_of_the_second_stream_is_reported_and_stops_the_first(spark, start_dual_feed, tmp_path):
     (tmp_path / "flights" / "broken.parquet").write_text("made up for the test: this is no Parquet file")
     with pytest.raises(Exception, match="broken.parquet"):
