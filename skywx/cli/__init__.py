@@ -34,4 +34,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         # Spark's own handler cancels the running jobs, which a stream would report as a failure.
         for stop_signal in (signal.SIGINT, signal.SIGTERM):
             signal.signal(stop_signal, signal.default_int_handler)
-        arguments.run(spark, arguments)
+        try:
+            arguments.run(spark, arguments)
+        except KeyboardInterrupt:
+            raise SystemExit("interrupted") from None

@@ -42,7 +42,7 @@ def add_commands(commands: Commands) -> None:
 
     table = add_command(commands, "table", run_table)
     table.add_argument("path", metavar="PATH", help="the target that a job keeps up to date")
-    table.add_argument("--unused", action="store_true", help="list the folders that the table no longer needs")
+    table.add_argument("--unused", action="store_true", help="list the paths that the table no longer needs")
     add_sink(table)
 
 
@@ -66,8 +66,8 @@ def run_table(spark: SparkSession, arguments: Namespace) -> None:
     """Deliver the current rows of a stored table."""
     table = StoredTable(spark, arguments.path)
     if arguments.unused:
-        for folder in table.unused_folders():
-            print(folder)
+        for path in table.unused_paths():
+            print(path)
     else:
         deliver(table.read(), arguments.to)
 

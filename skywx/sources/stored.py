@@ -104,10 +104,15 @@ class StoredTable:
         finally:
             changes.unpersist()
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced or interrupted writes, for a retention job to remove while no writer runs."""
-        unused = set(self._root.glob("*=*/write=*")) - set(self._commit.folders)
-        return [f"{self._root}/{folder}" for folder in sorted(unused)]
+    def unused_paths(self) -> list[str]:
+        """What replaced or interrupted writes have left behind, for a retention job to remove.
+
+        Folders of the next version are not listed, because a writer may be filling them right now.
+        """
+        folders = sorted(set(self._root.glob("*=*/write=*")) - set(self._commit.folders))
+        finished = [folder for folder in folders if _write_version(folder) <= self.version]
+        commits = [name for name in self._root.glob("_commits/*.json") if name < _commit_file(self.version)]
+        return [f"{self._root}/{path}" for path in finished + commits]
 
     def _write(self, rows: DataFrame) -> list[str]:
         write_id = f"v{self.version + 1}-{uuid.uuid4().hex[:12]}"
@@ -118,9 +123,17 @@ class StoredTable:
     def _publish(self, rows: DataFrame, folders: list[str], progress: int | None) -> None:
         progress = self.progress if progress is None else progress
         commit = _Commit(self.version + 1, folders, rows.schema.jsonValue(), progress)
-        (self._root / f"_commits/{commit.version:012}.json").create_text(json.dumps(asdict(commit)))
+        (self._root / _commit_file(commit.version)).create_text(json.dumps(asdict(commit)))
         self._commit = commit
 
 
+def _commit_file(version: int) -> str:
+    return f"_commits/{version:012}.json"
+
+
+def _write_version(folder: str) -> int:
+    return int(folder.partition("/write=v")[2].partition("-")[0])
+
+
 def _partition_value(folder: str) -> str:
     return folder.partition("/")[0].partition("=")[2]

@@ -44,7 +44,16 @@ def test_a_replacement_leaves_other_partitions_and_earlier_readers_alone(spark,
     assert_same_rows(StoredTable(spark, target).read(), [(1, "old"), (2, "new"), (None, "old")])
     assert_same_rows(stored.read_partitions([2, None]), [(2, "new"), (None, "old")])
     assert_same_rows(before, [(1, "old"), (2, "old"), (None, "old")])
-    assert ["/part=2/" in folder for folder in stored.unused_folders()] == [True]
+
+
+def test_only_what_is_neither_in_effect_nor_being_written_counts_as_unused(spark, target):
+    stored, rows = StoredTable(spark, target, "part"), frame(spark, "part INT, text STRING", [(1, "a"), (2, "b")])
+    stored.replace(rows)
+    stored.replace(rows.where(F.col("part") == 2))
+    with dying_before_commit():
+        stored.replace(rows)
+    replaced_folder, replaced_commit = stored.unused_paths()
+    assert "/part=2/write=v1-" in replaced_folder and replaced_commit.endswith("01.json")
 
 
 def test_a_second_writer_cannot_overwrite_the_first(spark, target):
