@@ -14,14 +14,18 @@ from skywx.sources.tables import read_tables
 from skywx.sources.workspace import materialize
 
 TRAITS = ("duration_s", "detour", "speed_kmh", "top_alt")
+# A leg with fewer positions is a fragment of a track and says nothing about how the flight went.
+MIN_POSITIONS = 6
 # Ever narrower groups of peers. Unknown values form groups of their own.
-PEER_GROUPS = (
-    ("category",),
-    ("category", "origin_id", "destination_id"),
-    ("category", "origin_id", "destination_id", "wind_class"),
-)
-# How many flights the wider group's norm is worth within each of those groups.
-_WIDER_NORM_WEIGHTS = (0.001, 0.05, 3.0)
+PEER_GROUPS = {
+    "category": ("category",),
+    "length": ("category", "length_class"),
+    "route": ("category", "length_class", "origin_id", "destination_id"),
+    "wind": ("category", "length_class", "origin_id", "destination_id", "wind_class"),
+}
+# How many flights the wider group's norm is worth within a narrower one, so that one odd peer cannot set it.
+_WIDER_NORM_WEIGHT = 2.0
+_LENGTH_CLASSES_PER_DOUBLING = 3
 # Differences of this relative size are never remarkable, however alike the peers are.
 _MIN_SPREAD = 0.02
 
@@ -32,35 +36,23 @@ def score_flights(positions: DataFrame, readings: DataFrame, airports: DataFrame
     Traits are compared on a logarithmic scale. A leg's norm is the mean of its peers, itself left out, drawn
     towards the wider group's norm where peers are few. The score is the root mean square of its deviations,
     each in units of the average deviation among legs whose norm is as well founded: about 1 is ordinary.
+    Fragments score 0 and shape no norm.
     """
     flights = materialize(_describe_flights(positions, readings, airports))
-    logs = {trait: F.log(F.when(F.col(trait) > 0, F.col(trait))) for trait in TRAITS}
-
-    normed = flights.withColumns({f"norm_{trait}": value for trait, value in logs.items()})
-    for keys, weight in zip(PEER_GROUPS, _WIDER_NORM_WEIGHTS):
-        group = F.struct(*keys).alias("group")
-        sums = [F.struct(F.sum(value).alias("sum"), F.count(value).alias("n")).alias(t) for t, value in logs.items()]
-        groups = flights.groupBy(group).agg((F.count("*") - 1).alias("peers"), F.struct(*sums).alias("sums"))
-        norms = {
-            f"norm_{trait}": (F.col(f"sums.{trait}.sum") - value + weight * F.col(f"norm_{trait}"))
-            / (F.col(f"sums.{trait}.n") - 1 + weight)
-            for trait, value in logs.items()
-        }
-        peers = {"route_peers": F.col("peers")} if keys == PEER_GROUPS[1] else {}
-        with_group = join_summary(normed.select("*", group), groups, ["group"])
-        normed = with_group.withColumns(norms | peers).drop(*groups.columns)
-
+    is_telling = F.col("positions") >= MIN_POSITIONS
+    logs = {f"log_{trait}": F.when(is_telling & (F.col(trait) > 0), F.log(trait)) for trait in TRAITS}
     has_route = F.col("origin_id").isNotNull() & F.col("destination_id").isNotNull()
-    footing = F.struct(has_route.alias("has_route"), (F.col("route_peers") > 0).alias("has_peers"))
-    normed = materialize(normed.withColumn("footing", footing))
-    deviations = {trait: value - F.col(f"norm_{trait}") for trait, value in logs.items()}
+    footing = F.struct(has_route, F.col("category").isNotNull())
+    normed = materialize(_with_norms(flights.withColumns(logs)).withColumn("footing", footing))
+
+    deviations = {trait: F.abs(F.col(f"log_{trait}") - F.col(f"norm_{trait}")) for trait in TRAITS}
     # Two flags make four footings at most.
     spreads = normed.groupBy("footing").agg(
-        *[F.greatest(F.avg(F.abs(off)), F.lit(_MIN_SPREAD)).alias(f"spread_{t}") for t, off in deviations.items()]
+        *[F.greatest(F.avg(off), F.lit(_MIN_SPREAD)).alias(f"spread_{trait}") for trait, off in deviations.items()]
     )
-    sizes = {trait: F.coalesce(F.abs(off) / F.col(f"spread_{trait}"), F.lit(0.0)) for trait, off in deviations.items()}
+    sizes = {trait: F.coalesce(off / F.col(f"spread_{trait}"), F.lit(0.0)) for trait, off in deviations.items()}
     return normed.join(F.broadcast(spreads), "footing").select(
-        *flights.columns,
+        *flights.drop("length_class").columns,
         "route_peers",
         *[F.exp(f"norm_{trait}").alias(f"expected_{trait}") for trait in TRAITS],
         F.sqrt(sum(size * size for size in sizes.values()) / len(TRAITS)).alias("score"),
@@ -82,11 +74,14 @@ def _describe_flights(positions: DataFrame, readings: DataFrame, airports: DataF
             "wind_time": F.when(F.col("destination").isNull(), F.col("start_time")).otherwise(F.col("end_time")),
         }
     )
-    # One kilometre on both sides keeps the ratio finite for flights that return to where they began.
-    detour = (F.col("path_km") + 1) / (distance_km(point("first"), point("last")) + 1)
+    # One kilometre more keeps ratio and logarithm finite for flights that return to where they began.
+    direct_km = distance_km(point("first"), point("last")) + 1
+    detour = (F.col("path_km") + 1) / direct_km
     return with_recent_weather(legs, readings, "wind_time").select(
         *LEG_KEY,
+        "positions",
         "category",
+        F.floor(F.log2(direct_km) * _LENGTH_CLASSES_PER_DOUBLING).alias("length_class"),
         F.col("origin.airport_id").alias("origin_id"),
         F.col("destination.airport_id").alias("destination_id"),
         wind_class(F.col("velocidad_viento")).alias("wind_class"),
@@ -97,6 +92,26 @@ def _describe_flights(positions: DataFrame, readings: DataFrame, airports: DataF
     )
 
 
+def _with_norms(flights: DataFrame) -> DataFrame:
+    """Add ``norm_<trait>`` for every ``log_<trait>``, and ``<group>_peers`` for every group of peers."""
+
+    def narrowed(trait: str) -> Column:
+        others, count = F.col(f"sum_{trait}") - F.col(f"log_{trait}"), F.col(f"n_{trait}")
+        blend = (others + _WIDER_NORM_WEIGHT * F.col(f"norm_{trait}")) / (count + _WIDER_NORM_WEIGHT)
+        return F.coalesce(blend, F.try_divide(others, count))
+
+    sums = [F.sum(f"log_{trait}").alias(f"sum_{trait}") for trait in TRAITS]
+    counts = [(F.count(f"log_{trait}") - 1).alias(f"n_{trait}") for trait in TRAITS]
+    norms = {f"norm_{trait}": narrowed(trait) for trait in TRAITS}
+    normed = flights.withColumns(dict.fromkeys(norms, F.lit(None).cast("double")))
+    for name, keys in PEER_GROUPS.items():
+        group = F.struct(*keys).alias("group")
+        groups = flights.groupBy(group).agg((F.count("*") - 1).alias("peers"), *sums, *counts)
+        with_group = join_summary(normed.select("*", group), groups, ["group"])
+        normed = with_group.withColumns(norms | {f"{name}_peers": F.col("peers")}).drop(*groups.columns)
+    return normed
+
+
 def _largest(sizes: dict[str, Column]) -> Column:
     largest = F.greatest(*[F.struct(size.alias("size"), F.lit(trait).alias("trait")) for trait, size in sizes.items()])
     return F.when(largest["size"] > 0, largest["trait"])

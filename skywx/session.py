@@ -35,6 +35,17 @@ def build_session(name: str = "skywx", settings: Mapping[str, str] | None = None
     return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks to plan for at a time. A cluster that adds executors on demand has few of them at first."""
+    present = spark.sparkContext.defaultParallelism
+    return present if is_local(spark) else max(present, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block and give the caller's own back afterwards."""

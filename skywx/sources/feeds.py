@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from skywx.session import task_slots
 from skywx.sources.endpoints import Endpoint
 from skywx.sources.folders import SharedPath
 from skywx.sources.tables import spread_for_parsing
@@ -41,7 +42,7 @@ class Feed:
         A socket cannot replay its lines, so only topics and folders can resume after a stop.
         """
         source = Endpoint.parse(address)
-        cores = spark.sparkContext.defaultParallelism
+        cores = task_slots(spark)
         if source.format == "kafka":
             options, limit = {"startingOffsets": "earliest"}, {"maxOffsetsPerTrigger": cores * BATCH_RECORDS_PER_CORE}
         elif source.format == "socket":

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skywx.schemas import TABLES
+from skywx.session import task_slots
 from skywx.sources.folders import SharedPath
 
 _RAW_JSON_TABLES = ("weather_responses", "weather_messages", "flight_messages")
@@ -34,7 +35,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def spread_for_parsing(messages: DataFrame, path: str) -> DataFrame:
     """Deal out by id the messages of a lone file that is too small for Spark to split over all cores."""
-    file, cores = SharedPath(messages.sparkSession, path), messages.sparkSession.sparkContext.defaultParallelism
+    file, cores = SharedPath(messages.sparkSession, path), task_slots(messages.sparkSession)
     size = file.size() if file.is_file() else 0
     if 2 * _JSON_BYTES_PER_TASK <= size < cores * _LEAST_SPLIT_BYTES:
         return messages.repartition(min(cores, size // _JSON_BYTES_PER_TASK), messages.columns[0])

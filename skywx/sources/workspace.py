@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from skywx.session import is_local
 from skywx.sources.folders import SharedPath
 
 
@@ -38,7 +39,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="skywx-"))
     return context.getCheckpointDir()

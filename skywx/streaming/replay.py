@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skywx.session import LARGE_STATE_SETTINGS, configured
+from skywx.session import LARGE_STATE_SETTINGS, configured, task_slots
 from skywx.sources.feeds import BATCH_BYTES_PER_CORE
 from skywx.sources.folders import SharedPath
 from skywx.sources.tables import table_path
@@ -47,7 +47,7 @@ def replay_in_order(spark: SparkSession, data_dir: str, job: StreamJob, slices:
     An empty message from the far future ends each feed and makes the job give out what it still holds.
     """
     size = _captured_bytes(spark, data_dir, job)
-    slices = slices or max(MIN_SLICES, math.ceil(size / (spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE)))
+    slices = slices or max(MIN_SLICES, math.ceil(size / (task_slots(spark) * BATCH_BYTES_PER_CORE)))
     folder = SharedPath(spark, scratch_folder(spark, "replay"))
     waiting, inbox = folder / "waiting", (folder / "inbox").make_folder()
     sliced = _cut_by_arrival(_captured_messages(spark, data_dir, job), slices, _partitions(spark, size // slices))
@@ -92,12 +92,12 @@ def _captured_bytes(spark: SparkSession, data_dir: str, job: StreamJob) -> int:
 
 
 def _partitions(spark: SparkSession, size: int) -> int:
-    return min(spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARTITION + 1)
+    return min(task_slots(spark), size // _BYTES_PER_PARTITION + 1)
 
 
 def _settings(spark: SparkSession, folder: SharedPath, size: int) -> dict:
     settings = {"spark.sql.shuffle.partitions": _partitions(spark, size)}
-    if size > spark.sparkContext.defaultParallelism * _HEAP_STATE_BYTES_PER_CORE:
+    if size > task_slots(spark) * _HEAP_STATE_BYTES_PER_CORE:
         settings |= LARGE_STATE_SETTINGS
     if folder.is_local():
         settings |= _LOCAL_DISK_SETTINGS
