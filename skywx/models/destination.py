@@ -9,6 +9,7 @@ from skywx.functions.geo import bearing_deg, point
 from skywx.functions.times import HOUR_S, period_number, seconds_between
 from skywx.models.training import DEFAULT_CUTOFF, Backtest, share_equal
 from skywx.operators.keyed_joins import join_summary
+from skywx.operators.sequences import partials
 from skywx.operators.tracks import LEG_KEY, join_legs, leg_ends, located, outline_legs
 from skywx.sources.tables import read_table
 from skywx.sources.workspace import materialize, materialize_measured
@@ -81,12 +82,11 @@ def _observe_starts(positions: DataFrame) -> DataFrame:
         .select(*LEG_KEY, "end_time", "first", F.col("last.ciudad").alias("last_city"))
         .where(F.col("first.ciudad").isNotNull() & F.col("last_city").isNotNull())
     )
-    latest, timed_point = leg_ends("ciudad", "lat", "lon")["last"]
     return (
         join_legs(located(positions), legs)
         .where(seconds_between("start_time", "aviation_time") <= OBSERVED_S)
         .groupBy(*legs.columns)
-        .agg(latest(timed_point).alias("early"))
+        .agg(*partials({"early": leg_ends("ciudad", "lat", "lon")["last"]}))
         .select(
             *LEG_KEY,
             "end_time",

@@ -57,7 +57,7 @@ def with_nearest(
         edge_km = max(2 * max_km, _EDGES_KM[0])
         lists = grid.list_by_cube(grid.copy_to_cubes(sites, SITE_AXES, max_km + SLACK_KM, edge_km))
         searched = _search_lists(points, lists, edge_km, k)
-    elif 0 < len(listed := sites.limit(max_broadcast_sites + 1).toArrow()) <= max_broadcast_sites:
+    elif listed := _collect_if_few(sites, max_broadcast_sites):
         searched = _search_broadcast(points, listed, ArrayType(sites.schema["site"].dataType), min(k, len(listed)))
     else:
         points = before_rereading(points)
@@ -73,9 +73,14 @@ def with_nearest(
     return with_computed_once(searched, nearest=F.array(*map(match, range(k)))).select(*points.columns, "nearest")
 
 
+def _collect_if_few(sites: DataFrame, max_sites: int) -> pa.Table | None:
+    """All sites in order, or ``None`` if there are too many. At most one more than allowed is ever fetched."""
+    listed = sites.limit(max_sites + 1).toArrow()
+    return listed.sort_by("site") if len(listed) <= max_sites else None
+
+
 def _search_broadcast(points: DataFrame, sites: pa.Table, result_type: ArrayType, k: int) -> DataFrame:
     """Add ``_closest``, the nearest sites in order, from a table of all of them."""
-    sites = sites.sort_by("site")
     site_places = np.column_stack([sites[axis] for axis in SITE_AXES])
     shared = points.sparkSession.sparkContext.broadcast((sites["site"].combine_chunks(), site_places))
 

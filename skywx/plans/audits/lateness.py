@@ -1,6 +1,6 @@
 """How late and how far out of order records arrive: the evidence for choosing delay limits."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skywx.functions.times import HOUR_S, period_number, period_start, seconds_between, utc_date
@@ -58,41 +58,18 @@ def ingest_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_out_of_order(positions: DataFrame, readings: DataFrame) -> DataFrame:
     """Per feed and allowance, the rows that a watermark on event time would lose.
 
-    A row is lost if its event time lags more than the allowance behind the newest one that arrived
-    before it. That running maximum is taken within each minute of arrival and over the minutes' maxima.
+    A row is lost if its event time lags more than the allowance behind the newest one that arrived before it.
     """
-    arrivals = (
-        _arrivals(positions, readings)
-        .where(F.col("event_time").isNotNull())
-        .withColumn("block", period_number("ingest_time", _ARRIVAL_BLOCK_S))
-    )
-    earlier_blocks = Window.partitionBy("feed").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (
-        arrivals.groupBy("feed", "block")
-        .agg(F.max("event_time").alias("event_time"))
-        .select("feed", "block", F.max("event_time").over(earlier_blocks).alias("newest_before_block"))
-    )
-    earlier_in_block = (
-        Window.partitionBy("feed", "block")
-        .orderBy(F.unix_micros("ingest_time"))
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
-    lag_s = seconds_between("event_time", F.greatest("newest_before_block", "newest_in_block"))
+    arrivals = _arrivals(positions, readings).where(F.col("event_time").isNotNull())
+    lag_s = seconds_between("event_time", "newest_before")
     losses = [
-        F.struct(
-            F.lit(allowance).alias("allowance_s"),
-            F.sum(F.when(F.col("lag_s") > allowance, F.col("count")).otherwise(0)).alias("behind"),
-        )
+        F.struct(F.lit(allowance).alias("allowance_s"), F.count_if(lag_s > allowance).alias("behind"))
         for allowance in ALLOWANCES_S
     ]
     return (
-        arrivals.groupBy("feed", "block", "ingest_time", "event_time")
-        .count()
-        .withColumn("newest_in_block", F.max("event_time").over(earlier_in_block))
-        .join(blocks, ["feed", "block"])
-        .withColumn("lag_s", lag_s)
+        arrivals.join(_newest_before(arrivals), ["feed", "ingest_time"])
         .groupBy("feed")
-        .agg(F.sum("count").alias("records"), F.array(*losses).alias("losses"))
+        .agg(F.count("*").alias("records"), F.array(*losses).alias("losses"))
         .select("feed", "records", F.inline("losses"))
         .select("feed", "allowance_s", "records", "behind", (F.col("behind") / F.col("records")).alias("behind_share"))
     )
@@ -103,6 +80,34 @@ def out_of_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_out_of_order(*read_tables(spark, data_dir, "aircraft_positions", "weather_readings"))
 
 
+def _newest_before(arrivals: DataFrame) -> DataFrame:
+    """Per feed and instant of arrival, ``newest_before``: the latest event time among all that arrived earlier.
+
+    The running maximum is taken over the instants within each minute and over the minutes, so even a burst
+    that delivers most of a table at once gives a task no more rows than a minute has instants.
+    """
+
+    def running_maximum(order: str, *within: str) -> Column:
+        earlier = Window.partitionBy("feed", *within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.max("newest").over(earlier)
+
+    instants = (
+        arrivals.groupBy("feed", "ingest_time")
+        .agg(F.max("event_time").alias("newest"))
+        .withColumn("block", period_number("ingest_time", _ARRIVAL_BLOCK_S))
+    )
+    blocks = (
+        instants.groupBy("feed", "block")
+        .agg(F.max("newest").alias("newest"))
+        .select("feed", "block", running_maximum("block").alias("before_block"))
+    )
+    return (
+        instants.withColumn("in_block", running_maximum("ingest_time", "block"))
+        .join(blocks, ["feed", "block"])
+        .select("feed", "ingest_time", F.greatest("before_block", "in_block").alias("newest_before"))
+    )
+
+
 def _arrivals(flights: DataFrame, weather: DataFrame) -> DataFrame:
     def timed(rows: DataFrame, feed: str, time: str) -> DataFrame:
         delay = seconds_between(time, "ingest_time").alias("delay_s")

@@ -1,5 +1,8 @@
 """Assumed destinations for aircraft whose senders supply their own distances to the home airports."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,5 +57,5 @@ def _given_distances() -> dict[str, Column]:
     return {city: F.col(f"{city.lower()}_distance") for city in HOME_AIRPORTS}
 
 
-def _all_known(first: Column, *others: Column) -> Column:
-    return sum(others, first).isNotNull()
+def _all_known(*values: Column) -> Column:
+    return reduce(operator.and_, [value.isNotNull() for value in values])

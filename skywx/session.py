@@ -14,25 +14,29 @@ LARGE_STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-DEFAULT_SETTINGS = {
-    **LARGE_STATE_SETTINGS,
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The default type for timestamps has no statistics, so a filter on time could skip nothing.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Iterations and micro-batches run the same generated code again, of which Spark keeps only 100 classes by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting where each column expression was written costs several calls into the JVM per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SQL_DEFAULTS = {
+    **LARGE_STATE_SETTINGS,
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The default type for timestamps has no statistics, so a filter on time could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 
 
 def build_session(name: str = "skywx", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Create a session that splits skewed joins. The master comes from ``spark-submit`` or ``settings``."""
-    return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    """Create a session for the jobs. SQL settings from ``spark-submit`` or in ``settings`` win over the defaults."""
+    spark = SparkSession.builder.appName(name).config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = {**dict(spark.sparkContext.getConf().getAll()), **(settings or {})}
+    for key, default in _SQL_DEFAULTS.items():
+        spark.conf.set(key, chosen.get(key, default))
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

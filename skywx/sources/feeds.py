@@ -34,7 +34,7 @@ class Feed:
 
     def read(self, spark: SparkSession, address: str) -> DataFrame:
         """All messages that a topic or folder holds now."""
-        return self._load(spark.read, Endpoint.parse(address))
+        return self._load(spark, spark.read, Endpoint.parse(address))
 
     def stream(self, spark: SparkSession, address: str, throttle: bool = True) -> DataFrame:
         """The messages as a stream, from the earliest one on; with ``throttle``, in micro-batches of bounded size.
@@ -51,7 +51,7 @@ class Feed:
             path = SharedPath(spark, source.options["path"]).as_stream_input()
             options, limit = {"path": path}, {"maxBytesPerTrigger": cores * BATCH_BYTES_PER_CORE}
         reader = spark.readStream.options(**limit) if throttle else spark.readStream
-        messages = self._load(reader, Endpoint(source.format, source.options | options))
+        messages = self._load(spark, reader, Endpoint(source.format, source.options | options))
         return spread_for_parsing(messages, source.options["path"]) if source.format == "parquet" else messages
 
     def from_kafka(self, records: DataFrame) -> DataFrame:
@@ -63,10 +63,12 @@ class Feed:
         """Messages from bare text lines. These have no numbering, so the id is a hash of text and arrival."""
         return self._shape(lines, F.xxhash64("value", arrival), F.lit(0), F.col(arrival))
 
-    def _load(self, reader: DataFrameReader | DataStreamReader, source: Endpoint) -> DataFrame:
+    def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, source: Endpoint) -> DataFrame:
         reader = reader.format(source.format).options(**source.options)
         if source.format == "kafka":
-            return self.from_kafka(reader.option("subscribe", source.options["topic"]).load())
+            # With minPartitions, a busy partition of the topic is read by several tasks.
+            records = reader.options(subscribe=source.options["topic"], minPartitions=task_slots(spark)).load()
+            return self.from_kafka(records)
         if source.format == "socket":
             return self.from_lines(reader.load(), "timestamp")
         if source.format == "text":

@@ -58,6 +58,7 @@ def _drop_overtaken(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _follow_wind(key: tuple[str], batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Go through one city's messages of a micro-batch. The state is its latest time and whether a warning stands."""
     latest, warned = state.getOption or (None, False)
     fields = ("arrival", "message_id", "second", "velocidad_viento")
     readings = sorted(row for batch in batches for row in zip(*(batch[name].tolist() for name in fields)))
@@ -66,8 +67,9 @@ def _follow_wind(key: tuple[str], batches: Iterable[pd.DataFrame], state: GroupS
         if latest is not None and second <= latest:
             continue
         latest = second
-        if wind < CALM_WIND_KMH if warned else wind >= HIGH_WIND_KMH:
-            warned = not warned
+        is_windy = wind >= (CALM_WIND_KMH if warned else HIGH_WIND_KMH)
+        if is_windy != warned:
+            warned = is_windy
             changes.append((message_id, *key, second, "raised" if warned else "cleared", wind))
     state.update((latest, warned))
     if changes:
