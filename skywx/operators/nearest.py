@@ -3,7 +3,8 @@
 Points have ``lat`` and ``lon`` columns. Sites have a struct column ``site`` that holds theirs.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from skywx.sources.workspace import materialize
 
 # Some ten megabytes, and more than the world has airports.
 MAX_BROADCAST_SITES = 100_000
+# Arrow batches are searched together, so that one search has more points than there are sites.
+_BATCHES_PER_SEARCH = 30
 
 # The edges of ever larger cubes. Each is this many times the one before, and the next would hold the whole Earth.
 _EDGES_KM = (16, 64, 256, 1024, 4096)
@@ -85,12 +88,13 @@ def _search_broadcast(points: DataFrame, sites: pa.Table, result_type: ArrayType
     shared = points.sparkSession.sparkContext.broadcast((sites["site"].combine_chunks(), site_places))
 
     @F.arrow_udf(result_type)
-    def closest(x: pa.Array, y: pa.Array, z: pa.Array) -> pa.Array:
+    def closest(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         structs, site_places = shared.value
-        places = np.column_stack([axis.to_numpy(zero_copy_only=False) for axis in (x, y, z)])
-        is_known = ~np.isnan(places[:, 0])
-        offsets = np.concatenate(([0], np.cumsum(is_known) * k))
-        return pa.ListArray.from_arrays(offsets, structs.take(nearest_sites(places[is_known], site_places, k).ravel()))
+        while several := list(islice(batches, _BATCHES_PER_SEARCH)):
+            places = np.column_stack([pa.chunked_array(axis) for axis in zip(*several)])
+            is_known = ~np.isnan(places[:, 0])
+            found = structs.take(nearest_sites(places[is_known], site_places, k).ravel())
+            yield pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(is_known) * k)), found)
 
     axes = [F.when(on_globe(point()), F.col(axis)) for axis in POINT_AXES]
     return grid.points_in_space(points).withColumn("_closest", closest(*axes))

@@ -1,8 +1,11 @@
 """The exact search for the nearest sites within one task, on arrays with a row of three axes per place."""
 
+import math
+
 import numpy as np
 
 from skywx.operators.grid import SLACK_KM
+from skywx.rules import EARTH_RADIUS_KM
 from skywx.session import send_with_tasks
 
 send_with_tasks(__name__)
@@ -16,26 +19,37 @@ _TIE = 5e-8
 def nearest_sites(points: np.ndarray, sites: np.ndarray, k: int = 1) -> np.ndarray:
     """For each point, the indexes of the nearest ``k`` of at least as many sites. Ties go to the lower index.
 
-    The points are halved until a group has few candidates left. If ``k`` sites lie within some distance
-    of a group's centre, none beyond that plus the group's diameter can matter to any of its points.
+    The points are halved until a group has few candidates left. Every halving looks at a group's candidates
+    once, so the search pays off best when there are at least as many points as sites.
     """
     found = np.empty((len(points), k), dtype=np.int64)
-    groups = [(np.arange(len(points)), np.arange(len(sites)))] if len(points) else []
+    groups = [(np.arange(len(points)), np.arange(len(sites)), sites)] if len(points) else []
     while groups:
-        members, candidates = groups.pop()
-        places = points[members]
+        members, candidates, candidate_places = groups.pop()
+        places = np.asfortranarray(points.take(members, axis=0))
         low, high = places.min(axis=0), places.max(axis=0)
-        away = np.linalg.norm(sites[candidates] - (low + high) / 2, axis=1)
-        candidates = candidates[away <= np.partition(away, k - 1)[k - 1] + np.linalg.norm(high - low) + SLACK_KM]
+        kept = _contenders(candidate_places, low, high, k)
+        candidates, candidate_places = candidates.take(kept), candidate_places.take(kept, axis=0)
         if len(members) == 1 or len(members) * len(candidates) <= _MAX_PRODUCTS:
-            found[members] = candidates[_greatest(places @ sites[candidates].T, k)]
+            found[members] = candidates[_greatest(places @ candidate_places.T, k)]
         else:
             middle = len(members) // 2
             ordered = members[np.argpartition(places[:, np.argmax(high - low)], middle)]
-            groups += [(ordered[:middle], candidates), (ordered[middle:], candidates)]
+            groups += [(half, candidates, candidate_places) for half in (ordered[:middle], ordered[middle:])]
     return found
 
 
+def _contenders(sites: np.ndarray, low: np.ndarray, high: np.ndarray, k: int) -> np.ndarray:
+    """The indexes of the sites that can be among the ``k`` nearest to a point in a box.
+
+    If ``k`` sites lie within some distance of its centre, none beyond that plus its diagonal can matter.
+    """
+    centre = (low + high) / 2
+    squared_km = EARTH_RADIUS_KM**2 + centre @ centre - sites @ (2 * centre)
+    reach_km = math.sqrt(abs(np.partition(squared_km, k - 1)[k - 1])) + math.dist(low, high) + SLACK_KM
+    return np.flatnonzero(squared_km <= reach_km**2)
+
+
 def _greatest(products: np.ndarray, k: int) -> np.ndarray:
     """The columns of each row's ``k`` greatest values, which are struck out in the process."""
     columns = []
