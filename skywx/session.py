@@ -14,6 +14,13 @@ LARGE_STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# For short-lived stream checkpoints on a local disk, where Spark's defaults start several processes per file.
+LOCAL_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Iterations and micro-batches run the same generated code again, of which Spark keeps only 100 classes by default.

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skywx.session import LARGE_STATE_SETTINGS, configured, task_slots
+from skywx.session import LARGE_STATE_SETTINGS, LOCAL_CHECKPOINT_SETTINGS, configured, task_slots
 from skywx.sources.feeds import BATCH_BYTES_PER_CORE
 from skywx.sources.folders import SharedPath
 from skywx.sources.tables import table_path
@@ -18,13 +18,6 @@ MIN_SLICES = 2
 _BYTES_PER_PARTITION = 2**19
 # Up to this much input per core, even a job that forgets nothing keeps its state on the heap.
 _HEAP_STATE_BYTES_PER_CORE = 4 * 2**20
-# On a local disk a plain rename is atomic and files need no second checksum; the defaults start processes per file.
-_LOCAL_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
 # The year 10200: later than any time that a message can carry.
 _END_OF_INPUT_S = 260 * 10**9
 
@@ -100,5 +93,5 @@ def _settings(spark: SparkSession, folder: SharedPath, size: int) -> dict:
     if size > task_slots(spark) * _HEAP_STATE_BYTES_PER_CORE:
         settings |= LARGE_STATE_SETTINGS
     if folder.is_local():
-        settings |= _LOCAL_DISK_SETTINGS
+        settings |= LOCAL_CHECKPOINT_SETTINGS
     return settings

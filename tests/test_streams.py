@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql.streaming import DataStreamWriter
 
-from skywx.session import configured
+from skywx.session import LOCAL_CHECKPOINT_SETTINGS, configured
 from skywx.specs import sql_statements
 from skywx.streaming import jobs
 from skywx.streaming.boards import AIRCRAFT_BOARD, WEATHER_BOARD
@@ -26,7 +26,7 @@ NEXT_DAY = {"weather": [weather_message(None, arrival=86_400)], "flights": [flig
 
 @pytest.fixture
 def live(spark, tmp_path):
-    with configured(spark, {"spark.sql.shuffle.partitions": 2}):
+    with configured(spark, {"spark.sql.shuffle.partitions": 2, **LOCAL_CHECKPOINT_SETTINGS}):
         yield lambda job: LiveRun(spark, job, tmp_path)
 
 
