@@ -91,14 +91,11 @@ def _newest_before(arrivals: DataFrame) -> DataFrame:
         earlier = Window.partitionBy("feed", *within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         return F.max("newest").over(earlier)
 
-    instants = (
-        arrivals.groupBy("feed", "ingest_time")
-        .agg(F.max("event_time").alias("newest"))
-        .withColumn("block", period_number("ingest_time", _ARRIVAL_BLOCK_S))
-    )
+    newest, block = F.max("event_time").alias("newest"), period_number("ingest_time", _ARRIVAL_BLOCK_S).alias("block")
+    instants = arrivals.groupBy("feed", block, "ingest_time").agg(newest)
     blocks = (
-        instants.groupBy("feed", "block")
-        .agg(F.max("newest").alias("newest"))
+        arrivals.groupBy("feed", block)
+        .agg(newest)
         .select("feed", "block", running_maximum("block").alias("before_block"))
     )
     return (

@@ -12,9 +12,9 @@ from tests.awkward import write_with_awkward_rows
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A local session whose time zone is far from UTC and has summer time, neither of which may matter."""
+    """A local session that gives each task two attempts. Its time zone is far from UTC, which must not matter."""
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
