@@ -25,3 +25,9 @@ def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose key is not in the ``document`` column of ``dropped``."""
     keys = dropped.select("document")
     return docs.join(keys, document_key() == keys["document"], "left_anti")
+
+
+def one_row_each(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each key in the ``document`` column of ``kept``."""
+    rows = docs.select(document_key(), F.struct("*").alias("row")).dropDuplicates(["document"])
+    return rows.join(kept.select("document"), "document", "left_semi").select("row.*")

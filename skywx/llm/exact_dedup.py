@@ -11,7 +11,7 @@ from zlib import crc32
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skywx.llm.documents import document_key, whole_text
+from skywx.llm.documents import document_key, one_row_each, whole_text
 from skywx.operators.columns import with_computed_once
 from skywx.operators.keyed_joins import join_summary
 from skywx.sources.workspace import materialize
@@ -46,9 +46,7 @@ def find_exact_duplicates(docs: DataFrame, fingerprint_bits: int = 64) -> DataFr
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The one row of each group that ``find_exact_duplicates`` keeps, with all its columns, even if it is repeated."""
-    kept = find_exact_duplicates(docs).where("kept").select("document")
-    rows = docs.select(document_key(), F.struct("*").alias("row")).dropDuplicates(["document"])
-    return rows.join(kept, "document", "left_semi").select("row.*")
+    return one_row_each(docs, find_exact_duplicates(docs).where("kept"))
 
 
 def content_chunks(text: Column) -> Column:

@@ -5,17 +5,24 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skywx.llm.classification import TextClassifier
 from skywx.llm.decontamination import flag_contamination
 from skywx.llm.documents import read_corpus_table
 from skywx.llm.exact_dedup import find_exact_duplicates
+from skywx.llm.language_id import train_language_identifier
 from skywx.llm.license_scan import scan_licenses
+from skywx.llm.minhash import Similarity
+from skywx.llm.near_dedup import find_near_duplicates
 from skywx.llm.packing import pack_pieces
+from skywx.llm.quality import train_quality
 from skywx.llm.secret_rules import BASE_RULES
 from skywx.llm.secret_scan import scan_secrets
 from skywx.llm.tokenization import cut_into_pieces
+from skywx.llm.toxicity import train_toxicity
 from skywx.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from skywx.sources.workspace import scratch_folder
 
+MIN_QUALITY, MIN_TOXICITY = 0.3, 0.5
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -34,6 +41,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contamination(docs, benchmark)
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from three quarters of them; the others are ``held_out``."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    languages = train_language_identifier(docs.where(~held_out)).identify(docs)
+    return languages.select("doc_id", held_out.alias("held_out"), *languages.columns[1:])
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many secrets of each base kind it holds, a digest of their places, and all places."""
     scanned = scan_secrets(read_corpus_table(spark, data_dir, "documents"), scratch_folder(spark, "ledger"))
@@ -79,3 +93,37 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that differ only in white space, and the document that stays."""
     return find_exact_duplicates(read_corpus_table(spark, data_dir, "documents")).drop("document")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from labels that are not ``held_out``."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return _scores(docs, train_toxicity(docs, training_labels(spark, data_dir, "toxic")), MIN_TOXICITY)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component, where texts that share 85% of their three-word shingles are linked."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return find_near_duplicates(docs, Similarity(shingle_words=3, min_percent=85)).drop("document")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from labels that are not ``held_out``."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return _scores(docs, train_quality(docs, training_labels(spark, data_dir, "quality")), MIN_QUALITY)
+
+
+def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    """One column of ``labels`` as the classifiers take it, without the fifth that is held out to test them."""
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return labels.where(~_in_fold(0, of=5)).select("doc_id", F.col(column).alias("label"))
+
+
+def _scores(docs: DataFrame, classifier: TextClassifier, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", _in_fold(0, of=5).alias("held_out"), classifier.probability().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the checksum of ``doc_id`` leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
