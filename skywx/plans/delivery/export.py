@@ -1,4 +1,4 @@
-"""Pack archived positions into feed lines, so that the stream jobs can be run on past traffic."""
+"""Pack archived positions into feed lines, so that the stream jobs can be run on past traffic, as ``past:PATH``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,23 +8,15 @@ from skywx.operators.decoding import decode_headers
 from skywx.schemas import AIRCRAFT
 from skywx.sources.sinks import deliver
 from skywx.sources.tables import read_table
-from skywx.sources.workspace import materialize, scratch_folder
+from skywx.sources.workspace import scratch_folder
 
-# A line is one string in one task. This many reports make some 200 MB, far beyond any real snapshot.
-MAX_LINE_REPORTS = 2_000_000
 
-
-def pack_envelopes(positions: DataFrame, max_reports: int = MAX_LINE_REPORTS) -> DataFrame:
+def pack_envelopes(positions: DataFrame) -> DataFrame:
     """One line of JSON, ``value``, per city and second: a snapshot of its aircraft in the order of their ids.
 
-    The envelope's ``msg`` names the city. A flood of over ``max_reports`` positions in one snapshot
-    is dealt out over as many complete envelopes as it needs.
+    The envelope's ``msg`` names the city. A snapshot is never divided, so one that exceeds
+    the 2 GB of a Spark string, some twenty million positions, makes the job fail.
     """
-    snapshot = F.struct("ciudad", "aviation_time")
-    timed = positions.where(F.col("aviation_time").isNotNull())
-    lines = F.ceil(F.count("*") / max_reports).alias("lines")
-    floods = materialize(timed.groupBy("ciudad", "aviation_time").agg(lines).where(F.col("lines") > 1))
-
     reports = F.sort_array(F.collect_list(F.struct("position_id", F.struct(*AIRCRAFT.names).alias("report"))))
     now = utc_text("aviation_time")
     envelope = F.struct(
@@ -35,8 +27,8 @@ def pack_envelopes(positions: DataFrame, max_reports: int = MAX_LINE_REPORTS) ->
         F.array_size("reports").alias("total"),
     )
     return (
-        timed.join(floods.select(snapshot.alias("flooded"), "lines"), snapshot == F.col("flooded"), "left")
-        .groupBy("ciudad", "aviation_time", F.pmod(F.xxhash64("position_id"), F.col("lines")))
+        positions.where(F.col("aviation_time").isNotNull())
+        .groupBy("ciudad", "aviation_time")
         .agg(reports.alias("reports"))
         .select(F.to_json(envelope).alias("value"))
     )
