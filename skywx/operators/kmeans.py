@@ -1,21 +1,22 @@
 """K-means on the sphere for more centres than fit a broadcast.
 
-The points are shuffled once, into packs of neighbours. An iteration joins each pack to the few
-sites near it and assigns all its points at once, so only sums per site are shuffled.
+The points are sorted once into packs of close neighbours. An iteration finds the few sites that can be the
+nearest to a point of each pack, and assigns all its points at once, so only sums per site are shuffled.
 """
 
 import math
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skywx.functions.geo import on_globe, point, point_towards
 from skywx.operators import grid
 from skywx.operators.grid import POINT_AXES, SITE_AXES, SLACK_KM
-from skywx.operators.keyed_joins import join_summary
-from skywx.operators.site_search import nearest_sites
+from skywx.operators.site_search import nearest_site
 from skywx.rules import EARTH_RADIUS_KM
 from skywx.session import send_with_tasks
 from skywx.sources.workspace import materialize
@@ -23,8 +24,9 @@ from skywx.sources.workspace import materialize
 send_with_tasks(__name__)
 
 _PACK_POINTS = 1024
-# The surface of the Earth passes through fewer than 25,000 cubes of this size, which bounds any table of them.
 _PACK_EDGE_KM = 200
+# Within a cube, points are ordered by halving it this often along every axis, down to some 200 metres.
+_HALVINGS = 10
 
 
 def move_sites(points: DataFrame, id_column: str, sites: DataFrame, reach_km: float, iterations: int) -> DataFrame:
@@ -33,7 +35,7 @@ def move_sites(points: DataFrame, id_column: str, sites: DataFrame, reach_km: fl
     ``sites`` has distinct ``site`` structs, of which the least wins a tie. The result has each ``site`` where it
     ended, where it began as ``start``, and the number of ``points`` that it drew in the last iteration.
     """
-    packs = materialize(_pack(points, id_column))
+    packs = materialize(pack_points(points, id_column))
     centre = point_towards(*[F.sum(axis) for axis in POINT_AXES])
     moved = F.col("site").withField("lat", centre.lat).withField("lon", centre.lon)
     sites = sites.select("site", F.col("site").alias("start"), F.lit(0).cast("long").alias("points"))
@@ -47,16 +49,40 @@ def move_sites(points: DataFrame, id_column: str, sites: DataFrame, reach_km: fl
     return sites
 
 
-def _pack(points: DataFrame, id_column: str) -> DataFrame:
-    """Rows of a ``_cube`` and a ``pack``: an array per axis. A crowded cube gets as many packs as it needs."""
+def pack_points(points: DataFrame, id_column: str) -> DataFrame:
+    """Rows of a ``_cube``, a ``_number`` and a ``pack``, an array per axis, with its centre and ``_diameter``.
+
+    Packs are runs along a Z-shaped curve through the cube, so the more crowded a place is, the smaller they are.
+    """
     placed = grid.points_in_space(points.where(on_globe(point())))
-    placed = placed.withColumn("_cube", grid.cube_at(POINT_AXES, _PACK_EDGE_KM))
-    packs_per_cube = placed.groupBy("_cube").agg(F.ceil(F.count("*") / _PACK_POINTS).alias("_packs"))
+    steps = [F.floor((F.col(axis) + grid.SPACE_KM / 2) * (2**_HALVINGS / _PACK_EDGE_KM)) for axis in POINT_AXES]
+    bits = [F.shiftleft(steps[axis].bitwiseAND(1 << n), 2 * n + axis) for axis in range(3) for n in range(_HALVINGS)]
+    order = ["_cube", "_curve", id_column]
     return (
-        placed.join(F.broadcast(packs_per_cube), "_cube")
-        .groupBy("_cube", F.pmod(F.xxhash64(id_column), F.col("_packs")))
-        .agg(F.collect_list(F.struct(*POINT_AXES)).alias("pack"))
-        .select("_cube", F.struct(*[F.col("pack")[axis].alias(axis) for axis in POINT_AXES]).alias("pack"))
+        placed.withColumns({"_cube": grid.cube_at(POINT_AXES, _PACK_EDGE_KM), "_curve": reduce(add, bits)})
+        .select(*order, *POINT_AXES)
+        .sort(*order)
+        .withColumn("_number", F.floor(F.monotonically_increasing_id() / _PACK_POINTS))
+        .groupBy("_cube", "_number")
+        .agg(
+            F.struct(*[F.collect_list(F.struct(*POINT_AXES))[axis].alias(axis) for axis in POINT_AXES]).alias("pack"),
+            grid.length([F.max(axis) - F.min(axis) for axis in POINT_AXES]).alias("_diameter"),
+            *[((F.min(axis) + F.max(axis)) / 2).alias(axis) for axis in POINT_AXES],
+        )
+    )
+
+
+def contenders(packs: DataFrame, sites: DataFrame, reach_km: float) -> DataFrame:
+    """Per pack, the ``_candidates``: the sites no farther from its centre than the nearest one plus its diameter."""
+    copies = grid.copy_to_cubes(grid.sites_in_space(sites), SITE_AXES, reach_km + SLACK_KM, _PACK_EDGE_KM)
+    nearest_km = F.min(grid.straight_km()).over(Window.partitionBy("_cube", "_number"))
+    return (
+        packs.drop("pack")
+        .join(copies, "_cube")
+        .withColumn("_limit", F.least(nearest_km, F.lit(reach_km)) + F.col("_diameter") + SLACK_KM)
+        .where(grid.straight_km() <= F.col("_limit"))
+        .groupBy("_cube", "_number")
+        .agg(F.sort_array(F.collect_list(F.struct("site", *SITE_AXES))).alias("_candidates"))
     )
 
 
@@ -70,10 +96,9 @@ def _draw(packs: DataFrame, sites: DataFrame, reach_km: float) -> DataFrame:
         sums = [_sum_by_nearest(np.column_stack(pack), np.column_stack(near), least_product) for pack, near in pairs]
         return pd.DataFrame(sums, columns=[*POINT_AXES, "drawn"])
 
-    copies = grid.copy_to_cubes(grid.sites_in_space(sites), SITE_AXES, reach_km + SLACK_KM, _PACK_EDGE_KM)
     sums = sums_by_site("pack", F.struct(*[F.col("_candidates")[axis].alias(axis) for axis in SITE_AXES]))
     return (
-        join_summary(packs, grid.list_by_cube(copies), ["_cube"])
+        packs.join(contenders(packs, sites, reach_km), ["_cube", "_number"])
         .select("_candidates.site", sums.alias("sums"))
         .select(F.inline(F.arrays_zip("site", *[F.col("sums")[name].alias(name) for name in (*POINT_AXES, "drawn")])))
         .where(F.col("drawn") > 0)
@@ -82,6 +107,6 @@ def _draw(packs: DataFrame, sites: DataFrame, reach_km: float) -> DataFrame:
 
 def _sum_by_nearest(points: np.ndarray, sites: np.ndarray, least_product: float) -> tuple[np.ndarray, ...]:
     """Each site's sum, along every axis, of the points in reach that it is the nearest to, and their number."""
-    nearest = nearest_sites(points, sites).ravel()
+    nearest = nearest_site(points, sites)
     in_reach = (points * sites[nearest]).sum(axis=1) >= least_product
     return tuple(np.bincount(nearest[in_reach], weights, len(sites)) for weights in (*points[in_reach].T, None))

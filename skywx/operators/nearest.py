@@ -18,7 +18,7 @@ from skywx.operators.columns import with_computed_once
 from skywx.operators.grid import POINT_AXES, SITE_AXES, SLACK_KM
 from skywx.operators.keyed_joins import join_summary
 from skywx.operators.ranking import top_per_group
-from skywx.operators.site_search import nearest_sites
+from skywx.operators.site_search import STEPS_PER_KM, TOO_CLOSE, shortlist
 from skywx.sources.workspace import materialize
 
 # Some ten megabytes, and more than the world has airports.
@@ -29,8 +29,6 @@ _BATCHES_PER_SEARCH = 30
 # The edges of ever larger cubes. Each is this many times the one before, and the next would hold the whole Earth.
 _EDGES_KM = (16, 64, 256, 1024, 4096)
 _EDGE_FACTOR = 4
-# Squared distances are compared in steps this fine, so that floating point does not break real ties.
-_STEPS_PER_SQUARE_KM = 1e6
 
 _BOX_LOW = ("_low_x", "_low_y", "_low_z")
 _BOX_HIGH = ("_high_x", "_high_y", "_high_z")
@@ -54,6 +52,8 @@ def with_nearest(
     - Otherwise, up to ``max_broadcast_sites`` sites are sent to every task and the points are not shuffled.
     - Beyond that, the points are read twice: to work out a short list for each cube that holds any, and to
       join it. Points that are costly to compute should be stored by ``before_rereading``.
+
+    Each way only makes a shortlist, which is ranked here, so the answer does not depend on the way taken.
     """
     sites = grid.sites_in_space(top_per_group(sites, ["site.lat", "site.lon"], ["site"], k).select("site"))
     if max_km is not None:
@@ -67,13 +67,19 @@ def with_nearest(
         lists = materialize(grid.list_by_cube(_contenders(_patches(points), sites, k)))
         searched = _search_lists(points, lists, _EDGES_KM[0], k)
 
-    def match(rank: int) -> Column:
-        site = F.get("_closest", rank)
-        distance = distance_km(point(), Point(site.lat, site.lon))
-        is_found = site.isNotNull() if max_km is None else distance <= max_km
-        return F.when(is_found, F.struct(site.alias("site"), distance.alias("distance_km")))
+    def measured(site: Column) -> Column:
+        return F.struct(site.alias("site"), distance_km(point(), Point(site.lat, site.lon)).alias("distance_km"))
+
+    def ranked(match: Column) -> Column:
+        return F.struct(F.rint(match.distance_km * STEPS_PER_KM).alias("steps"), match.alias("match"))
+
+    def at_rank(rank: int) -> Column:
+        match = F.get("_ranking", rank)["match"]
+        return match if max_km is None else F.when(match.distance_km <= max_km, match)
 
-    return with_computed_once(searched, nearest=F.array(*map(match, range(k)))).select(*points.columns, "nearest")
+    ranking = F.sort_array(F.transform(F.transform("_shortlist", measured), ranked))
+    nearest = F.array(*map(at_rank, range(k))).alias("nearest")
+    return with_computed_once(searched, _ranking=ranking).select(*points.columns, nearest)
 
 
 def _collect_if_few(sites: DataFrame, max_sites: int) -> pa.Table | None:
@@ -83,7 +89,7 @@ def _collect_if_few(sites: DataFrame, max_sites: int) -> pa.Table | None:
 
 
 def _search_broadcast(points: DataFrame, sites: pa.Table, result_type: ArrayType, k: int) -> DataFrame:
-    """Add ``_closest``, the nearest sites in order, from a table of all of them."""
+    """Add ``_shortlist``, the sites that may be the nearest, from a table of all of them."""
     site_places = np.column_stack([sites[axis] for axis in SITE_AXES])
     shared = points.sparkSession.sparkContext.broadcast((sites["site"].combine_chunks(), site_places))
 
@@ -92,29 +98,28 @@ def _search_broadcast(points: DataFrame, sites: pa.Table, result_type: ArrayType
         structs, site_places = shared.value
         while several := list(islice(batches, _BATCHES_PER_SEARCH)):
             places = np.column_stack([pa.chunked_array(axis) for axis in zip(*several)])
-            is_known = ~np.isnan(places[:, 0])
-            found = structs.take(nearest_sites(places[is_known], site_places, k).ravel())
-            yield pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(is_known) * k)), found)
+            known = np.flatnonzero(~np.isnan(places[:, 0]))
+            owners, found = shortlist(places[known], site_places, k)
+            offsets = np.searchsorted(known[owners], np.arange(len(places) + 1))
+            yield pa.ListArray.from_arrays(offsets, structs.take(found))
 
     axes = [F.when(on_globe(point()), F.col(axis)) for axis in POINT_AXES]
-    return grid.points_in_space(points).withColumn("_closest", closest(*axes))
+    return grid.points_in_space(points).withColumn("_shortlist", closest(*axes))
 
 
 def _search_lists(points: DataFrame, lists: DataFrame, edge_km: float, k: int) -> DataFrame:
-    """Add ``_closest``, the nearest sites in order, from the list of candidates for the point's cube."""
+    """Add ``_shortlist``, the sites that may be the nearest, from the list of candidates for the point's cube."""
 
-    def remoteness(candidate: Column, place: Column) -> Column:
+    def product(candidate: Column) -> Column:
         x, y, z = (candidate[of_site] * F.col(of_point) for of_site, of_point in zip(SITE_AXES, POINT_AXES))
-        return F.struct(F.rint((x + y + z) * (-2 * _STEPS_PER_SQUARE_KM)), place.alias("place"))
+        return x + y + z
 
     cube = F.when(on_globe(point()), grid.cube_at(POINT_AXES, edge_km))
-    scores = F.transform("_candidates", remoteness)
-    closest = [F.get("_candidates", F.get("_ranking", rank).place).site for rank in range(k)]
-    return (
-        join_summary(grid.points_in_space(points).withColumn("_cube", cube), lists, ["_cube"], "left")
-        .withColumn("_ranking", F.array(F.array_min(scores)) if k == 1 else F.sort_array(scores))
-        .withColumn("_closest", F.array(*closest))
-    )
+    kth = F.array_max("_products") if k == 1 else F.array_min(F.slice(F.sort_array("_products", asc=False), 1, k))
+    close = F.filter("_candidates", lambda _, place: F.get("_products", place) >= F.col("_least"))
+    listed = join_summary(grid.points_in_space(points).withColumn("_cube", cube), lists, ["_cube"], "left")
+    scored = listed.withColumn("_products", F.transform("_candidates", product))
+    return with_computed_once(scored, _least=kth - TOO_CLOSE).withColumn("_shortlist", close["site"])
 
 
 def _patches(points: DataFrame) -> DataFrame:

@@ -12,17 +12,19 @@ send_with_tasks(__name__)
 
 # Up to this many distances are computed in one matrix product.
 _MAX_PRODUCTS = 50_000
-# Scalar products, in square kilometres, that differ by no more than floating point can explain are a tie.
-_TIE = 5e-8
+# Scalar products, in square kilometres, that are this close are too close to say which site is the nearer.
+TOO_CLOSE = 1e-5
+# Distances are ranked in steps this fine, so that floating point does not break real ties.
+STEPS_PER_KM = 1e9
 
 
-def nearest_sites(points: np.ndarray, sites: np.ndarray, k: int = 1) -> np.ndarray:
-    """For each point, the indexes of the nearest ``k`` of at least as many sites. Ties go to the lower index.
+def shortlist(points: np.ndarray, sites: np.ndarray, k: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Pair the index of each point, in order, with those of its ``k`` nearest sites and of any too close to those.
 
-    The points are halved until a group has few candidates left. Every halving looks at a group's candidates
-    once, so the search pays off best when there are at least as many points as sites.
+    There must be at least ``k`` sites. The points are halved until a group has few candidates left. Every halving
+    looks at a group's candidates once, so the search pays off best when there are at least as many points as sites.
     """
-    found = np.empty((len(points), k), dtype=np.int64)
+    pairs = [np.empty((2, 0), np.int64)]
     groups = [(np.arange(len(points)), np.arange(len(sites)), sites)] if len(points) else []
     while groups:
         members, candidates, candidate_places = groups.pop()
@@ -31,12 +33,24 @@ def nearest_sites(points: np.ndarray, sites: np.ndarray, k: int = 1) -> np.ndarr
         kept = _contenders(candidate_places, low, high, k)
         candidates, candidate_places = candidates.take(kept), candidate_places.take(kept, axis=0)
         if len(members) == 1 or len(members) * len(candidates) <= _MAX_PRODUCTS:
-            found[members] = candidates[_greatest(places @ candidate_places.T, k)]
+            products = places @ candidate_places.T
+            kth = products.max(axis=1) if k == 1 else np.partition(products, -k, axis=1)[:, -k]
+            rows, columns = np.divmod(np.flatnonzero(products >= kth[:, None] - TOO_CLOSE), len(candidates))
+            pairs.append(np.stack([members[rows], candidates[columns]]))
         else:
             middle = len(members) // 2
             ordered = members[np.argpartition(places[:, np.argmax(high - low)], middle)]
             groups += [(half, candidates, candidate_places) for half in (ordered[:middle], ordered[middle:])]
-    return found
+    owners, found = np.concatenate(pairs, axis=1)
+    order = np.argsort(owners, kind="stable")
+    return owners[order], found[order]
+
+
+def nearest_site(points: np.ndarray, sites: np.ndarray) -> np.ndarray:
+    """The index of each point's nearest site. Ties go to the lower index."""
+    owners, found = shortlist(points, sites)
+    steps = np.rint(np.linalg.norm(points[owners] - sites[found], axis=1) * STEPS_PER_KM)
+    return found[np.lexsort((found, steps, owners))][np.searchsorted(owners, np.arange(len(points)))]
 
 
 def _contenders(sites: np.ndarray, low: np.ndarray, high: np.ndarray, k: int) -> np.ndarray:
@@ -48,12 +62,3 @@ def _contenders(sites: np.ndarray, low: np.ndarray, high: np.ndarray, k: int) ->
     squared_km = EARTH_RADIUS_KM**2 + centre @ centre - sites @ (2 * centre)
     reach_km = math.sqrt(abs(np.partition(squared_km, k - 1)[k - 1])) + math.dist(low, high) + SLACK_KM
     return np.flatnonzero(squared_km <= reach_km**2)
-
-
-def _greatest(products: np.ndarray, k: int) -> np.ndarray:
-    """The columns of each row's ``k`` greatest values, which are struck out in the process."""
-    columns = []
-    for _ in range(k):
-        columns.append((products >= products.max(axis=1, keepdims=True) - _TIE).argmax(axis=1))
-        products[np.arange(len(products)), columns[-1]] = -np.inf
-    return np.column_stack(columns)

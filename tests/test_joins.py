@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skywx.operators.keyed_joins import join_summary
 from skywx.operators.nearest import with_nearest
 from skywx.operators.proximity import within_km
-from skywx.operators.site_search import nearest_sites
+from skywx.operators.site_search import nearest_site, shortlist
 from skywx.operators.time_joins import asof_join, band_join
 from skywx.rules import JOIN_BAND, Band
 from skywx.session import configured
@@ -140,4 +140,9 @@ def test_with_nearest_keeps_the_points_when_there_are_no_sites(spark):
 def test_halving_the_points_of_a_task_loses_no_site():
     points, sites = (6371 * np.array([unit_vector(place) for place in scattered_places(n, n)]) for n in (3000, 1500))
     distances = np.linalg.norm(points[:, None] - sites, axis=2)
-    assert (nearest_sites(points, sites, 3) == np.argsort(distances, axis=1)[:, :3]).all()
+    nearest = np.argsort(distances, axis=1)[:, :3]
+    assert (nearest_site(points, sites) == nearest[:, 0]).all()
+    owners, found = shortlist(points, sites, 3)
+    listed = np.full_like(distances, np.inf)
+    listed[owners, found] = distances[owners, found]
+    assert (np.argsort(listed, axis=1)[:, :3] == nearest).all() and len(found) < 1.01 * nearest.size
