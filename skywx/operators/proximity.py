@@ -5,13 +5,17 @@ forced into a broadcast: Spark picks one for a small site table and shuffles a l
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from skywx.functions.geo import distance_km, on_globe, point
 from skywx.operators import grid
 from skywx.operators.grid import POINT_AXES, SITE_AXES, SLACK_KM
 from skywx.operators.keyed_joins import join_where
+from skywx.operators.ranking import top_per_group
+from skywx.sources.workspace import materialize
 
 
 def within_km(
@@ -28,14 +32,60 @@ def within_km(
     Each site is copied to the cubes that it can reach: eight with the default ``edge_km``, twice the radius.
     A longer edge makes fewer copies and more comparisons, which suits a large site table.
     """
+    return pairs_in_cubes(*on_grid(points, sites, radius_km, edge_km), radius_km, keys, how)
+
+
+def nearest_within(
+    points: DataFrame, id_column: str, sites: DataFrame, k: int, radii_km: Sequence[float], keys: Sequence[str] = ()
+) -> DataFrame:
+    """The pairs of :func:`within_km`, at the last radius, that have a ``rank`` up to ``k``; the least site wins a tie.
+
+    The radii are tried in turn, each only for the points that still lack sites, so dense places form few pairs.
+    """
+    sites, settled = materialize(sites), []
+    for radius_km in radii_km:
+        pairs = within_km(points, sites, radius_km, keys, edge_km=3 * radius_km, how="left")
+        best = top_per_group(pairs, [id_column], ["distance_km", "site"], k)
+        if radius_km == radii_km[-1]:
+            settled.append(best.where(F.col("distance_km").isNotNull()))
+        else:
+            found = F.count("distance_km").over(Window.partitionBy(id_column))
+            best = materialize(best.withColumn("_done", found == k))
+            settled.append(best.where("_done").drop("_done"))
+            points = best.where("NOT _done AND rank = 1").select(*points.columns)
+    return reduce(DataFrame.unionByName, settled)
+
+
+def on_grid(
+    points: DataFrame, sites: DataFrame, radius_km: float, edge_km: float | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The points on the globe, each with its ``_cube``, and a copy of each site for every cube that it can reach."""
     reach_km = radius_km + SLACK_KM
     edge_km = max(edge_km or 2 * reach_km, 1.0)
-    distance = distance_km(point(), point("site"))
-    pairs = join_where(
+    return (
         grid.points_in_space(points.where(on_globe(point()))).withColumn("_cube", grid.cube_at(POINT_AXES, edge_km)),
         grid.copy_to_cubes(grid.sites_in_space(sites), SITE_AXES, reach_km, edge_km),
-        [*keys, "_cube"],
-        (grid.straight_km() <= reach_km) & (distance <= radius_km),
-        how,
     )
+
+
+def in_lanes(
+    placed: DataFrame, copies: DataFrame, keys: Sequence[str], id_column: str, lane_points: int
+) -> tuple[DataFrame, DataFrame]:
+    """Give each point of :func:`on_grid` a ``lane`` with about ``lane_points`` others, and copy sites to all lanes."""
+    cell = [*keys, "_cube"]
+    sizes = materialize(placed.groupBy(*cell).agg(F.ceil(F.count("*") / lane_points).alias("_lanes")))
+    one, every = F.pmod(F.xxhash64(id_column), F.col("_lanes")), F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1))
+    return (
+        placed.join(sizes, cell).withColumn("lane", one).drop("_lanes"),
+        copies.join(sizes, cell).withColumn("lane", every).drop("_lanes"),
+    )
+
+
+def pairs_in_cubes(
+    placed: DataFrame, copies: DataFrame, radius_km: float, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join the two sides of :func:`on_grid`."""
+    distance = distance_km(point(), point("site"))
+    is_close = (grid.straight_km() <= radius_km + SLACK_KM) & (distance <= radius_km)
+    pairs = join_where(placed, copies, [*keys, "_cube"], is_close, how)
     return pairs.withColumn("distance_km", distance).drop("_cube", *POINT_AXES, *SITE_AXES)

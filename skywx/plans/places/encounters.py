@@ -1,46 +1,45 @@
 """Airborne aircraft that came close to each other."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skywx.functions.times import period_number, seconds_between, utc_date
-from skywx.operators.columns import with_computed_once
-from skywx.operators.proximity import within_km
+from skywx.operators.proximity import in_lanes, on_grid, pairs_in_cubes
 from skywx.operators.tracks import track_points
 from skywx.sources.tables import read_table
+from skywx.sources.workspace import materialize
 
 AIRBORNE_FT = (3000, 60_000)
 CLOSE_KM = 5
 CLOSE_FT = 1000
 CLOSE_S = 10
 
-# Positions meet in cells of this size. Several times the limits, it keeps copies across borders few.
-_CELL_KM = 40
-_CELL_FT = 8000
-_CELL_S = 40
+# A cell with more positions than this is crowded.
+CROWD = 128
+CELL_KEYS = ("moment", "level", "lane")
 
 
-def find_encounters(positions: DataFrame) -> DataFrame:
-    """Per pair of call signs and day: how often and how closely their positions met in place, height and time.
+class _Cell(NamedTuple):
+    km: int
+    ft: int
+    seconds: int
 
-    Each position is compared only with the later ones in its own cell of space, altitude and time.
-    """
-    airborne = track_points(positions).where(F.col("alt_baro").between(*AIRBORNE_FT))
-    altitude, time = F.col("alt_baro"), F.col("aviation_time")
-    # With no filters of the join pushed into either side, both share the shuffle that removes repeats.
-    later = with_computed_once(airborne, moment=period_number(time, _CELL_S), level=F.floor(altitude / _CELL_FT))
-    earlier = airborne.select(
-        F.struct("call_sign", "aviation_time", "lat", "lon", "alt_baro").alias("site"),
-        F.explode(F.sequence(period_number(time, _CELL_S), period_number(time, _CELL_S, CLOSE_S))).alias("moment"),
-        F.explode(F.sequence(*[F.floor((altitude + gap) / _CELL_FT) for gap in (-CLOSE_FT, CLOSE_FT)])).alias("level"),
-    )
 
+# Wide cells keep copies across borders few. Narrow ones, about twice the limits, keep comparisons few in a crowd.
+_WIDE, _NARROW = _Cell(40, 8000, 40), _Cell(10, 2000, 10)
+
+
+def find_encounters(positions: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """Per pair of call signs and day: how often and how closely their positions met in place, height and time."""
+    time, altitude = F.col("aviation_time"), F.col("alt_baro")
     sign, other_sign = F.col("call_sign"), F.col("site.call_sign")
     time_gap = seconds_between("site.aviation_time", time)
     in_order = (time_gap.between(1, CLOSE_S) & (other_sign != sign)) | ((time_gap == 0) & (other_sign < sign))
     altitude_gap = F.abs(altitude - F.col("site.alt_baro"))
     return (
-        within_km(later, earlier, CLOSE_KM, ["moment", "level"], edge_km=_CELL_KM)
+        pairs_in_cubes(*meeting_sides(positions, crowd), CLOSE_KM, CELL_KEYS)
         .where(in_order & (altitude_gap < CLOSE_FT) & (F.col("distance_km") < CLOSE_KM))
         .groupBy(
             F.least(sign, other_sign).alias("call_sign_a"),
@@ -59,3 +58,32 @@ def find_encounters(positions: DataFrame) -> DataFrame:
 def close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the close encounters in the position archive."""
     return find_encounters(read_table(spark, data_dir, "aircraft_positions"))
+
+
+def meeting_sides(positions: DataFrame, crowd: int = CROWD) -> tuple[DataFrame, DataFrame]:
+    """Each airborne position in one cell of space, altitude and time, and as a ``site`` in all where it may be met.
+
+    Those in a crowded wide cell move to narrow cells, which are further dealt out over as many lanes as they need.
+    """
+    airborne = track_points(positions).where(F.col("alt_baro").between(*AIRBORNE_FT))
+    airborne = materialize(airborne.select("position_id", "call_sign", "aviation_time", "lat", "lon", "alt_baro"))
+    later, earlier = (side.withColumn("lane", F.lit(-1)) for side in _in_cells(airborne, airborne, _WIDE))
+    cell = ["moment", "level", "_cube"]
+    crowds = materialize(later.groupBy(*cell).count().where(F.col("count") > crowd))
+    if crowds.isEmpty():
+        return later, earlier
+
+    inside = later.join(crowds, cell, "left_semi").select(*airborne.columns)
+    nearby = earlier.join(crowds, cell, "left_semi").select("site.*").distinct()
+    narrow = in_lanes(*_in_cells(inside, nearby, _NARROW), ["moment", "level"], "position_id", crowd)
+    return tuple(side.join(crowds, cell, "left_anti").unionByName(rest) for side, rest in zip((later, earlier), narrow))
+
+
+def _in_cells(later: DataFrame, earlier: DataFrame, size: _Cell) -> tuple[DataFrame, DataFrame]:
+    time, altitude = F.col("aviation_time"), F.col("alt_baro")
+    moments = F.sequence(period_number(time, size.seconds), period_number(time, size.seconds, CLOSE_S))
+    levels = F.sequence(*[F.floor((altitude + gap) / size.ft) for gap in (-CLOSE_FT, CLOSE_FT)])
+    placed = later.withColumns({"moment": period_number(time, size.seconds), "level": F.floor(altitude / size.ft)})
+    site = F.struct(*earlier.columns).alias("site")
+    sites = earlier.select(site, F.explode(moments).alias("moment"), F.explode(levels).alias("level"))
+    return on_grid(placed, sites, CLOSE_KM, size.km)

@@ -7,8 +7,7 @@ from skywx.functions.geo import on_globe, point
 from skywx.functions.times import QUARTER_HOUR_S, period_start
 from skywx.operators.airports import airport_sites, polling_sites
 from skywx.operators.keyed_joins import join_summary
-from skywx.operators.proximity import within_km
-from skywx.operators.ranking import top_per_group
+from skywx.operators.proximity import nearest_within, within_km
 from skywx.operators.readings import READING_KEY, quarter_hour_readings
 from skywx.rules import CALM_WIND_KMH, HIGH_WIND_KMH, LOW_ALTITUDE_FT
 from skywx.schemas import MEASURES
@@ -17,6 +16,7 @@ from skywx.sources.tables import read_tables
 SITE_REACH_KM = 100
 ALTERNATE_REACH_KM = 200
 ALTERNATES = 3
+_SEARCH_RADII_KM = (ALTERNATE_REACH_KM / 16, ALTERNATE_REACH_KM / 4, ALTERNATE_REACH_KM)
 
 
 def estimate_surface_weather(positions: DataFrame, readings: DataFrame, poll_cities: DataFrame) -> DataFrame:
@@ -56,8 +56,7 @@ def find_calm_alternates(positions: DataFrame, readings: DataFrame, airports: Da
         .join(airport_sites(airports), F.col("ciudad") == F.col("site.ciudad"))
         .select("weather_time", "site", F.col("wind").alias("wind_there"))
     )
-    in_reach = within_km(exposed, calm, ALTERNATE_REACH_KM, ["weather_time"], edge_km=3 * ALTERNATE_REACH_KM)
-    return top_per_group(in_reach, ["position_id"], ["distance_km", "site.preference"], ALTERNATES).select(
+    return nearest_within(exposed, "position_id", calm, ALTERNATES, _SEARCH_RADII_KM, ["weather_time"]).select(
         "position_id", F.col("rank").alias("choice"), "site.airport_id", "distance_km", "wind_here", "wind_there"
     )
 
