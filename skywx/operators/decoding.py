@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from skywx.functions.times import parse_aviation_time, parse_weather_time
 from skywx.functions.values import decimal_number
@@ -25,16 +25,20 @@ def with_payload(messages: DataFrame, schema: StructType, text: Column | None =
 
     ``from_json`` alone would keep the first fields of a cut-off line and overlook text after the object.
     So the text is parsed as the first item of a list, and the parser must arrive at an end mark as the second.
-    It reports a wrong type and bad syntax alike; only such rows are parsed again to tell the two apart.
+    The mark is a hash of the text, which therefore cannot bring its own. The parser reports a wrong type and bad
+    syntax alike; only such rows are parsed again to tell the two apart.
     """
     text = (F.col("value") if text is None else text).cast("string")
-    framed = messages.withColumn("_text", F.concat(F.lit('{"_items":['), text, F.lit(',{"_end":true}]}')))
+    mark = F.xxhash64(text)
+    parts = F.lit('{"_items":['), text, F.lit(',{"_end":'), mark.cast("string"), F.lit("}]}")
+    framed = messages.withColumn("_text", F.concat(*parts))
     framed = framed.withColumn("_text", F.when(F.is_valid_utf8("_text"), F.col("_text")))
-    items = ArrayType(StructType([*schema, StructField("_end", BooleanType())]))
+    items = ArrayType(StructType([*schema, StructField("_end", LongType())]))
     frame = F.from_json("_text", StructType().add("_items", items).add("fault", StringType()), _STRICT_JSON)
 
     is_well_formed = F.col("_frame.fault").isNull() | F.try_parse_json("_frame.fault").isNotNull()
-    payload = F.when(F.get("_frame._items", 1)["_end"] & is_well_formed, F.get("_frame._items", 0)).dropFields("_end")
+    is_complete = F.get("_frame._items", 1)["_end"] == mark
+    payload = F.when(is_complete & is_well_formed, F.get("_frame._items", 0)).dropFields("_end")
     return with_computed_once(framed, _frame=frame).select(*messages.columns, payload.alias("payload"))
 
 

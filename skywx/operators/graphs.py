@@ -26,7 +26,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     a global total, that part goes to a pool, the node null. The pool stands for an equal amount at every node,
     so its own links are the mean of everybody's. All score starts there, and what is left is dealt out at the end.
     """
-    node, pool, size = F.col("node"), F.lit(None), nodes.count()
+    node, pool, size = F.col("node"), F.lit(None), max(nodes.count(), 1)
 
     def links_of(rows: DataFrame, source: Column, target: Column, share: Column) -> DataFrame:
         return rows.select(source.alias("source"), target.alias("target"), share.alias("share"))

@@ -37,6 +37,11 @@ def test_lines_without_an_aircraft_list_give_no_reports(spark):
     assert tuples(decode_reports(lines(spark, '{"ac":[]}', '{"ac":null}', "{}", '{"ac":"x"}', '{"AC":[{}]}'))) == []
 
 
+def test_a_line_cannot_bring_its_own_end_mark(spark):
+    forged = [f'{LINE},{{"_end":{mark}}}{rest}' for mark in ("true", 0, 42) for rest in ("", "]}")]
+    assert tuples(decode_reports(lines(spark, *forged))) == []
+
+
 def test_a_line_is_readable_exactly_if_it_is_one_json_object(spark):
     chance = Random(1)
     cut = [LINE[:end] for end in range(len(LINE) + 1)] + [LINE[start:] for start in range(len(LINE))]

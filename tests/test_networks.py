@@ -8,7 +8,7 @@ from random import Random
 import pytest
 
 from skywx.operators.graphs import connected_components, page_rank, shortest_hops
-from skywx.plans.network.cities import city_hub_rank
+from skywx.plans.network.cities import city_hub_rank, rank_hubs
 from skywx.plans.network.site_tuning import tune_sites, weather_poll_site_tuning
 from skywx.session import configured
 from tests import brute_force
@@ -91,3 +91,7 @@ def test_site_tuning_counts_every_position_of_a_crowded_place(spark):
     cities = frame(spark, "ciudad STRING, latitud STRING, longitud STRING", [("B", "41", "2.5"), ("A", "41", "1.5")])
     tuned = tune_sites(positions, cities, iterations=1).drop("moved_km")
     assert_same_rows(tuned, [("A", 41.0, 2.0, 5000), ("B", 41.0, 2.5, 0)])
+
+
+def test_without_airports_no_city_is_ranked(spark):
+    assert rank_hubs(table(spark, "aircraft_positions", [position(0)]), table(spark, "airports", [])).collect() == []
