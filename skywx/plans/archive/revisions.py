@@ -14,28 +14,24 @@ _ARRIVAL_ORDER = ("known_from", "reading_id")
 
 
 def record_arrivals(readings: DataFrame, target: str) -> StoredTable:
-    """Extend the history by the readings that arrived after those it holds for their city and time.
+    """Add readings to the history, which is then the same in whatever order and parts they were added.
 
-    A reading with other measures closes the open version and starts its own; one with the same measures
-    counts as a further delivery. Readings that are recorded already are skipped, so a rerun is harmless.
+    A reading with other measures than the one that arrived before it closes that version and starts its own; one
+    with the same measures counts as a further delivery. Every reading is logged once by its id, beside the
+    history, and the days that the given ones touch are rebuilt from that log.
     """
     arrivals = keyed_readings(readings).select(
-        *READING_KEY,
-        utc_date("weather_time").alias("weather_date"),
         "reading_id",
+        *READING_KEY,
         *MEASURES,
         F.col("ingest_time").alias("known_from"),
-        F.lit(1).cast("long").alias("deliveries"),
-        F.struct("ingest_time", "reading_id").alias("last_delivery"),
+        utc_date("weather_time").alias("weather_date"),
     )
+    log = StoredTable(readings.sparkSession, f"{target}/_deliveries", "weather_date")
+    days = log.partitions_of(arrivals)
+    log.append(arrivals.join(log.read_partitions(days), "reading_id", "left_anti") if log.version else arrivals)
     table = StoredTable(readings.sparkSession, target, "weather_date")
-    if table.version:
-        stored = table.read_partitions(table.partitions_of(arrivals))
-        recorded = stored.where(F.col("known_to").isNull()).select(*READING_KEY, F.col("last_delivery").alias("seen"))
-        is_new = F.col("seen").isNull() | (F.col("last_delivery") > F.col("seen"))
-        new = arrivals.join(recorded, list(READING_KEY), "left").where(is_new)
-        arrivals = stored.select(*arrivals.columns).unionByName(new.drop("seen"))
-    table.replace(_versions(arrivals))
+    table.replace(_versions(log.read_partitions(days).withColumn("deliveries", F.lit(1))))
     return table
 
 
@@ -69,6 +65,6 @@ def _merge_neighbours(runs: DataFrame, *within: str) -> DataFrame:
             {name: F.last(F.when(F.col("changed"), F.col(name)), True).over(in_order) for name in _ARRIVAL_ORDER}
         )
         .groupBy(*READING_KEY, *within, "weather_date", *_ARRIVAL_ORDER, *MEASURES)
-        .agg(F.sum("deliveries").alias("deliveries"), F.max("last_delivery").alias("last_delivery"))
+        .agg(F.sum("deliveries").alias("deliveries"))
         .drop(*within)
     )

@@ -14,7 +14,7 @@ from skywx.plans.delivery.publishing import publish_weather
 from skywx.rules import HOME_AIRPORTS, JOIN_BAND
 from skywx.schemas import AIRCRAFT, MEASURES
 from skywx.sources.feeds import WEATHER
-from skywx.sources.sinks import deliver
+from skywx.sources.sinks import deliver, is_taken
 from skywx.sources.stored import StoredTable
 from skywx.sources.tables import read_tables
 from skywx.sources.workspace import materialize, scratch_folder
@@ -87,6 +87,8 @@ def enrich_from_responses(
     responses: DataFrame, lines: DataFrame, airports: DataFrame, topic: str, rejects: str, target: str
 ) -> None:
     """Run the whole chain: publish the weather, read it back from the topic and write the enriched reports."""
+    if is_taken(responses.sparkSession, target):
+        raise FileExistsError(f"{target} already exists; nothing was published")
     publish_weather(responses, topic, rejects)
     deliver(enrich_at_airports(WEATHER.read(responses.sparkSession, topic), lines, airports), target)
 

@@ -3,6 +3,7 @@
   kafka://host:port/topic  a Kafka topic; separate several brokers by commas
   socket://host:port       text lines from a socket (source only)
   text:PATH, json:PATH     a folder of text lines or of JSON rows
+  past:PATH                text lines that count as having arrived at the time they state (source only)
   console                  the terminal (sink only)
   PATH                     Parquet, on any file system that Spark can reach
 """
@@ -18,6 +19,7 @@ class Endpoint:
 
     format: str
     options: dict[str, str]
+    is_past: bool = False
 
     @classmethod
     def parse(cls, address: str) -> Endpoint:
@@ -36,4 +38,6 @@ class Endpoint:
             return cls("socket", {"host": host, "port": port})
         if scheme in ("text", "json") and rest:
             return cls(scheme, {"path": rest})
+        if scheme == "past" and rest:
+            return cls("text", {"path": rest}, is_past=True)
         return cls("parquet", {"path": address})

@@ -1,28 +1,39 @@
 """The two message feeds, brought into one shape whatever carries them."""
 
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from skywx.functions.times import parse_aviation_time, parse_weather_time
 from skywx.session import task_slots
 from skywx.sources.endpoints import Endpoint
 from skywx.sources.folders import SharedPath
 from skywx.sources.tables import spread_for_parsing
 
-# A backlog is worked off in micro-batches of at most this much per core.
+# A backlog is worked off in micro-batches of about this much per core.
+BATCH_BYTES_SETTING = "spark.skywx.batchBytesPerCore"
 BATCH_BYTES_PER_CORE = 32 * 2**20
 BATCH_RECORDS_PER_CORE = 500_000
 
 
+def batch_bytes_per_core(spark: SparkSession) -> int:
+    """The session's ``BATCH_BYTES_SETTING``."""
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES_PER_CORE)))
+
+
 @dataclass(frozen=True)
 class Feed:
-    """A kind of message: the table that captures it and its columns, of which the first is the id."""
+    """A kind of message: its table, its columns, of which the first is the id, and the time that a text states."""
 
     name: str
     table: str
     columns: tuple[tuple[str, str], ...]
+    stated_time: Callable[[Column], Column]
 
     @property
     def id_column(self) -> str:
@@ -49,19 +60,29 @@ class Feed:
             options, limit = {"includeTimestamp": "true"}, {}
         else:
             path = SharedPath(spark, source.options["path"]).as_stream_input()
-            options, limit = {"path": path}, {"maxBytesPerTrigger": cores * BATCH_BYTES_PER_CORE}
+            options, limit = {"path": path}, {"maxBytesPerTrigger": cores * batch_bytes_per_core(spark)}
         reader = spark.readStream.options(**limit) if throttle else spark.readStream
-        messages = self._load(spark, reader, Endpoint(source.format, source.options | options))
-        return spread_for_parsing(messages, source.options["path"]) if source.format == "parquet" else messages
+        messages = self._load(spark, reader, replace(source, options=source.options | options))
+        is_parsed_next = throttle and source.format == "parquet"
+        return spread_for_parsing(messages, source.options["path"]) if is_parsed_next else messages
 
     def from_kafka(self, records: DataFrame) -> DataFrame:
         """Messages from Kafka records. Partition and offset make the id, and a partition counts as one feed."""
         message_id = F.shiftleft(F.col("partition").cast("long"), 48) + F.col("offset")
         return self._shape(records, message_id, F.col("partition"), F.col("timestamp"))
 
-    def from_lines(self, lines: DataFrame, arrival: str) -> DataFrame:
-        """Messages from bare text lines. These have no numbering, so the id is a hash of text and arrival."""
-        return self._shape(lines, F.xxhash64("value", arrival), F.lit(0), F.col(arrival))
+    def from_lines(self, lines: DataFrame, origin: Column, arrival: Column) -> DataFrame:
+        """Messages from bare text lines. Ids count up from a hash of ``origin``, all of whose lines one task reads."""
+
+        @F.pandas_udf("long")
+        def count_up(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            seen = Counter()
+            for first_ids in batches:
+                yield first_ids + first_ids.map(seen) + first_ids.groupby(first_ids).cumcount()
+                seen.update(first_ids.value_counts().to_dict())
+
+        line_id = count_up.asNondeterministic()(F.shiftrightunsigned(F.xxhash64(origin), 2))
+        return self._shape(lines, line_id, F.lit(0), arrival)
 
     def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, source: Endpoint) -> DataFrame:
         reader = reader.format(source.format).options(**source.options)
@@ -70,9 +91,13 @@ class Feed:
             records = reader.options(subscribe=source.options["topic"], minPartitions=task_slots(spark)).load()
             return self.from_kafka(records)
         if source.format == "socket":
-            return self.from_lines(reader.load(), "timestamp")
+            return self.from_lines(reader.load(), F.struct("timestamp", F.spark_partition_id()), F.col("timestamp"))
         if source.format == "text":
-            return self.from_lines(reader.load(), "_metadata.file_modification_time")
+            # A past line that states no time must not throw the clock forward, so it counts as the oldest.
+            stated = F.coalesce(self.stated_time(F.col("value")), F.timestamp_seconds(F.lit(0)))
+            arrival = stated if source.is_past else F.col("_metadata.file_modification_time")
+            split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+            return self.from_lines(reader.load(), split, arrival)
         return reader.schema(self.schema).load()
 
     def _shape(self, records: DataFrame, message_id: Column, feed_id: Column, arrival: Column) -> DataFrame:
@@ -84,9 +109,11 @@ WEATHER = Feed(
     "weather",
     "weather_messages",
     (("message_id", "bigint"), ("ingest_time", "timestamp"), ("value", "binary")),
+    lambda text: parse_weather_time(F.get_json_object(text, "$.timestamp")),
 )
 FLIGHTS = Feed(
     "flights",
     "flight_messages",
     (("line_id", "bigint"), ("feed_id", "bigint"), ("ingest_time", "timestamp"), ("value", "string")),
+    lambda text: parse_aviation_time(F.get_json_object(text, "$.now")),
 )

@@ -64,6 +64,12 @@ class SharedPath:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
+    def set_time(self, epoch_ms: int) -> None:
+        """Set the modification time; fail on a file system that would silently ignore it."""
+        self._files.setTimes(self._path, epoch_ms, -1)
+        if self._files.getFileStatus(self._path).getModificationTime() != epoch_ms:
+            raise OSError(f"the file system of {self} does not keep modification times to the millisecond")
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

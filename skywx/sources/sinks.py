@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -26,6 +26,21 @@ def deliver(rows: DataFrame, address: str, append: bool = False) -> None:
     as_sink_rows(rows, sink).write.format(sink.format).options(**sink.options).mode(mode).save()
 
 
+def deliver_new(rows: DataFrame, address: str, id_column: str) -> None:
+    """Append the rows whose id a Parquet or JSON folder does not hold yet. Other sinks keep no ids and get all."""
+    sink, spark = Endpoint.parse(address), rows.sparkSession
+    if sink.format in ("parquet", "json") and is_taken(spark, address):
+        held = spark.read.format(sink.format).schema(rows.select(id_column).schema).load(sink.options["path"])
+        rows = rows.join(held, id_column, "left_anti").select(*rows.columns)
+    deliver(rows, address, append=True)
+
+
+def is_taken(spark: SparkSession, address: str) -> bool:
+    """Whether the sink is a folder that exists already."""
+    path = Endpoint.parse(address).options.get("path")
+    return path is not None and SharedPath(spark, path).exists()
+
+
 def stream_writer(rows: DataFrame, address: str) -> DataStreamWriter:
     """A writer that appends a stream to a sink: exactly once for folders, at least once for topics."""
     sink = Endpoint.parse(address)

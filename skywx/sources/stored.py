@@ -29,15 +29,16 @@ class StoredTable:
 
     Spark's own overwrite deletes a partition before it puts the new one in place, so an
     interrupted merge would lose the rows that it had read from there. Here each write goes
-    to new ``<partition>=<value>/write=<id>`` folders and takes effect only when a small
-    file in ``_commits`` lists them. Read the table through :meth:`read`, which follows that list;
-    only writers need to name the column in ``partition_by``.
+    to new ``_versions/<partition>=<value>/write=<id>`` folders and takes effect only when a small
+    file in ``_commits`` lists them. :meth:`read` follows that list, while a plain Parquet reader finds
+    no files at all instead of replaced ones. Only writers need to name the column in ``partition_by``.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.partition_by = partition_by
         self._root = SharedPath(spark, path)
+        self._versions = self._root / "_versions"
         commits = self._root.glob("_commits/*.json")
         self._commit = _Commit(**json.loads((self._root / commits[-1]).read_text())) if commits else _Commit()
 
@@ -58,8 +59,9 @@ class StoredTable:
         schema = StructType.fromJson(self._commit.schema)
         if not self._commit.folders:
             return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
-        folders = [f"{self._root}/{folder}" for folder in self._commit.folders]
-        return self.spark.read.schema(schema).option("basePath", str(self._root)).parquet(*folders).select(schema.names)
+        folders = [f"{self._versions}/{folder}" for folder in self._commit.folders]
+        reader = self.spark.read.schema(schema).option("basePath", str(self._versions))
+        return reader.parquet(*folders).select(schema.names)
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partition values that occur in ``rows``."""
@@ -72,13 +74,17 @@ class StoredTable:
         wanted = column.isin([value for value in values if value is not None])
         return self.read().where(wanted | column.isNull() if None in values else wanted)
 
-    def append(self, rows: DataFrame, progress: int | None = None) -> None:
-        """Add rows and keep all that are there."""
-        self._publish(rows, self._commit.folders + self._write(rows), progress)
+    def writes_in(self, value) -> int:
+        """How many of the writes in effect have rows in a partition."""
+        return sum(_partition_value(folder) == str(value) for folder in self._commit.folders)
 
-    def replace(
-        self, rows: DataFrame, progress: int | None = None, covers: Callable[[str], bool] = lambda value: False
-    ) -> None:
+    def append(self, rows: DataFrame, progress: int | None = None, instead_of: Iterable = ()) -> None:
+        """Add rows and keep all that are there, except those of the partitions in ``instead_of``."""
+        dropped = set(map(str, instead_of))
+        kept = [folder for folder in self._commit.folders if _partition_value(folder) not in dropped]
+        self._publish(rows, kept + self._write(rows), progress)
+
+    def replace(self, rows: DataFrame, covers: Callable[[str], bool] = lambda value: False) -> None:
         """Replace the partitions that ``rows`` occupy.
 
         Partitions whose value, as text, satisfies ``covers`` are replaced even by nothing.
@@ -90,17 +96,17 @@ class StoredTable:
             for folder in self._commit.folders
             if (value := _partition_value(folder)) not in replaced and (value == _NULL_PARTITION or not covers(value))
         ]
-        self._publish(rows, kept + written, progress)
+        self._publish(rows, kept + written)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], progress: int | None = None) -> None:
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert: rewrite the partitions that ``changes`` touch as ``combine`` of their old rows and the changes."""
         if not self.version:
-            self.replace(combine(changes), progress)
+            self.replace(combine(changes))
             return
         changes = changes.persist()
         try:
             stored = self.read_partitions(self.partitions_of(changes))
-            self.replace(combine(stored.unionByName(changes, allowMissingColumns=True)), progress)
+            self.replace(combine(stored.unionByName(changes, allowMissingColumns=True)))
         finally:
             changes.unpersist()
 
@@ -109,18 +115,18 @@ class StoredTable:
 
         Folders of the next version are not listed, because a writer may be filling them right now.
         """
-        folders = sorted(set(self._root.glob("*=*/write=*")) - set(self._commit.folders))
+        folders = sorted(set(self._versions.glob("*=*/write=*")) - set(self._commit.folders))
         finished = [folder for folder in folders if _write_version(folder) <= self.version]
         commits = [name for name in self._root.glob("_commits/*.json") if name < _commit_file(self.version)]
-        return [f"{self._root}/{path}" for path in finished + commits]
+        return [f"{self._versions}/{folder}" for folder in finished] + [f"{self._root}/{name}" for name in commits]
 
     def _write(self, rows: DataFrame) -> list[str]:
         write_id = f"v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         tagged = rows.hint("rebalance", self.partition_by).withColumn("write", F.lit(write_id))
-        tagged.write.mode("append").partitionBy(self.partition_by, "write").parquet(str(self._root))
-        return self._root.glob(f"*=*/write={write_id}")
+        tagged.write.mode("append").partitionBy(self.partition_by, "write").parquet(str(self._versions))
+        return self._versions.glob(f"*=*/write={write_id}")
 
-    def _publish(self, rows: DataFrame, folders: list[str], progress: int | None) -> None:
+    def _publish(self, rows: DataFrame, folders: list[str], progress: int | None = None) -> None:
         progress = self.progress if progress is None else progress
         commit = _Commit(self.version + 1, folders, rows.schema.jsonValue(), progress)
         (self._root / _commit_file(commit.version)).create_text(json.dumps(asdict(commit)))

@@ -1,12 +1,16 @@
 """The input tables: one Parquet file or folder each, side by side in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from skywx.schemas import TABLES
 from skywx.session import task_slots
 from skywx.sources.folders import SharedPath
+from skywx.sources.stored import StoredTable
 
 _RAW_JSON_TABLES = ("weather_responses", "weather_messages", "flight_messages")
+# A folder that stands in for the topic does without these.
+_OPTIONAL_COLUMNS = {"topic_partition", "topic_offset"}
 # Spark gives a task at least this much of a file, while a sixteenth of it, as compressed JSON, is already worth one.
 _LEAST_SPLIT_BYTES = 4 * 2**20
 _JSON_BYTES_PER_TASK = _LEAST_SPLIT_BYTES // 16
@@ -18,8 +22,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read Parquet from any path with the declared schema of the named table."""
-    rows = spark.read.schema(TABLES[name]).parquet(path)
+    """Read Parquet or a stored table with the declared schema of the named table; refuse one that lacks a column."""
+    schema, stored = StructType.fromDDL(TABLES[name]), StoredTable(spark, path)
+    found = stored.read() if stored.version else spark.read.parquet(path)
+    if missing := [column for column in schema.names if column not in {*found.columns, *_OPTIONAL_COLUMNS}]:
+        raise ValueError(f"{path} cannot be read as {name}: it lacks {', '.join(missing)}")
+    rows = found.to(schema) if stored.version else spark.read.schema(schema).parquet(path)
     return spread_for_parsing(rows, path) if name in _RAW_JSON_TABLES else rows
 
 

@@ -1,7 +1,4 @@
-"""Stored tables that always show the latest state of every city and aircraft.
-
-A board is divided into lanes by a hash of its key, and a micro-batch rewrites only those in which something changed.
-"""
+"""Stored boards that always show the latest state of every city and aircraft."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,40 +9,37 @@ from skywx.operators.tracks import located
 from skywx.schemas import MEASURES
 from skywx.sources.feeds import FLIGHTS, WEATHER
 from skywx.streaming.jobs import UpsertJob
-from skywx.streaming.lanes import in_one_lane
 from skywx.streaming.replay import replay
 
 
-def weather_updates(messages: DataFrame, lanes: int = 1) -> DataFrame:
+def weather_updates(messages: DataFrame) -> DataFrame:
     """Each message with a city and time as an update to the board of every city's current weather."""
-    return in_one_lane(keyed_readings(decode_weather(messages)), lanes, "ciudad").withColumn("messages", F.lit(1))
+    return keyed_readings(decode_weather(messages)).withColumn("messages", F.lit(1))
 
 
 def combine_weather(rows: DataFrame) -> DataFrame:
     """Per city, the message about the latest time (then the last to arrive) and the number of messages."""
     newest = F.max(F.struct("weather_time", "ingest_time", "message_id", *MEASURES))
     return (
-        rows.groupBy("lane", "ciudad")
+        rows.groupBy("ciudad")
         .agg(newest.alias("newest"), F.sum("messages").alias("messages"))
-        .select("lane", "ciudad", "newest.*", "messages")
+        .select("ciudad", "newest.*", "messages")
     )
 
 
-def aircraft_updates(lines: DataFrame, lanes: int = 1) -> DataFrame:
+def aircraft_updates(lines: DataFrame) -> DataFrame:
     """Each report with a call sign, time and position as an update to the board of last known positions."""
     time = F.col("aviation_time")
-    return in_one_lane(located(decode_reports(lines)), lanes, "call_sign").withColumns(
-        {"first_seen": time, "last_seen": time, "reports": F.lit(1)}
-    )
+    return located(decode_reports(lines)).withColumns({"first_seen": time, "last_seen": time, "reports": F.lit(1)})
 
 
 def combine_aircraft(rows: DataFrame) -> DataFrame:
     """Per call sign, the report with the latest time (then the last to arrive), the first time and the count."""
     newest = F.max(F.struct("last_seen", "ingest_time", "line_id", "ac_index", "lat", "lon", "alt_baro", "category"))
     return (
-        rows.groupBy("lane", "call_sign")
+        rows.groupBy("call_sign")
         .agg(newest.alias("newest"), F.min("first_seen").alias("first_seen"), F.sum("reports").alias("reports"))
-        .select("lane", "call_sign", "first_seen", "newest.*", "reports")
+        .select("call_sign", "first_seen", "newest.*", "reports")
     )
 
 

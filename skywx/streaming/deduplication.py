@@ -32,7 +32,7 @@ def first_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-WEATHER_DEDUP = StreamJob("weather-dedup", (WEATHER,), first_messages, sink=update_writer)
+WEATHER_DEDUP = StreamJob("weather-dedup", (WEATHER,), first_messages, ordered=True, sink=update_writer)
 
 
 def weather_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,15 +8,42 @@ from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skywx.sources.feeds import Feed
 from skywx.sources.folders import SharedPath
 from skywx.sources.sinks import stream_writer
 from skywx.sources.stored import StoredTable
+from skywx.streaming.journal import Journal
 
 LIVE_INTERVAL = "10 seconds"
 _WATCH_INTERVAL_S = 0.05
+# Changes to a board move up a tier, combined, once their tier holds this many writes. The top tier is one write.
+WRITES_PER_TIER = 7
+TOP_TIER = 3
+
+
+@dataclass(frozen=True)
+class JournalledQuery:
+    """A job's running query together with the one that fills its journal."""
+
+    query: StreamingQuery
+    intake: StreamingQuery
+
+    def __getattr__(self, name: str):
+        return getattr(self.query, name)
+
+    def exception(self) -> Exception | None:
+        return self.intake.exception() or self.query.exception()
+
+    def processAllAvailable(self) -> None:
+        self.intake.processAllAvailable()
+        self.query.processAllAvailable()
+
+    def stop(self) -> None:
+        self.intake.stop()
+        self.query.stop()
 
 
 @dataclass(frozen=True)
@@ -25,6 +52,7 @@ class StreamJob:
 
     ``interval`` is the time between micro-batches when live; without one they follow each other at once.
     With ``has_lanes``, the transformation is told over how many ``lanes`` to spread its rows.
+    A job that is ``ordered`` depends on the order of arrival, and reads its feeds through a journal.
     ``waits_for_watermark`` says that some rows come out only once the feeds have moved on past them.
     """
 
@@ -34,6 +62,7 @@ class StreamJob:
     tables: tuple[str, ...] = ()
     interval: str | None = LIVE_INTERVAL
     has_lanes: bool = False
+    ordered: bool = False
     waits_for_watermark: bool = False
     sink: Callable[[DataFrame, str], DataStreamWriter] = stream_writer
 
@@ -44,12 +73,31 @@ class StreamJob:
 
     def start(
         self, spark: SparkSession, sources: Mapping[str, str], target: str, checkpoint: str, drain: bool = False
-    ) -> StreamingQuery:
+    ) -> StreamingQuery | JournalledQuery:
         """Start or resume the job, given each feed's address by name. With ``drain`` it ends once it has caught up."""
-        writer = self.writer([feed.stream(spark, sources[feed.name]) for feed in self.feeds], target, checkpoint)
-        if drain:
-            return writer.trigger(availableNow=True).start()
-        return writer.trigger(processingTime=self.interval or "0 seconds").start()
+        trigger = {"availableNow": True} if drain else {"processingTime": self.interval or "0 seconds"}
+        streams = [feed.stream(spark, sources[feed.name], throttle=not self.ordered) for feed in self.feeds]
+        if not self.ordered:
+            return self.writer(streams, target, checkpoint).trigger(**trigger).start()
+
+        folder = SharedPath(spark, checkpoint)
+        if (folder / "offsets").exists() and not (folder / "intake").exists():
+            raise ValueError(f"{checkpoint} was written without a journal; start {self.name} with a new checkpoint")
+        journal = self.journal(spark, checkpoint)
+        writer = self.writer(journal.streams(), target, checkpoint).trigger(**trigger)
+        sorter = journal.interleave(streams).writeStream.foreachBatch(journal.add).trigger(**trigger)
+        intake = sorter.option("checkpointLocation", f"{checkpoint}/intake").start()
+        with ExitStack() as on_failure:
+            on_failure.callback(intake.stop)
+            if drain:
+                await_all([intake])
+            query = JournalledQuery(writer.start(), intake)
+            on_failure.pop_all()
+        return query
+
+    def journal(self, spark: SparkSession, checkpoint: str) -> Journal:
+        """Where an ordered job keeps its messages, the late ones included."""
+        return Journal(spark, f"{checkpoint}/journal", self.feeds)
 
     def writer(self, streams: Sequence[DataFrame], target: str, checkpoint: str) -> DataStreamWriter:
         """The job on the given message streams, ready for a trigger."""
@@ -66,30 +114,51 @@ class StreamJob:
 
 @dataclass(frozen=True, kw_only=True)
 class UpsertJob(StreamJob):
-    """A stream job that merges its rows by ``combine`` into a stored table, which is divided by their ``lane``.
+    """A stream job that keeps a board: one row per key, into which ``combine`` merges all rows of that key.
 
-    The table records the number of the last micro-batch with its rows, so one that runs again is skipped.
+    A micro-batch only appends its own combined changes to a stored table, and reading combines the few writes in
+    effect. The table records the number of the last micro-batch with its rows, so one that runs again is skipped.
     """
 
     combine: Callable[[DataFrame], DataFrame]
-    has_lanes: bool = True
+
+    @staticmethod
+    def name_at(spark: SparkSession, target: str) -> str | None:
+        """The name of the job whose board lies in a folder, if one does."""
+        record = SharedPath(spark, target) / "_board"
+        return record.read_text() if record.exists() else None
+
+    @staticmethod
+    def changes(spark: SparkSession, target: str) -> StoredTable:
+        """The stored table behind a board."""
+        return StoredTable(spark, f"{target}/_changes", "tier")
 
     def writer(self, streams: Sequence[DataFrame], target: str, checkpoint: str) -> DataStreamWriter:
         spark = streams[0].sparkSession
-        if StoredTable(spark, target, "lane").version and not (SharedPath(spark, checkpoint) / "offsets").exists():
+        if self.changes(spark, target).version and not (SharedPath(spark, checkpoint) / "offsets").exists():
             raise ValueError(f"{target} was filled under another checkpoint; keep or replace the two together")
+        if not self.name_at(spark, target):
+            if (SharedPath(spark, checkpoint) / "offsets").exists():
+                raise ValueError(f"{checkpoint} belongs to another board; keep or replace the two together")
+            (SharedPath(spark, target) / "_board").create_text(self.name)
         return super().writer(streams, target, checkpoint)
 
     def result(self, spark: SparkSession, target: str) -> DataFrame:
-        return StoredTable(spark, target, "lane").read().drop("lane")
+        return self.combine(self.changes(spark, target).read())
 
     def upsert(self, table: StoredTable, rows: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch to the table, unless it holds it already."""
-        if table.progress is None or batch_id > table.progress:
-            table.merge(self.combine(rows), self.combine, batch_id)
+        """Add one micro-batch to the lowest tier that has room, together with the full tiers below it."""
+        if table.progress is not None and batch_id <= table.progress:
+            return
+        tier = next((tier for tier in range(TOP_TIER) if table.writes_in(tier) < WRITES_PER_TIER), TOP_TIER)
+        absorbed = range(tier + 1 if tier == TOP_TIER else tier)
+        changes = self.combine(rows)
+        if absorbed:
+            changes = self.combine(table.read_partitions(absorbed).drop("tier").unionByName(changes))
+        table.append(changes.withColumn("tier", F.lit(tier)), batch_id, instead_of=absorbed)
 
     def _to_target(self, rows: DataFrame, target: str) -> DataStreamWriter:
-        table = StoredTable(rows.sparkSession, target, "lane")
+        table = self.changes(rows.sparkSession, target)
         return rows.writeStream.foreachBatch(lambda batch, batch_id: self.upsert(table, batch, batch_id))
 
 

@@ -69,13 +69,14 @@ def alert_low_flights(messages: DataFrame, lines: DataFrame, airports: DataFrame
     )
 
 
-FLIGHT_WEATHER = StreamJob("flight-weather", (WEATHER, FLIGHTS), join_all, has_lanes=True)
-FLIGHT_WEATHER_TIMELY = StreamJob("flight-weather-timely", (WEATHER, FLIGHTS), join_timely, has_lanes=True)
+_BOTH_FEEDS = (WEATHER, FLIGHTS)
+FLIGHT_WEATHER = StreamJob("flight-weather", _BOTH_FEEDS, join_all, has_lanes=True)
+FLIGHT_WEATHER_TIMELY = StreamJob("flight-weather-timely", _BOTH_FEEDS, join_timely, has_lanes=True, ordered=True)
 FLIGHT_WEATHER_OUTER = StreamJob(
-    "flight-weather-outer", (WEATHER, FLIGHTS), join_keeping_reports, has_lanes=True, waits_for_watermark=True
+    "flight-weather-outer", _BOTH_FEEDS, join_keeping_reports, has_lanes=True, ordered=True, waits_for_watermark=True
 )
 LOW_FLIGHT_ALERTS = StreamJob(
-    "low-flight-alerts", (WEATHER, FLIGHTS), alert_low_flights, tables=("airports",), interval=None, has_lanes=True
+    "low-flight-alerts", _BOTH_FEEDS, alert_low_flights, ("airports",), interval=None, has_lanes=True, ordered=True
 )
 
 

@@ -6,21 +6,26 @@ less the delay limit. No timely record can have an event time before that, so no
 dropped and results do not depend on where micro-batches begin.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from skywx.functions.times import seconds_between
 from skywx.operators.decoding import decode_envelopes, decode_reports, decode_weather
 from skywx.rules import FLIGHT_DELAY_LIMIT_S, WEATHER_DELAY_LIMIT_S
 
-# How far the partitions or files of one feed may be apart in arrival time while they are read.
+# How far behind the latest arrival, in any feed of a job, a message may still turn up.
 ARRIVAL_DISORDER_SETTING = "spark.skywx.arrivalDisorderSeconds"
 DEFAULT_ARRIVAL_DISORDER_S = 120
 
 
+def arrival_disorder_s(spark: SparkSession) -> int:
+    """The session's ``ARRIVAL_DISORDER_SETTING``."""
+    return int(spark.conf.get(ARRIVAL_DISORDER_SETTING, str(DEFAULT_ARRIVAL_DISORDER_S)))
+
+
 def on_arrival_clock(messages: DataFrame, behind_s: int = 0) -> DataFrame:
     """Let the watermark run a little over ``behind_s`` seconds behind the latest ``ingest_time``."""
-    disorder_s = int(messages.sparkSession.conf.get(ARRIVAL_DISORDER_SETTING, str(DEFAULT_ARRIVAL_DISORDER_S)))
-    return messages.withWatermark("ingest_time", f"{behind_s + disorder_s} seconds")
+    # One second more, because delays count in whole seconds and Spark also drops what is exactly on the watermark.
+    return messages.withWatermark("ingest_time", f"{behind_s + arrival_disorder_s(messages.sparkSession) + 1} seconds")
 
 
 def timely_weather(messages: DataFrame, limit_s: int = WEATHER_DELAY_LIMIT_S, hold_s: int = 0) -> DataFrame:

@@ -1,6 +1,6 @@
 """Enrich each live report at once, with the newest weather that had arrived before it."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -63,7 +63,9 @@ def with_newest_weather(messages: DataFrame, lines: DataFrame, lanes: int = 1) -
     )
 
 
-LATEST_WEATHER = StreamJob("latest-weather", (WEATHER, FLIGHTS), with_newest_weather, interval=None, has_lanes=True)
+LATEST_WEATHER = StreamJob(
+    "latest-weather", (WEATHER, FLIGHTS), with_newest_weather, interval=None, has_lanes=True, ordered=True
+)
 
 
 def flight_latest_weather_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,32 +74,42 @@ def flight_latest_weather_stream(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _enrich_lane(key: tuple[str, int], batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Enrich one lane's share of a micro-batch.
+    """Enrich one lane's share of a micro-batch, whose size the journal bounds.
 
-    The state lists, by arrival, the messages that were the best at some moment since the watermark.
-    So a report gets the right one even when the weather feed is read ahead of the aircraft feeds.
+    The state lists, by arrival, the messages that were the best at some moment since the watermark, so a report
+    that turns up a little out of order still gets the right one. Weather may come last among the Arrow batches;
+    until then each is cut down to four numbers per report.
     """
-    events = pd.concat(batches)
-    is_weather = events["ac_index"] == _WEATHER
-    reports, known = events[~is_weather], events.loc[is_weather, _KNOWN_FIELDS]
-    if state.exists:
-        known = pd.DataFrame({name: np.append(kept, known[name]) for name, kept in zip(_KNOWN_FIELDS, state.get)})
-    known = known.sort_values(["arrival", "second", "source_id"])
-    known = known[known["second"] == known["second"].cummax()].reset_index(drop=True)
-    if len(known):
-        in_force = max(known["arrival"].searchsorted(state.getCurrentWatermarkMs() * 1000) - 1, 0)
-        state.update(tuple(known[name][in_force:].tolist() for name in _KNOWN_FIELDS))
-
-    # Reports that arrived before all weather get the index -1, which has no row and so gives nulls.
-    best = known.astype({"source_id": "Int64"}).reindex(known["arrival"].searchsorted(reports["arrival"]) - 1)
-    yield pd.DataFrame(
-        {
-            "line_id": reports["source_id"].array,
-            "ac_index": reports["ac_index"].array,
-            "ciudad": key[0],
-            "aviation_time": reports["second"].array,
-            "message_id": best["source_id"].array,
-            **{name: best[name].array for name in MEASURES},
-            "deltaT": reports["second"].to_numpy() - best["second"].to_numpy(dtype=float),
-        }
-    )
+    known, waiting = state.getOption, []
+    for batch in batches:
+        is_weather = batch["ac_index"] == _WEATHER
+        known = _ever_best(known, batch.loc[is_weather, _KNOWN_FIELDS])
+        waiting.append(batch.loc[~is_weather, ["arrival", "second", "source_id", "ac_index"]])
+    weather = pd.DataFrame(dict(zip(_KNOWN_FIELDS, known))).astype({"source_id": "Int64"})
+    if len(weather):
+        in_force = max(weather["arrival"].searchsorted(state.getCurrentWatermarkMs() * 1000) - 1, 0)
+        state.update(tuple(column[in_force:].tolist() for column in known))
+
+    for reports in waiting:
+        # Reports that arrived before all weather get the index -1, which has no row and so gives nulls.
+        best = weather.reindex(weather["arrival"].searchsorted(reports["arrival"]) - 1)
+        yield pd.DataFrame(
+            {
+                "line_id": reports["source_id"].array,
+                "ac_index": reports["ac_index"].array,
+                "ciudad": key[0],
+                "aviation_time": reports["second"].array,
+                "message_id": best["source_id"].array,
+                **{name: best[name].array for name in MEASURES},
+                "deltaT": reports["second"].to_numpy() - best["second"].to_numpy(dtype=float),
+            }
+        )
+
+
+def _ever_best(known: Sequence[Sequence] | None, messages: pd.DataFrame) -> list[np.ndarray]:
+    """Of the known columns and further messages, the columns of those that no earlier arrival beats, by arrival."""
+    if known is not None:
+        messages = pd.DataFrame({name: np.append(kept, messages[name]) for name, kept in zip(_KNOWN_FIELDS, known)})
+    ordered = messages.sort_values(["arrival", "second", "source_id"])
+    best = ordered[ordered["second"] == ordered["second"].cummax()]
+    return [best[name].to_numpy() for name in _KNOWN_FIELDS]

@@ -1,19 +1,14 @@
 """Run stream jobs over captured messages to their final result."""
 
-import math
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skywx.session import LARGE_STATE_SETTINGS, LOCAL_CHECKPOINT_SETTINGS, configured, task_slots
-from skywx.sources.feeds import BATCH_BYTES_PER_CORE
+from skywx.session import LARGE_STATE_SETTINGS, LOCAL_CHECKPOINT_SETTINGS, configured, is_local, task_slots
 from skywx.sources.folders import SharedPath
 from skywx.sources.tables import table_path
 from skywx.sources.workspace import scratch_folder
 from skywx.streaming.jobs import StreamJob, await_all, start_all
 
-MIN_SLICES = 2
 # Each state partition costs files in every micro-batch, so there is one per this much captured input.
 _BYTES_PER_PARTITION = 2**19
 # Up to this much input per core, even a job that forgets nothing keeps its state on the heap.
@@ -33,65 +28,33 @@ def replay(spark: SparkSession, data_dir: str, *jobs: StreamJob) -> list[DataFra
 
 
 def replay_in_order(spark: SparkSession, data_dir: str, job: StreamJob, slices: int | None = None) -> DataFrame:
-    """Stream the captures through a job in the order of their arrival, on one clock for all feeds.
+    """Stream the captures through a job in the order of their arrival, by way of its journal as when it is live.
 
-    The captures are cut by ``ingest_time`` into slices of one micro-batch each, by default as many as their size
-    needs. The job resumes from its checkpoint for every slice, so it never sees one that is half delivered.
-    An empty message from the far future ends each feed and makes the job give out what it still holds.
+    There are as many micro-batches as their size needs, or ``slices``. An empty message from the far future
+    ends the feeds and makes the job give out what it still holds.
     """
-    size = _captured_bytes(spark, data_dir, job)
-    slices = slices or max(MIN_SLICES, math.ceil(size / (task_slots(spark) * BATCH_BYTES_PER_CORE)))
     folder = SharedPath(spark, scratch_folder(spark, "replay"))
-    waiting, inbox = folder / "waiting", (folder / "inbox").make_folder()
-    sliced = _cut_by_arrival(_captured_messages(spark, data_dir, job), slices, _partitions(spark, size // slices))
-    sliced.write.partitionBy("slice", "feed").parquet(str(waiting))
-
-    with configured(spark, _settings(spark, folder, size)):
-        streams = [feed.stream(spark, f"{inbox}/*/feed={feed.name}", throttle=False) for feed in job.feeds]
-        writer = job.writer(streams, f"{folder}/output", f"{folder}/checkpoint").trigger(availableNow=True)
-        names = waiting.glob("slice=*")
-        for name in names:
-            (waiting / name).move_to(inbox / name)
-            must_flush = job.waits_for_watermark and name == names[-1]
-            with configured(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": must_flush}):
-                await_all([writer.start()])
-    return job.result(spark, f"{folder}/output")
-
-
-def _captured_messages(spark: SparkSession, data_dir: str, job: StreamJob) -> DataFrame:
-    """All messages of the job's feeds and an end mark for each, with their ``feed`` and their id as ``source_id``."""
-    captures = [
-        feed.read(spark, table_path(data_dir, feed.table)).withColumns(
-            {"feed": F.lit(feed.name), "source_id": F.col(feed.id_column), "value": F.col("value").cast("binary")}
-        )
-        for feed in job.feeds
-    ]
-    end_marks = spark.range(1, numPartitions=1).select(
-        F.explode(F.lit([feed.name for feed in job.feeds])).alias("feed"),
-        F.timestamp_seconds(F.lit(_END_OF_INPUT_S)).alias("ingest_time"),
-    )
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), [*captures, end_marks])
+    target, checkpoint = f"{folder}/output", f"{folder}/checkpoint"
+    journal = job.journal(spark, checkpoint)
+    captured = journal.interleave([feed.read(spark, table_path(data_dir, feed.table)) for feed in job.feeds])
+    end_mark = spark.range(1, numPartitions=1).select(F.timestamp_seconds(F.lit(_END_OF_INPUT_S)).alias("ingest_time"))
+    journal.add(captured.unionByName(end_mark, allowMissingColumns=True), 0, slices)
 
-
-def _cut_by_arrival(messages: DataFrame, slices: int, files_per_slice: int) -> DataFrame:
-    """Add ``slice``, a label that sorts in the order of arrival. Slices are about equally large, bursts or not."""
-    number = F.floor(F.spark_partition_id() / files_per_slice)
-    in_order = messages.repartitionByRange(slices * files_per_slice, "ingest_time", "source_id")
-    return in_order.withColumn("slice", F.lpad(number.cast("string"), len(str(slices)), "0")).drop("source_id")
+    settings = _settings(spark, folder, _captured_bytes(spark, data_dir, job))
+    with configured(spark, settings | {"spark.sql.streaming.noDataMicroBatches.enabled": job.waits_for_watermark}):
+        writer = job.writer(journal.streams(1 if slices else None), target, checkpoint)
+        await_all([writer.trigger(availableNow=True).start()])
+    return job.result(spark, target)
 
 
 def _captured_bytes(spark: SparkSession, data_dir: str, job: StreamJob) -> int:
     return sum(SharedPath(spark, table_path(data_dir, feed.table)).size() for feed in job.feeds)
 
 
-def _partitions(spark: SparkSession, size: int) -> int:
-    return min(task_slots(spark), size // _BYTES_PER_PARTITION + 1)
-
-
 def _settings(spark: SparkSession, folder: SharedPath, size: int) -> dict:
-    settings = {"spark.sql.shuffle.partitions": _partitions(spark, size)}
+    settings = {"spark.sql.shuffle.partitions": min(task_slots(spark), size // _BYTES_PER_PARTITION + 1)}
     if size > task_slots(spark) * _HEAP_STATE_BYTES_PER_CORE:
         settings |= LARGE_STATE_SETTINGS
-    if folder.is_local():
+    if is_local(spark) and folder.is_local():
         settings |= LOCAL_CHECKPOINT_SETTINGS
     return settings

@@ -1,7 +1,9 @@
 """Wind warnings per city. A warning is raised at high wind and stands until the wind is calm, so it cannot flap."""
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +44,7 @@ def warning_changes(messages: DataFrame) -> DataFrame:
     )
 
 
-WIND_WARNINGS = StreamJob("wind-warnings", (WEATHER,), warning_changes, interval=None)
+WIND_WARNINGS = StreamJob("wind-warnings", (WEATHER,), warning_changes, interval=None, ordered=True)
 
 
 def wind_warning_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,25 +54,25 @@ def wind_warning_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _drop_overtaken(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Before the shuffle, drop what an earlier message at hand already rules out, so that repeats never pile up."""
-    for batch in batches:
-        ordered = batch.sort_values(["arrival", "message_id"]).drop_duplicates(["ciudad", "second"])
-        yield ordered[ordered["second"] == ordered.groupby("ciudad")["second"].cummax()]
+    return map(_not_overtaken, batches)
+
+
+def _not_overtaken(readings: pd.DataFrame) -> pd.DataFrame:
+    """In the order of arrival, the readings that are about a later time than all before them for their city."""
+    ordered = readings.sort_values(["arrival", "message_id"], ignore_index=True).drop_duplicates(["ciudad", "second"])
+    return ordered[ordered["second"] == ordered.groupby("ciudad")["second"].cummax()]
 
 
 def _follow_wind(key: tuple[str], batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Go through one city's messages of a micro-batch. The state is its latest time and whether a warning stands."""
-    latest, warned = state.getOption or (None, False)
-    fields = ("arrival", "message_id", "second", "velocidad_viento")
-    readings = sorted(row for batch in batches for row in zip(*(batch[name].tolist() for name in fields)))
-    changes = []
-    for _, message_id, second, wind in readings:
-        if latest is not None and second <= latest:
-            continue
-        latest = second
-        is_windy = wind >= (CALM_WIND_KMH if warned else HIGH_WIND_KMH)
-        if is_windy != warned:
-            warned = is_windy
-            changes.append((message_id, *key, second, "raised" if warned else "cleared", wind))
-    state.update((latest, warned))
-    if changes:
-        yield pd.DataFrame(changes, columns=["message_id", "ciudad", "second", "transition", "velocidad_viento"])
+    """Find the changes in one city's micro-batch. The state is its latest time and whether a warning stands."""
+    latest, warned = state.getOption or (np.iinfo(np.int64).min, False)
+    readings = reduce(lambda kept, batch: _not_overtaken(pd.concat([kept, batch])), _drop_overtaken(batches))
+    readings = readings[readings["second"] > latest]
+    if readings.empty:
+        return
+    # Wind between the two limits changes nothing, and any other leaves a warning standing exactly if it is high.
+    decisive = readings[~readings["velocidad_viento"].between(CALM_WIND_KMH, HIGH_WIND_KMH, inclusive="left")]
+    stands = np.append(warned, decisive["velocidad_viento"] >= HIGH_WIND_KMH)
+    state.update((int(readings["second"].iloc[-1]), bool(stands[-1])))
+    changes = decisive.assign(transition=np.where(stands[1:], "raised", "cleared"))[stands[1:] != stands[:-1]]
+    yield changes[["message_id", "ciudad", "second", "transition", "velocidad_viento"]]

@@ -114,9 +114,9 @@ def contact_sessions(lines: DataFrame) -> DataFrame:
     )
 
 
-CITY_HOURS = StreamJob("city-hours", (WEATHER, FLIGHTS), hourly_city_figures, waits_for_watermark=True)
-FEED_LOAD = StreamJob("feed-load", (FLIGHTS,), feed_load, waits_for_watermark=True)
-CONTACT_SESSIONS = StreamJob("contact-sessions", (FLIGHTS,), contact_sessions, waits_for_watermark=True)
+CITY_HOURS = StreamJob("city-hours", (WEATHER, FLIGHTS), hourly_city_figures, ordered=True, waits_for_watermark=True)
+FEED_LOAD = StreamJob("feed-load", (FLIGHTS,), feed_load, ordered=True, waits_for_watermark=True)
+CONTACT_SESSIONS = StreamJob("contact-sessions", (FLIGHTS,), contact_sessions, ordered=True, waits_for_watermark=True)
 
 
 def city_window_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,9 +37,9 @@ class LiveRun:
         self.query = self.job.start(self.spark, self.sources, str(self.target), str(self.checkpoint), drain=True)
         await_all([self.query])
 
-    def crash_before_commit(self) -> None:
-        """Make the checkpoint look as if the job had died after writing its last micro-batch."""
-        commits = self.checkpoint / "commits"
+    def crash_before_commit(self, part: str = "") -> None:
+        """Make the checkpoint look as if the job, or a part of it, had died after writing its last micro-batch."""
+        commits = self.checkpoint / part / "commits"
         last = max(int(path.name) for path in commits.glob("[0-9]*"))
         for name in (f"{last}", f".{last}.crc"):
             (commits / name).unlink(missing_ok=True)

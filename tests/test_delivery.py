@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from skywx.operators.decoding import decode_reports, decode_weather
 from skywx.plans.delivery import polling
+from skywx.plans.delivery.enrichment import enrich_from_responses
 from skywx.plans.delivery.export import export_envelopes, flight_envelope_export, pack_envelopes
 from skywx.plans.delivery.polling import PollLimits, poll_and_publish
 from skywx.plans.delivery.publishing import publish_weather, weather_publish
@@ -22,6 +23,7 @@ from skywx.sources.tables import read_table, read_tables
 from skywx.sources.weather_service import NO_ANSWER, home_poll_cities, http_get
 from skywx.streaming.ingest import FLIGHT_CITY
 from skywx.streaming.jobs import await_all
+from skywx.streaming.lateness import timely_reports
 from tests.brute_force import json_number, json_object, load
 from tests.comparison import assert_same_rows, tuples
 from tests.samples import at, position, table
@@ -119,13 +121,30 @@ def test_exported_envelopes_hold_every_timed_position_in_the_order_of_ids(spark,
         assert envelope["total"] == total == len(envelope["ac"])
 
 
-def test_a_flood_in_one_snapshot_is_dealt_out_without_loss(spark):
-    flood = [position(0, f"TST{number}", ciudad=None) for number in range(1000)]
-    lines = pack_envelopes(table(spark, "aircraft_positions", [*flood, *[position(0)] * 100]), max_reports=100)
-    envelopes = [json.loads(value) for (value,) in tuples(lines)]
-    assert len(envelopes) == 11 and max(envelope["total"] for envelope in envelopes) < 150
-    flights = Counter(report["flight"] for envelope in envelopes for report in envelope["ac"])
-    assert flights == Counter([row["flight"] for row in flood] + ["TST1"] * 100)
+def test_a_crowded_snapshot_is_one_ordered_envelope(spark):
+    flood = [position(0, f"TST{number}", ciudad=None) for number in range(20_000)]
+    [(value,)] = tuples(pack_envelopes(table(spark, "aircraft_positions", flood).repartition(5)))
+    assert [report["flight"] for report in json.loads(value)["ac"]] == [row["flight"] for row in flood]
+
+
+def test_exported_lines_are_timely_when_read_as_past_traffic(spark, tmp_path):
+    export_envelopes(table(spark, "aircraft_positions", map(position, (0, 900))), f"{tmp_path}/lines")
+    assert timely_reports(FLIGHTS.read(spark, f"text:{tmp_path}/lines")).isEmpty()
+    past = timely_reports(FLIGHTS.read(spark, f"past:{tmp_path}/lines"))
+    assert_same_rows(past.select("ingest_time"), [(at(0),), (at(900),)])
+
+
+def test_the_chain_can_be_run_again_and_checks_its_target_first(spark, small_dir, tmp_path):
+    inputs = read_tables(spark, small_dir, "weather_responses", "flight_messages", "airports")
+
+    def run(target, topic="topic"):
+        enrich_from_responses(*inputs, f"{tmp_path}/{topic}", f"{tmp_path}/rejects", f"{tmp_path}/{target}")
+        return [spark.read.parquet(f"{tmp_path}/{name}").count() for name in (target, topic, "rejects")]
+
+    assert run("first") == run("second")
+    with pytest.raises(FileExistsError):
+        run("first", "another topic")
+    assert not (tmp_path / "another topic").exists()
 
 
 def test_a_stream_job_reads_the_exported_lines(spark, awkward_dir, tmp_path):

@@ -54,7 +54,7 @@ def test_publishing(spark, small_dir, assert_unharmed):
 def test_a_stored_table(spark, small_dir, assert_unharmed):
     def job(prepare, folder):
         readings = read_table(spark, small_dir, "weather_readings")
-        return record_arrivals(prepare(readings), folder).read().drop("last_delivery")
+        return record_arrivals(prepare(readings), folder).read()
 
     assert_unharmed(job)
 

@@ -4,6 +4,8 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from skywx.session import configured
 from skywx.sources.endpoints import Endpoint
@@ -41,6 +43,49 @@ def test_kafka_records_get_ids_that_are_unique_over_partitions(spark):
     assert tuples(FLIGHTS.from_kafka(records)) == [(7, 0, at(1), "a"), (2**48 + 7, 1, at(2), "b")]
 
 
+@pytest.fixture
+def calls_to(monkeypatch):
+    """Record the format, mode and options that a reader or writer has been given when it would connect."""
+
+    def record(kind, last_call):
+        given = {}
+
+        def stop(self):
+            raise ConnectionError
+
+        monkeypatch.setattr(kind, "format", lambda self, name: given.update(format=name) or self)
+        monkeypatch.setattr(kind, "mode", lambda self, name: given.update(mode=name) or self, raising=False)
+        monkeypatch.setattr(kind, "options", lambda self, **options: given.update(options) or self)
+        monkeypatch.setattr(kind, last_call, stop)
+        return given
+
+    return record
+
+
+def test_a_topic_is_subscribed_to_from_its_earliest_record(spark, calls_to):
+    given = calls_to(DataStreamReader, "load")
+    with pytest.raises(ConnectionError):
+        WEATHER.stream(spark, "kafka://a:1,b:2/weather")
+    wanted = {"format": "kafka", "kafka.bootstrap.servers": "a:1,b:2", "subscribe": "weather"}
+    assert given.items() >= wanted.items() and given["startingOffsets"] == "earliest" and given["maxOffsetsPerTrigger"]
+
+
+def test_rows_are_appended_to_the_named_topic(spark, calls_to):
+    given = calls_to(DataFrameWriter, "save")
+    with pytest.raises(ConnectionError):
+        deliver(spark.range(1), "kafka://a:1/weather")
+    assert given == {"format": "kafka", "mode": "append", "kafka.bootstrap.servers": "a:1", "topic": "weather"}
+
+
+def test_identical_text_lines_get_ids_of_their_own_and_keep_them(spark, tmp_path):
+    for name in ("a.txt", "b.txt"):
+        (tmp_path / name).write_text("the same line\n" * 500)
+    small_parts = {"spark.sql.files.maxPartitionBytes": 3000, "spark.sql.execution.arrow.maxRecordsPerBatch": 64}
+    with configured(spark, small_parts):
+        first, second = (tuples(FLIGHTS.read(spark, f"text:{tmp_path}").select("line_id")) for _ in range(2))
+    assert len(set(first)) == 1000 and set(first) == set(second)
+
+
 def test_a_socket_stream_has_the_feeds_columns(spark):
     lines = FLIGHTS.stream(spark, "socket://feed.example:7000")
     assert lines.isStreaming and lines.dtypes == list(FLIGHTS.columns)

@@ -13,7 +13,8 @@ from skywx.plans.archive.weather import merge_weather, with_outcome
 from skywx.plans.delivery.enrichment import backfill
 from skywx.sources.folders import SharedPath
 from skywx.sources.stored import StoredTable
-from tests.comparison import assert_same_rows
+from skywx.sources.tables import read_table, read_table_at
+from tests.comparison import assert_same_rows, tuples
 from tests.samples import aircraft, at, flight_line, frame, position, reading, table, weather_message
 
 DAY_S = 86_400
@@ -114,6 +115,26 @@ def test_later_arrivals_close_the_open_version_and_a_rerun_adds_nothing(spark, t
     )
 
 
+def test_a_history_loaded_in_any_order_equals_one_pass(spark, awkward_dir, target):
+    readings = read_table(spark, awkward_dir, "weather_readings")
+    record_arrivals(readings.where("reading_id % 3 = 0"), target)
+    with dying_before_commit():
+        record_arrivals(readings, target)
+    in_parts = record_arrivals(readings.where("reading_id % 6 > 0"), target).read()
+    assert_same_rows(in_parts, tuples(record_arrivals(readings, f"{target}-at-once").read()))
+
+
+def test_a_stored_table_given_as_input_is_read_as_it_is_now_or_refused(spark, target):
+    airports, stored = table(spark, "airports", [{"ciudad": "Reus"}]), StoredTable(spark, target, "part")
+    for _ in range(2):
+        stored.replace(airports.withColumn("part", F.lit(1)))
+    assert tuples(read_table_at(spark, target, "airports")) == tuples(airports)
+    with pytest.raises(ValueError, match="lacks latitud, longitud"):
+        read_table_at(spark, target, "poll_cities")
+    with pytest.raises(Exception, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(target)
+
+
 def test_a_repair_updates_the_stored_rows_and_a_second_one_writes_nothing(spark, target):
     positions = table(spark, "aircraft_positions", [position(second) for second in (10, 100, 300, 1801, None)])
     readings = table(spark, "weather_readings", [reading(0, arrival=50), reading(0, wind=None, arrival=200)])

@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql.streaming import DataStreamWriter
 
 from skywx.session import LOCAL_CHECKPOINT_SETTINGS, configured
+from skywx.sources.feeds import BATCH_BYTES_SETTING, FLIGHTS, WEATHER
+from skywx.sources.tables import read_tables, table_path
 from skywx.specs import sql_statements
-from skywx.streaming import jobs
+from skywx.streaming import jobs, journal
 from skywx.streaming.boards import AIRCRAFT_BOARD, WEATHER_BOARD
 from skywx.streaming.deduplication import WEATHER_DEDUP
 from skywx.streaming.ingest import DUAL_FEED, FLIGHT_CITY, WEATHER_INGEST
@@ -16,7 +18,7 @@ from skywx.streaming.latest_weather import LATEST_WEATHER
 from skywx.streaming.replay import replay_in_order
 from skywx.streaming.wind_warnings import WIND_WARNINGS
 from skywx.streaming.windows import CITY_HOURS, CONTACT_SESSIONS, FEED_LOAD
-from tests.comparison import assert_same_table, run_sql
+from tests.comparison import assert_same_table, run_sql, tuples
 from tests.live import LiveRun
 from tests.samples import aircraft, at, flight_line, table, weather_message
 
@@ -93,13 +95,53 @@ def test_an_alert_is_raised_when_the_wind_arrives_after_the_report(spark, live):
     assert run.state_rows() == 0
 
 
-def test_a_report_gets_the_weather_known_at_its_arrival_even_if_the_weather_is_read_ahead(live):
+def test_a_report_gets_the_weather_known_at_its_arrival_even_if_the_weather_is_read_ahead(spark, live):
     run = live(LATEST_WEATHER)
-    run.resume_with([weather_message(second, arrival=arrival) for second, arrival in [(0, 10), (-900, 20), (900, 910)]])
-    run.resume_with(flights=[flight_line(5, aircraft(), arrival=arrival) for arrival in (10, 30, 910, 911)])
+    with configured(spark, {ARRIVAL_DISORDER_SETTING: 900}):
+        run.resume_with([weather_message(time, arrival=arrival) for time, arrival in [(0, 10), (-900, 20), (900, 910)]])
+        run.resume_with(flights=[flight_line(5, aircraft(), arrival=arrival) for arrival in (10, 30, 910, 911)])
     assert run.rows("line_id", "message_id", "deltaT") == [(1, None, None), (2, 1, 5), (3, 1, 5), (4, 3, -895)]
 
 
+def test_a_message_that_turns_up_too_far_out_of_order_is_set_aside(spark, live):
+    run = live(WEATHER_DEDUP)
+    run.resume_with([weather_message(5000, arrival=5000.5)])
+    run.resume_with([weather_message(3080, arrival=4880.5), weather_message(4000, arrival=4880.4)])
+    assert run.rows("message_id") == [(1,), (2,)]
+    late = WEATHER_DEDUP.journal(spark, str(run.checkpoint)).late_messages(WEATHER)
+    assert tuples(late.select("message_id")) == [(3,)]
+
+
+def test_the_journal_takes_each_message_once_after_a_crash(live):
+    run = live(LATEST_WEATHER)
+    run.resume_with(flights=[flight_line(0, aircraft())])
+    run.crash_before_commit("intake")
+    run.resume_with(flights=[flight_line(1, aircraft())])
+    assert run.rows("line_id") == [(1,), (2,)]
+
+
+@pytest.mark.parametrize(("job", "rows"), [(FLIGHT_WEATHER_OUTER, 3), (FLIGHT_WEATHER_TIMELY, 1), (CITY_HOURS, 1)])
+def test_rows_come_out_and_state_falls_while_the_weather_is_silent(live, job, rows):
+    run = live(job)
+    run.resume_with([weather_message(0)], [flight_line(second, aircraft()) for second in (0, 900, 1000)])
+    run.resume_with(flights=[flight_line(86_400, aircraft())])
+    assert (len(run.rows("ciudad")), run.state_rows()) == (rows, 1)
+
+
+def test_a_running_job_takes_up_new_files_and_reports_a_broken_one(spark, live, tmp_path):
+    run = live(WIND_WARNINGS)
+    query = WIND_WARNINGS.start(spark, run.sources, str(run.target), str(run.checkpoint))
+    try:
+        run.send([weather_message(0, wind=50)])
+        query.processAllAvailable()
+        assert run.rows("transition") == [("raised",)]
+    finally:
+        (tmp_path / "weather" / "broken.parquet").write_text("made up for the test: this is no Parquet file")
+        with pytest.raises(Exception, match="broken.parquet"):
+            await_all([query])
+    assert spark.streams.active == []
+
+
 def test_deduplication_passes_the_first_message_on_at_once_and_forgets_it_later(live):
     run = live(WEATHER_DEDUP)
     run.resume_with([weather_message(0, arrival=9), weather_message(0, arrival=5)])
@@ -144,6 +186,17 @@ def test_a_late_report_counts_on_the_aircraft_board_but_does_not_move_the_aircra
     assert run.rows("first_seen", "last_seen", "reports", "alt_baro") == [(at(50), at(100), 2, 200)]
 
 
+def test_a_board_writes_only_what_changed_and_keeps_few_writes_in_effect(spark, live, monkeypatch):
+    monkeypatch.setattr(jobs, "WRITES_PER_TIER", 2)
+    monkeypatch.setattr(jobs, "TOP_TIER", 1)
+    run, fleet, in_effect = live(AIRCRAFT_BOARD), [aircraft(f"TST{n}") for n in range(5000)], []
+    for second in range(6):
+        run.resume_with(flights=[flight_line(second, *(fleet[:20] if second else fleet))])
+        in_effect.append(AIRCRAFT_BOARD.changes(spark, str(run.target)).read().count())
+    assert in_effect == [5000, 5020, 5000, 5020, 5040, 5000]
+    assert run.rows("reports") == [(1,)] * 4980 + [(6,)] * 20
+
+
 def test_a_board_refuses_a_checkpoint_that_is_not_its_own(live, tmp_path):
     run = live(WEATHER_BOARD)
     run.resume_with([weather_message(0)])
@@ -189,6 +242,47 @@ def test_results_do_not_depend_on_where_micro_batches_begin(spark, awkward_dir,
     assert_same_table(replayed, run_sql(sql_statements()[statement], awkward_dir))
 
 
+ORDERED_JOBS = {
+    "flight_weather_timely_stream": FLIGHT_WEATHER_TIMELY,
+    "flight_weather_outer_stream": FLIGHT_WEATHER_OUTER,
+    "low_flight_wind_alert_stream": LOW_FLIGHT_ALERTS,
+    "city_window_stats_stream": CITY_HOURS,
+    "sliding_traffic_stream": FEED_LOAD,
+    "contact_sessions_stream": CONTACT_SESSIONS,
+    "weather_dedup_stream": WEATHER_DEDUP,
+    "flight_latest_weather_stream": LATEST_WEATHER,
+    "wind_warning_stream": WIND_WARNINGS,
+}
+
+
+@pytest.fixture(scope="module", params=["sorted", "unsorted"])
+def backlog(request, spark, awkward_dir, tmp_path_factory):
+    """Each capture as four files, and an empty message from the far future that ends it."""
+    sources = {}
+    for feed in (WEATHER, FLIGHTS):
+        sources[feed.name] = f"{tmp_path_factory.mktemp(feed.name)}/messages"
+        messages = feed.read(spark, table_path(awkward_dir, feed.table))
+        end = spark.range(1).selectExpr("timestamp_seconds(260000000000) AS ingest_time")
+        messages = messages.unionByName(end, allowMissingColumns=True)
+        files = messages.repartitionByRange(4, "ingest_time") if request.param == "sorted" else messages.repartition(4)
+        files.write.parquet(sources[feed.name])
+    return sources
+
+
+@pytest.mark.parametrize("name", ORDERED_JOBS)
+def test_a_live_backlog_in_small_batches_gives_the_whole_result(spark, live, awkward_dir, backlog, monkeypatch, name):
+    job = ORDERED_JOBS[name]
+    run = live(job.with_tables(*read_tables(spark, awkward_dir, *job.tables)))
+    run.sources = backlog
+    size = sum(feed.read(spark, backlog[feed.name]).selectExpr("sum(length(value))").first()[0] for feed in job.feeds)
+    monkeypatch.setattr(journal, "task_slots", lambda spark: 2)
+    with configured(spark, {BATCH_BYTES_SETTING: size // 7}):
+        run.resume_with()
+    expected = run_sql(sql_statements()[name], awkward_dir)
+    assert run.query.lastProgress.batchId >= 3
+    assert_same_table(job.result(spark, str(run.target)).select(expected.column_names), expected)
+
+
 @pytest.fixture
 def start_dual_feed(spark, live, tmp_path):
     run = live(DUAL_FEED[0])
