@@ -8,6 +8,7 @@ from skywx.operators.decoding import decode_headers, decode_weather
 from skywx.rules import FLIGHT_DELAY_LIMIT_S, WEATHER_DELAY_LIMIT_S
 from skywx.sources.feeds import FLIGHTS, WEATHER
 from skywx.sources.tables import read_tables
+from skywx.sources.workspace import materialize
 
 ALLOWANCES_S = (0, 10, 60, 300, 1800, 7200)
 DELAY_PERCENTILES = (50, 95, 99)
@@ -60,16 +61,18 @@ def count_out_of_order(positions: DataFrame, readings: DataFrame) -> DataFrame:
 
     A row is lost if its event time lags more than the allowance behind the newest one that arrived before it.
     """
-    arrivals = _arrivals(positions, readings).where(F.col("event_time").isNotNull())
+    timed = _arrivals(positions, readings).where(F.col("event_time").isNotNull())
+    arrivals = materialize(timed.groupBy("feed", "ingest_time", "event_time").count())
     lag_s = seconds_between("event_time", "newest_before")
-    losses = [
-        F.struct(F.lit(allowance).alias("allowance_s"), F.count_if(lag_s > allowance).alias("behind"))
-        for allowance in ALLOWANCES_S
-    ]
+
+    def behind(allowance_s: int) -> Column:
+        return F.sum(F.when(lag_s > allowance_s, F.col("count")).otherwise(0)).alias("behind")
+
+    losses = [F.struct(F.lit(allowance).alias("allowance_s"), behind(allowance)) for allowance in ALLOWANCES_S]
     return (
         arrivals.join(_newest_before(arrivals), ["feed", "ingest_time"])
         .groupBy("feed")
-        .agg(F.count("*").alias("records"), F.array(*losses).alias("losses"))
+        .agg(F.sum("count").alias("records"), F.array(*losses).alias("losses"))
         .select("feed", "records", F.inline("losses"))
         .select("feed", "allowance_s", "records", "behind", (F.col("behind") / F.col("records")).alias("behind_share"))
     )

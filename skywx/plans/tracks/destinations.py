@@ -7,6 +7,7 @@ from skywx.functions.times import seconds_between
 from skywx.operators.airports import with_nearest_airport
 from skywx.operators.tracks import LEG_KEY, join_legs, landed_legs, located, with_predecessor, without_repeats
 from skywx.sources.tables import read_tables
+from skywx.sources.workspace import materialize
 
 COUNTDOWN_STEP_MINUTES = 5
 
@@ -36,10 +37,13 @@ def score_destination_guesses(positions: DataFrame, airports: DataFrame) -> Data
     """For legs that landed, how often the nearest airport's city was the right guess, by minutes left to fly."""
     landed = landed_legs(positions, airports).select(*LEG_KEY, "end_time", F.col("airport.ciudad").alias("destination"))
     steps_left = F.floor(seconds_between("aviation_time", "end_time") / (60 * COUNTDOWN_STEP_MINUTES))
-    is_correct = F.col("assumed_city") == F.col("destination")
+    minutes_left = (steps_left * COUNTDOWN_STEP_MINUTES).cast("int").alias("minutes_left")
+    is_correct = F.col("airport.ciudad") == F.col("destination")
+    on_landed_legs = join_legs(without_repeats(located(positions)), landed)
+    guesses = on_landed_legs.select("lat", "lon", "destination", minutes_left)
     return (
-        join_legs(_with_assumed_city(positions, airports), landed)
-        .groupBy((steps_left * COUNTDOWN_STEP_MINUTES).cast("int").alias("minutes_left"))
+        with_nearest_airport(guesses, airports, before_rereading=materialize)
+        .groupBy("minutes_left")
         .agg(F.count("*").alias("positions"), F.count_if(is_correct).alias("correct"))
         .withColumn("accuracy", F.col("correct") / F.col("positions"))
     )
