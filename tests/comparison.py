@@ -2,12 +2,13 @@
 
 import io
 import math
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
+from itertools import takewhile
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from skywx.schemas import TABLES
 from skywx.sources.tables import table_path
@@ -35,6 +36,22 @@ def physical_plan(result: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the plan of everything run in it: actions, writes and micro-batches."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def newest_first():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList().reverseIterator()
+        while executions.hasNext():
+            yield executions.next()
+
+    before = next((execution.executionId() for execution in newest_first()), -1)
+    yield plans
+    plans += [one.physicalPlanDescription() for one in takewhile(lambda e: e.executionId() > before, newest_first())]
+
+
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """The same column names and types, in order, and the same rows, in any order."""
     table = actual.toArrow()
