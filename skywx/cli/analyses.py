@@ -5,14 +5,16 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from skywx.catalog import reports, summary
+from skywx.catalog import STREAMS, reports, summary
 from skywx.cli.arguments import Commands, add_command, add_sink, add_tables, open_tables
 from skywx.models.category import classify_legs
 from skywx.models.destination import predict_destinations
 from skywx.models.landing import estimate_landings
 from skywx.models.weather import forecast_high_wind, forecast_temperature
+from skywx.plans.traffic.sketches import estimate_flights
 from skywx.sources.sinks import deliver
 from skywx.sources.stored import StoredTable
+from skywx.streaming.jobs import UpsertJob
 
 # The predictive models and the tables that they learn from.
 _MODELS = {
@@ -25,7 +27,7 @@ _MODELS = {
 
 
 def add_commands(commands: Commands) -> None:
-    """Add ``report``, ``train`` and ``table``."""
+    """Add ``report``, ``train``, ``table`` and ``estimate-flights``."""
     report = add_command(commands, "report", run_report)
     report.formatter_class = RawDescriptionHelpFormatter
     report.epilog = "reports:\n" + "\n".join(f"  {name:31}{summary(run)}" for name, run in reports().items())
@@ -45,6 +47,10 @@ def add_commands(commands: Commands) -> None:
     table.add_argument("--unused", action="store_true", help="list the paths that the table no longer needs")
     add_sink(table)
 
+    estimate = add_command(commands, "estimate-flights", run_estimate)
+    estimate.add_argument("path", metavar="PATH", help="the target of store-sketches")
+    add_sink(estimate)
+
 
 def run_report(spark: SparkSession, arguments: Namespace) -> None:
     """Run a job once on the tables of a data folder and deliver its result."""
@@ -63,13 +69,19 @@ def run_training(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def run_table(spark: SparkSession, arguments: Namespace) -> None:
-    """Deliver the current rows of a stored table."""
-    table = StoredTable(spark, arguments.path)
+    """Deliver the current rows of a stored table or a board."""
+    board = UpsertJob.name_at(spark, arguments.path)
+    table = UpsertJob.changes(spark, arguments.path) if board else StoredTable(spark, arguments.path)
     if arguments.unused:
         for path in table.unused_paths():
             print(path)
     else:
-        deliver(table.read(), arguments.to)
+        deliver(STREAMS[board][0].result(spark, arguments.path) if board else table.read(), arguments.to)
+
+
+def run_estimate(spark: SparkSession, arguments: Namespace) -> None:
+    """Estimate the distinct flights by city and day, by city, by day and in all, from stored sketches."""
+    deliver(estimate_flights(StoredTable(spark, arguments.path).read()), arguments.to)
 
 
 def _instant(text: str) -> datetime:

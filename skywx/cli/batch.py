@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from skywx.catalog import summary
 from skywx.cli.arguments import Commands, add_command, add_tables, open_tables
+from skywx.plans.airfield.landings import log_landings
 from skywx.plans.archive.positions import append_reports
 from skywx.plans.archive.repair import repair, store_enriched
 from skywx.plans.archive.revisions import record_arrivals
@@ -18,7 +19,9 @@ from skywx.plans.delivery.export import export_envelopes
 from skywx.plans.delivery.publishing import publish_weather
 from skywx.plans.delivery.quarantine import quarantine_messages
 from skywx.plans.places.home_cities import deliver_cities
+from skywx.plans.tracks.repair import repair_tracks
 from skywx.plans.traffic.sketches import store_sketches
+from skywx.sources.sinks import deliver
 
 # The option that sets each parameter of a job.
 _OPTIONS = {
@@ -32,15 +35,18 @@ _OPTIONS = {
 
 @dataclass(frozen=True)
 class _Job:
-    """A function that takes the named input tables and then the named parameters."""
+    """A function that takes the named input tables and then the named parameters, and may return its changes."""
 
     function: Callable
     tables: tuple[str, ...]
     parameters: tuple[str, ...] = ("target",)
+    lists_changes: bool = False
 
     def run(self, spark: SparkSession, arguments: Namespace) -> None:
         parameters = {name: getattr(arguments, name) for name in self.parameters}
-        self.function(*open_tables(spark, arguments, self.tables), **parameters)
+        outcome = self.function(*open_tables(spark, arguments, self.tables), **parameters)
+        if self.lists_changes:
+            deliver(outcome, arguments.changes, append=True)
 
 
 _JOBS = {
@@ -56,7 +62,9 @@ _JOBS = {
     "append-positions": _Job(append_reports, ("aircraft_positions", "flight_messages")),
     "record-revisions": _Job(record_arrivals, ("weather_readings",)),
     "store-enriched": _Job(store_enriched, ("aircraft_positions", "weather_readings")),
-    "repair": _Job(repair, ("weather_readings",)),
+    "repair": _Job(repair, ("weather_readings",), lists_changes=True),
+    "repair-tracks": _Job(repair_tracks, ("aircraft_positions",)),
+    "log-landings": _Job(log_landings, ("radar_points", "runways", "airport_winds")),
     "store-sketches": _Job(store_sketches, ("aircraft_positions",)),
 }
 
@@ -69,3 +77,5 @@ def add_commands(commands: Commands) -> None:
         for parameter in job.parameters:
             option, settings = _OPTIONS[parameter]
             parser.add_argument(option, dest=parameter, **settings)
+        if job.lists_changes:
+            parser.add_argument("--changes", default="console", metavar="SINK", help="where the changes are listed")

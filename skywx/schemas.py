@@ -54,4 +54,12 @@ TABLES = {
     ),
     "airports": "airport_id BIGINT, ciudad STRING, lat DOUBLE, lon DOUBLE",
     "poll_cities": "ciudad STRING, latitud STRING, longitud STRING",
+    "runways": "runway_id BIGINT, airport_id BIGINT, heading_deg DOUBLE",
+    "airport_winds": (
+        "wind_id BIGINT, airport_id BIGINT, wind_time TIMESTAMP, direction_deg DOUBLE, velocidad_viento DOUBLE"
+    ),
+    "radar_points": (
+        "point_id BIGINT, airport_id BIGINT, track_id BIGINT, point_time TIMESTAMP, lat DOUBLE, lon DOUBLE, "
+        "height_ft DOUBLE"
+    ),
 }

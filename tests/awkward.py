@@ -39,7 +39,7 @@ _BROKEN = ("", " ", "null", "[]", "12", '"text"', *_CUT_OFF, "{}{}", "{},{}")
 
 
 def write_with_awkward_rows(source_dir: str, target_dir: str) -> None:
-    """Copy the input tables to another folder, each with awkward rows added and in random order."""
+    """Copy the input tables to another folder, in random order and most with awkward rows added."""
     makers = {
         "aircraft_positions": _positions,
         "weather_readings": _readings,
@@ -49,6 +49,7 @@ def write_with_awkward_rows(source_dir: str, target_dir: str) -> None:
         "aircraft_distances": _distances,
         "airports": _airports,
         "poll_cities": _poll_cities,
+        **dict.fromkeys(("runways", "airport_winds", "radar_points"), lambda chance: ()),
     }
     for name, make in makers.items():
         chance, given = Random(name), pq.read_table(table_path(source_dir, name))

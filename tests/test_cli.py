@@ -13,7 +13,10 @@ from skywx.catalog import reports
 from skywx.cli import build_parser
 from skywx.sources.stored import StoredTable
 from skywx.sources.tables import read_table, table_path
+from skywx.streaming.boards import WEATHER_BOARD
 from tests.comparison import tuples
+from tests.live import LiveRun
+from tests.samples import weather_message
 
 
 @pytest.fixture
@@ -42,12 +45,32 @@ def test_a_backfilled_day_can_be_read_out_of_its_table(spark, run, small_dir, tm
     assert tuples(spark.read.parquet(f"{tmp_path}/copy").select("flight_date").distinct()) == [(date(2025, 3, 28),)]
 
 
-@pytest.mark.parametrize("command", ["merge-weather", "append-positions", "record-revisions", "store-sketches"])
+@pytest.mark.parametrize("command", ["merge-weather", "append-positions", "record-revisions", "log-landings"])
 def test_upkeep_commands_fill_their_table(spark, run, small_dir, tmp_path, command):
     run(command, "--data", small_dir, "--to", tmp_path)
     assert not StoredTable(spark, str(tmp_path)).read().isEmpty()
 
 
+def test_a_repair_lists_what_it_changed(spark, run, small_dir, tmp_path):
+    run("store-enriched", "--data", small_dir, "--to", tmp_path / "table")
+    run("repair", "--data", small_dir, "--to", tmp_path / "table", "--changes", tmp_path / "changes")
+    assert spark.read.parquet(f"{tmp_path}/changes").where("new_reading_id IS NOT NULL").count() > 0
+
+
+def test_totals_come_from_stored_sketches(run, small_dir, tmp_path, capsys):
+    run("store-sketches", "--data", small_dir, "--to", tmp_path)
+    run("estimate-flights", tmp_path)
+    assert "flights_estimate" in capsys.readouterr().out
+
+
+def test_a_board_is_shown_with_its_changes_combined(spark, run, tmp_path):
+    board = LiveRun(spark, WEATHER_BOARD, tmp_path)
+    for second in (0, 900):
+        board.resume_with([weather_message(second)])
+    run("table", board.target, "--to", tmp_path / "copy")
+    assert tuples(spark.read.parquet(f"{tmp_path}/copy").select("message_id", "messages")) == [(2, 2)]
+
+
 def test_a_table_can_be_named_on_its_own(spark, run, small_dir, tmp_path):
     source = table_path(small_dir, "aircraft_distances")
     run("assign-cities", "--aircraft-distances", source, f"--to=json:{tmp_path}/out")
