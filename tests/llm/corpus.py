@@ -50,19 +50,3 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
     """Documents with these ids and texts, and further columns whose names clash."""
     return with_clashing_columns(frame(spark, rows, doc_id="int64", text="string"))
-
-
-def python_steps(spark: SparkSession, run) -> list[str]:
-    """The plans, among all that Spark executes during ``run``, that have a Python step."""
-    store = spark._jsparkSession.sharedState().statusStore()
-
-    def executions() -> dict[int, str]:
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        latest = store.executionsList().takeRight(40)
-        return {(one := latest.apply(n)).executionId(): one.physicalPlanDescription() for n in range(latest.size())}
-
-    before = max(executions(), default=-1)
-    run().write.format("noop").mode("append").save()
-    plans = [plan for number, plan in executions().items() if number > before]
-    assert plans
-    return [plan for plan in plans if any(step in plan for step in ("EvalPython", "InArrow", "InPandas", "RDD"))]

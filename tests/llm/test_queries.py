@@ -1,5 +1,6 @@
 """The queries and the pipeline as wholes."""
 
+import re
 import zlib
 
 import duckdb
@@ -13,8 +14,8 @@ from skywx.llm.documents import read_corpus_table
 from skywx.llm.statements import EXACT_DUPLICATES, URL_VERDICTS
 from skywx.sources.tables import table_path
 from skywx.sources.workspace import materialize
-from tests.comparison import assert_same_rows, assert_same_table, tuples
-from tests.llm.corpus import ODD_ROWS, documents, python_steps, with_clashing_columns
+from tests.comparison import assert_same_rows, assert_same_table, executed_plans, tuples
+from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns
 
 TABLES = ("documents", "labels", "benchmark", "pages")
 SCORES = "doc_id:bigint,held_out:boolean,score:double,predicted:int"
@@ -71,7 +72,10 @@ def test_query_matches_its_statement(spark, training_dir, query, statement):
     ],
 )
 def test_which_queries_stay_in_the_jvm(spark, small_dir, query, runs_python):
-    assert bool(python_steps(spark, lambda: query(spark, small_dir))) == runs_python
+    with executed_plans(spark) as plans:
+        query(spark, small_dir).collect()
+    assert bool(re.search("EvalPython|InArrow|InPandas|RDD", "".join(plans))) == runs_python
+    assert not re.findall("CartesianProduct|NestedLoopJoin", "".join(plans))
 
 
 @pytest.mark.parametrize(
