@@ -26,8 +26,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command in a session of its own. Ctrl-C and SIGTERM end it in good order."""
-    arguments = build_parser().parse_args(argv)
+    """Run one command."""
+    run_in_session(build_parser().parse_args(argv))
+
+
+def run_in_session(arguments: argparse.Namespace) -> None:
+    """Run a parsed command in a session of its own. Ctrl-C and SIGTERM end it in good order."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(skywx.__name__).setLevel(logging.INFO)
     with build_session() as spark:
