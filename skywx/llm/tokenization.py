@@ -1,14 +1,17 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import json
+import os
 from collections.abc import Iterator
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from skywx.llm.arrays import slices_by_size
@@ -17,11 +20,17 @@ from skywx.llm.documents import whole_text
 # Token ids are stored as little-endian unsigned 32-bit numbers, ready for ``np.frombuffer``.
 TOKEN_TYPE = np.dtype("<u4")
 _SLICE_BYTES = 4 * 2**20
-_CACHE_BYTES = 64 * 2**20
-_CACHE_ENTRY_BYTES = 120
+_CACHE_BYTES = 24 * 2**20
 _WORDS_PER_CALL = 4096
+
+_BREAKS, _STOPS = " \n", ",.;:!?"
+_LETTER, _BREAK, _STOP, _WIDE_SPACE = 1, 2, 3, 4
+_BYTE_KINDS = np.zeros(256, np.uint8)
+_BYTE_KINDS[list(ascii_letters.encode())] = _LETTER
+_BYTE_KINDS[list(_BREAKS.encode())] = _BREAK
+_BYTE_KINDS[list(_STOPS.encode())] = _STOP
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
-_WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
+_BYTE_KINDS[[0x80, 0x81, 0x9A, 0xC2]] = _WIDE_SPACE
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int) -> DataFrame:
@@ -32,22 +41,25 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_i
     ignored. The tokenizer file is read where the job starts and travels with the tasks.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    by_word = _starts_a_token_at_each_space(json.loads(definition))
+    by_word = _treats_words_alone(json.loads(definition))
 
-    @F.arrow_udf("binary")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = CachingEncoder(Tokenizer.from_str(definition), by_word)
-        for texts in batches:
-            yield pa.concat_arrays([encoder.encode(texts[part]) for part in slices_by_size(texts, _SLICE_BYTES)])
+        for batch in batches:
+            for run in slices_by_size(batch["text"], _SLICE_BYTES):
+                yield batch[run].select(["doc_id"]).append_column("ids", encoder.encode(batch["text"][run]))
 
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    encoded = texts.mapInArrow(encode, StructType([texts.schema["doc_id"]]).add("ids", "binary"))
     size, piece = TOKEN_TYPE.itemsize, F.col("piece")
-    ids = F.concat(encode(whole_text()), F.lit(np.array([end_id], TOKEN_TYPE).tobytes()))
+    ids = F.concat("ids", F.lit(np.array([end_id], TOKEN_TYPE).tobytes()))
     last = (F.length("ids") / size).cast("long") - 1
     first_length = last % max_tokens + 1
     start = F.greatest(first_length + (piece - 1) * max_tokens, F.lit(0))
     length = F.when(piece == 0, first_length).otherwise(max_tokens)
     numbers = F.sequence(F.lit(0), (last / max_tokens).cast("int"))
-    pieces = docs.select("doc_id", ids.alias("ids")).withColumn("piece", F.explode(numbers))
+    pieces = encoded.withColumn("ids", ids).withColumn("piece", F.explode(numbers))
     token_ids = F.substring("ids", (start * size + 1).cast("int"), (length * size).cast("int"))
     return pieces.select("doc_id", "piece", start.alias("start"), length.alias("length"), token_ids.alias("token_ids"))
 
@@ -60,51 +72,64 @@ class CachingEncoder:
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._by_word = by_word
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._forget()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as bytes."""
-        words, bounds = _split_before_spaces(texts) if self._by_word else (texts, np.arange(len(texts) + 1))
-        coded = pc.dictionary_encode(words.cast(pa.binary()))
-        ids = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist()).take(coded.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids), b"")
-
-    def _look_up(self, words: list[bytes]) -> pa.Array:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [word for word in words if word not in self._known]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            some = new[first : first + _WORDS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast([word.decode() for word in some], add_special_tokens=False)
-            for word, encoding in zip(some, encodings):
-                self._known[word] = ids = np.array(encoding.ids, TOKEN_TYPE).tobytes()
-                self._known_bytes += len(word) + len(ids) + _CACHE_ENTRY_BYTES
-        return pa.array([self._known[word] for word in words], pa.binary())
-
-
-def _starts_a_token_at_each_space(definition: dict) -> bool:
-    """Whether the tokenizer, like plain byte-level BPE, treats the text on either side of a word's end alone."""
+        words, bounds = _split_into_words(texts) if self._by_word else (texts, np.arange(len(texts) + 1))
+        places = self._learn(words.cast(pa.string()))
+        ids = self._ids.take(places)
+        offsets = pa.py_buffer(ids.offsets.to_numpy()[bounds] * TOKEN_TYPE.itemsize)
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, offsets, pa.py_buffer(ids.values.to_numpy())])
+
+    def _learn(self, words: pa.Array) -> pa.Array:
+        """Tokenize the words that are new, and return every word's place among the known ones."""
+        if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            self._forget()
+        known = len(self._words)
+        coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
+        self._words, parts = coded.dictionary, [self._ids]
+        for first in range(known, len(self._words), _WORDS_PER_CALL):
+            new = self._words[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            parts.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
+        self._ids = pa.concat_arrays(parts)
+        return coded.indices[known:]
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+
+
+def _treats_words_alone(definition: dict) -> bool:
+    """Whether the tokenizer is plain byte-level BPE, none of whose tokens reaches over the end of a word."""
     splitter = definition.get("pre_tokenizer") or {}
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(" " in token["content"] or token["rstrip"] for token in definition.get("added_tokens", []))
+        and not any(
+            set(token["content"]) & set(_BREAKS + _STOPS) or token["lstrip"] or token["rstrip"] or token["single_word"]
+            for token in definition.get("added_tokens", [])
+        )
     )
 
 
-def _split_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space that surely follows something other than white space; also give each text's bounds."""
-    texts = texts.cast(pa.binary())
+def _split_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut the texts only where byte-level BPE is sure to cut too, and give each text's bounds among the parts.
+
+    That is before the first of some white space, between a letter and a stop, and between a lone newline and a letter.
+    """
+    texts = texts.cast(pa.string())
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
+    kinds = _BYTE_KINDS[data]
+    earlier, before, after = kinds[:-2], kinds[1:-1], kinds[2:]
+    opens_break = (after == _BREAK) & (data[1:-1] > ord(" ")) & (earlier != _WIDE_SPACE)
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[2:-1] = (data[2:] == 0x20) & (data[1:-1] > 0x20)
-    for byte in _WIDE_SPACE_BYTES:
-        cuts[2:-1] &= data[:-2] != byte
+    cuts[2:-1] = opens_break | ((before == _LETTER) & (after == _STOP))
+    cuts[3:-1] |= opens_break[:-1] & (data[2:-1] == ord("\n")) & (after[1:] == _LETTER)
     cuts[offsets - offsets[0]] = True
     edges = np.flatnonzero(cuts).astype(np.int32)
-    words = pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
+    words = pa.Array.from_buffers(pa.string(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
     return words, np.searchsorted(edges, offsets - offsets[0])
