@@ -12,14 +12,12 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skywx.llm.bit_filter import likely_partnered
 from skywx.llm.documents import document_key, whole_text, without_documents
 from skywx.llm.templates import is_slot, with_template
 from skywx.operators.keyed_joins import join_summary
 from skywx.sources.workspace import materialize
 
-# The filter that goes to every executor has at most this many 64-bit words, however large the benchmark is.
-_FILTER_WORDS = 2**21
-
 
 @dataclass(frozen=True)
 class LeakRule:
@@ -44,7 +42,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     index = materialize(_item_windows(benchmark, rule))
     widths = sorted(index.agg(F.collect_set("width")).first()[0]) or [rule.window_words]
     windows = _windows(with_template(docs.select(document_key(), whole_text().alias("text"))), widths)
-    hits = _likely_in(windows, index).select("document", "key", "start", _slots().alias("slots")).join(index, "key")
+    likely = likely_partnered(windows, index, F.col("key"))
+    hits = _cut_to_window(likely).drop("width").join(index, "key").withColumn("slots", _slots())
 
     passages = _passages(hits).where(F.col("consistency") >= rule.min_consistency)
     leaks = passages.groupBy("document", "item", "item_words").agg(
@@ -98,10 +97,9 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     widths = list(range(min(rule.min_item_words, rule.window_words), rule.window_words + 1))
     words = F.size("words")
     windows = _windows(with_template(readings).where(words >= rule.min_item_words), widths)
-    longest = windows.where(F.col("width") == F.least(words, F.lit(rule.window_words)))
-    return longest.select(
-        "item", "key", "width", words.alias("item_words"), F.col("start").alias("item_start"), _slots().alias("given")
-    ).distinct()
+    longest = windows.where(F.col("width") == F.least(words, F.lit(rule.window_words))).withColumn("item_words", words)
+    place, given = F.col("start").alias("item_start"), _slots().alias("given")
+    return _cut_to_window(longest).select("item", "key", "width", "item_words", place, given).distinct()
 
 
 def _windows(texts: DataFrame, widths: list[int]) -> DataFrame:
@@ -123,23 +121,14 @@ def _windows(texts: DataFrame, widths: list[int]) -> DataFrame:
     return windows.where(start + F.col("width") <= F.size("template"))
 
 
-def _slots() -> Column:
-    """The values in a window's slots, in order."""
-    first, width = F.col("start") + 1, F.col("width")
-    values = F.zip_with(
-        F.slice("template", first, width),
-        F.slice("words", first, width),
-        lambda code, word: F.when(is_slot(code), F.lower(word)),
-    )
-    return F.array_compact(values)
+def _cut_to_window(windows: DataFrame) -> DataFrame:
+    """Slicing stays within Spark's generated code, so no window ever gets a copy of its whole text."""
+    return windows.withColumns({name: F.slice(name, F.col("start") + 1, "width") for name in ("words", "template")})
 
 
-def _likely_in(windows: DataFrame, index: DataFrame) -> DataFrame:
-    """Pass the windows through a bit filter of the index's keys, so that few others reach the join."""
-    cell = F.pmod(F.shiftright("key", 6), F.lit(_FILTER_WORDS))
-    bit = F.expr("shiftleft(1L, int(key & 63))")
-    cells = index.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits"))
-    return windows.join(F.broadcast(cells), (cell == F.col("cell")) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")
+def _slots() -> Column:
+    """The values in the slots of a template, in order."""
+    return F.array_compact(F.zip_with("template", "words", lambda code, word: F.when(is_slot(code), F.lower(word))))
 
 
 def _passages(hits: DataFrame) -> DataFrame:

@@ -36,6 +36,7 @@ CASES = {
     "twelve words": (" ".join(PLAIN.split()[5:17]), None),
     "interrupted": (" ".join([*PLAIN.split()[:9], "inserted words", *PLAIN.split()[9:18]]), (2, False)),
     "at the end of a long text": (f"{LONG_TEXT} {PLAIN}", (2, False)),
+    "thousands of times": (" ".join([PLAIN] * 5000), (2, False)),
     "a short item": ("so, which river flows through the old town?", (4, False)),
     "the same figures": (ITEMS[5][1], (5, False)),
     "other figures": (" ".join(map(str, range(50, 90))), None),
