@@ -19,14 +19,15 @@ _PLACE_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_seq
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``piece`` and a ``length`` of 1 to ``capacity``.
+    """Add ``sequence_id`` and ``offset`` to rows with a ``length`` of 1 to ``capacity``.
 
     Sequences are numbered from 0 and filled from offset 0 without gaps. The same rows get the same places however
     they are partitioned, and repeated rows each get their own. Other columns are carried along, replacing any with
     the two new names. No rows give no rows, and a length that is null or out of range is an error.
     """
     carried = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
-    rows = materialize(pieces.select(F.col("length").cast("long"), F.struct(*carried).alias("row")))
+    rows = pieces.select(F.col("length").cast("long"), F.struct(*carried).alias("row"))
+    rows = materialize(rows.withColumn("row_hash", F.xxhash64("row")))
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(rows.groupBy(valid_length).count().collect())
     if None in histogram:
@@ -60,10 +61,10 @@ def _ranked(rows: DataFrame, histogram: dict[int, int]) -> DataFrame:
     lane_counts = [(length, min(_MAX_LANES, count // LANE_PIECES + 1)) for length, count in histogram.items()]
     lanes = F.broadcast(_table(rows.sparkSession, ("length", "lanes"), lane_counts))
     lane = ["length", "lane"]
-    dealt = rows.join(lanes, "length").withColumn("lane", F.pmod(F.xxhash64("row"), F.col("lanes")))
+    dealt = rows.join(lanes, "length").withColumn("lane", F.pmod("row_hash", "lanes"))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     starts = dealt.groupBy(*lane).count().select(*lane, before.alias("lane_start"))
-    in_lane = F.row_number().over(Window.partitionBy(*lane).orderBy("row.doc_id", "row.piece", F.xxhash64("row")))
+    in_lane = F.row_number().over(Window.partitionBy(*lane).orderBy("row_hash"))
     return dealt.join(starts, lane).select("row", "length", (F.col("lane_start") + in_lane - 1).alias("rank"))
 
 

@@ -70,14 +70,15 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 1024 tokens."""
-    return sequence_layout(read_corpus_table(spark, data_dir, "documents"))
+    pieces = checksummed_pieces(read_corpus_table(spark, data_dir, "documents"))
+    return pack_pieces(pieces.drop("token_ids"), SEQUENCE_TOKENS)
 
 
-def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents, with a checksum in place of each piece's ids. The folder defaults to ``TOKENIZER_DIR``."""
+def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of documents with ``ids_crc32``. The tokenizer's folder defaults to ``TOKENIZER_DIR``."""
     tokenizer_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = cut_into_pieces(docs, tokenizer_path, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

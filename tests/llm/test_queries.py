@@ -119,7 +119,7 @@ def test_each_stage_removes_its_planted_document_and_the_rest_is_packed(spark, t
     assert_same_rows(pieces.where("piece = 0").select("doc_id"), tuples(docs.select("doc_id")))
 
 
-def test_the_checksum_covers_the_ids_and_the_end_token(spark):
-    (piece,) = queries.sequence_layout(documents(spark, [(1, "Hello world")])).collect()
+def test_the_checksum_covers_the_ids_and_the_end_token(spark, small_dir):
+    (piece,) = corpus_pipeline.pack(spark, documents(spark, [(1, "Hello world")]), small_dir).collect()
     ids = b"".join(number.to_bytes(4, "little") for number in (15496, 995, 2))
-    assert tuple(piece) == (1, 0, 0, 3, zlib.crc32(ids), 0, 0)
+    assert tuple(piece) == (1, 0, 0, 3, zlib.crc32(ids), 0, 0, ids)
