@@ -10,8 +10,9 @@ from skywx.llm.decontamination import drop_contaminated
 from skywx.llm.documents import read_corpus_table
 from skywx.llm.exact_dedup import drop_exact_duplicates
 from skywx.llm.near_dedup import drop_near_duplicates
+from skywx.llm.packing import pack_pieces
 from skywx.llm.quality import train_quality
-from skywx.llm.queries import MIN_QUALITY, sequence_layout, training_labels
+from skywx.llm.queries import MIN_QUALITY, SEQUENCE_TOKENS, checksummed_pieces, training_labels
 from skywx.sources.workspace import materialize
 
 
@@ -37,8 +38,9 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row its place in a sequence of 1024 tokens. A null text is its end token alone."""
-    return sequence_layout(docs)
+    """Give the ``token_ids`` of each piece of each row a place in a sequence. A null text is its end token alone."""
+    packed = pack_pieces(checksummed_pieces(docs), SEQUENCE_TOKENS)
+    return packed.select(*packed.drop("token_ids").columns, "token_ids")
 
 
 STAGES = [
