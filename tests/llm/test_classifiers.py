@@ -1,5 +1,7 @@
 """The toxicity and quality classifiers: their solvers, their sample and their accuracy on unseen text."""
 
+import os
+
 import numpy as np
 import pytest
 
@@ -84,7 +86,8 @@ def test_junk_is_recognised_among_unseen_words(spark):
     docs = documents(spark, [(n, spoil[n % 8](ordinary(n))) for n in range(400)])
     classifier = train_quality(docs, labels_of(spark, [(n, int(n % 8 > 1)) for n in range(400)]))
     unseen = documents(spark, [*ODD_ROWS, *[(n, spoil[n](LONG_TEXT)) for n in range(3)]])
-    assert {doc_id for doc_id, score in tuples(unseen.select("doc_id", classifier.probability())) if score < 0.3} == {0, 1}
+    scores = tuples(unseen.select("doc_id", classifier.probability()))
+    assert {doc_id for doc_id, score in scores if score < 0.3} == {0, 1}
 
 
 @pytest.mark.parametrize("train", [train_toxicity, train_quality])
@@ -98,9 +101,11 @@ def test_labels_of_one_class_or_none_give_one_score_to_all(spark, train):
     assert score > 0.5 and scores([]) == {0.5}
 
 
-@pytest.mark.parametrize(("query", "label", "least"), [(toxicity_scores, "toxic", 0.9), (quality_scores, "quality", 0.97)])
-def test_balanced_accuracy_on_held_out_labels(spark, training_dir, query, label, least):
-    data_dir = training_dir.replace("sf0.01", "sf0.1")
+@pytest.mark.parametrize(
+    ("query", "label", "least"), [(toxicity_scores, "toxic", 0.9), (quality_scores, "quality", 0.97)]
+)
+def test_balanced_accuracy_on_held_out_labels(spark, query, label, least):
+    data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     rows = query(spark, data_dir).where("held_out").join(labels, "doc_id").collect()
     recalls = [np.mean([row.predicted == truth for row in rows if row[label] == truth]) for truth in (0, 1)]

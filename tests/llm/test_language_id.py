@@ -79,7 +79,8 @@ def test_known_languages_are_accepted_and_an_unknown_one_is_rejected(spark, iden
 
 
 def test_the_whole_text_decides_and_odd_rows_are_answered(spark, identifier):
-    rows = [*ODD_ROWS, (1, "12 + 3 = 15 🙂"), (2, f"{prose(1, 2000, LETTERS['aa'])} {prose(2, 200_000, LETTERS['bb'])}")]
+    mixed = f"{prose(1, 2000, LETTERS['aa'])} {prose(2, 200_000, LETTERS['bb'])}"
+    rows = [*ODD_ROWS, (1, "12 + 3 = 15 🙂"), (2, mixed)]
     found = identifier.identify(documents(spark, rows)).collect()
     assert len(found) == len(rows) and all(0 <= row.score <= 1 for row in found)
     assert Counter(row.doc_id for row in found if row.lang_pred == "und") == Counter([1, 9001, 9002, 9003, None])

@@ -47,8 +47,8 @@ def bins_of(patterns):
 def fewest_bins(sizes, loads=()):
     if not sizes:
         return len(loads)
-    opened = [*loads, 0]
-    choices = [[*opened[:n], load + sizes[0], *opened[n + 1 :]] for n, load in enumerate(opened) if load + sizes[0] <= 20]
+    opened, size = [*loads, 0], sizes[0]
+    choices = [[*opened[:n], load + size, *opened[n + 1 :]] for n, load in enumerate(opened) if load + size <= 20]
     return min(fewest_bins(sizes[1:], tuple(sorted(filter(None, choice)))) for choice in choices)
 
 

@@ -22,7 +22,9 @@ SCORES = "doc_id:bigint,held_out:boolean,score:double,predicted:int"
 LEADING_COLUMNS = {
     queries.benchmark_contamination: "doc_id:bigint,contaminated:boolean",
     queries.document_languages: "doc_id:bigint,held_out:boolean,lang_pred:string,score:double",
-    queries.secret_findings: "doc_id:bigint,n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string,spans:string",
+    queries.secret_findings: (
+        "doc_id:bigint,n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string,spans:string"
+    ),
     queries.packed_sequences: "doc_id:bigint,piece:int,start:bigint,length:bigint,ids_crc32:bigint,sequence_id:bigint",
     queries.url_verdicts: "page_id:bigint,host:string,path:string,rule:string,verdict:string",
     queries.document_licenses: "doc_id:bigint,license:string,category:string",
@@ -91,14 +93,15 @@ def test_held_out_labels_have_no_effect(spark, small_dir, tmp_path, query, table
         rows = read_corpus_table(spark, small_dir, name)
         if name == table:
             wrong = F.lit("xx") if column == "lang" else 1 - F.col(column)
-            rows = rows.withColumn(column, F.when(F.expr(f"crc32(string(doc_id)) {held_out}"), wrong).otherwise(rows[column]))
+            is_held_out = F.expr(f"crc32(string(doc_id)) {held_out}")
+            rows = rows.withColumn(column, F.when(is_held_out, wrong).otherwise(rows[column]))
         rows.write.parquet(table_path(str(tmp_path), name))
     assert_same_rows(query(spark, str(tmp_path)), tuples(query(spark, small_dir)))
 
 
 def test_each_stage_removes_its_planted_document_and_the_rest_is_packed(spark, training_dir):
-    given = read_corpus_table(spark, training_dir, "documents")
-    good = given.join(read_corpus_table(spark, training_dir, "labels"), "doc_id").where("quality = 1 AND n_chars > 2000")
+    given, labels = (read_corpus_table(spark, training_dir, name) for name in ("documents", "labels"))
+    good = given.join(labels, "doc_id").where("quality = 1 AND n_chars > 2000")
     one, other = (" ".join(row.text.split()[::-1]) for row in good.sort("doc_id").take(2))
     item = read_corpus_table(spark, training_dir, "benchmark").first().text
     # Junk, copies and a leak, made up for the test from two clean texts.
