@@ -14,7 +14,8 @@ attempts AS (
            row_number() OVER (PARTITION BY a.airport_id, a.track_id ORDER BY a.place)::INT AS attempt,
            (
                SELECT min(g.point_time) FROM points g
-               WHERE g.airport_id = a.airport_id AND g.track_id = a.track_id AND g.place > a.last_place AND g.height_ft = 0
+               WHERE g.airport_id = a.airport_id AND g.track_id = a.track_id
+                   AND g.place > a.last_place AND g.height_ft = 0
            ) AS landed_at
     FROM lowest a JOIN airports b ON a.airport_id = b.airport_id
     WHERE first_place > 1 AND last_place < track_points AND height_ft <= 500 AND $km <= 5

@@ -29,7 +29,8 @@ def test_every_search_tells_apart_airports_that_are_centimetres_apart(spark):
     places = [(41.0, 2.0), (41.000004, 2.0), (41.0000001, 2.0), (41.000004, 2.0)]
     for way in ({}, {"max_broadcast_sites": 0}, {"max_km": 5}):
         found = with_nearest(points_at(spark, places), sites_at(spark, places), **way)
-        assert_same_rows(found.selectExpr("position_id", "nearest[0].site.airport_id"), [(1, 1), (2, 4), (3, 3), (4, 4)])
+        chosen = found.selectExpr("position_id", "nearest[0].site.airport_id")
+        assert_same_rows(chosen, [(1, 1), (2, 4), (3, 3), (4, 4)])
 
 
 def test_a_pack_of_points_meets_only_the_sites_around_it(spark):

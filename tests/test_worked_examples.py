@@ -109,7 +109,8 @@ def test_a_route_counts_the_legs_that_are_low_at_two_different_airports(spark):
         return [position(start, name, 40.0, alt_baro=None), position(start + seconds, name, end_lat, alt_baro=end_ft)]
 
     counted = leg("A", 0, 100) + leg("A", 701, 200) + leg("B", 0, 301) + leg("C", 0, 600, 41 + 4.9 / DEGREE_KM)
-    others = leg("D", 0, 601) + leg("E", 0, 9, 41 + 5.1 / DEGREE_KM) + leg("F", 0, 9, end_ft=2000.0) + leg("G", 0, 9, 40)
+    others = leg("D", 0, 601) + leg("E", 0, 9, 41 + 5.1 / DEGREE_KM) + leg("F", 0, 9, end_ft=2000.0)
+    others += leg("G", 0, 9, end_lat=40.0)
     airports = table(spark, "airports", [{"ciudad": "X", "lat": lat, "lon": 2.0} for lat in (40.0, 41.0, 41.0)])
     routes = count_routes(table(spark, "aircraft_positions", counted + others), airports)
     assert_same_rows(routes, [(1, 3, 4, 3, 100, 250.5)])
@@ -151,7 +152,11 @@ def test_a_go_around_is_a_deep_dip_near_the_airport_inside_a_track(spark):
     wind = winds(spark, (-3590, 10.0, 5.0), (60, 20.0, 6.0), (60, None, 7.0))
     assert_same_rows(
         find_go_arounds(table(spark, "radar_points", points), airports, wind).drop("airport_id"),
-        [(1, 1, at(10), 500.0, 50, 10.0, 5.0), (1, 2, at(60), 0.0, 30, None, 7.0), (2, 1, at(20), 100.0, None, None, None)],
+        [
+            (1, 1, at(10), 500.0, 50, 10.0, 5.0),
+            (1, 2, at(60), 0.0, 30, None, 7.0),
+            (2, 1, at(20), 100.0, None, None, None),
+        ],
     )
 
 
