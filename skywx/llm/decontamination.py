@@ -33,8 +33,9 @@ class LeakRule:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """One row for each ``document`` key and ``item_id`` of an item that the document holds.
+    """One row for each ``document`` key and item that the document holds.
 
+    Items with the same text are one, with the smallest ``item_id`` and the number of their ids as ``n_items``.
     ``matched_words`` counts the item's words that were found and ``coverage`` is their share. ``first_word`` and
     ``end_word`` enclose them in the document, and ``reparameterised`` says that a slot has another value there.
     Punctuation and spacing do not matter, nor does writing a passage all in upper or all in lower case.
@@ -55,6 +56,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     return leaks.where(F.col("matched_words") >= F.least("item_words", F.lit(rule.min_matched_words))).select(
         "document",
         "item.item_id",
+        "item.n_items",
         "matched_words",
         (F.col("matched_words") / F.col("item_words")).alias("coverage"),
         "first_word",
@@ -74,7 +76,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = L
     details = ["item_id", "matched_words", "coverage", "first_word", "end_word", "reparameterised"]
     ranked = F.struct((-F.col("coverage")).alias("gaps"), (-F.col("matched_words")).alias("brevity"), *details)
     leaks = find_leaks(docs, benchmark, rule).groupBy("document")
-    worst = leaks.agg(F.count("*").alias("n_items"), F.min(ranked).alias("leak"))
+    worst = leaks.agg(F.sum("n_items").alias("n_items"), F.min(ranked).alias("leak"))
     return join_summary(docs.select(document_key()), worst, ["document"], "left").select(
         "document.doc_id",
         F.col("n_items").isNotNull().alias("contaminated"),
@@ -90,9 +92,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Le
 
 def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     """The windows of every item, read both as written and as if its names had lost their capitals."""
-    readings = benchmark.select(
-        F.struct("item_id", F.xxhash64(whole_text()).alias("text_hash")).alias("item"),
-        F.explode(F.array(whole_text(), F.lower(whole_text()))).alias("text"),
+    texts = benchmark.select("item_id", whole_text().alias("text")).distinct().groupBy("text")
+    readings = texts.agg(F.min("item_id").alias("item_id"), F.count("*").alias("n_items")).select(
+        F.struct("item_id", "n_items", F.xxhash64("text").alias("text_hash")).alias("item"),
+        F.explode(F.array("text", F.lower("text"))).alias("text"),
     )
     widths = list(range(min(rule.min_item_words, rule.window_words), rule.window_words + 1))
     words = F.size("words")
