@@ -27,6 +27,8 @@ def spanning_links(members: DataFrame, payloads: DataFrame, comparer: Comparer,
     ``members`` has ``group``, ``node`` and ``weight``; a node may be in many groups. ``payloads`` has each ``node``
     once, with the binary ``payload`` that ``comparer`` reads. A block weighs ``block_weight`` at most, on average.
     """
+    # Members and payloads both grow with the corpus, so neither is ever worth broadcasting.
+    payloads = payloads.hint("merge")
     shared = materialize(join_summary(members.drop("weight"), _distinct_groups(members, block_weight), ["group"]))
     own_block = F.array(F.pmod(F.xxhash64("node"), F.col("blocks")))
     blocks = F.when(F.col("node") == F.col("pivot"), _all_below(F.col("blocks"))).otherwise(own_block)

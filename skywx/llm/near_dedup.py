@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from skywx.llm.bit_filter import likely_partnered
 from skywx.llm.components import star_components
 from skywx.llm.documents import document_key, one_row_each, whole_text
 from skywx.llm.linking import spanning_links
@@ -92,9 +93,10 @@ def _confirmed_links(
     members = nodes.join(neighbourhoods, "node").select(F.col("component").alias("group"), "node", weight, "first.*")
     members = materialize(members)
     texts = docs.select(document_key(), whole_text().cast("binary").alias("payload"))
+    fetched = likely_partnered(texts, members, F.xxhash64("document")).join(members.hint("merge"), "document")
     return spanning_links(
         members.select("group", "node", "weight"),
-        materialize(texts.join(members, "document").select("node", "payload").dropDuplicates(["node"])),
+        materialize(fetched.select("node", "payload").dropDuplicates(["node"])),
         partial(compare_texts, similarity=similarity),
         block_nodes * _NODE_BYTES,
     )
