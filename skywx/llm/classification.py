@@ -96,7 +96,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> D
     ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1, null included, and labels without a document
     are ignored. Of conflicting ones 1 holds, and repeated rows count once.
     """
-    usable = labels.select("doc_id", F.col("label").cast("int")).where(F.col("label").isin(0, 1))
+    usable = labels.select("doc_id", F.col("label").try_cast("int")).where(F.col("label").isin(0, 1))
     known = usable.groupBy("doc_id").agg(F.max("label").alias("label")).join(docs.select("doc_id").distinct(), "doc_id")
     draw = F.xxhash64("doc_id").alias("draw")
     drawn = F.broadcast(known.select("*", draw).orderBy("draw").limit(bound.rows))

@@ -2,8 +2,9 @@
 
 A group is dealt into blocks of bounded size. A task compares within a block, skips members that are connected
 already, and returns only a spanning forest. One member, the *pivot*, goes to every block, so a huge group of
-near copies is connected in that one linear pass. Only the members left unconnected to the pivot are then compared
-with the other blocks, two blocks per task. No member or candidate is ever dropped.
+near copies is connected in that one linear pass. Only the *strays*, which the pivot has not reached, are then
+compared with the other blocks, two blocks per task. Where they are many, as among pages that only share their
+boilerplate, a linear test first clears the members that cannot have a link. No possible link is ever dropped.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,13 +16,20 @@ from pyspark.sql import functions as F
 
 from skywx.llm.minhash import Comparison
 from skywx.operators.keyed_joins import join_summary
-from skywx.sources.workspace import materialize
+from skywx.sources.workspace import materialize, materialize_measured
 
 # From the payloads of some members: how to compare them.
 Comparer = Callable[[Sequence[bytes]], Comparison]
+# From a table of ``node``: those that are sure to be similar to none of the others.
+LonerFinder = Callable[[DataFrame], DataFrame]
 
+# Beyond this many blocks of strays in a group, looking for loners costs less than comparing them.
+_FEW_STRAY_BLOCKS = 8
 
-def spanning_links(members: DataFrame, payloads: DataFrame, comparer: Comparer, block_weight: int) -> DataFrame:
+
+def spanning_links(
+    members: DataFrame, payloads: DataFrame, comparer: Comparer, loners: LonerFinder, block_weight: int
+) -> DataFrame:
     """Links (``node``, ``partner``) that connect exactly what all the similar pairs within groups would.
 
     ``members`` has ``group``, ``node`` and ``weight``; a node may be in many groups. ``payloads`` has each ``node``
@@ -29,7 +37,8 @@ def spanning_links(members: DataFrame, payloads: DataFrame, comparer: Comparer,
     """
     # Members and payloads both grow with the corpus, so neither is ever worth broadcasting.
     payloads = payloads.hint("merge")
-    shared = materialize(join_summary(members.drop("weight"), _distinct_groups(members, block_weight), ["group"]))
+    members = members.withColumn("weight", F.least("weight", F.lit(block_weight)))
+    shared = materialize(join_summary(members, _distinct_groups(members, block_weight), ["group"]))
     own_block = F.array(F.pmod(F.xxhash64("node"), F.col("blocks")))
     blocks = F.when(F.col("node") == F.col("pivot"), _all_below(F.col("blocks"))).otherwise(own_block)
     dealt = shared.join(payloads, "node").withColumns({"root": F.col("node"), "asks": F.lit(True)})
@@ -37,10 +46,18 @@ def spanning_links(members: DataFrame, payloads: DataFrame, comparer: Comparer,
     forests = materialize(_connect(dealt.withColumn("block", F.explode(blocks)), keys, comparer))
 
     links = forests.select("node", F.col("new_root").alias("partner"))
-    divided = forests.where("blocks > 1 AND node != pivot").withColumn("root", F.col("new_root")).drop("new_root")
-    if divided.where("root != pivot").isEmpty():
+    divided = forests.where("blocks > 1 AND node != pivot")
+    divided = divided.select("group", "node", "weight", "pivot", F.col("new_root").alias("root"))
+    open_groups, found = materialize_measured(_open_groups(divided, block_weight), F.max("stray_blocks").alias("most"))
+    if found["most"] is None:
         return links
-    merged = _connect(_block_pairs(divided, payloads), ["group", "stray_block", "block"], comparer)
+    if found["most"] > _FEW_STRAY_BLOCKS:
+        crowd = divided.join(open_groups.where(F.col("stray_blocks") > _FEW_STRAY_BLOCKS), "group", "left_semi")
+        cleared = crowd.join(loners(crowd.select("node").distinct()), "node", "left_semi")
+        divided = materialize(divided.join(cleared, ["group", "node"], "left_anti"))
+        open_groups = materialize(_open_groups(divided, block_weight))
+    rows = materialize(divided.join(open_groups, "group").join(payloads, "node"))
+    merged = _connect(_block_pairs(rows), ["group", "stray_block", "block"], comparer)
     return links.union(merged.select("root", "new_root"))
 
 
@@ -53,19 +70,28 @@ def _distinct_groups(members: DataFrame, block_weight: int) -> DataFrame:
         F.ceil(F.sum("weight") / block_weight).alias("blocks"),
     )
     alike = groups.where("size > 1").groupBy("size", "pivot", "membership", "blocks")
-    return alike.agg(F.min("group").alias("group")).select("group", "pivot", F.least("blocks", "size").alias("blocks"))
+    return alike.agg(F.min("group").alias("group")).select("group", "pivot", "blocks")
+
+
+def _open_groups(divided: DataFrame, block_weight: int) -> DataFrame:
+    """For each group with strays, how many ``blocks`` its members need and how many ``stray_blocks`` those do."""
+    stray_weight = F.sum(F.when(F.col("root") != F.col("pivot"), F.col("weight")))
+    sizes = divided.groupBy("group").agg(
+        F.ceil(F.sum("weight") / block_weight).alias("blocks"),
+        F.ceil(stray_weight / block_weight).alias("stray_blocks"),
+    )
+    return sizes.where("stray_blocks > 0")
+
+
+def _block_pairs(rows: DataFrame) -> DataFrame:
+    """Copy rows so that each ``stray_block`` of a group, which ``asks``, meets each ``block`` of it."""
 
+    def copies(members: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
+        placed = members.withColumns({own: F.pmod(F.xxhash64("node"), F.col(f"{own}s")), "asks": F.lit(asks)})
+        return placed.withColumn(other, F.explode(_all_below(F.col(f"{other}s"))))
 
-def _block_pairs(divided: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Deal a group's strays, which its pivot has not reached, into blocks of their own, and pair those with all."""
-    is_stray = F.col("root") != F.col("pivot")
-    stray_blocks = F.ceil(F.max("blocks") * F.avg(is_stray.cast("int"))).alias("stray_blocks")
-    open_groups = divided.groupBy("group").agg(stray_blocks).where("stray_blocks > 0")
-    rows = materialize(join_summary(divided, open_groups, ["group"]).join(payloads, "node"))
-    asking = rows.where(is_stray).withColumn("stray_block", F.pmod(F.xxhash64("node"), F.col("stray_blocks")))
-    asking = asking.withColumn("block", F.explode(_all_below(F.col("blocks")))).withColumn("asks", F.lit(True))
-    asked = rows.withColumn("stray_block", F.explode(_all_below(F.col("stray_blocks"))))
-    return asking.unionByName(asked.withColumn("asks", F.lit(False)))
+    strays = copies(rows.where("root != pivot"), "stray_block", "block", asks=True)
+    return strays.unionByName(copies(rows, "block", "stray_block", asks=False))
 
 
 def _all_below(count: Column) -> Column:
@@ -73,13 +99,14 @@ def _all_below(count: Column) -> Column:
 
 
 def _connect(rows: DataFrame, keys: list[str], comparer: Comparer) -> DataFrame:
-    """Compare each row that ``asks`` with all rows of its keys, and give all their smallest connected ``root``."""
-    kept = [*keys, "node", "root"]
+    """Per key, compare the rows that ask with the others, or among themselves if all do, and add ``new_root``."""
+    kept = [*keys, "node", "weight", "root"]
 
     def connect(block: pa.Table) -> pa.Table:
         roots, similar = block["root"].to_numpy().copy(), comparer(block["payload"].to_pylist())
-        waiting = np.ones(len(roots), bool)
-        for one in np.flatnonzero(block["asks"].to_numpy()):
+        asks = block["asks"].to_numpy()
+        waiting = ~asks | asks.all()
+        for one in np.flatnonzero(asks):
             waiting[one] = False
             others = np.flatnonzero(waiting & (roots != roots[one]))
             if len(others) and len(linked := others[similar(one, others)]):
@@ -87,5 +114,5 @@ def _connect(rows: DataFrame, keys: list[str], comparer: Comparer) -> DataFrame:
                 roots[np.isin(roots, joined)] = joined.min()
         return block.select(kept).append_column("new_root", pa.array(roots))
 
-    schema = ", ".join(f"`{name}` long" for name in (*kept, "new_root"))
+    schema = rows.select(*kept, F.col("root").alias("new_root")).schema.toNullable()
     return rows.select(*kept, "asks", "payload").groupBy(*keys).applyInArrow(connect, schema)

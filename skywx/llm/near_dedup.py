@@ -10,6 +10,7 @@ Bands and signatures only decide what is compared, so no link is false.
 
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,8 +46,8 @@ def find_near_duplicates(
     sets = sketches.where("n_shingles > 0").groupBy("set_digest", "signature").agg(first)
     nodes = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
 
-    neighbourhoods = star_components(_candidate_links(nodes, similarity, block_nodes))
-    components = star_components(_confirmed_links(docs, nodes, neighbourhoods, similarity, block_nodes))
+    neighbourhoods = star_components(_candidate_links(docs, nodes, similarity, block_nodes))
+    components = star_components(_confirmed_links(docs, nodes.join(neighbourhoods, "node"), similarity, block_nodes))
 
     keeper = F.coalesce("keeper.document", "document")
     return join_summary(sketches.drop("signature"), _keepers(nodes, components), ["set_digest"], "left").select(
@@ -63,6 +64,20 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return one_row_each(docs, find_near_duplicates(docs, similarity).where("kept"))
 
 
+def find_loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Of texts as ``node`` and ``payload``, the nodes with too many shingles of their own to link with another."""
+
+    @F.arrow_udf("array<long>")
+    def shingles(payloads: pa.Array) -> pa.Array:
+        return pa.array([shingle_set(text.as_py(), similarity.shingle_words).view(np.int64) for text in payloads])
+
+    sets = texts.select("node", shingles("payload").alias("shingles")).withColumn("size", F.size("shingles"))
+    owners = sets.select("node", "size", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    own = owners.agg(F.count("*").alias("texts"), F.min("node").alias("node"), F.min("size").cast("long").alias("size"))
+    counts = own.where("texts = 1").groupBy("node", "size").count()
+    return counts.where(100 * F.col("count") > (100 - similarity.min_percent) * F.col("size")).select("node")
+
+
 def _sketch(similarity: Similarity) -> Column:
     family = hash_family(similarity.hashes)
 
@@ -74,7 +89,7 @@ def _sketch(similarity: Similarity) -> Column:
     return sketch(whole_text().cast("binary"))
 
 
-def _candidate_links(nodes: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
+def _candidate_links(docs: DataFrame, nodes: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
     rows = similarity.band_rows
     bands = nodes.withColumn("start", F.explode(F.lit(list(range(1, similarity.hashes - rows + 2, rows)))))
     bucket = F.xxhash64("start", F.substring("signature", F.col("start"), rows))
@@ -82,26 +97,32 @@ def _candidate_links(nodes: DataFrame, similarity: Similarity, block_nodes: int)
         bands.select(bucket.alias("group"), "node", F.lit(1).alias("weight")),
         nodes.select("node", F.col("signature").alias("payload")),
         partial(compare_signatures, min_agreement=similarity.min_agreement),
+        lambda crowd: find_loners(_texts_of(nodes.join(crowd, "node"), docs), similarity),
         block_nodes,
     )
 
 
-def _confirmed_links(
-    docs: DataFrame, nodes: DataFrame, neighbourhoods: DataFrame, similarity: Similarity, block_nodes: int
-) -> DataFrame:
+def _confirmed_links(docs: DataFrame, candidates: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
     weight = F.greatest("first.bytes", F.lit(_NODE_BYTES)).alias("weight")
-    members = nodes.join(neighbourhoods, "node").select(F.col("component").alias("group"), "node", weight, "first.*")
-    members = materialize(members)
-    texts = docs.select(document_key(), whole_text().cast("binary").alias("payload"))
-    fetched = likely_partnered(texts, members, F.xxhash64("document")).join(members.hint("merge"), "document")
+    members = materialize(candidates.select(F.col("component").alias("group"), "node", weight, "first"))
+    texts = _texts_of(members, docs)
     return spanning_links(
-        members.select("group", "node", "weight"),
-        materialize(fetched.select("node", "payload").dropDuplicates(["node"])),
+        members.drop("first"),
+        texts,
         partial(compare_texts, similarity=similarity),
+        lambda crowd: find_loners(texts.join(crowd, "node"), similarity),
         block_nodes * _NODE_BYTES,
     )
 
 
+def _texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each ``node`` with the text of its first document as ``payload``. Few other texts are moved."""
+    wanted = nodes.select("node", "first.document")
+    texts = docs.select(document_key(), whole_text().cast("binary").alias("payload"))
+    fetched = likely_partnered(texts, wanted, F.xxhash64("document")).join(wanted.hint("merge"), "document")
+    return materialize(fetched.select("node", "payload").dropDuplicates(["node"]))
+
+
 def _keepers(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """For each ``set_digest``, the first document of its whole component."""
     placed = nodes.select("node", "set_digest", "first").join(components, "node", "left")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from skywx.llm.components import star_components
 from skywx.llm.linking import spanning_links
-from skywx.llm.minhash import Similarity, hash_family, shingle_set, signature
-from skywx.llm.near_dedup import drop_near_duplicates, find_near_duplicates
+from skywx.llm.minhash import Similarity, compare_texts, hash_family, shingle_set, signature
+from skywx.llm.near_dedup import drop_near_duplicates, find_loners, find_near_duplicates
 from skywx.llm.queries import near_duplicates
 from tests.comparison import assert_same_rows, tuples
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, frame, prose
@@ -62,6 +62,8 @@ ROWS = [
     *[(199 - n, " ".join(CHAIN[6 * n : 6 * n + 100])) for n in range(40)],
     *[(200 + n, edited(prose(4, 120), 1 + n % 4, n)) for n in range(150)],
     *[(400 + n, prose(5, 30)) for n in range(50)],
+    # Pages that share their boilerplate, of which only some pairs share more.
+    *[(500 + n, f"{prose(6, 80)} {prose(10 + n % 180, 20)} page{n}") for n in range(200)],
 ]
 
 
@@ -98,11 +100,26 @@ def test_a_huge_group_of_copies_takes_few_comparisons_in_small_blocks(spark):
 
     nodes = spark.range(5000).select(F.col("id").alias("node"))
     members = nodes.withColumns({"group": F.lit(7).cast("long"), "weight": F.lit(1)})
-    links = spanning_links(members, nodes.withColumn("payload", F.lit(b"")), all_alike, 100)
+    links = spanning_links(members, nodes.withColumn("payload", F.lit(b"")), all_alike, None, 100)
     assert set(tuples(links)) == {(node, 0) for node in range(5000)}
     assert comparisons.value == 4999
 
 
+def test_pages_that_only_share_their_boilerplate_are_not_compared_across_blocks(spark):
+    similarity, compared = Similarity(3, 85), spark.sparkContext.accumulator(0)
+
+    def counted(texts):
+        compared.add(len(texts))
+        return compare_texts(texts, similarity)
+
+    pages = [(n, f"{prose(6, 80)} {prose(10 + n % 1990, 20)} page{n}".encode()) for n in range(2000)]
+    texts = frame(spark, pages, node="int64", payload="binary")
+    members = texts.select("node", F.lit(7).alias("group"), F.lit(1).alias("weight"))
+    links = spanning_links(members, texts, counted, lambda some: find_loners(texts.join(some, "node"), similarity), 50)
+    assert set(tuples(links.where("node != partner"))) == {(1990 + n, n) for n in range(10)}
+    assert compared.value < 1.1 * len(pages)
+
+
 def test_signatures_agree_as_often_as_sets_overlap():
     family, agreements = hash_family(256), []
     for seed in range(40):
