@@ -17,6 +17,7 @@ from skywx.sources.workspace import materialize, materialize_measured
 send_with_tasks(__name__)
 
 _STEPS_PER_WRITE = 5
+_POOL_LANES = 256
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -32,7 +33,12 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
         return rows.select(source.alias("source"), target.alias("target"), share.alias("share"))
 
     def follow(scores: DataFrame, links: DataFrame) -> DataFrame:
-        received = scores.join(links, node.eqNullSafe(F.col("source"))).groupBy(F.col("target").alias("node"))
+        # The pool links to every node, so its score is copied to several lanes that share out those links.
+        lanes = F.when(node.isNull(), F.sequence(F.lit(0), F.lit(_POOL_LANES - 1))).otherwise(F.array(F.lit(0)))
+        link_lane = F.when(F.col("source").isNull(), F.pmod(F.hash("target"), F.lit(_POOL_LANES))).otherwise(0)
+        matches = node.eqNullSafe(F.col("source")) & (F.col("lane") == link_lane)
+        sent = scores.withColumn("lane", F.explode(lanes)).join(links, matches)
+        received = sent.groupBy(F.col("target").alias("node"))
         return received.agg(F.sum(F.col("score") * F.col("share")).alias("score"))
 
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))

@@ -18,6 +18,8 @@ from skywx.sources.stored import StoredTable
 from skywx.streaming.journal import Journal
 
 LIVE_INTERVAL = "10 seconds"
+# Over how many lanes a join spreads each city; by default one per shuffle partition.
+LANES_SETTING = "spark.skywx.streamLanes"
 _WATCH_INTERVAL_S = 0.05
 # Changes to a board move up a tier, combined, once their tier holds this many writes. The top tier is one write.
 WRITES_PER_TIER = 7
@@ -193,8 +195,8 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 
 
 def _pinned_lanes(spark: SparkSession, checkpoint: str) -> int:
-    """One lane per shuffle partition. Stored state depends on that number, so the first start records it."""
+    """Stored state depends on the number of lanes, so the first start records it."""
     record = SharedPath(spark, checkpoint) / "lanes"
     if not record.exists():
-        record.create_text(spark.conf.get("spark.sql.shuffle.partitions"))
+        record.create_text(spark.conf.get(LANES_SETTING, spark.conf.get("spark.sql.shuffle.partitions")))
     return int(record.read_text())

@@ -51,6 +51,13 @@ def test_the_full_join_pairs_across_restarts_however_late_and_on_a_resized_clust
     assert run.rows("weather_time", "deltaT") == [(at(0), -1800), (at(0), 60), (at(900), -840), (at(900), -839)]
 
 
+def test_the_number_of_lanes_can_be_set_by_itself(spark, live):
+    run = live(FLIGHT_WEATHER)
+    with configured(spark, {jobs.LANES_SETTING: 5}):
+        run.resume_with([weather_message(0)])
+    assert run.state_rows() == 5 * 2
+
+
 def test_the_timely_join_waits_for_the_latest_timely_partner_and_then_forgets(live):
     run = live(FLIGHT_WEATHER_TIMELY)
     lines = [flight_line(0, aircraft(), arrival=60), flight_line(0, aircraft(), arrival=61), flight_line(3598)]
