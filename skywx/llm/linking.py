@@ -4,7 +4,8 @@ A group is dealt into blocks of bounded size. A task compares within a block, sk
 already, and returns only a spanning forest. One member, the *pivot*, goes to every block, so a huge group of
 near copies is connected in that one linear pass. Only the *strays*, which the pivot has not reached, are then
 compared with the other blocks, two blocks per task. Where they are many, as among pages that only share their
-boilerplate, a linear test first clears the members that cannot have a link. No possible link is ever dropped.
+boilerplate, a linear test first clears the members that cannot have a link, and the rest get another pivot.
+No possible link is ever dropped.
 """
 
 from collections.abc import Callable, Sequence
@@ -28,12 +29,13 @@ _FEW_STRAY_BLOCKS = 8
 
 
 def spanning_links(
-    members: DataFrame, payloads: DataFrame, comparer: Comparer, loners: LonerFinder, block_weight: int
+    members: DataFrame, payloads: DataFrame, comparer: Comparer, loners: LonerFinder, block_weight: int, pivots: int = 3
 ) -> DataFrame:
     """Links (``node``, ``partner``) that connect exactly what all the similar pairs within groups would.
 
     ``members`` has ``group``, ``node`` and ``weight``; a node may be in many groups. ``payloads`` has each ``node``
     once, with the binary ``payload`` that ``comparer`` reads. A block weighs ``block_weight`` at most, on average.
+    Up to ``pivots`` are tried before many strays are compared across blocks.
     """
     # Members and payloads both grow with the corpus, so neither is ever worth broadcasting.
     payloads = payloads.hint("merge")
@@ -51,11 +53,12 @@ def spanning_links(
     open_groups, found = materialize_measured(_open_groups(divided, block_weight), F.max("stray_blocks").alias("most"))
     if found["most"] is None:
         return links
-    if found["most"] > _FEW_STRAY_BLOCKS:
+    if found["most"] > _FEW_STRAY_BLOCKS and pivots > 1:
         crowd = divided.join(open_groups.where(F.col("stray_blocks") > _FEW_STRAY_BLOCKS), "group", "left_semi")
         cleared = crowd.join(loners(crowd.select("node").distinct()), "node", "left_semi")
-        divided = materialize(divided.join(cleared, ["group", "node"], "left_anti"))
-        open_groups = materialize(_open_groups(divided, block_weight))
+        rest = divided.join(open_groups, "group", "left_semi").join(cleared, ["group", "node"], "left_anti")
+        rest = materialize(rest.select("group", "node", "weight"))
+        return links.union(spanning_links(rest, payloads, comparer, loners, block_weight, pivots - 1))
     rows = materialize(divided.join(open_groups, "group").join(payloads, "node"))
     merged = _connect(_block_pairs(rows), ["group", "stray_block", "block"], comparer)
     return links.union(merged.select("root", "new_root"))

@@ -105,19 +105,27 @@ def test_a_huge_group_of_copies_takes_few_comparisons_in_small_blocks(spark):
     assert comparisons.value == 4999
 
 
-def test_pages_that_only_share_their_boilerplate_are_not_compared_across_blocks(spark):
-    similarity, compared = Similarity(3, 85), spark.sparkContext.accumulator(0)
+@pytest.mark.parametrize(
+    ("own_words", "pairs"),
+    [
+        (lambda n: prose(10 + n % 1990, 20), {(1990 + n, n) for n in range(10)}),
+        (lambda n: "" if n else prose(10, 20), {(n, 1) for n in range(2, 2000)}),
+    ],
+    ids=["pages that only share their boilerplate", "copies whose first pivot is an outsider"],
+)
+def test_a_crowd_is_not_compared_across_blocks(spark, own_words, pairs):
+    similarity, loaded = Similarity(3, 85), spark.sparkContext.accumulator(0)
 
     def counted(texts):
-        compared.add(len(texts))
+        loaded.add(len(texts))
         return compare_texts(texts, similarity)
 
-    pages = [(n, f"{prose(6, 80)} {prose(10 + n % 1990, 20)} page{n}".encode()) for n in range(2000)]
+    pages = [(n, f"{prose(6, 80)} {own_words(n)} page{n}".encode()) for n in range(2000)]
     texts = frame(spark, pages, node="int64", payload="binary")
     members = texts.select("node", F.lit(7).alias("group"), F.lit(1).alias("weight"))
     links = spanning_links(members, texts, counted, lambda some: find_loners(texts.join(some, "node"), similarity), 50)
-    assert set(tuples(links.where("node != partner"))) == {(1990 + n, n) for n in range(10)}
-    assert compared.value < 1.1 * len(pages)
+    assert smallest_reachable(range(2000), tuples(links)) == smallest_reachable(range(2000), pairs)
+    assert loaded.value < 2.1 * len(pages)
 
 
 def test_signatures_agree_as_often_as_sets_overlap():
