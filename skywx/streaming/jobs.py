@@ -137,11 +137,12 @@ class UpsertJob(StreamJob):
 
     def writer(self, streams: Sequence[DataFrame], target: str, checkpoint: str) -> DataStreamWriter:
         spark = streams[0].sparkSession
-        if self.changes(spark, target).version and not (SharedPath(spark, checkpoint) / "offsets").exists():
+        resumes, name = (SharedPath(spark, checkpoint) / "offsets").exists(), self.name_at(spark, target)
+        if name and self.changes(spark, target).version and not resumes:
             raise ValueError(f"{target} was filled under another checkpoint; keep or replace the two together")
-        if not self.name_at(spark, target):
-            if (SharedPath(spark, checkpoint) / "offsets").exists():
-                raise ValueError(f"{checkpoint} belongs to another board; keep or replace the two together")
+        if name != self.name and (name or resumes):
+            raise ValueError(f"{target} is not the board of {checkpoint}; keep or replace the two together")
+        if not name:
             (SharedPath(spark, target) / "_board").create_text(self.name)
         return super().writer(streams, target, checkpoint)
 
