@@ -29,5 +29,7 @@ def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def one_row_each(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each key in the ``document`` column of ``kept``."""
-    rows = docs.select(document_key(), F.struct("*").alias("row")).dropDuplicates(["document"])
+    # If the keys differed even in what may be null, the join would cast them and shuffle the texts a second time.
+    key = document_key().cast(kept.schema["document"].dataType).alias("document")
+    rows = docs.select(key, F.struct("*").alias("row")).dropDuplicates(["document"])
     return rows.join(kept.select("document"), "document", "left_semi").select("row.*")

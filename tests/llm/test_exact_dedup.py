@@ -6,8 +6,11 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
+from skywx.llm.documents import document_key, one_row_each
 from skywx.llm.exact_dedup import MAX_CHUNK_BYTES, content_chunks, drop_exact_duplicates, find_exact_duplicates
-from tests.comparison import assert_same_rows, tuples
+from skywx.session import configured
+from skywx.sources.workspace import materialize
+from tests.comparison import assert_same_rows, physical_plan, tuples
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose
 
 ROWS = [
@@ -59,3 +62,10 @@ def test_dropping_leaves_one_row_per_text_with_all_its_columns(spark):
     assert kept.dtypes == docs.dtypes
     expected = {row for row, answer in zip(ROWS, plainly(ROWS)) if answer[3]}
     assert_same_rows(kept.select("doc_id", "text"), expected)
+
+
+def test_keeping_one_row_each_shuffles_the_texts_once(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    kept = materialize(docs.select(document_key()))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert physical_plan(one_row_each(docs, kept)).count("Exchange") == 2
