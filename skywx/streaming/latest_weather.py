@@ -90,7 +90,7 @@ def _enrich_lane(key: tuple[str, int], batches: Iterable[pd.DataFrame], state: G
         in_force = max(weather["arrival"].searchsorted(state.getCurrentWatermarkMs() * 1000) - 1, 0)
         state.update(tuple(column[in_force:].tolist() for column in known))
 
-    for reports in waiting:
+    for reports in filter(len, waiting):
         # Reports that arrived before all weather get the index -1, which has no row and so gives nulls.
         best = weather.reindex(weather["arrival"].searchsorted(reports["arrival"]) - 1)
         yield pd.DataFrame(

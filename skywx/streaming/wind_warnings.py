@@ -75,4 +75,5 @@ def _follow_wind(key: tuple[str], batches: Iterable[pd.DataFrame], state: GroupS
     stands = np.append(warned, decisive["velocidad_viento"] >= HIGH_WIND_KMH)
     state.update((int(readings["second"].iloc[-1]), bool(stands[-1])))
     changes = decisive.assign(transition=np.where(stands[1:], "raised", "cleared"))[stands[1:] != stands[:-1]]
-    yield changes[["message_id", "ciudad", "second", "transition", "velocidad_viento"]]
+    if len(changes):
+        yield changes[["message_id", "ciudad", "second", "transition", "velocidad_viento"]]
