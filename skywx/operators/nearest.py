@@ -67,19 +67,20 @@ def with_nearest(
         lists = materialize(grid.list_by_cube(_contenders(_patches(points), sites, k)))
         searched = _search_lists(points, lists, _EDGES_KM[0], k)
 
-    def measured(site: Column) -> Column:
-        return F.struct(site.alias("site"), distance_km(point(), Point(site.lat, site.lon)).alias("distance_km"))
+    def km_to(site: Column) -> Column:
+        return distance_km(point(), Point(site.lat, site.lon))
 
-    def ranked(match: Column) -> Column:
-        return F.struct(F.rint(match.distance_km * STEPS_PER_KM).alias("steps"), match.alias("match"))
+    def remoteness(site: Column) -> Column:
+        return F.struct(F.rint(km_to(site) * STEPS_PER_KM).alias("steps"), site.alias("site"))
 
-    def at_rank(rank: int) -> Column:
-        match = F.get("_ranking", rank)["match"]
-        return match if max_km is None else F.when(match.distance_km <= max_km, match)
+    def match(rank: int) -> Column:
+        site = F.get("_ranked", rank)
+        is_found = site.isNotNull() if max_km is None else km_to(site) <= max_km
+        return F.when(is_found, F.struct(site.alias("site"), km_to(site).alias("distance_km")))
 
-    ranking = F.sort_array(F.transform(F.transform("_shortlist", measured), ranked))
-    nearest = F.array(*map(at_rank, range(k))).alias("nearest")
-    return with_computed_once(searched, _ranking=ranking).select(*points.columns, nearest)
+    in_order = F.sort_array(F.transform("_shortlist", remoteness))["site"]
+    ranked = searched.withColumn("_ranked", F.when(F.size("_shortlist") > 1, in_order).otherwise(F.col("_shortlist")))
+    return with_computed_once(ranked, nearest=F.array(*map(match, range(k)))).select(*points.columns, "nearest")
 
 
 def _collect_if_few(sites: DataFrame, max_sites: int) -> pa.Table | None:

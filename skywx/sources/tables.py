@@ -27,13 +27,13 @@ def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
     found = stored.read() if stored.version else spark.read.parquet(path)
     if missing := [column for column in schema.names if column not in {*found.columns, *_OPTIONAL_COLUMNS}]:
         raise ValueError(f"{path} cannot be read as {name}: it lacks {', '.join(missing)}")
-    rows = found.to(schema) if stored.version else spark.read.schema(schema).parquet(path)
-    return spread_for_parsing(rows, path) if name in _RAW_JSON_TABLES else rows
+    return found.to(schema) if stored.version else _read_files(spark, path, name)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the named table of a data folder."""
-    return read_table_at(spark, table_path(data_dir, name), name)
+    """Read the named table of a data folder. A lone file of that name is no job's output and is taken on trust."""
+    path = table_path(data_dir, name)
+    return _read_files(spark, path, name) if SharedPath(spark, path).is_file() else read_table_at(spark, path, name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -48,3 +48,8 @@ def spread_for_parsing(messages: DataFrame, path: str) -> DataFrame:
     if 2 * _JSON_BYTES_PER_TASK <= size < cores * _LEAST_SPLIT_BYTES:
         return messages.repartition(min(cores, size // _JSON_BYTES_PER_TASK), messages.columns[0])
     return messages
+
+
+def _read_files(spark: SparkSession, path: str, name: str) -> DataFrame:
+    rows = spark.read.schema(TABLES[name]).parquet(path)
+    return spread_for_parsing(rows, path) if name in _RAW_JSON_TABLES else rows
