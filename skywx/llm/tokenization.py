@@ -49,6 +49,9 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_i
         for batch in batches:
             for run in slices_by_size(batch["text"], _SLICE_BYTES):
                 yield batch[run].select(["doc_id"]).append_column("ids", encoder.encode(batch["text"][run]))
+        # Spark keeps this process for later tasks, which should find the cache's memory free again.
+        del encoder
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select("doc_id", whole_text().alias("text"))
     encoded = texts.mapInArrow(encode, StructType([texts.schema["doc_id"]]).add("ids", "binary"))
@@ -70,6 +73,9 @@ class CachingEncoder:
     def __init__(self, tokenizer: Tokenizer, by_word: bool):
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # A model's own cache outlives the model, so a worker would grow with every task that loads one.
+        if hasattr(tokenizer.model, "_resize_cache"):
+            tokenizer.model._resize_cache(0)
         self._tokenizer = tokenizer
         self._by_word = by_word
         self._forget()
