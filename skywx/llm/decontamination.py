@@ -3,11 +3,15 @@
 Items and documents are turned into *templates*, in which each such word is a typed placeholder, a *slot*. Windows of
 the templates are hash-joined. Windows that line up form a passage, and a passage counts only if its slots were
 filled consistently: what is one value in the item is one value in the document, and the other way round.
+
+The windows that a document shares with the benchmark are its *excerpt*. Each distinct excerpt is matched once, so a
+preamble that many documents and many items have in common never pairs all of those with each other.
 """
 
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +19,7 @@ from pyspark.sql import functions as F
 from skywx.llm.bit_filter import likely_partnered
 from skywx.llm.documents import document_key, whole_text, without_documents
 from skywx.llm.templates import is_slot, with_template
+from skywx.operators.columns import with_computed_once
 from skywx.operators.keyed_joins import join_summary
 from skywx.sources.workspace import materialize
 
@@ -32,29 +37,38 @@ class LeakRule:
     min_consistency: float = 0.8
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """One row for each ``document`` key and item that the document holds.
+class Leaks(NamedTuple):
+    """What documents hold of a benchmark, as two tables that join on ``excerpt``.
+
+    ``quotes`` has one row for each ``document`` key that shares a window with the benchmark, with the word at which its
+    excerpt begins, ``origin``. ``matches`` has one row for each excerpt and item that it holds. Items with the same
+    text are one, with the smallest ``item_id`` and the number of their ids as ``n_items``. ``matched_words`` counts the
+    item's words that were found and ``coverage`` is their share. ``first_word`` and ``end_word`` enclose them, counted
+    from the origin, and ``reparameterised`` says that a slot has another value there.
+    """
+
+    quotes: DataFrame
+    matches: DataFrame
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> Leaks:
+    """Every item that each document holds.
 
-    Items with the same text are one, with the smallest ``item_id`` and the number of their ids as ``n_items``.
-    ``matched_words`` counts the item's words that were found and ``coverage`` is their share. ``first_word`` and
-    ``end_word`` enclose them in the document, and ``reparameterised`` says that a slot has another value there.
     Punctuation and spacing do not matter, nor does writing a passage all in upper or all in lower case.
     """
     index = materialize(_item_windows(benchmark, rule))
-    widths = sorted(index.agg(F.collect_set("width")).first()[0]) or [rule.window_words]
-    windows = _windows(with_template(docs.select(document_key(), whole_text().alias("text"))), widths)
-    likely = likely_partnered(windows, index, F.col("key"))
-    hits = _cut_to_window(likely).drop("width").join(index, "key").withColumn("slots", _slots())
+    excerpts = materialize(_excerpts(docs, index))
+    hits = excerpts.select("excerpt", F.inline("windows")).distinct().join(index, "key")
 
     passages = _passages(hits).where(F.col("consistency") >= rule.min_consistency)
-    leaks = passages.groupBy("document", "item", "item_words").agg(
+    found = passages.groupBy("excerpt", "item", "item_words").agg(
         F.size(F.array_distinct(F.flatten(F.collect_set("covered")))).alias("matched_words"),
         F.min(F.col("shift") + F.array_min("covered")).alias("first_word"),
         F.max(F.col("shift") + F.array_max("covered") + 1).alias("end_word"),
         F.bool_or("changed").alias("reparameterised"),
     )
-    return leaks.where(F.col("matched_words") >= F.least("item_words", F.lit(rule.min_matched_words))).select(
-        "document",
+    matches = found.where(F.col("matched_words") >= F.least("item_words", F.lit(rule.min_matched_words))).select(
+        "excerpt",
         "item.item_id",
         "item.n_items",
         "matched_words",
@@ -63,31 +77,53 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
         "end_word",
         "reparameterised",
     )
+    return Leaks(excerpts.drop("windows"), matches)
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """For every row of ``docs``: ``doc_id``, ``contaminated``, ``n_items`` and the leak of its best-covered item.
+    """For every row of ``docs``: ``doc_id``, ``contaminated``, ``n_items`` and the match of its best-covered item.
 
     Of equally covered items the longer match is shown, then the smallest ``item_id``; a clean document has nulls
-    there. Null and empty texts match nothing, on either side, while ids may be null. Repeated documents are each
-    answered and repeated items count once. Other columns are ignored. Without items every document is clean, and no
-    documents give no rows.
+    there. Its words are counted from the start of the text. Null and empty texts match nothing, on either side, while
+    ids may be null. Repeated documents are each answered and repeated items count once. Other columns are ignored.
+    Without items every document is clean, and no documents give no rows.
     """
+    quotes, matches = find_leaks(docs, benchmark, rule)
     details = ["item_id", "matched_words", "coverage", "first_word", "end_word", "reparameterised"]
     ranked = F.struct((-F.col("coverage")).alias("gaps"), (-F.col("matched_words")).alias("brevity"), *details)
-    leaks = find_leaks(docs, benchmark, rule).groupBy("document")
-    worst = leaks.agg(F.sum("n_items").alias("n_items"), F.min(ranked).alias("leak"))
-    return join_summary(docs.select(document_key()), worst, ["document"], "left").select(
+    worst = matches.groupBy("excerpt").agg(F.sum("n_items").alias("n_items"), F.min(ranked).alias("leak"))
+    flagged = join_summary(quotes, worst, ["excerpt"]).select("document", "origin", "n_items", "leak.*")
+    flagged = flagged.withColumns({name: F.col("origin") + F.col(name) for name in ("first_word", "end_word")})
+    return join_summary(docs.select(document_key()), flagged, ["document"], "left").select(
         "document.doc_id",
         F.col("n_items").isNotNull().alias("contaminated"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),
-        *[f"leak.{name}" for name in details],
+        *details,
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows that ``flag_contamination`` finds clean, with all their columns."""
-    return without_documents(docs, materialize(find_leaks(docs, benchmark, rule).select("document").distinct()))
+    quotes, matches = find_leaks(docs, benchmark, rule)
+    flagged = join_summary(quotes, matches.select("excerpt").distinct(), ["excerpt"])
+    return without_documents(docs, materialize(flagged.select("document")))
+
+
+def _excerpts(docs: DataFrame, index: DataFrame) -> DataFrame:
+    """Per ``document``, the ``windows`` that the index has too, and their digest, ``excerpt``.
+
+    Starts are counted from the first of them, the ``origin``. A text has no more windows of a width than words.
+    """
+    widths = sorted(index.agg(F.collect_set("width")).first()[0]) or [1]
+    windows = _windows(with_template(docs.select(document_key(), whole_text().alias("text"))), widths)
+    likely = _cut_to_window(likely_partnered(windows, index, F.col("key")))
+    shared = join_summary(likely, index.select("key").distinct(), ["key"]).withColumn("slots", _slots())
+    listed = shared.groupBy("document").agg(
+        F.min("start").alias("origin"), F.sort_array(F.collect_set(F.struct("start", "key", "slots"))).alias("placed")
+    )
+    moved = F.transform("placed", lambda window: window.withField("start", window["start"] - F.col("origin")))
+    excerpts = with_computed_once(listed, windows=moved).drop("placed")
+    return excerpts.withColumn("excerpt", F.unhex(F.sha2(F.to_json("windows"), 256)))
 
 
 def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
@@ -138,7 +174,7 @@ def _passages(hits: DataFrame) -> DataFrame:
     """Merge the windows that place an item at the same spot; the item's length bounds each list."""
     shift = (F.col("start") - F.col("item_start")).alias("shift")
     places = F.sequence("item_start", F.col("item_start") + F.col("width") - 1)
-    passages = hits.groupBy("document", "item", "item_words", shift).agg(
+    passages = hits.groupBy("excerpt", "item", "item_words", shift).agg(
         F.array_distinct(F.flatten(F.collect_set(places))).alias("covered"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("given", "slots")))).alias("swaps"),
     )

@@ -2,7 +2,7 @@
 
 import pytest
 
-from skywx.llm.decontamination import drop_contaminated, flag_contamination
+from skywx.llm.decontamination import drop_contaminated, find_leaks, flag_contamination
 from skywx.llm.queries import benchmark_contamination
 from tests.comparison import assert_same_rows, tuples
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, frame, prose, with_clashing_columns
@@ -79,6 +79,19 @@ def test_dropping_keeps_the_clean_rows_as_they_are(spark, benchmark):
     assert_same_rows(clean.select("doc_id", "text"), ODD_ROWS)
 
 
+def test_a_preamble_of_many_documents_and_items_is_matched_once(spark):
+    preamble, many = prose(5, 15), 1000
+    texts = [f"{preamble} {prose(100 + n, 15)}" for n in range(many)]
+    items = frame(spark, enumerate(texts), item_id="int64", text="string")
+    pages = [(n, f"{prose(2000 + n, n % 9)} {preamble} {prose(4000 + n, 5, 'vwxyz')}") for n in range(many)]
+    docs = documents(spark, [*pages, (many, texts[77])])
+
+    quotes, matches = find_leaks(docs, items)
+    assert (quotes.count(), matches.count()) == (many + 1, 2 * many)
+    flagged = flag_contamination(docs, items).select("doc_id", "n_items", "item_id", "first_word", "end_word")
+    assert_same_rows(flagged, [*[(n, many, 0, n % 9, n % 9 + 15) for n in range(many)], (many, many, 77, 0, 30)])
+
+
 def test_without_items_everything_is_clean(spark, benchmark):
     assert drop_contaminated(documents(spark, [(1, ITEM)]), benchmark.limit(0)).count() == 1
 
