@@ -21,7 +21,9 @@ from skywx.llm.documents import whole_text
 TOKEN_TYPE = np.dtype("<u4")
 _SLICE_BYTES = 4 * 2**20
 _CACHE_BYTES = 24 * 2**20
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 1024
+# A word that has no white space but the space before it, and how a byte-level vocabulary spells that space.
+_PLAIN_WORD, _SPELLED_SPACE = r"^ [^\p{Z}\p{C}]+$", "Ġ"
 
 _BREAKS, _STOPS = " \n", ",.;:!?"
 _LETTER, _BREAK, _STOP, _WIDE_SPACE = 1, 2, 3, 4
@@ -78,6 +80,9 @@ class CachingEncoder:
             tokenizer.model._resize_cache(0)
         self._tokenizer = tokenizer
         self._by_word = by_word
+        vocabulary = tokenizer.get_vocab()
+        self._opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._opens_word[[number for token, number in vocabulary.items() if token.startswith(_SPELLED_SPACE)]] = True
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -96,12 +101,21 @@ class CachingEncoder:
         coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
         self._words, parts = coded.dictionary, [self._ids]
         for first in range(known, len(self._words), _WORDS_PER_CALL):
-            new = self._words[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
+            parts.append(self._tokenize(self._words[first : first + _WORDS_PER_CALL]))
         self._ids = pa.concat_arrays(parts)
         return coded.indices[known:]
 
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Plain words go as running text, which is quicker, and are parted at their spaces."""
+        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self._by_word
+        texts = words.to_numpy(zero_copy_only=False)
+        inputs = ["".join(texts[plain]), *texts[~plain]]
+        running, *others = (found.ids for found in self._tokenizer.encode_batch_fast(inputs, add_special_tokens=False))
+        ids = np.array(running, np.uint32)
+        bounds = np.append(np.flatnonzero(self._opens_word[ids]), len(ids)).astype(np.int32)
+        plain_first = pa.concat_arrays([pa.ListArray.from_arrays(bounds, ids), pa.array(others, self._ids.type)])
+        return plain_first.take(np.where(plain, plain.cumsum(), plain.sum() + (~plain).cumsum()) - 1)
+
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
@@ -109,13 +123,16 @@ class CachingEncoder:
 def _treats_words_alone(definition: dict) -> bool:
     """Whether the tokenizer is plain byte-level BPE, none of whose tokens reaches over the end of a word."""
     splitter = definition.get("pre_tokenizer") or {}
+    separators = set(_BREAKS + _STOPS + _SPELLED_SPACE)
     return (
         definition.get("normalizer") is None
+        and "merges" in definition["model"]
+        and _SPELLED_SPACE in definition["model"]["vocab"]
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not any(
-            set(token["content"]) & set(_BREAKS + _STOPS) or token["lstrip"] or token["rstrip"] or token["single_word"]
+            set(token["content"]) & separators or token["lstrip"] or token["rstrip"] or token["single_word"]
             for token in definition.get("added_tokens", [])
         )
     )

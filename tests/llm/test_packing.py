@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter
+from copy import copy
 from functools import cache
 from itertools import groupby
 
@@ -35,6 +36,11 @@ def tokenizer(name=TOKENIZER_FILE):
     return Tokenizer.from_file(tokenizer_path(name))
 
 
+@cache
+def unused_encoder():
+    return CachingEncoder(tokenizer(), by_word=True)
+
+
 def id_bytes(text, name=TOKENIZER_FILE):
     return np.array(tokenizer(name).encode(text or "", add_special_tokens=False).ids, TOKEN_TYPE).tobytes()
 
@@ -55,11 +61,17 @@ def fewest_bins(sizes, loads=()):
 @REPEATABLE
 @given(TEXTS)
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(texts):
-    encoder = CachingEncoder(tokenizer(), by_word=True)
+    encoder = copy(unused_encoder())
     for _ in range(2):
         assert encoder.encode(pa.array(["cut off", *texts])[1:]).to_pylist() == [id_bytes(text) for text in texts]
 
 
+def test_thousands_of_new_words_of_mixed_kinds_keep_their_own_ids():
+    words = prose(7, 5000, "abcdeéñß東1'").split()
+    text = "".join(f"{FRAGMENTS[n % len(FRAGMENTS)] if n % 7 == 0 else ' '}{word}" for n, word in enumerate(words))
+    assert copy(unused_encoder()).encode(pa.array([text])).to_pylist() == [id_bytes(text)]
+
+
 @REPEATABLE
 @given(SIZES)
 def test_fixing_dominant_bins_never_costs_a_bin(sizes):
