@@ -1,34 +1,41 @@
 """Toxicity: logistic regression on character n-grams that are scaled by naive Bayes log-count ratios.
 
 Character n-grams carry over to unseen inflections of an insult, and the scaling keeps the thousands of harmless
-n-grams in a long text from outweighing one abusive word.
+n-grams in a long text from outweighing one abusive word. An n-gram that several different words share is a second
+feature, which tells a text full of insults from one with a single word that happens to look like them.
 """
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from skywx.llm.arrays import code_points, scramble
-from skywx.llm.classification import SampleBound, TextClassifier, indicators, training_set
+from skywx.llm.arrays import code_points, scramble, sorted_distinct
+from skywx.llm.classification import FEATURE_BITS, SampleBound, TextClassifier, training_set
 from skywx.llm.solvers import dual_coordinate_descent, logistic_step
 
 SHORTEST_NGRAM, LONGEST_NGRAM = 4, 12
+# Repeats are scaled down, so that the model leans on them only where single occurrences do not tell the classes apart.
+_REPEAT_SCALE = 0.5
 _PUNCTUATION_AS_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound(), cost: float = 0.5
+    docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound(), cost: float = 1.0
 ) -> TextClassifier:
     """Learn from ``docs`` and their ``labels``, 1 for toxic; ``labelled_sample`` says which rows count.
 
     With labels of one class only, every text gets the same score; without any, that score is 0.5.
     """
     features, ratios, rows, classes = training_set(docs, labels, character_ngrams, bound)
-    weights, bias = dual_coordinate_descent(rows, classes, ratios, logistic_step, cost)
+    scales = np.where(features & 1, _REPEAT_SCALE, 1.0) * ratios
+    weights, bias = dual_coordinate_descent(rows, classes, scales, logistic_step, cost)
     return TextClassifier(character_ngrams, features, weights, bias)
 
 
 def character_ngrams(text: str) -> np.ndarray:
-    """The features of a text: the runs of characters in its lower-case words, with a space before and after each."""
+    """The features of a text: the runs of characters in its lower-case words, with a space before and after each.
+
+    Even features stand for runs that occur, and odd ones for runs that occur repeatedly among the distinct words.
+    """
     words = b" ".join(set(text.lower().encode().translate(_PUNCTUATION_AS_SPACE).split())).decode()
     characters = code_points(f" {words} ").astype(np.uint64)
     runs, ends, found = scramble(characters[:-1]), np.arange(1, len(characters)), []
@@ -39,4 +46,7 @@ def character_ngrams(text: str) -> np.ndarray:
             found.append(runs)
         unfinished = np.flatnonzero(last != ord(" "))
         runs, ends = runs[unfinished], ends[unfinished] + 1
-    return indicators(found)
+    hashes = np.sort((np.concatenate(found) >> np.uint64(32)).astype(np.uint32))
+    features = (hashes >> (32 - FEATURE_BITS)).astype(np.int32) & ~1
+    features[1:] |= hashes[1:] == hashes[:-1]
+    return sorted_distinct(features)

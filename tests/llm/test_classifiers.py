@@ -78,6 +78,18 @@ def test_one_unseen_form_of_an_insult_is_found_at_the_end_of_a_long_text(spark):
     assert {doc_id for doc_id, score in scores if score >= 0.5} == {1}
 
 
+def test_several_forms_of_an_insult_are_told_from_one_harmless_lookalike(spark):
+    def text(seed):
+        # "Zorblax" is an insult made up for the test.
+        forms = [f"zorblax{ending}" for ending in prose(seed, 3 if seed % 4 == 0 else 1).split()]
+        return " ".join([ordinary(seed), *forms])
+
+    labels = labels_of(spark, [(n, int(n % 4 == 0)) for n in range(400)])
+    classifier = train_toxicity(documents(spark, [(n, text(n)) for n in range(400)]), labels)
+    unseen = documents(spark, [(n, text(n)) for n in range(400, 480)])
+    assert_same_rows(unseen.where(classifier.probability() >= 0.5).select("doc_id"), [(n,) for n in range(400, 480, 4)])
+
+
 def test_junk_is_recognised_among_unseen_words(spark):
     def stutter(text):
         return " ".join(word for word in text.split() for _ in range(4))
