@@ -2,15 +2,15 @@
 
 Items and documents are turned into *templates*, in which each such word is a typed placeholder, a *slot*. Windows of
 the templates are hash-joined. Windows that line up form a passage, and a passage counts only if its slots were
-filled consistently: what is one value in the item is one value in the document, and the other way round.
+filled consistently: what is one value in the item is one value in the document, and the other way round. It
+also needs a few *fixed* words, those that are no slots, or any row of figures would fit any other. Windows are joined
+*verbatim* too, and what is quoted word for word always counts.
 
 The windows that a document shares with the benchmark are its *excerpt*. Each distinct excerpt is matched once, so a
 preamble that many documents and many items have in common never pairs all of those with each other.
 """
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -35,6 +35,8 @@ class LeakRule:
     min_item_words: int = 5
     # Distinct slot values per distinct substitution in a passage: 1 if the substitution is one to one.
     min_consistency: float = 0.8
+    # A passage with fewer fixed words is a row of figures or names, and counts only where it is quoted verbatim.
+    min_fixed_words: int = 3
 
 
 class Leaks(NamedTuple):
@@ -44,7 +46,7 @@ class Leaks(NamedTuple):
     excerpt begins, ``origin``. ``matches`` has one row for each excerpt and item that it holds. Items with the same
     text are one, with the smallest ``item_id`` and the number of their ids as ``n_items``. ``matched_words`` counts the
     item's words that were found and ``coverage`` is their share. ``first_word`` and ``end_word`` enclose them, counted
-    from the origin, and ``reparameterised`` says that a slot has another value there.
+    from the origin, and ``reparameterised`` says that some were found only with other values in the slots.
     """
 
     quotes: DataFrame
@@ -58,14 +60,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     """
     index = materialize(_item_windows(benchmark, rule))
     excerpts = materialize(_excerpts(docs, index))
-    hits = excerpts.select("excerpt", F.inline("windows")).distinct().join(index, "key")
+    hits = _hits(excerpts.select("excerpt", F.inline("windows")).distinct(), index)
 
-    passages = _passages(hits).where(F.col("consistency") >= rule.min_consistency)
+    restated = (F.col("consistency") >= rule.min_consistency) & (F.col("fixed_words") >= rule.min_fixed_words)
+    passages = _passages(hits).where(F.col("verbatim") | restated)
     found = passages.groupBy("excerpt", "item", "item_words").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set("covered")))).alias("matched_words"),
+        F.size(_union(F.col("covered"))).alias("matched_words"),
         F.min(F.col("shift") + F.array_min("covered")).alias("first_word"),
         F.max(F.col("shift") + F.array_max("covered") + 1).alias("end_word"),
-        F.bool_or("changed").alias("reparameterised"),
+        F.size(_union(F.when(~F.col("changed"), F.col("covered")))).alias("unchanged_words"),
     )
     matches = found.where(F.col("matched_words") >= F.least("item_words", F.lit(rule.min_matched_words))).select(
         "excerpt",
@@ -75,7 +78,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
         (F.col("matched_words") / F.col("item_words")).alias("coverage"),
         "first_word",
         "end_word",
-        "reparameterised",
+        (F.col("unchanged_words") < F.col("matched_words")).alias("reparameterised"),
     )
     return Leaks(excerpts.drop("windows"), matches)
 
@@ -112,7 +115,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Le
 def _excerpts(docs: DataFrame, index: DataFrame) -> DataFrame:
     """Per ``document``, the ``windows`` that the index has too, and their digest, ``excerpt``.
 
-    Starts are counted from the first of them, the ``origin``. A text has no more windows of a width than words.
+    Starts are counted from the first of them, the ``origin``. A text has at most two windows per width and word.
     """
     widths = sorted(index.agg(F.collect_set("width")).first()[0]) or [1]
     windows = _windows(with_template(docs.select(document_key(), whole_text().alias("text"))), widths)
@@ -138,31 +141,37 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     windows = _windows(with_template(readings).where(words >= rule.min_item_words), widths)
     longest = windows.where(F.col("width") == F.least(words, F.lit(rule.window_words))).withColumn("item_words", words)
     place, given = F.col("start").alias("item_start"), _slots().alias("given")
-    return _cut_to_window(longest).select("item", "key", "width", "item_words", place, given).distinct()
+    places = F.transform("template", lambda code, step: F.when(~is_slot(code), F.col("start") + step))
+    columns = ["item", "key", "width", "verbatim", "item_words", place, given, F.array_compact(places).alias("fixed")]
+    return _cut_to_window(longest).select(columns).distinct()
 
 
 def _windows(texts: DataFrame, widths: list[int]) -> DataFrame:
-    """One row with ``start``, ``width`` and ``key`` for every window of each width.
+    """Two rows with ``start``, ``width`` and ``key`` for every window of each width.
 
-    A window that is mostly slots, like a row of figures, would fit too much, so its key includes their values.
+    One is keyed by the template, and the ``verbatim`` one by the ``spelling``, a template in which all words are fixed.
     """
     start = F.col("start")
 
-    def window(width: int) -> Column:
-        codes = [F.get("template", start + step) for step in range(width)]
-        slots = reduce(add, [is_slot(code).cast("int") for code in codes])
-        spelled_out = F.lower(F.array_join(F.slice("words", start + 1, width), " "))
-        key = F.when(2 * slots > width, F.xxhash64(spelled_out)).otherwise(F.xxhash64(*codes))
-        return F.struct(F.lit(width).alias("width"), key.alias("key"))
+    def spelled(code: Column, word: Column) -> Column:
+        return F.when(is_slot(code), F.xxhash64(F.lower(word))).otherwise(code)
 
+    def window(width: int, verbatim: bool) -> Column:
+        key = F.xxhash64(*[F.get("spelling" if verbatim else "template", start + step) for step in range(width)])
+        return F.struct(F.lit(width).alias("width"), F.lit(verbatim).alias("verbatim"), key.alias("key"))
+
+    texts = with_computed_once(texts, spelling=F.zip_with("template", "words", spelled))
     starts = texts.select("*", F.posexplode("template").alias("start", "code"))
-    windows = starts.select("*", F.inline(F.array(*map(window, widths))))
+    kinds = [window(width, verbatim) for width in widths for verbatim in (False, True)]
+    windows = starts.select("*", F.inline(F.array(*kinds)))
     return windows.where(start + F.col("width") <= F.size("template"))
 
 
 def _cut_to_window(windows: DataFrame) -> DataFrame:
     """Slicing stays within Spark's generated code, so no window ever gets a copy of its whole text."""
-    return windows.withColumns({name: F.slice(name, F.col("start") + 1, "width") for name in ("words", "template")})
+    cut = {name: F.slice(name, F.col("start") + 1, "width") for name in ("words", "template", "spelling")}
+    template = F.when(F.col("verbatim"), cut["spelling"]).otherwise(cut["template"])
+    return windows.withColumns({"words": cut["words"], "template": template}).drop("spelling")
 
 
 def _slots() -> Column:
@@ -170,13 +179,31 @@ def _slots() -> Column:
     return F.array_compact(F.zip_with("template", "words", lambda code, word: F.when(is_slot(code), F.lower(word))))
 
 
+def _hits(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """Pair the windows of excerpts with the equal ones of items; ``shift`` is where that places the item.
+
+    A window of nothing but slots fits all along any row of figures, so it is looked for only where a window with a
+    fixed word has placed its item. No other passage could count.
+    """
+    has_fixed_word = F.size("fixed") > 0
+    anchors = windows.join(index.where(has_fixed_word), "key").withColumn("shift", F.col("start") - F.col("item_start"))
+    spots = anchors.where(~F.col("verbatim")).select("excerpt", "item", "shift").distinct()
+    sought = spots.join(index.where(~has_fixed_word), "item").withColumn("start", F.col("shift") + F.col("item_start"))
+    return anchors.unionByName(sought.join(windows, ["excerpt", "start", "key"]))
+
+
+def _union(arrays: Column) -> Column:
+    """The distinct elements of a group's arrays."""
+    return F.array_distinct(F.flatten(F.collect_set(arrays)))
+
+
 def _passages(hits: DataFrame) -> DataFrame:
     """Merge the windows that place an item at the same spot; the item's length bounds each list."""
-    shift = (F.col("start") - F.col("item_start")).alias("shift")
     places = F.sequence("item_start", F.col("item_start") + F.col("width") - 1)
-    passages = hits.groupBy("excerpt", "item", "item_words", shift).agg(
-        F.array_distinct(F.flatten(F.collect_set(places))).alias("covered"),
-        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("given", "slots")))).alias("swaps"),
+    passages = hits.groupBy("excerpt", "item", "item_words", "shift", "verbatim").agg(
+        _union(places).alias("covered"),
+        F.size(_union(F.col("fixed"))).alias("fixed_words"),
+        _union(F.arrays_zip("given", "slots")).alias("swaps"),
     )
     values = F.least(F.size(F.array_distinct("swaps.given")), F.size(F.array_distinct("swaps.slots")))
     return passages.withColumns(

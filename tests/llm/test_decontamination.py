@@ -13,6 +13,14 @@ QUESTION = (
 )
 ITEM = QUESTION.format("Alice", "Bob", "Alice", "Bob", 3, "miles", 12)
 PLAIN = prose(1, 30)
+RACE = "Alice runs 3 km in 20 minutes. Bob runs 5 km in 30 minutes. Who is faster?"
+BILL = "Ann pays 2 euros for 3 kg. Ben pays 4 euros for 5 kg. Cy pays 6 euros for 7 kg. Who saves most?"
+
+
+def figures(start, stop):
+    return " ".join(map(str, range(start, stop)))
+
+
 ITEMS = [
     (1, ITEM),
     (1, ITEM),
@@ -24,6 +32,10 @@ ITEMS = [
     (7, None),
     (8, ""),
     (None, prose(2, 20)),
+    (9, RACE),
+    (10, BILL),
+    (11, f"What is the mean of {figures(100, 108)}?"),
+    (12, f"sales {figures(200, 207)} costs {figures(207, 214)}"),
 ]
 CASES = {
     "as it is": (f"{prose(3, 10)} {ITEM} {prose(4, 10)}", (1, False)),
@@ -41,6 +53,13 @@ CASES = {
     "the same figures": (ITEMS[5][1], (5, False)),
     "other figures": (" ".join(map(str, range(50, 90))), None),
     "an item without an id": (prose(2, 20), (None, False)),
+    "dense in values": ("Chen runs 4 miles in 25 minutes. Dara runs 7 miles in 50 minutes. Who is faster?", (9, True)),
+    "dense and mixed up": ("Chen runs 4 miles in 4 hours. Chen runs 4 feet in 4 days. Who is faster?", None),
+    "dense in title case": (RACE.title(), (9, False)),
+    "sentences of one pattern": (BILL, (10, False)),
+    "a question about other figures": (f"What is the mean of {figures(300, 308)}?", (11, True)),
+    "other figures with the same labels": (f"sales {figures(400, 407)} costs {figures(407, 414)}", None),
+    "labelled figures with another end": (f"sales {figures(200, 207)} costs {figures(207, 213)} 999", (12, False)),
 }
 ROWS = [*ODD_ROWS, *[(number, text) for number, (text, _) in enumerate(CASES.values())]]
 
