@@ -97,13 +97,22 @@ def estimate(counts: DataFrame, max_ngrams: int) -> dict[int, CharacterModel]:
 
     Beyond that size the rarest n-grams are pruned and their probability goes to the back-off.
     """
+    return fetch_models(estimate_shares(counts, max_ngrams))
+
+
+def estimate_shares(counts: DataFrame, max_ngrams: float = float("inf")) -> DataFrame:
+    """The ``share`` of each ``gram`` per ``model`` and ``level``; of every one unless ``max_ngrams`` is given."""
     stored = materialize(_with_lower_orders(materialize(counts)))
     level, context = ["model", "level"], F.shiftright("gram", _SYMBOL_BITS).alias("context")
     totals = stored.groupBy(*level, context).agg(F.sum("count").alias("total"))
     kept = join_summary(stored, _discounts_and_cuts(stored, max_ngrams), level).where("count >= least_count")
-    shares = join_summary(kept.select("*", context), totals, [*level, "context"]).select(
+    return join_summary(kept.select("*", context), totals, [*level, "context"]).select(
         *level, "gram", ((F.col("count") - F.col("discount")) / F.col("total")).alias("share")
     )
+
+
+def fetch_models(shares: DataFrame) -> dict[int, CharacterModel]:
+    """The models that have these ``shares``, by their numbers."""
     table = shares.toArrow().sort_by("gram")
     return {
         model: tuple(
@@ -139,6 +148,24 @@ def probabilities(grams: np.ndarray, models: list[CharacterModel]) -> Iterator[n
         yield chances
 
 
+def ngram_bits(grams: DataFrame, shares: DataFrame, models: list[int]) -> DataFrame:
+    """What ``probabilities`` does, by joins: the ``bits`` of each ``gram`` under the models, by ascending number."""
+    model, context = F.explode(F.lit(models)).alias("model"), F.shiftright("gram", _SYMBOL_BITS).alias("context")
+    empty_gram = grams.sparkSession.range(1).toDF("gram")
+    chances = empty_gram.select("gram", model, F.lit(1 / SYMBOLS).alias("chance"))
+    chance = F.coalesce("share", F.lit(0.0)) + F.coalesce("backoff", F.lit(1.0)) * F.col("chance")
+    for order in range(1, ORDER + 1):
+        level = shares.where(F.col("level") == order).drop("level")
+        backoffs = level.groupBy("model", context).agg((1 - F.sum("share")).alias("backoff"))
+        forms = grams.select(F.col("gram").bitwiseAND(_mask(order)).alias("gram")).distinct()
+        forms = forms.select("gram", context, F.col("gram").bitwiseAND(_mask(order - 1)).alias("shorter"))
+        known = forms.join(chances.withColumnRenamed("gram", "shorter"), "shorter")
+        known = join_summary(known.join(level, ["model", "gram"], "left"), backoffs, ["model", "context"], "left")
+        chances = materialize(known.select("gram", "model", chance.alias("chance")))
+    by_model = F.sort_array(F.collect_list(F.struct("model", (-F.log2("chance")).alias("bits"))))
+    return chances.groupBy("gram").agg(by_model["bits"].alias("bits"))
+
+
 def _mask(order: int) -> int:
     return (1 << _SYMBOL_BITS * order) - 1
 

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skywx.llm.documents import whole_text
-from skywx.llm.kneser_ney import ORDER, CharacterModel, count_ngrams, cross_entropies, estimate
+from skywx.llm.kneser_ney import CharacterModel, count_ngrams, cross_entropies, estimate_shares, fetch_models
+from skywx.llm.stored_models import StoredModels
 from skywx.operators.columns import with_computed_once
 from skywx.sources.workspace import materialize
 
@@ -25,13 +26,15 @@ _MIN_CALIBRATION_TEXTS = 5
 _NOISY_SYMBOLS = 200
 _SHARPNESS_CHOICES = [2 ** (step / 2) for step in range(-8, 7)]
 
+Models = list[CharacterModel] | StoredModels
+
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """For each language a model, its usual bits per symbol and how far a long text may exceed them."""
 
     languages: list[str]
-    models: list[CharacterModel]
+    models: Models
     usual_bits: list[float]
     tolerances: list[float]
     sharpness: float
@@ -44,8 +47,8 @@ class LanguageIdentifier:
         text that is null or has no letter is "und" with score 0 and rejected, as is every text if nothing was
         learned. Repeated rows are each answered, other columns are ignored, and no rows give no rows.
         """
-        measured = with_computed_once(docs.select("doc_id", "text"), fit=_fit(self.models))
-        lowest = F.when(_has_letter(), F.array_min("fit.bits"))
+        measured = _with_fit(docs.select("doc_id", "text", _has_letter().alias("has_letter")), self.models)
+        lowest = F.when(F.col("has_letter"), F.array_min("fit.bits"))
         best = (F.array_position("fit.bits", lowest) - 1).cast("int")
 
         def of_best(values: list, kind: str) -> Column:
@@ -67,7 +70,8 @@ def train_language_identifier(
     """Learn from the ``text`` and ``lang`` of all rows that have a language and a letter.
 
     About ``false_rejection`` of the texts of a known language will be rejected; none if it has too few to tell.
-    All text is counted, and ``max_ngrams`` bounds the size of the models together, which go to every executor.
+    All text is counted and every n-gram is kept. Models with up to ``max_ngrams`` together go to every executor;
+    larger ones stay in a table and are joined, with the same results.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text().alias("text"))
     names = sorted(row.lang for row in labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
@@ -81,21 +85,29 @@ def train_language_identifier(
     counts = count_ngrams(texts.select((2 * number + calibrates.cast("int")).alias("model"), "text"))
     counts = counts.withColumn("model", F.explode(F.sequence("model", F.col("model").bitwiseOR(1))))
     counts = counts.groupBy("model", "gram").agg(F.sum("count").alias("count"))
-    models = estimate(counts, max_ngrams // (ORDER * max(1, len(names))))
+    shares = materialize(estimate_shares(counts))
+    sizes = dict(shares.groupBy("model").count().collect())
+
+    def models(numbers: list[int]) -> Models:
+        own = shares.where(F.col("model").isin(numbers))
+        if sum(sizes[n] for n in numbers) > max_ngrams:
+            return StoredModels(own, numbers, max_ngrams)
+        fetched = fetch_models(own)
+        return [fetched[n] for n in numbers]
 
-    learned = [n for n in range(len(names)) if 2 * n + 1 in models]
+    learned = [n for n in range(len(names)) if 2 * n + 1 in sizes]
     languages = [names[n] for n in learned]
-    trial_models = [models.get(2 * n, models[2 * n + 1]) for n in learned]
+    trial_models = models([2 * n if 2 * n in sizes else 2 * n + 1 for n in learned])
     calibration = _calibrate(texts.where(calibrates), languages, trial_models, false_rejection)
-    return LanguageIdentifier(languages, [models[2 * n + 1] for n in learned], *calibration)
+    return LanguageIdentifier(languages, models([2 * n + 1 for n in learned]), *calibration)
 
 
 def _calibrate(
-    texts: DataFrame, languages: list[str], models: list[CharacterModel], false_rejection: float
+    texts: DataFrame, languages: list[str], models: Models, false_rejection: float
 ) -> tuple[list[float], list[float], float]:
     """Each language's usual bits and tolerance, and the sharpness that makes the true languages likeliest."""
     place = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")).cast("int") - 1
-    trials = materialize(texts.select(place.alias("place"), _fit(models).alias("fit")))
+    trials = materialize(_with_fit(texts.select(place.alias("place"), "text"), models))
     own_bits = F.get("fit.bits", F.col("place"))
 
     def quantiles(value: Column, share: float, default: float) -> list[float]:
@@ -114,6 +126,13 @@ def _calibrate(
     return usual, quantiles(excess, 1 - false_rejection, float("inf")), sharpness
 
 
+def _with_fit(texts: DataFrame, models: Models) -> DataFrame:
+    """Replace ``text`` by its ``fit`` to the models."""
+    if isinstance(models, StoredModels):
+        return models.with_fit(texts)
+    return with_computed_once(texts, fit=_fit(models)).drop("text")
+
+
 def _fit(models: list[CharacterModel]) -> Column:
     """The text's ``bits`` per symbol under each model, and its number of ``symbols``."""
 

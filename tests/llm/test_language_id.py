@@ -60,11 +60,26 @@ def test_a_pruned_model_keeps_its_bound_and_still_sums_to_one(spark):
 
 
 @pytest.fixture(scope="module")
-def identifier(spark):
+def labelled(spark):
     rows = [(prose(n, 60, letters), lang) for lang, letters in LETTERS.items() for n in range(300)]
     unusable = [(None, "aa"), ("", "bb"), ("12345", "only digits"), ("xyz xyz", None)]
     docs = frame(spark, rows + unusable, text="string", lang="string")
-    return train_language_identifier(with_clashing_columns(docs))
+    return with_clashing_columns(docs)
+
+
+@pytest.fixture(scope="module")
+def identifier(labelled):
+    return train_language_identifier(labelled)
+
+
+def test_models_too_large_to_hold_give_the_same_results(spark, labelled, identifier):
+    alphabets = [*LETTERS.values(), "aceklmnop"]
+    docs = documents(spark, [*ODD_ROWS, *[(n, prose(1000 + n, 60, alphabets[n % 4])) for n in range(20)]])
+    joined = train_language_identifier(labelled, max_ngrams=600)
+    found, expected = (each.identify(docs).sort("doc_id", "cross_entropy").collect() for each in (joined, identifier))
+    for row, wanted in zip(found, expected, strict=True):
+        assert list(row) == [pytest.approx(value, rel=1e-5) if isinstance(value, float) else value for value in wanted]
+    assert joined.usual_bits + joined.tolerances == pytest.approx(identifier.usual_bits + identifier.tolerances, 1e-5)
 
 
 def test_known_languages_are_accepted_and_an_unknown_one_is_rejected(spark, identifier):
