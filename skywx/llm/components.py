@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps (Kiveris and others, 2014).
 
 Each step is a minimum per node, which Spark combines before the shuffle, and a join whose hot keys it can split.
-No node's neighbours are ever gathered in one place, and the number of links never grows.
+Nothing is broadcast, no node's neighbours are ever gathered in one place, and the number of links never grows.
 """
 
 from pyspark.sql import DataFrame
@@ -26,14 +26,16 @@ def star_components(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to the smallest among itself and its neighbours."""
     least = edges.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "low")
-    return join_summary(edges, least, ["low"], "left").select("high", F.coalesce("least", "low").alias("low"))
+    joined = join_summary(edges.hint("merge"), least, ["low"], "left")
+    return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node and its smaller neighbours to the smallest of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return join_summary(edges, least, ["high"]).select(moved.alias("high"), F.col("least").alias("low")).distinct()
+    joined = join_summary(edges.hint("merge"), least, ["high"])
+    return joined.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 
 def _is_stars(edges: DataFrame) -> bool:

@@ -37,10 +37,11 @@ def spanning_links(
     once, with the binary ``payload`` that ``comparer`` reads. A block weighs ``block_weight`` at most, on average.
     Up to ``pivots`` are tried before many strays are compared across blocks.
     """
-    # Members and payloads both grow with the corpus, so neither is ever worth broadcasting.
+    # Every table here grows with the corpus, so none may be broadcast. Left to itself, Spark would judge them by the
+    # files they come from, overlooking that a stored row may have been exploded into dozens of members.
     payloads = payloads.hint("merge")
     members = members.withColumn("weight", F.least("weight", F.lit(block_weight)))
-    shared = materialize(join_summary(members, _distinct_groups(members, block_weight), ["group"]))
+    shared = materialize(join_summary(members.hint("merge"), _distinct_groups(members, block_weight), ["group"]))
     own_block = F.array(F.pmod(F.xxhash64("node"), F.col("blocks")))
     blocks = F.when(F.col("node") == F.col("pivot"), _all_below(F.col("blocks"))).otherwise(own_block)
     dealt = shared.join(payloads, "node").withColumns({"root": F.col("node"), "asks": F.lit(True)})
@@ -53,9 +54,10 @@ def spanning_links(
     open_groups, found = materialize_measured(_open_groups(divided, block_weight), F.max("stray_blocks").alias("most"))
     if found["most"] is None:
         return links
+    open_groups = open_groups.hint("merge")
     if found["most"] > _FEW_STRAY_BLOCKS and pivots > 1:
         crowd = divided.join(open_groups.where(F.col("stray_blocks") > _FEW_STRAY_BLOCKS), "group", "left_semi")
-        cleared = crowd.join(loners(crowd.select("node").distinct()), "node", "left_semi")
+        cleared = crowd.join(loners(crowd.select("node").distinct()).hint("merge"), "node", "left_semi").hint("merge")
         rest = divided.join(open_groups, "group", "left_semi").join(cleared, ["group", "node"], "left_anti")
         rest = materialize(rest.select("group", "node", "weight"))
         return links.union(spanning_links(rest, payloads, comparer, loners, block_weight, pivots - 1))

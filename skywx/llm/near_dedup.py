@@ -5,7 +5,8 @@
 3. Connected candidates form a neighbourhood, whose texts are fetched once and compared on their whole sets.
 4. The confirmed links are resolved into components.
 
-Bands and signatures only decide what is compared, so no link is false.
+Bands and signatures only decide what is compared, so no link is false. Tables that grow with the corpus are joined by
+merging, however small their compressed files look; only a filter of fixed size is broadcast.
 """
 
 from functools import partial
@@ -47,10 +48,12 @@ def find_near_duplicates(
     nodes = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
 
     neighbourhoods = star_components(_candidate_links(docs, nodes, similarity, block_nodes))
-    components = star_components(_confirmed_links(docs, nodes.join(neighbourhoods, "node"), similarity, block_nodes))
+    candidates = nodes.join(neighbourhoods.hint("merge"), "node")
+    components = star_components(_confirmed_links(docs, candidates, similarity, block_nodes))
+    keepers = _keepers(nodes, components)
 
     keeper = F.coalesce("keeper.document", "document")
-    return join_summary(sketches.drop("signature"), _keepers(nodes, components), ["set_digest"], "left").select(
+    return join_summary(sketches.drop("signature"), keepers.hint("merge"), ["set_digest"], "left").select(
         "document",
         "document.doc_id",
         "n_shingles",
@@ -97,7 +100,7 @@ def _candidate_links(docs: DataFrame, nodes: DataFrame, similarity: Similarity,
         bands.select(bucket.alias("group"), "node", F.lit(1).alias("weight")),
         nodes.select("node", F.col("signature").alias("payload")),
         partial(compare_signatures, min_agreement=similarity.min_agreement),
-        lambda crowd: find_loners(_texts_of(nodes.join(crowd, "node"), docs), similarity),
+        lambda crowd: find_loners(_texts_of(nodes.join(crowd.hint("merge"), "node"), docs), similarity),
         block_nodes,
     )
 
@@ -110,7 +113,7 @@ def _confirmed_links(docs: DataFrame, candidates: DataFrame, similarity: Similar
         members.drop("first"),
         texts,
         partial(compare_texts, similarity=similarity),
-        lambda crowd: find_loners(texts.join(crowd, "node"), similarity),
+        lambda crowd: find_loners(texts.join(crowd.hint("merge"), "node"), similarity),
         block_nodes * _NODE_BYTES,
     )
 
@@ -125,7 +128,7 @@ def _texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
 
 def _keepers(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """For each ``set_digest``, the first document of its whole component."""
-    placed = nodes.select("node", "set_digest", "first").join(components, "node", "left")
+    placed = nodes.select("node", "set_digest", "first").join(components.hint("merge"), "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
     keepers = placed.groupBy("component").agg(F.min("first").alias("keeper"))
-    return join_summary(placed, keepers, ["component"]).select("set_digest", "keeper")
+    return join_summary(placed.hint("merge"), keepers, ["component"]).select("set_digest", "keeper")

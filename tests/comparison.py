@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from itertools import takewhile
@@ -52,6 +53,12 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     plans += [one.physicalPlanDescription() for one in takewhile(lambda e: e.executionId() > before, newest_first())]
 
 
+def broadcast_columns(plans: Iterable[str]) -> set[str]:
+    """The names of all columns that some :func:`executed_plans` broadcast."""
+    inputs = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: (.*)", "\n".join(plans))
+    return set(re.findall(r"(\w+)#\d+", " ".join(inputs)))
+
+
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """The same column names and types, in order, and the same rows, in any order."""
     table = actual.toArrow()

@@ -12,7 +12,7 @@ from skywx.llm.linking import spanning_links
 from skywx.llm.minhash import Similarity, compare_texts, hash_family, shingle_set, signature
 from skywx.llm.near_dedup import drop_near_duplicates, find_loners, find_near_duplicates
 from skywx.llm.queries import near_duplicates
-from tests.comparison import assert_same_rows, tuples
+from tests.comparison import assert_same_rows, broadcast_columns, executed_plans, tuples
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, frame, prose
 
 
@@ -73,6 +73,14 @@ def test_components_equal_those_of_all_pairs_however_groups_are_divided(spark, b
     assert_same_rows(found.drop("document"), by_all_pairs(ROWS, 3, 85))
 
 
+def test_only_the_filter_of_fixed_size_is_broadcast(spark):
+    pages = ROWS[-200:]
+    with executed_plans(spark) as plans:
+        found = find_near_duplicates(documents(spark, pages), Similarity(3, 85), block_nodes=4)
+        assert_same_rows(found.drop("document"), by_all_pairs(pages, 3, 85))
+    assert broadcast_columns(plans) == {"word", "bits"}
+
+
 def test_the_query_equals_all_pairs_on_the_given_documents(spark, training_dir):
     rows = tuples(spark.read.parquet(f"{training_dir}/documents.parquet").select("doc_id", "text"))
     assert_same_rows(near_duplicates(spark, training_dir), by_all_pairs(rows, 3, 85))
