@@ -26,13 +26,17 @@ def within_km(
     *,
     edge_km: float | None = None,
     how: str = "inner",
+    copy_points: bool = False,
 ) -> DataFrame:
     """Pair points on the globe with the sites of equal ``keys`` at most ``radius_km`` away, and add ``distance_km``.
 
     Each site is copied to the cubes that it can reach: eight with the default ``edge_km``, twice the radius.
-    A longer edge makes fewer copies and more comparisons, which suits a large site table.
+    A longer edge makes fewer copies and more comparisons, which suits a large site table. Where the points are
+    the fewer, an inner join can ``copy_points`` instead and move each site only once.
     """
-    return pairs_in_cubes(*on_grid(points, sites, radius_km, edge_km), radius_km, keys, how)
+    if copy_points and how != "inner":
+        raise ValueError("points can be copied only in an inner join")
+    return pairs_in_cubes(*on_grid(points, sites, radius_km, edge_km, copy_points), radius_km, keys, how)
 
 
 def nearest_within(
@@ -41,14 +45,19 @@ def nearest_within(
     """The pairs of :func:`within_km`, at the last radius, that have a ``rank`` up to ``k``; the least site wins a tie.
 
     The radii are tried in turn, each only for the points that still lack sites, so dense places form few pairs.
+    Each time the side with fewer rows is copied to the cubes around it. Both may be large, so neither is broadcast.
     """
     sites, settled = materialize(sites), []
+    points, site_count = materialize(points.where(on_globe(point()))), sites.count()
+    nearest_first = [F.asc_nulls_last("distance_km"), "site"]
     for radius_km in radii_km:
-        pairs = within_km(points, sites, radius_km, keys, edge_km=3 * radius_km, how="left")
-        best = top_per_group(pairs, [id_column], ["distance_km", "site"], k)
+        are_fewer = points.count() < site_count
+        pairs = within_km(points, sites.hint("merge"), radius_km, keys, edge_km=3 * radius_km, copy_points=are_fewer)
         if radius_km == radii_km[-1]:
-            settled.append(best.where(F.col("distance_km").isNotNull()))
+            settled.append(top_per_group(pairs, [id_column], nearest_first, k))
         else:
+            # A row without a site keeps a point in the search even if it has no pair yet.
+            best = top_per_group(pairs.unionByName(points, allowMissingColumns=True), [id_column], nearest_first, k)
             found = F.count("distance_km").over(Window.partitionBy(id_column))
             best = materialize(best.withColumn("_done", found == k))
             settled.append(best.where("_done").drop("_done"))
@@ -57,14 +66,23 @@ def nearest_within(
 
 
 def on_grid(
-    points: DataFrame, sites: DataFrame, radius_km: float, edge_km: float | None = None
+    points: DataFrame, sites: DataFrame, radius_km: float, edge_km: float | None = None, copy_points: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    """The points on the globe, each with its ``_cube``, and a copy of each site for every cube that it can reach."""
+    """The points on the globe, each with its ``_cube``, and a copy of each site for every cube that it can reach.
+
+    With ``copy_points``, each site stays in its own cube and the points are copied.
+    """
     reach_km = radius_km + SLACK_KM
     edge_km = max(edge_km or 2 * reach_km, 1.0)
+    points, sites = grid.points_in_space(points.where(on_globe(point()))), grid.sites_in_space(sites)
+    if copy_points:
+        return (
+            grid.copy_to_cubes(points, POINT_AXES, reach_km, edge_km),
+            sites.withColumn("_cube", grid.cube_at(SITE_AXES, edge_km)),
+        )
     return (
-        grid.points_in_space(points.where(on_globe(point()))).withColumn("_cube", grid.cube_at(POINT_AXES, edge_km)),
-        grid.copy_to_cubes(grid.sites_in_space(sites), SITE_AXES, reach_km, edge_km),
+        points.withColumn("_cube", grid.cube_at(POINT_AXES, edge_km)),
+        grid.copy_to_cubes(sites, SITE_AXES, reach_km, edge_km),
     )
 
 

@@ -12,6 +12,7 @@ from skywx.operators.readings import READING_KEY, quarter_hour_readings
 from skywx.rules import CALM_WIND_KMH, HIGH_WIND_KMH, LOW_ALTITUDE_FT
 from skywx.schemas import MEASURES
 from skywx.sources.tables import read_tables
+from skywx.sources.workspace import materialize
 
 SITE_REACH_KM = 100
 ALTERNATE_REACH_KM = 200
@@ -46,9 +47,9 @@ def weather_at_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_calm_alternates(positions: DataFrame, readings: DataFrame, airports: DataFrame) -> DataFrame:
     """For each low position in a city with high wind, the nearest airports in reach where the wind is calm."""
-    winds = quarter_hour_readings(readings).select(*READING_KEY, F.col("velocidad_viento").alias("wind"))
+    winds = materialize(quarter_hour_readings(readings).select(*READING_KEY, F.col("velocidad_viento").alias("wind")))
     low = _by_quarter_hour(positions.where(F.col("alt_baro") < LOW_ALTITUDE_FT))
-    exposed = join_summary(low, winds.where(F.col("wind") >= HIGH_WIND_KMH), READING_KEY).select(
+    exposed = join_summary(low, winds.where(F.col("wind") >= HIGH_WIND_KMH).hint("merge"), READING_KEY).select(
         "position_id", "lat", "lon", "weather_time", F.col("wind").alias("wind_here")
     )
     calm = (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skywx.operators.airports import airport_sites
 from skywx.operators.kmeans import contenders, pack_points
 from skywx.operators.nearest import with_nearest
-from skywx.operators.proximity import nearest_within, within_km
+from skywx.operators.proximity import nearest_within, pairs_in_cubes, within_km
 from skywx.operators.ranking import top_per_group
 from skywx.plans.places.encounters import CELL_KEYS, find_encounters, meeting_sides
 from tests.comparison import assert_same_rows, tuples
@@ -57,6 +57,21 @@ def test_a_wider_radius_is_searched_only_for_points_that_lack_sites(spark, monke
     assert searching == [203, 3, 2]
 
 
+def test_many_sites_are_not_copied_for_a_few_points(spark, monkeypatch):
+    points = points_at(spark, scattered(30, 12, 1) + [(0.0, 179.9), (90.0, 0.0), (None, None)])
+    sites, joined = sites_at(spark, scattered(998, 10, 2) + [(0.0, -179.9), (89.0, 120.0)]), []
+    columns = ["position_id", "rank", "site.airport_id", "distance_km"]
+    at_once = tuples(top_per_group(within_km(points, sites, 200), ["position_id"], ["distance_km"], 3).select(columns))
+
+    def counted(placed, copies, *others):
+        joined.append(placed.count() + copies.count())
+        return pairs_in_cubes(placed, copies, *others)
+
+    monkeypatch.setattr("skywx.operators.proximity.pairs_in_cubes", counted)
+    assert_same_rows(nearest_within(points, "position_id", sites, 3, (50, 200)).select(columns), at_once)
+    assert max(joined) <= 1000 + 8 * 32
+
+
 def test_a_pile_of_aircraft_is_compared_in_many_small_cells(spark):
     pile = [position(n % 40, f"TST{n}", 0.0, 0.0, 8000.0 + 2 * n) for n in range(4000)]
     positions, cell = table(spark, "aircraft_positions", pile), [*CELL_KEYS, "_cube"]
