@@ -28,17 +28,20 @@ def band_join(
     right_time: str = "weather_time",
     how: str = "inner",
     also: Column | None = None,
+    bucket_s: int | None = None,
 ) -> DataFrame:
     """Pair rows with equal keys whose whole-second times, left minus right, lie within the band and meet ``also``.
 
     A left row belongs to one bucket and a right row is copied to the two that it can reach, so
     every pair is met exactly once. ``how`` may be inner, left, left_semi or left_anti. On streams
     whose time columns carry watermarks, Spark forgets rows as soon as the band has passed them.
+    A ``bucket_s`` longer than the default, the band's width, makes fewer copies and more comparisons.
     """
-    reach = F.sequence(*[period_number(right_time, band.width_s, shift_s) for shift_s in band])
+    bucket_s = bucket_s or band.width_s
+    reach = F.sequence(*[period_number(right_time, bucket_s, shift_s) for shift_s in band])
     in_band = F.col(left_time).between(*[plus_seconds(F.col(right_time), shift_s) for shift_s in band])
     return join_where(
-        left.withColumn("_bucket", period_number(left_time, band.width_s)),
+        left.withColumn("_bucket", period_number(left_time, bucket_s)),
         right.withColumn("_bucket", F.explode(reach)),
         [*keys, "_bucket"],
         in_band if also is None else in_band & also,

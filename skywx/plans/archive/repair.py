@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from skywx.functions.times import utc_date
-from skywx.operators.ranking import first_per_group
+from skywx.functions.times import HOUR_S, period_number, utc_date
+from skywx.operators.keyed_joins import join_where
+from skywx.operators.ranking import first_per_group, top_per_group
 from skywx.operators.readings import READING_KEY, keyed_readings, with_recent_weather
 from skywx.operators.sequences import over_nearby_rows
 from skywx.operators.time_joins import asof_join, band_join
@@ -16,28 +17,43 @@ from skywx.sources.workspace import materialize, scratch_folder
 
 _WEATHER_COLUMNS = ("reading_id", "weather_time", *MEASURES)
 _REVISION_BUCKET_S = 10
+# This many deliveries of a reading travel with it; any further ones are looked up by the positions that need them.
+_LISTED_DELIVERIES = 8
+# A city's positions meet its weather in periods this long, so few readings are needed in two of them.
+_PERIOD_S = 2 * HOUR_S
+# Up to this many days, a file per task and day is large enough and saves shuffling all rows by day.
+_FEW_DAYS = 31
 
 
 def with_weather_on_arrival(positions: DataFrame, readings: DataFrame) -> DataFrame:
     """Give each position the latest reading of the half hour before it among those that had arrived by then.
 
-    Readings are reduced to one row per city and time before they meet positions. Only a position that
-    arrived between two deliveries of a reading has to look up which of them was the known one.
+    Readings are reduced to one row per city and time, which lists the first few deliveries and the final one,
+    before they meet positions. Only a position that arrived among the unlisted ones has to look up the known one.
     """
     deliveries = keyed_readings(readings).withColumnRenamed("ingest_time", "known_from")
     moments = materialize(_summarize_deliveries(deliveries))
+    overfull = materialize(moments.where(F.col("unlisted_from").isNotNull()))
+    revisions = materialize(deliveries.join(overfull, list(READING_KEY), "left_semi"))
+    finals = revisions.groupBy(*READING_KEY).agg(F.max(_delivery()).alias("final"))
+    revised = materialize(overfull.join(finals, list(READING_KEY)))
+    moments = moments.where(F.col("unlisted_from").isNull()).unionByName(revised, allowMissingColumns=True)
     arrival = F.col("ingest_time")
 
     def was_usable(moment: Column) -> Column:
         return (moment.weather_time <= F.col("aviation_time")) & (moment.first_known <= arrival)
 
     is_latest_known = (F.col("first_known") <= arrival) & ~F.exists("successors", was_usable)
-    was_not_final = F.col("known_from").isNotNull() & (arrival < F.col("known_from"))
-    settled = band_join(positions, moments, RECENT_WEATHER, how="left", also=is_latest_known).where(~was_not_final)
+    was_unlisted = (F.col("unlisted_from") <= arrival) & (arrival < F.col("final.known_from"))
+    known = F.filter(F.array_append("listed", F.col("final")), lambda delivery: delivery.known_from <= arrival)
+    settled = (
+        band_join(positions, moments, RECENT_WEATHER, how="left", also=is_latest_known, bucket_s=_PERIOD_S)
+        .where(F.col("final").isNull() | ~was_unlisted)
+        .withColumn("known", F.array_max(known))
+        .select(*positions.columns, "weather_time", "known.*")
+    )
 
-    revised = moments.where(F.col("first_known") < F.col("known_from"))
-    unsettled = band_join(positions, revised, RECENT_WEATHER, also=was_not_final & is_latest_known)
-    revisions = materialize(deliveries.join(revised, list(READING_KEY), "left_semi"))
+    unsettled = band_join(positions, revised, RECENT_WEATHER, also=was_unlisted & is_latest_known)
     interim = asof_join(
         materialize(unsettled.select(*positions.columns, "weather_time")),
         first_per_group(revisions, [*READING_KEY, "known_from"], [F.desc("reading_id")]),
@@ -53,7 +69,9 @@ def with_weather_on_arrival(positions: DataFrame, readings: DataFrame) -> DataFr
 def store_enriched(positions: DataFrame, readings: DataFrame, target: str) -> StoredTable:
     """Write all positions, each with the weather known on its arrival, replacing the days that they cover."""
     table = StoredTable(positions.sparkSession, target, "flight_date")
-    table.replace(with_weather_on_arrival(positions, readings).withColumn("flight_date", utc_date("aviation_time")))
+    day = {"flight_date": utc_date("aviation_time")}
+    days = table.partitions_of(positions.withColumns(day))
+    table.replace(with_weather_on_arrival(positions, readings).withColumns(day), gather=len(days) > _FEW_DAYS)
     return table
 
 
@@ -64,22 +82,15 @@ def repair(readings: DataFrame, target: str) -> DataFrame:
     """
     table = StoredTable(readings.sparkSession, target, "flight_date")
     positions = table.read().withColumnRenamed("reading_id", "old_reading_id").drop(*_WEATHER_COLUMNS)
-    new_reading_id = F.col("reading_id").alias("new_reading_id")
     changes = materialize(
         with_recent_weather(positions, readings)
         .where(F.col("reading_id").isNotNull() & ~F.col("reading_id").eqNullSafe(F.col("old_reading_id")))
-        .select("position_id", "ciudad", "old_reading_id", new_reading_id, "weather_time", *MEASURES, "flight_date")
+        .select("position_id", "ciudad", "aviation_time", "flight_date", "old_reading_id", *_WEATHER_COLUMNS)
     )
     if days := table.partitions_of(changes):
-        stored = table.read_partitions(days)
-        better = F.struct(F.col("new_reading_id").alias("reading_id"), "weather_time", *MEASURES).alias("better")
-        updates = {
-            name: F.when(F.col("better").isNull(), F.col(name)).otherwise(F.col("better")[name])
-            for name in _WEATHER_COLUMNS
-        }
-        joined = stored.join(changes.select("position_id", better), "position_id", "left")
-        table.replace(joined.withColumns(updates).select(*stored.columns))
-    return changes.drop("flight_date")
+        table.replace(_corrected(table.read_partitions(days), changes), gather=len(days) > _FEW_DAYS)
+    new_reading_id = F.col("reading_id").alias("new_reading_id")
+    return changes.select("position_id", "ciudad", "old_reading_id", new_reading_id, "weather_time", *MEASURES)
 
 
 def late_weather_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,19 +101,49 @@ def late_weather_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair(readings, target)
 
 
+def _corrected(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored rows with the changes applied.
+
+    A reading is the best one for an unbroken span of its city's time, so changes are applied span by span. That
+    keeps the rows of a city and period together, which shuffle and store far smaller than rows scattered by id.
+    """
+    time, period = F.col("aviation_time"), period_number("aviation_time", _PERIOD_S).alias("_period")
+    spans = changes.groupBy("ciudad", period, F.struct(*_WEATHER_COLUMNS).alias("better")).agg(
+        F.min(time).alias("_from"), F.max(time).alias("_through")
+    )
+    in_span = time.between(F.col("_from"), F.col("_through"))
+    is_stale = in_span & ~F.col("reading_id").eqNullSafe(F.col("better.reading_id"))
+    updates = {
+        name: F.when(F.col("better").isNull(), F.col(name)).otherwise(F.col("better")[name])
+        for name in _WEATHER_COLUMNS
+    }
+    joined = join_where(stored.select("*", period), spans.hint("merge"), ["ciudad", "_period"], is_stale, "left")
+    return joined.withColumns(updates).select(*stored.columns)
+
+
+def _delivery() -> Column:
+    return F.struct("known_from", "reading_id", *MEASURES)
+
+
 def _summarize_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Per city and time: when it was ``first_known``, its final delivery, and its ``successors`` in half an hour."""
+    """Per city and time: when it was ``first_known``, its ``listed`` deliveries and its ``successors`` in half an hour.
+
+    ``unlisted_from`` is when the first delivery arrived for which the list had no room, or null.
+    """
 
     def successors(window: WindowSpec) -> dict[str, Column]:
         following = window.rangeBetween(1, RECENT_WEATHER.greatest_s)
         return {"successors": F.collect_list(F.struct("weather_time", "first_known")).over(following)}
 
+    earliest_first = [F.asc_nulls_last("known_from"), F.desc("reading_id")]
+    is_listed = F.col("rank") <= _LISTED_DELIVERIES
     moments = (
-        deliveries.groupBy(*READING_KEY)
+        top_per_group(deliveries, READING_KEY, earliest_first, _LISTED_DELIVERIES + 1)
+        .groupBy(*READING_KEY)
         .agg(
             F.min("known_from").alias("first_known"),
-            F.max(F.struct("known_from", "reading_id", *MEASURES)).alias("final"),
+            F.collect_list(F.when(is_listed, _delivery())).alias("listed"),
+            F.min(F.when(~is_listed, F.col("known_from"))).alias("unlisted_from"),
         )
-        .select(*READING_KEY, "first_known", "final.*")
     )
     return over_nearby_rows(moments, ["ciudad"], "weather_time", successors, ahead_s=RECENT_WEATHER.greatest_s)

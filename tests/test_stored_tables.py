@@ -6,15 +6,17 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from skywx.operators.time_joins import asof_join
 from skywx.plans.archive.positions import append_reports, appended_reports
 from skywx.plans.archive.repair import repair, store_enriched
 from skywx.plans.archive.revisions import record_arrivals
 from skywx.plans.archive.weather import merge_weather, with_outcome
 from skywx.plans.delivery.enrichment import backfill
+from skywx.session import configured
 from skywx.sources.folders import SharedPath
 from skywx.sources.stored import StoredTable
 from skywx.sources.tables import read_table, read_table_at
-from tests.comparison import assert_same_rows, tuples
+from tests.comparison import assert_same_rows, executed_plans, tuples
 from tests.samples import aircraft, at, flight_line, frame, position, reading, table, weather_message
 
 DAY_S = 86_400
@@ -148,3 +150,43 @@ def test_a_repair_updates_the_stored_rows_and_a_second_one_writes_nothing(spark,
     assert_same_rows(repaired.read().select(columns), [(1, 2, None), (2, 2, None), *untouched])
     assert repair(readings, target).isEmpty()
     assert StoredTable(spark, target).version == repaired.version
+
+
+def test_storing_and_repairing_move_the_positions_no_more_than_needed(spark, target, monkeypatch):
+    often = [(0, 100 + 10 * (n // 3)) for n in range(30)]
+    deliveries = [*often, (900, 950), (900, 990), (900, 990), (900, 2000), (7000, 7300), (7250, 9000)]
+    reports = [(50, 99), (50, 100), (50, 119), (50, 120), (50, 189), (50, 190), (900, 949), (900, 950), (901, 1999)]
+    reports += [(899, 2000), (900, 2000), (2700, 960), (2701, 960), (7199, 7200), (7200, 7201), (7250, 7300)]
+    positions = table(spark, "aircraft_positions", [position(second, arrival=arrival) for second, arrival in reports])
+    readings = table(spark, "weather_readings", [reading(second, arrival=arrival) for second, arrival in deliveries])
+    looked_up = []
+
+    def best(second, arrival):
+        known = [(time, since, n) for n, (time, since) in enumerate(deliveries, 1) if since <= arrival]
+        return max((one for one in known if 0 <= second - one[0] <= 1800), default=[None])[-1]
+
+    def counted(left, *others, **options):
+        looked_up.extend(tuples(left.select("position_id")))
+        return asof_join(left, *others, **options)
+
+    monkeypatch.setattr("skywx.plans.archive.repair.asof_join", counted)
+    with executed_plans(spark) as plans:
+        on_arrival, changes = store_enriched(positions, readings, target).read(), repair(readings, target)
+    expected = [(n, best(second, arrival), best(second, DAY_S)) for n, (second, arrival) in enumerate(reports, 1)]
+    repaired = StoredTable(spark, target).read()
+    assert_same_rows(on_arrival.select("position_id", "reading_id"), [(n, old) for n, old, _ in expected])
+    assert_same_rows(repaired.select("position_id", "reading_id"), [(n, new) for n, _, new in expected])
+    changed = [(n, old, new) for n, old, new in expected if old != new]
+    assert_same_rows(changes.select("position_id", "old_reading_id", "new_reading_id"), changed)
+    assert sorted(looked_up) == [(4,), (5,)]
+    assert not any("REBALANCE" in plan for plan in plans)
+
+
+def test_a_long_archive_is_stored_and_repaired_in_one_file_per_day(spark, target):
+    moments = [(day * DAY_S, city) for day in range(40) for city in ("Girona", "Reus", "Vic")]
+    positions = table(spark, "aircraft_positions", [position(second, ciudad=city) for second, city in moments])
+    readings = table(spark, "weather_readings", [reading(second, city, arrival=second + 9) for second, city in moments])
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        assert len(store_enriched(positions, readings, target).read().inputFiles()) == 40
+        assert repair(readings, target).count() == len(moments)
+    assert len(StoredTable(spark, target).read().inputFiles()) == 40
