@@ -64,7 +64,7 @@ def find_near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The one row of each component that is kept, with all its columns, even if it is repeated."""
-    return one_row_each(docs, find_near_duplicates(docs, similarity).where("kept"))
+    return one_row_each(docs, find_near_duplicates(docs, similarity).where("kept").hint("merge"))
 
 
 def find_loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
