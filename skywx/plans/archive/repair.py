@@ -1,5 +1,6 @@
 """Positions stored with the weather known when they arrived, and corrected once better weather is in."""
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
@@ -33,11 +34,13 @@ def with_weather_on_arrival(positions: DataFrame, readings: DataFrame) -> DataFr
     """
     deliveries = keyed_readings(readings).withColumnRenamed("ingest_time", "known_from")
     moments = materialize(_summarize_deliveries(deliveries))
-    overfull = materialize(moments.where(F.col("unlisted_from").isNotNull()))
-    revisions = materialize(deliveries.join(overfull, list(READING_KEY), "left_semi"))
+    overfull = materialize(moments.where(F.col("is_overfull")))
+    # Spark scans and shuffles even empty files, but leaves out of the plan what it knows to have no rows.
+    lookup_step = _no_rows if overfull.isEmpty() else materialize
+    revisions = lookup_step(deliveries.join(overfull, list(READING_KEY), "left_semi"))
     finals = revisions.groupBy(*READING_KEY).agg(F.max(_delivery()).alias("final"))
-    revised = materialize(overfull.join(finals, list(READING_KEY)))
-    moments = moments.where(F.col("unlisted_from").isNull()).unionByName(revised, allowMissingColumns=True)
+    revised = lookup_step(overfull.join(finals, list(READING_KEY)))
+    moments = moments.where(~F.col("is_overfull")).unionByName(revised, allowMissingColumns=True)
     arrival = F.col("ingest_time")
 
     def was_usable(moment: Column) -> Column:
@@ -55,7 +58,7 @@ def with_weather_on_arrival(positions: DataFrame, readings: DataFrame) -> DataFr
 
     unsettled = band_join(positions, revised, RECENT_WEATHER, also=was_unlisted & is_latest_known)
     interim = asof_join(
-        materialize(unsettled.select(*positions.columns, "weather_time")),
+        lookup_step(unsettled.select(*positions.columns, "weather_time")),
         first_per_group(revisions, [*READING_KEY, "known_from"], [F.desc("reading_id")]),
         keys=READING_KEY,
         left_time="ingest_time",
@@ -87,8 +90,12 @@ def repair(readings: DataFrame, target: str) -> DataFrame:
         .where(F.col("reading_id").isNotNull() & ~F.col("reading_id").eqNullSafe(F.col("old_reading_id")))
         .select("position_id", "ciudad", "aviation_time", "flight_date", "old_reading_id", *_WEATHER_COLUMNS)
     )
-    if days := table.partitions_of(changes):
-        table.replace(_corrected(table.read_partitions(days), changes), gather=len(days) > _FEW_DAYS)
+    spans = _changed_spans(changes).persist(StorageLevel.DISK_ONLY)
+    try:
+        if days := table.partitions_of(spans):
+            table.replace(_corrected(table.read_partitions(days), spans), gather=len(days) > _FEW_DAYS)
+    finally:
+        spans.unpersist()
     new_reading_id = F.col("reading_id").alias("new_reading_id")
     return changes.select("position_id", "ciudad", "old_reading_id", new_reading_id, "weather_time", *MEASURES)
 
@@ -101,26 +108,38 @@ def late_weather_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair(readings, target)
 
 
-def _corrected(stored: DataFrame, changes: DataFrame) -> DataFrame:
+def _changed_spans(changes: DataFrame) -> DataFrame:
+    """Per city, period and ``better`` reading: the day, and the first and last time of the positions that get it."""
+    return changes.groupBy("ciudad", "flight_date", _period(), F.struct(*_WEATHER_COLUMNS).alias("better")).agg(
+        F.min("aviation_time").alias("_from"), F.max("aviation_time").alias("_through")
+    )
+
+
+def _corrected(stored: DataFrame, spans: DataFrame) -> DataFrame:
     """The stored rows with the changes applied.
 
     A reading is the best one for an unbroken span of its city's time, so changes are applied span by span. That
     keeps the rows of a city and period together, which shuffle and store far smaller than rows scattered by id.
     """
-    time, period = F.col("aviation_time"), period_number("aviation_time", _PERIOD_S).alias("_period")
-    spans = changes.groupBy("ciudad", period, F.struct(*_WEATHER_COLUMNS).alias("better")).agg(
-        F.min(time).alias("_from"), F.max(time).alias("_through")
-    )
-    in_span = time.between(F.col("_from"), F.col("_through"))
+    spans = spans.drop("flight_date").hint("merge")
+    in_span = F.col("aviation_time").between(F.col("_from"), F.col("_through"))
     is_stale = in_span & ~F.col("reading_id").eqNullSafe(F.col("better.reading_id"))
     updates = {
         name: F.when(F.col("better").isNull(), F.col(name)).otherwise(F.col("better")[name])
         for name in _WEATHER_COLUMNS
     }
-    joined = join_where(stored.select("*", period), spans.hint("merge"), ["ciudad", "_period"], is_stale, "left")
+    joined = join_where(stored.select("*", _period()), spans, ["ciudad", "_period"], is_stale, "left")
     return joined.withColumns(updates).select(*stored.columns)
 
 
+def _period() -> Column:
+    return period_number("aviation_time", _PERIOD_S).alias("_period")
+
+
+def _no_rows(rows: DataFrame) -> DataFrame:
+    return rows.limit(0)
+
+
 def _delivery() -> Column:
     return F.struct("known_from", "reading_id", *MEASURES)
 
@@ -128,7 +147,8 @@ def _delivery() -> Column:
 def _summarize_deliveries(deliveries: DataFrame) -> DataFrame:
     """Per city and time: when it was ``first_known``, its ``listed`` deliveries and its ``successors`` in half an hour.
 
-    ``unlisted_from`` is when the first delivery arrived for which the list had no room, or null.
+    ``unlisted_from`` is when the first delivery arrived for which the list had no room, or null. ``is_overfull`` says
+    whether there is one: Parquet can skip pages by a flag, but by default keeps no statistics of timestamps.
     """
 
     def successors(window: WindowSpec) -> dict[str, Column]:
@@ -145,5 +165,6 @@ def _summarize_deliveries(deliveries: DataFrame) -> DataFrame:
             F.collect_list(F.when(is_listed, _delivery())).alias("listed"),
             F.min(F.when(~is_listed, F.col("known_from"))).alias("unlisted_from"),
         )
+        .withColumn("is_overfull", F.col("unlisted_from").isNotNull())
     )
     return over_nearby_rows(moments, ["ciudad"], "weather_time", successors, ahead_s=RECENT_WEATHER.greatest_s)

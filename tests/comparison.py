@@ -3,6 +3,7 @@
 import io
 import math
 import re
+import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from itertools import takewhile
@@ -53,6 +54,21 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     plans += [one.physicalPlanDescription() for one in takewhile(lambda e: e.executionId() > before, newest_first())]
 
 
+@contextmanager
+def rows_read(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds how many rows each stage run in it read from files."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    counts += [store.lastStageAttempt(stage).inputRecords() for stage in stages]
+
+
 def broadcast_columns(plans: Iterable[str]) -> set[str]:
     """The names of all columns that some :func:`executed_plans` broadcast."""
     inputs = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: (.*)", "\n".join(plans))

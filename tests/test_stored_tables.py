@@ -16,7 +16,7 @@ from skywx.session import configured
 from skywx.sources.folders import SharedPath
 from skywx.sources.stored import StoredTable
 from skywx.sources.tables import read_table, read_table_at
-from tests.comparison import assert_same_rows, executed_plans, tuples
+from tests.comparison import assert_same_rows, executed_plans, rows_read, tuples
 from tests.samples import aircraft, at, flight_line, frame, position, reading, table, weather_message
 
 DAY_S = 86_400
@@ -182,6 +182,35 @@ def test_storing_and_repairing_move_the_positions_no_more_than_needed(spark, tar
     assert not any("REBALANCE" in plan for plan in plans)
 
 
+def test_storing_and_repairing_read_each_working_table_once_and_write_no_empty_lookup(spark, target):
+    reports, moments = range(0, 45_000, 100), range(0, 45_000, 900)
+    positions = table(spark, "aircraft_positions", map(position, reports))
+    readings = table(spark, "weather_readings", [reading(second, arrival=DAY_S) for second in moments])
+    with executed_plans(spark) as plans, rows_read(spark) as storing:
+        store_enriched(positions, readings, target)
+    with rows_read(spark) as repairing:
+        changes = repair(readings, target)
+    assert changes.count() == len(reports)
+    assert sum(storing) == len(moments)
+    assert sum("Join" in plan for plan in plans) == 1
+    # The stored rows are read to find the changes and to apply them.
+    assert 3 * len(reports) <= sum(repairing) < 4 * len(reports)
+
+
+@pytest.mark.parametrize("deliveries", [0, 3, 12])
+def test_a_repair_keeps_repeated_ids_and_rows_with_nulls(spark, target, deliveries):
+    twice = [position(10, arrival=101, position_id=1)] * 2
+    odd = [position(10, ciudad=None), position(None), position(10, ingest_time=None)]
+    unkeyed = [reading(0, None), reading(None)]
+    readings = table(spark, "weather_readings", [*(reading(0, arrival=100 + n) for n in range(deliveries)), *unkeyed])
+    store_enriched(table(spark, "aircraft_positions", twice + odd), readings, target)
+    changes = repair(readings, target).select("position_id", "old_reading_id", "new_reading_id")
+    best = deliveries or None
+    assert_same_rows(changes, [(1, 2, best), (1, 2, best), (5, None, best)] if deliveries else [])
+    stored = StoredTable(spark, target).read().select("position_id", "reading_id")
+    assert_same_rows(stored, [(1, best), (1, best), (3, None), (4, None), (5, best)])
+
+
 def test_a_long_archive_is_stored_and_repaired_in_one_file_per_day(spark, target):
     moments = [(day * DAY_S, city) for day in range(40) for city in ("Girona", "Reus", "Vic")]
     positions = table(spark, "aircraft_positions", [position(second, ciudad=city) for second, city in moments])
