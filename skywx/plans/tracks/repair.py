@@ -63,15 +63,21 @@ def judge_positions(positions: DataFrame) -> DataFrame:
 
 
 def repair_tracks(positions: DataFrame, target: str) -> tuple[StoredTable, StoredTable]:
-    """Store the kept and repaired positions in ``archive``, and all others, untouched, in ``quarantine``."""
-    judged = materialize(judge_positions(positions).withColumn("flight_date", utc_date("aviation_time")))
+    """Store the kept and repaired positions in ``archive``, and all others, untouched, in ``quarantine``.
+
+    Every day of the positions is replaced in both tables, also in one that gets no rows for it.
+    """
+    routing = {"flight_date": utc_date("aviation_time"), "has_place": F.col("place").isNotNull()}
+    judged = materialize(judge_positions(positions).withColumns(routing), split_by="has_place")
+    placed = judged.where(F.col("has_place")).withColumns(point("place")._asdict()).drop("place", "has_place")
+    set_aside = judged.where(~F.col("has_place")).drop("place", "has_place")
     archive, quarantine = (
         StoredTable(positions.sparkSession, f"{target}/{name}", "flight_date") for name in ("archive", "quarantine")
     )
-    days, has_place = set(map(str, archive.partitions_of(judged))), F.col("place").isNotNull()
-    placed = judged.where(has_place).withColumns(point("place")._asdict())
-    archive.replace(placed.drop("place"), covers=lambda day: day in days)
-    quarantine.replace(judged.where(~has_place).drop("place"), covers=lambda day: day in days)
+    quarantined_days = set(map(str, quarantine.partitions_of(set_aside)))
+    archive.replace(placed, covers=lambda day: day in quarantined_days)
+    archived_days = archive.last_written()
+    quarantine.replace(set_aside, covers=lambda day: day in archived_days)
     return archive, quarantine
 
 

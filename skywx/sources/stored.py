track_repair: let each table read only its own rows

Symptom: Repairing 2.5 million positions read 15.0 million rows.
Evidence: All 2,494,400 judged rows were scanned three times: for their days, for the archive, and for a quarantine of only 145,131 rows.
Fix: Write the judged rows to one folder per destination, without a sort, and take the archive's days from the folders it has just written. Both tables still replace every day of the input.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 886 -> 692 s, shuffle 6.04 -> 5.68 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 3.05 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 1040 -> 268 MB; at 6 GB of input CPU 4053 -> 3236 s, shuffle 37.37 -> 35.34 GB, spill 0.00 -> 0.00 GB, read 28.77 -> 19.27 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 772 -> 336 MB; with hot keys, at 1 GB of input CPU 920 -> 845 s, shuffle 5.99 -> 5.63 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 3.05 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 1040 -> 268 MB.

@@ -78,6 +78,10 @@ class StoredTable:
         """How many of the writes in effect have rows in a partition."""
         return sum(_partition_value(folder) == str(value) for folder in self._commit.folders)
 
+    def last_written(self) -> set[str]:
+        """The partition values, as text, in which the latest write has rows. No file is opened."""
+        return {_partition_value(folder) for folder in self._commit.folders if _write_version(folder) == self.version}
+
     def append(self, rows: DataFrame, progress: int | None = None, instead_of: Iterable = ()) -> None:
         """Add rows and keep all that are there, except those of the partitions in ``instead_of``."""
         dropped = set(map(str, instead_of))

@@ -4,23 +4,31 @@ import tempfile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from skywx.session import is_local
+from skywx.session import configured, is_local
 from skywx.sources.folders import SharedPath
 
+# A task sorts its rows by folder only once it has this many files open, which true, false and null never reach.
+_UNSORTED_SPLIT = {"spark.sql.maxConcurrentOutputFileWriters": 4}
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder inside ``spark.checkpoint.dir`` that lasts as long as the application."""
     return str(SharedPath(spark, _shared_root(spark)).make_temporary_folder(f"skywx-{label}"))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """Write rows to the working space and read them back.
 
     This cuts the lineage, lets several consumers share one computation, and gives Spark
     the measured size by which it decides whether the rows are small enough to broadcast.
+    ``split_by`` names a boolean column, which then comes last; a filter on it opens only the matching files.
     """
     path = f"{scratch_folder(rows.sparkSession, 'rows')}/rows"
-    rows.write.parquet(path)
+    if split_by is None:
+        rows.write.parquet(path)
+    else:
+        with configured(rows.sparkSession, _UNSORTED_SPLIT):
+            rows.write.partitionBy(split_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

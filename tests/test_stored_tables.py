@@ -1,5 +1,6 @@
 """Jobs that keep tables up to date, run again, in parts and after an interruption."""
 
+import re
 from contextlib import contextmanager
 from datetime import date
 
@@ -12,6 +13,7 @@ from skywx.plans.archive.repair import repair, store_enriched
 from skywx.plans.archive.revisions import record_arrivals
 from skywx.plans.archive.weather import merge_weather, with_outcome
 from skywx.plans.delivery.enrichment import backfill
+from skywx.plans.tracks.repair import repair_tracks
 from skywx.session import configured
 from skywx.sources.folders import SharedPath
 from skywx.sources.stored import StoredTable
@@ -219,3 +221,34 @@ def test_a_long_archive_is_stored_and_repaired_in_one_file_per_day(spark, target
         assert len(store_enriched(positions, readings, target).read().inputFiles()) == 40
         assert repair(readings, target).count() == len(moments)
     assert len(StoredTable(spark, target).read().inputFiles()) == 40
+
+
+def test_repairing_tracks_reads_the_good_positions_back_only_once(spark, target):
+    good, unusable = [position(second) for second in range(100)], [position(0, flight=None)] * 3
+    with executed_plans(spark) as plans, rows_read(spark) as counts:
+        archive, quarantine = repair_tracks(table(spark, "aircraft_positions", good + unusable), target)
+    assert (archive.read().count(), quarantine.read().count()) == (len(good), len(unusable))
+    assert sum(counts) == len(good) + 2 * len(unusable)
+    assert not re.search(r"has_place#\d+ ASC", "".join(plans))
+
+
+def test_repairing_tracks_again_replaces_their_days_in_both_tables_and_no_others(spark, target):
+    def run(rows, first_id):
+        tables = repair_tracks(table(spark, "aircraft_positions", rows, first_id), target)
+        return [sorted(number for (number,) in tuples(stored.read().select("position_id"))) for stored in tables]
+
+    three_days = [position(day * DAY_S, flight) for day in range(3) for flight in ("TST1", None)]
+    assert run([*three_days, position(None)], 1) == [[1, 3, 5], [2, 4, 6, 7]]
+    assert run([position(0), position(DAY_S, flight=None)], 11) == [[5, 11], [6, 7, 12]]
+    assert run([], 21) == [[5, 11], [6, 7, 12]]
+
+
+def test_repaired_tracks_keep_repeated_ids_rows_with_nulls_and_their_columns(spark, target):
+    twice = [position(0, position_id=1)] * 2
+    rows = [*twice, position(0), position(9, lat=None), position(None), position(20, None, ciudad=None)]
+    positions = table(spark, "aircraft_positions", rows)
+    archive, quarantine = (stored.read() for stored in repair_tracks(positions, target))
+    assert archive.columns == quarantine.columns == [*positions.columns, "outcome", "flight_date"]
+    assert_same_rows(archive.select("position_id", "outcome"), [(1, "kept"), (1, "kept")])
+    set_aside = [(3, "repeat"), (4, "lost"), (5, "unusable"), (6, "unusable")]
+    assert_same_rows(quarantine.select("position_id", "outcome"), set_aside)
