track_repair: find each fix's neighbours once

Symptom: Judging the tracks was the costliest stage, with 17 CPU seconds and 201 MB in a task for 2.5 million positions.
Evidence: Spark computed a window expression again at every use, 22 in all, took each distance twice, and sorted every track four times to look both ways.
Fix: Let over_nearby_rows add columns in steps, so that neighbours and kept fixes are named once, and look both ways with lag and lead over one ordering.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 886 -> 692 s, shuffle 6.04 -> 5.68 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 3.05 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 1040 -> 268 MB; at 6 GB of input CPU 4053 -> 3236 s, shuffle 37.37 -> 35.34 GB, spill 0.00 -> 0.00 GB, read 28.77 -> 19.27 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 772 -> 336 MB; with hot keys, at 1 GB of input CPU 920 -> 845 s, shuffle 5.99 -> 5.63 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 3.05 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 1040 -> 268 MB.

@@ -32,25 +32,23 @@ def over_nearby_rows(
     rows: DataFrame,
     keys: Sequence[str],
     time: str,
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
-    *,
+    *steps: Callable[[WindowSpec], Mapping[str, Column]],
     back_s: int = 0,
     ahead_s: int = 0,
 ) -> DataFrame:
     """Add window columns that look at most ``back_s`` seconds back and ``ahead_s`` ahead.
 
-    ``columns`` receives a window ordered by epoch seconds. It covers one key and one block
-    of time, extended by copies of the rows in the margins, which are dropped afterwards.
+    Each of ``steps`` receives a window ordered by epoch seconds. It covers one key and one block
+    of time, extended by copies of the rows in the margins, which are dropped afterwards. A step can name the
+    columns of earlier ones, whereas a window expression that is used twice is also computed twice.
     """
     block_s = _block_length(back_s + ahead_s)
     reach = F.sequence(period_number(time, block_s, -ahead_s), period_number(time, block_s, back_s))
     window = Window.partitionBy(*keys, "_block").orderBy("_second")
-    return (
-        rows.select("*", F.unix_seconds(time).alias("_second"), F.explode(reach).alias("_block"))
-        .withColumns(dict(columns(window)))
-        .where(F.col("_block") == period_number(time, block_s))
-        .drop("_block", "_second")
-    )
+    blocks = rows.select("*", F.unix_seconds(time).alias("_second"), F.explode(reach).alias("_block"))
+    for columns in steps:
+        blocks = blocks.withColumns(dict(columns(window)))
+    return blocks.where(F.col("_block") == period_number(time, block_s)).drop("_block", "_second")
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str], max_gap_s: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Rebuild missing, impossible and stray coordinates from the track around them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from skywx.functions.geo import Point, distance_km, on_globe, point, turn_deg
@@ -33,18 +33,19 @@ def judge_positions(positions: DataFrame) -> DataFrame:
         speed_kmh = distance_km(point(), Point(other.lat, other.lon)) * 3600 / seconds_to(other)
         return F.coalesce((seconds_to(other) <= LEG_GAP_S) & (speed_kmh > MAX_SPEED_KMH), F.lit(False))
 
-    def kept_fixes(window: WindowSpec) -> dict[str, Column]:
-        def either_side(value: Column) -> list[Column]:
-            ways = window, window.orderBy(time.desc())
-            return [F.last(value, True).over(way.rowsBetween(Window.unboundedPreceding, -1)) for way in ways]
-
-        previous, following = either_side(fix)
-        kept = F.when(~(is_out_of_reach(previous) & is_out_of_reach(following)), fix)
-        return dict(zip(("kept", "before", "after"), (kept, *either_side(kept))))
+    def either_side(name: str, window: WindowSpec) -> list[Column]:
+        return [F.expr(f"{way}({name}) IGNORE NULLS").over(window.orderBy(time)) for way in ("lag", "lead")]
 
+    is_stray = is_out_of_reach(F.col("previous")) & is_out_of_reach(F.col("following"))
+    steps = (
+        lambda _: {"fix": fix},
+        lambda window: dict(zip(("previous", "following"), either_side("fix", window))),
+        lambda _: {"kept": F.when(~is_stray, F.col("fix"))},
+        lambda window: dict(zip(("before", "after"), either_side("kept", window))),
+    )
     points = without_repeats(identified(positions).select("position_id", "call_sign", time, "lat", "lon"))
     margin_s = MAX_BRIDGE_S + LEG_GAP_S
-    linked = over_nearby_rows(points, ["call_sign"], "aviation_time", kept_fixes, back_s=margin_s, ahead_s=margin_s)
+    linked = over_nearby_rows(points, ["call_sign"], "aviation_time", *steps, back_s=margin_s, ahead_s=margin_s)
 
     before, after, is_kept = F.col("before"), F.col("after"), F.col("kept").isNotNull()
     is_bridged = (seconds_to(before) <= MAX_BRIDGE_S) & (seconds_to(after) <= MAX_BRIDGE_S)

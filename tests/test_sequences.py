@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from skywx.operators.ranking import exact_median, exact_percentile, first_per_group, value_ranks
 from skywx.operators.sequences import BLOCK_S, summarize_runs, summarize_sessions, summarize_steps, with_previous
+from skywx.plans.tracks.repair import judge_positions
 from tests.comparison import assert_same_rows, physical_plan, tuples
-from tests.samples import at, frame
+from tests.samples import at, frame, position, table
 
 GAP_S = 600
 
@@ -81,3 +82,13 @@ def test_copies_are_dropped_before_they_are_shuffled(spark):
     _, below_shuffle = physical_plan(firsts).split("Exchange")
     assert "WindowGroupLimit" in below_shuffle
     assert sorted(tuples(firsts)) == [(0, False), (3, True)]
+
+
+def test_a_long_track_is_judged_across_blocks_with_one_sort_and_each_distance_once(spark):
+    seconds, faulty_lat = range(BLOCK_S - 5003, BLOCK_S + 5003), {0: None, 1: 60.0, 3: 91.0}
+    track = [position(second, lat=faulty_lat.get(second % 5, 41.0)) for second in seconds]
+    judged = judge_positions(table(spark, "aircraft_positions", track))
+    plan = physical_plan(judged)
+    expected = [(at(second), "repaired" if second % 5 in faulty_lat else "kept", 41.0) for second in seconds]
+    assert_same_rows(judged.select("aviation_time", "outcome", "place.lat"), expected)
+    assert (plan.count("Sort [call_sign"), plan.count("ASIN(")) == (1, 2)
